@@ -1,0 +1,125 @@
+"""The stages of the market analysis, one at a time or all together, and their reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.operators import quality, rates, segments
+from hearthline.operators.features import engineer
+from hearthline.operators.sampling import sample_rows
+from hearthline.operators.selection import keep_property_type, preview
+from hearthline.plans import market_analysis, stages
+from hearthline.queries.inputs import Tables, output_folder
+from hearthline.schemas import LISTING, SOLD
+from hearthline.sources.rates import write_rates
+
+
+def run_market_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole analysis on the archived CSV extracts and give the totals of its seven stages."""
+    tables = Tables(spark, data_dir)
+    input_dir = tables.unpacked_files()
+    write_rates(tables.rates(), f"{input_dir}/{market_analysis.RATE_FILE}")
+    return market_analysis.run_market_analysis(spark, input_dir, output_folder(spark, output_dir, "analysis"))
+
+
+def feed_to_county_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from raw feed pages through extraction, cleaning and features to the means per county."""
+    folder = output_folder(spark, output_dir, "feed_summary")
+    return market_analysis.summarize_feed(Tables(spark, data_dir).pages(), folder)
+
+
+def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce weekly mortgage rates to one mean per calendar month."""
+    return rates.monthly_rates(Tables(spark, data_dir).rates())
+
+
+def enrich_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store residential sales with the mean mortgage rate of the month in which each closed."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "enriched_sales")
+    return stages.store_enriched(tables.sales(), tables.rates(), SOLD, folder).table.selectExpr(
+        "listingkey", "countyorparish", "closedate", "closeprice", "year_month", "rate_30yr_fixed"
+    )
+
+
+def enrich_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store residential listings with the mean rate of the month in which each was listed."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "enriched_listings")
+    return stages.store_enriched(tables.listings(), tables.rates(), LISTING, folder).table.selectExpr(
+        "listingkey", "mlsstatus", "listingcontractdate", "listprice", "year_month",
+        "rate_30yr_fixed",
+    )
+
+
+def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark every residential sale with the eight flags that decide whether it is kept."""
+    return _flagged_sales(spark, data_dir).selectExpr("listingkey", "closedate", "closeprice", *quality.QUALITY_FLAGS)
+
+
+def quality_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the residential sales that raise each quality flag."""
+    return quality.quality_flag_counts(_flagged_sales(spark, data_dir))
+
+
+def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace invalid sales back to the source systems and months that deliver them."""
+    return quality.defects_by(_flagged_sales(spark, data_dir), "originatingsystemname", "extract_month")
+
+
+def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the residential sales before cleaning, after it, and removed by it."""
+    return quality.cleaning_summary(_flagged_sales(spark, data_dir))
+
+
+def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the enriched sales that pass every number, date and location check."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "cleaned")
+    return stages.store_cleaned(tables.sales(), tables.rates(), folder).table.selectExpr(
+        "listingkey", "countyorparish", "listingcontractdate", "purchasecontractdate", "closedate",
+        "contractstatuschangedate", "closeprice", "originallistprice", "livingarea", "daysonmarket",
+        "bedroomstotal", "bathroomstotalinteger", "latitude", "longitude", "year_month",
+        "rate_30yr_fixed",
+    )
+
+
+def engineer_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every clean sale with its price, calendar and duration metrics."""
+    folder = output_folder(spark, output_dir, "engineered")
+    return stages.store_engineered(Tables(spark, data_dir).clean_sales(), folder).table.selectExpr(
+        "listingkey", "closedate", "closeprice", "originallistprice", "livingarea", "price_ratio",
+        "price_per_sqft", "days_on_market", "year", "month", "yrmo", "listing_to_contract_days",
+        "contract_to_close_days",
+    )
+
+
+def means_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the valid sales of all property types by mean price, ratio and days to contract."""
+    return segments.means_by_property_type(engineer(quality.keep_valid(Tables(spark, data_dir).sales())))
+
+
+def means_by_county(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare counties by mean price, price per square foot, ratio and days to contract."""
+    folder = output_folder(spark, output_dir, "means_by_county")
+    return stages.store_county_means(Tables(spark, data_dir).engineered_sales(), folder).table
+
+
+def preview_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first five residential sales in key order."""
+    residential = keep_property_type(Tables(spark, data_dir).sales())
+    return preview(residential, ["listingkey", "closedate", "closeprice", "latitude", "longitude"])
+
+
+def sample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a repeatable random sample of five engineered sales for a spot check."""
+    shown = Tables(spark, data_dir).engineered_sales().selectExpr(
+        "listingkey", "closeprice", "originallistprice", "price_ratio", "price_per_sqft", "yrmo",
+        "listing_to_contract_days", "contract_to_close_days",
+    )
+    return sample_rows(shown).drop("draw_no")
+
+
+def county_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a repeatable sample of five clean sales from every county, small ones included."""
+    shown = Tables(spark, data_dir).clean_sales().select("countyorparish", "listingkey", "closedate", "closeprice")
+    return sample_rows(shown, by=["countyorparish"], population_column="county_sales")
+
+
+def _flagged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flag_quality(keep_property_type(Tables(spark, data_dir).sales()))

@@ -1,0 +1,76 @@
+"""The health of the feed, the extract files and the histories."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.audits import feed, files, history
+from hearthline.operators import rates
+from hearthline.operators.coercion import union_history
+from hearthline.queries.inputs import Tables
+from hearthline.schemas import KINDS, SOLD
+from hearthline.sources.extract_files import files_of_kind
+
+
+def feed_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find feed downloads that ended early or lost pages."""
+    return feed.audit_pulls(Tables(spark, data_dir).pages())
+
+
+def feed_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show drift in the feed: expected fields that are absent or null, and unexpected ones."""
+    return feed.field_coverage(Tables(spark, data_dir).pages())
+
+
+def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every CSV extract's header and record shape against the declared fields."""
+    archive = Tables(spark, data_dir).files()
+    return union_history(files.audit_headers(files_of_kind(archive, kind), kind) for kind in KINDS)
+
+
+def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer column types for each sale file alone, to show where schemaless reads would disagree."""
+    return files.infer_column_types(files_of_kind(Tables(spark, data_dir).files(), SOLD))
+
+
+def coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many dates and numbers in the sale files lenient coercion turns into nulls."""
+    return files.coercion_report(files_of_kind(Tables(spark, data_dir).files(), SOLD))
+
+
+def strict_date_rejects(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Name every file and value that strict reading of the rate-assigning dates would stop at."""
+    archive = Tables(spark, data_dir).files()
+    return union_history(files.rejected_dates(files_of_kind(archive, kind), kind, fail) for kind in KINDS)
+
+
+def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sale and listing records, and the residential ones among them."""
+    return history.for_each_kind(Tables(spark, data_dir).histories(), lambda df, _: history.record_counts(df))
+
+
+def unmatched_rate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the residential sales and listings that enrichment leaves without a rate."""
+    tables = Tables(spark, data_dir)
+    series = tables.rates()
+    return history.for_each_kind(
+        tables.histories(), lambda df, kind: rates.unmatched_rate_counts(rates.enrich(df, series, kind))
+    )
+
+
+def misfiled_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find records stored under the wrong month or fetched late, in both histories."""
+    return history.for_each_kind(Tables(spark, data_dir).histories(), history.misfiled_months)
+
+
+def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well each field of both histories is filled."""
+    return history.for_each_kind(Tables(spark, data_dir).histories(), history.missing_values)
+
+
+def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales that overlapping extracts count more than once, and where copies disagree."""
+    return history.repeated_keys(Tables(spark, data_dir).sales(), SOLD)
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the different listings, addresses and agents behind each county's extracts."""
+    return history.distinct_counts_by_county(Tables(spark, data_dir).listings())

@@ -1,0 +1,133 @@
+"""Getting records out of feed pages and CSV files, and keeping stored tables up to date."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.audits.history import control_totals
+from hearthline.operators.selection import split_by_extraction
+from hearthline.plans import extraction, incremental, loading
+from hearthline.queries.inputs import Tables, output_folder
+from hearthline.schemas import LISTING, SOLD
+from hearthline.sources.month_store import MonthStore
+from hearthline.sources.rates import read_rates, write_rates
+from hearthline.sources.stages import read_stage, write_stage
+
+
+def extract_month_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str = "2026-02"
+) -> DataFrame:
+    """Extract one month of closed sales from the feed pages into that month's CSV extract."""
+    folder = output_folder(spark, output_dir, "extracts")
+    return extraction.extract_month(Tables(spark, data_dir).pages(), SOLD, month, folder).table.selectExpr(
+        "listingkey", "poolprivateyn", "closedate", "closeprice", "latitude", "longitude",
+        "unparsedaddress", "propertytype", "livingarea", "daysonmarket", "listofficename",
+        "countyorparish", "mlsstatus", "subdivisionname", "purchasecontractdate",
+        "listingcontractdate",
+    )
+
+
+def extract_month_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str = "2026-04"
+) -> DataFrame:
+    """Extract one month of new listings from the feed pages into that month's CSV extract."""
+    folder = output_folder(spark, output_dir, "extracts")
+    return extraction.extract_month(Tables(spark, data_dir).pages(), LISTING, month, folder).table.selectExpr(
+        "listingkey", "originallistprice", "closedate", "latitude", "longitude", "unparsedaddress",
+        "propertytype", "livingarea", "listprice", "daysonmarket", "listofficename",
+        "countyorparish", "mlsstatus", "subdivisionname", "listingcontractdate",
+        "newconstructionyn",
+    )
+
+
+def backfill_month_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the sale and listing extracts of every month in the feed, with their control totals."""
+    folder = output_folder(spark, output_dir, "extracts")
+    return extraction.backfill_extracts(Tables(spark, data_dir).pages(), folder)
+
+
+def replace_extract_months(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refetched_month: str = "2026-02",
+    withdrawn_month: str = "2023-01",
+) -> DataFrame:
+    """Store the sales history by month, rerun one month from the feed and clear another."""
+    tables = Tables(spark, data_dir)
+    history = MonthStore(spark, output_folder(spark, output_dir, "sales_by_month"), SOLD, "parquet")
+    history.write_months(tables.sales())
+    refetched = extraction.month_records(tables.pages(), SOLD, refetched_month)
+    history.replace_month(refetched_month, refetched)
+    history.replace_month(withdrawn_month, refetched.limit(0))
+    return control_totals(history.read(), SOLD)
+
+
+def load_sold_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine all sale CSV files, whose headers drift, into one typed history."""
+    files, folder = Tables(spark, data_dir).unpacked_files(), output_folder(spark, output_dir, "sales_history")
+    return loading.load_history(spark, files, SOLD, folder).table.selectExpr(
+        "file_name", "listingkey", "poolprivateyn", "closedate", "closeprice", "latitude",
+        "longitude", "unparsedaddress", "propertytype", "livingarea", "listofficename",
+        "countyorparish", "subdivisionname", "listingcontractdate", "lotsizedimensions",
+        "originatingsystemsubname",
+    )
+
+
+def load_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine all listing CSV files, whose headers repeat names, into one typed history."""
+    files, folder = Tables(spark, data_dir).unpacked_files(), output_folder(spark, output_dir, "listing_history")
+    return loading.load_history(spark, files, LISTING, folder).table.selectExpr(
+        "file_name", "listingkey", "closedate", "latitude", "longitude", "unparsedaddress",
+        "propertytype", "livingarea", "listprice", "daysonmarket", "countyorparish", "mlsstatus",
+        "subdivisionname", "listingcontractdate", "lotsizedimensions", "newconstructionyn",
+    )
+
+
+def clean_sold_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean sales straight from CSV text: coerce dates and numbers, then apply the checks."""
+    files, folder = Tables(spark, data_dir).unpacked_files(), output_folder(spark, output_dir, "clean_history")
+    return loading.load_clean_sales(spark, files, folder).table.selectExpr(
+        "file_name", "listingkey", "listingcontractdate", "purchasecontractdate", "closedate",
+        "contractstatuschangedate", "closeprice", "originallistprice", "livingarea", "daysonmarket",
+        "bedroomstotal", "bathroomstotalinteger", "latitude", "longitude",
+    )
+
+
+def load_rate_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the mortgage rates as a two-column CSV download and load that as a typed series."""
+    path = output_folder(spark, output_dir, "rate_file")
+    write_rates(Tables(spark, data_dir).rates(), path)
+    return read_rates(spark, path)
+
+
+def stage_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all sales as a CSV stage table and read them back with their types and text intact."""
+    folder = output_folder(spark, output_dir, "sales_csv")
+    write_stage(Tables(spark, data_dir).sales().selectExpr(*SOLD.fields), folder)
+    return read_stage(spark, folder, SOLD.schema).selectExpr(
+        "listingkey", "closedate", "closeprice", "latitude", "longitude", "viewyn", "propertytype",
+        "unparsedaddress", "postalcode", "listofficename", "subdivisionname", "flooring",
+        "lotsizedimensions",
+    )
+
+
+def merge_feed_into_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "feed"
+) -> DataFrame:
+    """Upsert the feed's closings into a table with one row per listing, and say what changed."""
+    tables = Tables(spark, data_dir)
+    current = incremental.CurrentSales(spark, output_folder(spark, output_dir, "current_sales"))
+    current.merge_history(tables.sales())
+    before = current.table.read()
+    current.merge_pages(tables.pages(), delivery)
+    return incremental.merge_outcomes(before, current.table.read())
+
+
+def refresh_county_months(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2026-01-01"
+) -> DataFrame:
+    """Summarize older extracts by county and month, then add the newer ones as one delivery."""
+    summary = incremental.CountyMonthSummary(spark, output_folder(spark, output_dir, "county_months"))
+    older, newer = split_by_extraction(Tables(spark, data_dir).engineered_sales(), since)
+    summary.add(older, f"before-{since}")
+    summary.add(newer, f"since-{since}")
+    return summary.read()

@@ -1,0 +1,46 @@
+"""What happens to listings and homes over time."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.operators import homes, listings
+from hearthline.operators.selection import keep_property_type
+from hearthline.operators.versions import reconcile_closings
+from hearthline.queries.inputs import Tables
+
+
+def listing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn repeated listing snapshots into periods of unchanged status and asking price."""
+    return listings.status_periods(Tables(spark, data_dir).listings())
+
+
+def listing_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new residential listings to see how many closed, and how fast."""
+    tables = Tables(spark, data_dir)
+    return listings.cohort_conversion(tables.residential_listings(), tables.sales())
+
+
+def month_end_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the homes on the market in each county at every month's end."""
+    snapshots = Tables(spark, data_dir).listings()
+    return listings.month_end_inventory(keep_property_type(snapshots), observed=snapshots)
+
+
+def time_to_contract_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long listings wait for an offer, allowing for those that never got one."""
+    return listings.time_to_contract_curve(Tables(spark, data_dir).residential_listings())
+
+
+def reconcile_listings_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the closings on which the listing extracts and the sale extracts disagree."""
+    tables = Tables(spark, data_dir)
+    return reconcile_closings(tables.listings(), tables.sales())
+
+
+def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair successive sales of the same home to measure holding time and price change."""
+    return homes.repeat_sale_pairs(Tables(spark, data_dir).clean_sales())
+
+
+def link_property_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the listings of one home across relistings and address spellings under one id."""
+    return homes.link_listings(Tables(spark, data_dir).listings())

@@ -1,0 +1,60 @@
+"""Dashboard tables on counties, offices and mortgage rates."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.operators import market, offices, segments
+from hearthline.operators.rates import attach_rate_in_force, with_monthly_payment
+from hearthline.queries.inputs import Tables
+
+
+def county_month_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give volume, median prices, speed and bidding pressure per county and month."""
+    return market.county_month_market(Tables(spark, data_dir).engineered_sales())
+
+
+def county_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each county's price per square foot against the month and the year before."""
+    return market.county_price_trend(Tables(spark, data_dir).engineered_sales())
+
+
+def approx_county_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the low, middle and high price per square foot of each county and year."""
+    return market.approximate_price_quantiles(Tables(spark, data_dir).engineered_sales())
+
+
+def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the means for every combination of county, building style and year, with subtotals."""
+    dimensions = ["countyorparish", "propertysubtype", "year"]
+    return segments.segment_totals(Tables(spark, data_dir).engineered_sales(), dimensions)
+
+
+def market_activity_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each month's new listings, closings, median price and mortgage rate side by side."""
+    tables = Tables(spark, data_dir)
+    return market.market_activity(tables.engineered_sales(), tables.residential_listings(), tables.rates())
+
+
+def county_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per county how the price per square foot moves with the mortgage rate."""
+    tables = Tables(spark, data_dir)
+    return market.county_rate_sensitivity(tables.engineered_sales(), tables.rates())
+
+
+def payment_at_contract_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the rate in force when each offer was accepted, and the monthly payment it implies."""
+    tables = Tables(spark, data_dir)
+    rated = attach_rate_in_force(tables.clean_sales(), tables.rates(), "purchasecontractdate")
+    return with_monthly_payment(rated).selectExpr(
+        "listingkey", "purchasecontractdate", "closeprice", "rate_date", "rate_30yr_fixed",
+        "monthly_payment",
+    )
+
+
+def top_offices_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each county's ten listing offices by closed dollar volume, with their market share."""
+    return offices.top_offices_by_county(Tables(spark, data_dir).clean_sales())
+
+
+def office_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize each office's residential listings, agents, closings, price cuts and prices."""
+    return offices.office_scorecard(Tables(spark, data_dir).residential_listings())

@@ -1,0 +1,100 @@
+"""Where homes are: neighborhoods, the coast, and nearby sales."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.models import neighborhoods
+from hearthline.operators import comparables, spatial
+from hearthline.plans import stages
+from hearthline.queries.inputs import Tables, output_folder
+
+SWEPT_SIZES = (50, 100, 250, 500, 1000)
+
+_LOCATION = ("listingkey", "latitude", "longitude")
+_SPATIAL_COLUMNS = (
+    *_LOCATION,
+    "yrmo", "price_per_sqft", "micro_neighborhood_id", "price_momentum_lag1",
+    "distance_to_coast_miles",
+)
+
+
+def fit_neighborhoods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn and store 500 micro-neighborhood centers from the coordinates of clean sales."""
+    folder = output_folder(spark, output_dir, "centers")
+    return stages.store_centers(Tables(spark, data_dir).clean_sales(), folder).table
+
+
+def neighborhood_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit 50 to 1,000 centers, to judge whether 500 micro-neighborhoods is the right number."""
+    return neighborhoods.sweep_neighborhoods(Tables(spark, data_dir).clean_sales(), SWEPT_SIZES)
+
+
+def refine_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored centers on current sales by ten k-means iterations, keeping their ids."""
+    tables = Tables(spark, data_dir)
+    return neighborhoods.refine_centers(tables.clean_sales(), tables.centers())
+
+
+def assign_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every listing with the nearest stored neighborhood center."""
+    tables = Tables(spark, data_dir)
+    labelled = spatial.assign_neighborhoods(tables.listings(), tables.centers())
+    return labelled.selectExpr(*_LOCATION, "micro_neighborhood_id")
+
+
+def spatial_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn neighborhoods; store each sale with its own, its last price level and coast distance."""
+    centers, folder = fit_neighborhoods(spark, data_dir, output_dir), output_folder(spark, output_dir, "spatial")
+    sales = Tables(spark, data_dir).engineered_sales()
+    return stages.store_spatial(sales, centers, folder).table.selectExpr(*_SPATIAL_COLUMNS)
+
+
+def spatial_features_given_centers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the spatial features under the stored centers, so that labels last from run to run."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "spatial")
+    located = stages.store_spatial(tables.engineered_sales(), tables.centers(), folder).table
+    return located.selectExpr(*_SPATIAL_COLUMNS)
+
+
+def neighborhood_price_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the sorted panel of monthly neighborhood price levels, each with the one before."""
+    return spatial.sort_panel(spatial.price_momentum(_panel(spark, data_dir)))
+
+
+def neighborhood_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each month's ten neighborhoods whose price per square foot rose most."""
+    return spatial.top_movers(_panel(spark, data_dir))
+
+
+def neighborhoods_versus_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether micro-neighborhoods explain prices better than postal codes or counties do."""
+    tables = Tables(spark, data_dir)
+    return spatial.compare_segmentations(tables.engineered_sales(), tables.centers())
+
+
+def distance_to_coast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every listing its distance in miles to the nearest of five coastal anchors."""
+    measured = spatial.distance_to_coast(Tables(spark, data_dir).listings())
+    return measured.selectExpr(*_LOCATION, "distance_to_coast_miles")
+
+
+def nearest_shore_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each clean sale's distance to the coast against a full shoreline."""
+    tables = Tables(spark, data_dir)
+    measured = spatial.nearest_shore_point(tables.clean_sales(), tables.shore_points())
+    return measured.selectExpr(*_LOCATION, "point_id", "shore_miles")
+
+
+def price_by_coast_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show median prices in ten-mile bands of distance from the coast."""
+    return spatial.price_by_coast_distance(Tables(spark, data_dir).engineered_sales())
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark each sale against the five nearest within a mile and the preceding 180 days."""
+    return comparables.comparable_sales(Tables(spark, data_dir).engineered_sales())
+
+
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    labelled = spatial.assign_neighborhoods(tables.engineered_sales(), tables.centers())
+    return spatial.neighborhood_month_prices(labelled)

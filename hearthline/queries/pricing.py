@@ -1,0 +1,40 @@
+"""Models of what homes sell for."""
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.models import hedonic, repeat_sales
+from hearthline.models.bidding import backtest_bidding
+from hearthline.models.valuation import backtest_valuation
+from hearthline.operators.homes import repeat_sale_pairs
+from hearthline.queries.inputs import Tables
+
+logger = logging.getLogger(__name__)
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate a monthly price index from homes that sold more than once."""
+    return repeat_sales.repeat_sales_index(repeat_sale_pairs(Tables(spark, data_dir).clean_sales()))
+
+
+def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what size, rooms, coast distance and the mortgage rate each add to a home's price."""
+    tables = Tables(spark, data_dir)
+    return hedonic.hedonic_price_model(tables.clean_sales(), tables.rates())
+
+
+def predict_close_price(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01") -> DataFrame:
+    """Value the sales since a cutoff with a model of the earlier ones, and log its error."""
+    backtest = backtest_valuation(Tables(spark, data_dir).clean_sales(), date.fromisoformat(cutoff))
+    logger.info("Median relative errors on sales since %s: %s", cutoff, backtest.scores)
+    return backtest.predictions
+
+
+def predict_above_asking(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01") -> DataFrame:
+    """Predict, as of listing time, which sales since a cutoff beat their first asking price."""
+    tables = Tables(spark, data_dir)
+    backtest = backtest_bidding(tables.clean_sales(), tables.rates(), date.fromisoformat(cutoff))
+    logger.info("Accuracy on sales since %s: %s", cutoff, backtest.scores)
+    return backtest.predictions

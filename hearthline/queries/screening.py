@@ -1,0 +1,57 @@
+"""Outliers in the price, living area and days on market of clean sales."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.operators import outliers
+from hearthline.plans import stages
+from hearthline.queries.inputs import Tables, output_folder
+
+
+def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the exact quartiles, fences and outlier count of each screened metric."""
+    sales = Tables(spark, data_dir).clean_sales()
+    return outliers.fence_report(sales, outliers.iqr_fences(sales))
+
+
+def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give fences from approximate quartiles, and the exact number of values beyond them."""
+    sales = Tables(spark, data_dir).clean_sales()
+    return outliers.fence_report(sales, outliers.approximate_fences(sales))
+
+
+def flag_outlier_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every engineered sale with its three outlier flags."""
+    sales, folder = Tables(spark, data_dir).engineered_sales(), output_folder(spark, output_dir, "flagged")
+    metrics = outliers.SCREENED_COLUMNS
+    return stages.store_flagged(sales, outliers.iqr_fences(sales), folder).table.selectExpr(
+        "listingkey", "closedate", *metrics, *map(outliers.outlier_flag, metrics)
+    )
+
+
+def drop_outlier_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the engineered sales without outliers, with a report of what that changed."""
+    sales, folder = Tables(spark, data_dir).engineered_sales(), output_folder(spark, output_dir, "filtered")
+    return stages.store_filtered(sales, outliers.iqr_fences(sales), folder).table.selectExpr(
+        "listingkey", "countyorparish", "yrmo", *outliers.SCREENED_COLUMNS, "price_per_sqft"
+    )
+
+
+def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sales that outlier screening removes."""
+    return outliers.outlier_summary(outliers.flag_outliers(Tables(spark, data_dir).clean_sales()))
+
+
+def median_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the median of each screened metric before and after outliers are removed."""
+    return outliers.median_shift(outliers.flag_outliers(Tables(spark, data_dir).clean_sales()))
+
+
+def county_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen within each county, since statewide fences mark ordinary homes in expensive ones."""
+    report = outliers.group_fence_report(Tables(spark, data_dir).clean_sales(), "countyorparish")
+    return report.withColumnRenamed("group_outliers", "county_outliers")
+
+
+def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat the screening until it removes nothing, to show what a single pass leaves behind."""
+    return outliers.trim_until_stable(Tables(spark, data_dir).clean_sales())

@@ -1,0 +1,3 @@
+WITH {{screened}}
+SELECT listingkey, countyorparish, yrmo, closeprice, livingarea, daysonmarket, price_per_sqft
+FROM screened WHERE kept

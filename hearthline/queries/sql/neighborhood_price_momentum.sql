@@ -1,0 +1,2 @@
+WITH {{panel}}
+SELECT * FROM panel ORDER BY micro_neighborhood_id, yrmo

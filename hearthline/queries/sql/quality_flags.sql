@@ -1,0 +1,2 @@
+WITH {{flagged}}
+SELECT listingkey, closedate, closeprice, COLUMNS('_flag$') FROM flagged

@@ -1,0 +1,4 @@
+-- The normalized name of a row's listing office.
+nullif(
+    translate(trim(listofficename, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''
+) AS office
