@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.errors import RejectedDateError
 from hearthline.functions import parsing
 from hearthline.operators.coercion import DATE_COLUMNS, NUMBER_COLUMNS
 from hearthline.operators.selection import keep_property_type
@@ -10,10 +11,6 @@ from hearthline.schemas import SALE_FIELDS, RecordKind
 from hearthline.sources.extract_files import bind_cells, split_records, with_header
 
 
-class RejectedDateError(ValueError):
-    """A date that assigns a mortgage rate cannot be read."""
-
-
 def audit_headers(files: DataFrame, kind: RecordKind) -> DataFrame:
     """One row per file: how its header differs from the declared fields, and its short records."""
     declared = f"array{tuple(kind.fields)}"
@@ -52,9 +49,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
                           ELSE 'string' END"""
     return (
         split_records(named, keep_empty_files=True)
-        .selectExpr("file_name", "cells", "posexplode(names) AS (position, field_name)")
+        .selectExpr("file_name", "inline(arrays_zip(names, nvl(cells, array()))) AS (field_name, cell)")
         .where("field_name IS NOT NULL")
-        .selectExpr("file_name", "field_name", "get(cells, position) AS cell")
         .selectExpr("file_name", "field_name", f"{cell_type} AS cell_type")
         .groupBy("file_name", "field_name")
         .agg(F.expr(f"{column_type} AS inferred_type"), F.expr("count(cell_type) AS cell_count"))

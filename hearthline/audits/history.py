@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.months import month_key, month_number
@@ -10,7 +10,9 @@ from hearthline.functions.parsing import is_missing
 from hearthline.operators.coercion import union_history
 from hearthline.operators.joins import join_lookup
 from hearthline.operators.selection import RESIDENTIAL, with_values
+from hearthline.operators.versions import latest_per_key
 from hearthline.schemas import RecordKind
+from hearthline.workspace import checkpoint
 
 Report = Callable[[DataFrame, RecordKind], DataFrame]
 
@@ -54,13 +56,21 @@ def misfiled_months(history: DataFrame, kind: RecordKind) -> DataFrame:
 def missing_values(history: DataFrame, kind: RecordKind) -> DataFrame:
     """Per field, its nulls, its texts that only say "missing", and the share of rows with either."""
 
-    def counts(name: str) -> str:
-        tokens = f"count_if({is_missing(name)})" if kind.fields[name] == "string" else "0L"
-        return f"struct('{name}' AS field_name, count({name}) AS filled, {tokens} AS token_count)"
+    def profile(names: list[str], count_tokens: Callable[[str], str]) -> DataFrame:
+        counts = ", ".join(
+            f"struct('{name}' AS field_name, count({name}) AS filled, {count_tokens(name)} AS token_count)"
+            for name in names
+        )
+        totals = history.selectExpr("count(*) AS row_count", f"array({counts}) AS fields")
+        return totals.selectExpr("row_count", "inline(fields)")
 
+    # Two scans of different columns read no more than one, and each stays narrow enough for
+    # whole-stage code generation.
+    texts = [name for name, data_type in kind.fields.items() if data_type == "string"]
+    others = [name for name in kind.fields if name not in texts]
     return (
-        history.selectExpr("count(*) AS row_count", f"array({', '.join(map(counts, kind.fields))}) AS fields")
-        .selectExpr("row_count", "inline(fields)")
+        profile(texts, lambda name: f"count_if({is_missing(name)})")
+        .unionByName(profile(others, lambda _: "0L"))
         .selectExpr(
             "field_name",
             "row_count",
@@ -82,35 +92,47 @@ def repeated_keys(history: DataFrame, kind: RecordKind) -> DataFrame:
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT extract_month) AS month_count"))
         .where("row_count > 1")
     )
+    repeated_rows = join_lookup(keyed.selectExpr(*kind.fields), repeats, ["listingkey"], "inner")
+    versions = checkpoint(repeated_rows.distinct()).frame
+
+    # A field varies among a listing's versions exactly if some version differs from any fixed one.
     fields = sorted(set(kind.fields) - {"listingkey"})
-    # Inside a struct a null takes part in min and max like any other value.
-    changed = (f"IF(min(struct({name})) = max(struct({name})), NULL, '{name}')" for name in fields)
+    yardsticks = latest_per_key(versions, ["listingkey"], order=[]).selectExpr(
+        "listingkey", *(f"{name} AS fixed_{name}" for name in fields)
+    )
+    differing = ", ".join(f"IF({name} <=> fixed_{name}, NULL, '{name}')" for name in fields)
+    counted = ["listingkey", "row_count", "month_count"]
     return (
-        join_lookup(keyed.selectExpr(*kind.fields), repeats, ["listingkey"], "inner")
-        .distinct()
-        .groupBy("listingkey", "row_count", "month_count")
+        join_lookup(versions, yardsticks, ["listingkey"], "inner")
+        .selectExpr(*counted, f"posexplode(split(concat_ws(',', {differing}), ',')) AS (position, field)")
+        .groupBy(*counted)
         .agg(
-            F.expr("count(*) AS version_count"),
-            F.expr(f"concat_ws(',', {', '.join(changed)}) AS changed_fields"),
+            F.expr("count_if(position = 0) AS version_count"),
+            F.expr("array_join(sort_array(collect_set(nullif(field, ''))), ',') AS changed_fields"),
         )
         .select("listingkey", "row_count", "version_count", "month_count", "changed_fields")
     )
 
 
-def distinct_counts_by_county(history: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def distinct_counts_by_county(history: DataFrame, log2_sketch_size: int = 14) -> DataFrame:
     """Per county, its rows and estimates of its different listings, addresses and agents.
 
-    The HyperLogLog sketches, of standard error ``relative_error``, have a fixed size and are not
-    affected by repeats or by the order of rows.
+    A theta sketch keeps a fixed number of the smallest hashes, so neither repeats nor the order of
+    rows affect it. It is exact up to its size; at the default its standard error is then 0.8%.
     """
-    counted = {"listing_count": "listingkey", "address_count": "unparsedaddress", "agent_count": "listagentfullname"}
-    # One sketch per row instead of three keeps the aggregation buffer, and its generated code, small.
-    values = ", ".join(f"'{count}', string({column})" for count, column in counted.items())
+
+    def estimate(name: str) -> Column:
+        # Hashed, because sketches skip empty strings.
+        value = F.expr(f"IF({name} IS NULL, NULL, xxhash64({name}))")
+        return F.theta_sketch_estimate(F.theta_sketch_agg(value, log2_sketch_size))
+
     return (
         with_values(history, "countyorparish")
-        .selectExpr("countyorparish", f"stack({len(counted)}, {values}) AS (counted, value)")
-        .groupBy("countyorparish", "counted")
-        .agg(F.expr("count(*) AS row_count"), F.approx_count_distinct("value", relative_error).alias("estimate"))
-        .groupBy("countyorparish", "row_count")
-        .agg(*(F.expr(f"max(IF(counted = '{count}', estimate, NULL)) AS {count}") for count in counted))
+        .groupBy("countyorparish")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            estimate("listingkey").alias("listing_count"),
+            estimate("unparsedaddress").alias("address_count"),
+            estimate("listagentfullname").alias("agent_count"),
+        )
     )

@@ -44,8 +44,9 @@ def is_whole_number(text: str) -> str:
 
 def parse_number(text: str) -> str:
     """A finite double, from forms such as ``3``, ``3.``, ``.5`` and ``7.5E+05``."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"IF({_matches(text, _NUMBER)} AND abs({value}) < double('inf'), {value}, NULL)"
+    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
+    finite = f"nanvl(double({text}) % double('inf'), NULL)"
+    return f"IF({text} != '' AND {_matches(text, _NUMBER)}, {finite}, NULL)"
 
 
 def parse_key(text: str) -> str:

@@ -4,6 +4,7 @@ Point sets are arrays with one row per axis and one column per point.
 """
 
 import sys
+from operator import itemgetter
 
 import numpy as np
 from pyspark import cloudpickle
@@ -12,6 +13,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_DISTANCES_AT_ONCE = 1 << 15
+_MAX_SETTLING_ITERATIONS = 50
+_SETTLED_SAVING = 2e-4
 
 
 def unit_vectors(degrees: np.ndarray) -> np.ndarray:
@@ -65,24 +68,36 @@ def mean_shifts(totals: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def starting_centers(
-    points: np.ndarray, weights: np.ndarray, count: int, seed: list[int], iterations: int
+    points: np.ndarray, weights: np.ndarray, count: int, seed: list[int]
 ) -> np.ndarray:
-    """Up to ``count`` centers for a weighted summary: greedy k-means++, then Lloyd iterations."""
+    """Up to ``count`` centers for a weighted summary that is sorted along its first axis.
+
+    Greedy k-means++ (Arthur and Vassilvitskii, 2007) picks them, and Lloyd iterations settle them.
+    """
     random = np.random.default_rng(seed)
     chosen = [random.choice(len(weights), p=weights / weights.sum())]
     distance = squared_distances(points[:, chosen], points)[0]
+
+    def outcome(trial: int, reach: float) -> tuple[float, int, slice, np.ndarray]:
+        """What a further center would save, and the new distances in the strip it can affect."""
+        strip = slice(*points[0].searchsorted(points[0, trial] + [-reach, reach]))
+        offsets = points[:, strip] - points[:, [trial]]
+        shortened = np.minimum(np.einsum("ap,ap->p", offsets, offsets), distance[strip])
+        return np.einsum("p,p->", distance[strip] - shortened, weights[strip]), trial, strip, shortened
+
     while len(chosen) < count and distance.any():
-        pull = np.cumsum(distance * weights)
+        pull, reach = np.cumsum(distance * weights), np.sqrt(distance.max())
         trials = pull.searchsorted((1 - random.random(2 + int(np.log(count)))) * pull[-1])
-        outcomes = np.minimum(squared_distances(points[:, trials], points), distance)
-        best = np.einsum("tp,p->t", outcomes, weights).argmin()
-        chosen.append(trials[best])
-        distance = outcomes[best]
+        _, best, strip, shortened = max((outcome(t, reach) for t in trials), key=itemgetter(0))
+        chosen.append(best)
+        distance[strip] = shortened
+
     centers = points[:, chosen]
-    for _ in range(iterations):
-        shifts, saving = mean_shifts(cluster_totals(points, weights, centers))
+    for _ in range(_MAX_SETTLING_ITERATIONS):
+        totals = cluster_totals(points, weights, centers)
+        shifts, saving = mean_shifts(totals)
         centers = centers + shifts
-        if saving == 0:
+        if saving <= _SETTLED_SAVING * totals[1].sum():
             break
     return centers
 

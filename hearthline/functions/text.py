@@ -13,13 +13,15 @@ def name_key(name: Column | str) -> Column:
 
     Other letters keep their case, so the key is the same under every locale and Unicode version.
     """
-    folded = F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
-    return F.nullif(folded, F.lit(""))
+    letter_by_letter = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.length(name) == F.octet_length(name)
+    folded = F.when(is_ascii, F.lower(name)).otherwise(letter_by_letter)
+    return F.nullif(F.trim(folded), F.lit(""))
 
 
 def address_key(address: Column | str) -> Column:
     """The ``name_key`` of a street address with single spaces; null if the address is withheld."""
-    return F.nullif(name_key(F.regexp_replace(address, "  +", " ")), F.lit(WITHHELD_ADDRESS))
+    return F.nullif(F.regexp_replace(name_key(address), "  +", " "), F.lit(WITHHELD_ADDRESS))
 
 
 def postal_key(postal_code: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Whether a home will sell above its first asking price, from what is known when it is listed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,20 +9,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.models.encoding import (
-    HOME_FEATURES,
-    PlaceMeans,
-    Winsorizer,
-    linear_formula,
-    training_examples,
-)
+from hearthline.models import encoding
 from hearthline.models.holdout import Backtest, split_by_closing
 from hearthline.operators.rates import attach_rate_in_force
-from hearthline.operators.spatial import distance_to_coast
-from hearthline.workspace import store
+from hearthline.workspace import checkpoint
 
 _SEASON = "2 * pi() * dayofyear(listingcontractdate) / 365.25"
-_FEATURES = HOME_FEATURES | {
+_FEATURES = encoding.HOME_FEATURES | {
     "log_unit_asking_price": "ln(try_divide(originallistprice, livingarea))",
     "rate_when_listed": "rate_30yr_fixed",
     "season_sine": f"sin({_SEASON})",
@@ -36,49 +30,51 @@ class BiddingModel:
     The area contributes its usual asking price and how often its homes are bid up.
     """
 
-    numbers: Winsorizer
-    places: PlaceMeans
+    numbers: encoding.Winsorizer
+    places: encoding.PlaceMeans
     log_odds: str
 
     @classmethod
-    def fit(cls, sales: DataFrame, rates: DataFrame) -> "BiddingModel":
-        """Train on one or more clean sales with a non-null ``above_asking``."""
-        listed = _as_listed(sales, rates)
-        numbers = Winsorizer.fit(listed, _FEATURES)
-        training = numbers.transform(listed).selectExpr("*", "double(above_asking) AS label")
-        places = PlaceMeans.fit(training, ["label", "log_unit_asking_price"], prior_sales=10)
+    def fit(cls, sales: DataFrame) -> "BiddingModel":
+        """Train on one or more sales of ``with_listing_rate`` with a non-null ``above_asking``."""
+        described = checkpoint(encoding.describe_homes(sales, _FEATURES | {"label": "above_asking"})).frame
+        numbers = encoding.Winsorizer.fit(described, list(_FEATURES))
+        limited = numbers.transform(described)
+        places = encoding.PlaceMeans.fit(limited, ["label", "log_unit_asking_price"], prior_sales=10)
         features = [*_FEATURES, *places.columns]
-        described = places.transform(training, leave_out_self=True)
-        classifier = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
-        fitted = classifier.fit(training_examples(described, features, "label"))
-        return cls(numbers, places, linear_formula(fitted, features))
+        examples = encoding.training_examples(places.transform(limited, leave_out_self=True), features)
+        classifier = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)
+        return cls(numbers, places, encoding.linear_formula(classifier, features))
 
-    def predict(self, listings: DataFrame, rates: DataFrame) -> DataFrame:
-        """Add the ``probability`` of selling above the first asking price."""
-        described = self.places.transform(self.numbers.transform(_as_listed(listings, rates)))
-        probability = f"1 / (1 + exp(-{self.log_odds}))"
-        return described.selectExpr(*listings.columns, f"{probability} AS probability")
+    def predict(self, listings: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """For rows of ``with_listing_rate``: ``keep`` and the ``probability`` of being bid up."""
+        described = encoding.describe_homes(listings, _FEATURES, keep)
+        encoded = self.places.transform(self.numbers.transform(described))
+        return encoded.selectExpr(*keep, f"1 / (1 + exp(-{self.log_odds})) AS probability")
+
+
+def with_listing_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the last mortgage rate that had been published when each home was listed."""
+    return attach_rate_in_force(df, rates, "listingcontractdate")
 
 
 def backtest_bidding(sales: DataFrame, rates: DataFrame, cutoff: date) -> Backtest:
     """Train on the sales closed before ``cutoff``, score the others, and give the ROC area."""
-    labelled = sales.where("closeprice IS NOT NULL AND originallistprice > 0").selectExpr(
-        "*", "closeprice > originallistprice AS above_asking"
+    labelled = (
+        with_listing_rate(sales, rates)
+        .where("closeprice IS NOT NULL AND originallistprice > 0")
+        .selectExpr("*", "closeprice > originallistprice AS above_asking")
     )
     training, later = split_by_closing(labelled, cutoff)
+    shown = ["listingkey", "closedate", "above_asking"]
     if training.isEmpty():
-        scored = later.withColumn("probability", F.expr("double(NULL)"))
+        scored = later.selectExpr(*shown, "double(NULL) AS probability")
     else:
-        scored = BiddingModel.fit(training, rates).predict(later, rates)
-    columns = ["listingkey", "closedate", "above_asking", "probability"]
-    predictions = store(scored.select(*columns), "bidding-scores").frame
+        scored = BiddingModel.fit(training).predict(later, shown)
+    predictions = checkpoint(scored).frame
     return Backtest(predictions, {"area_under_roc": _area_under_roc(predictions)})
 
 
-def _as_listed(df: DataFrame, rates: DataFrame) -> DataFrame:
-    return distance_to_coast(attach_rate_in_force(df, rates, "listingcontractdate"))
-
-
 def _area_under_roc(predictions: DataFrame) -> float | None:
     outcomes = predictions.where("probability IS NOT NULL").selectExpr(
         "probability AS rawPrediction", "double(above_asking) AS label"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import double_literal
 from hearthline.operators.joins import join_lookup
+from hearthline.operators.spatial import distance_to_coast
 from hearthline.workspace import Materialized, checkpoint
 
 # What is known about a home itself, whether or not it has sold.
@@ -37,34 +38,47 @@ PLACE_HIERARCHIES = {
     ),
 }
 
+_PLACE_KEYS = {
+    hierarchy: {
+        f"{hierarchy}_place_{depth}": f"xxhash64('{hierarchy}', {depth}, {', '.join(areas[:depth])})"
+        for depth in range(1, len(areas) + 1)
+    }
+    for hierarchy, areas in PLACE_HIERARCHIES.items()
+}
+
+
+def describe_homes(df: DataFrame, numbers: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Reduce rows to ``keep``, a double for each named SQL expression, and a key for each place."""
+    return distance_to_coast(df).selectExpr(
+        *keep,
+        *(f"double({value}) AS {name}" for name, value in numbers.items()),
+        *(f"{key} AS {name}" for keys in _PLACE_KEYS.values() for name, key in keys.items()),
+    )
+
 
 @dataclass(frozen=True)
 class Winsorizer:
     """Holds numbers within their usual training range and fills nulls with the training median."""
 
-    expressions: Mapping[str, str]
     ranges: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, training: DataFrame, expressions: Mapping[str, str], tail: float = 0.01) -> "Winsorizer":
-        """Learn the range of each named SQL expression, leaving out ``tail`` at either end."""
-        sketches = (
-            f"percentile_approx(double({value}), array({tail}D, 0.5D, {1 - tail}D), 2000) AS {name}"
-            for name, value in expressions.items()
-        )
-        found = training.selectExpr(*sketches).first().asDict()
-        return cls(expressions, {name: limits or (0.0, 0.0, 0.0) for name, limits in found.items()})
-
-    def limit(self, name: str, value: str) -> str:
-        """SQL that treats a value like the expression of this name."""
-        low, median, high = map(double_literal, self.ranges[name])
-        return f"least(greatest(coalesce(double({value}), {median}), {low}), {high})"
+    def fit(cls, training: DataFrame, columns: Sequence[str], tail: float = 0.01) -> "Winsorizer":
+        """Learn the range of each column, leaving out a ``tail`` share at either end."""
+        probabilities = f"array({tail}D, 0.5D, {1 - tail}D)"
+        sketches = (f"percentile_approx({name}, {probabilities}, 1000)" for name in columns)
+        found = training.selectExpr(*sketches).first()
+        return cls({name: limits or (0.0, 0.0, 0.0) for name, limits in zip(columns, found)})
+
+    def limit(self, column: str, value: str) -> str:
+        """SQL that treats a value like one of this column."""
+        low, median, high = map(double_literal, self.ranges[column])
+        return f"least(greatest(coalesce({value}, {median}), {low}), {high})"
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add one non-null column per expression."""
-        return df.withColumns(
-            {name: F.expr(self.limit(name, value)) for name, value in self.expressions.items()}
-        )
+        """Limit and fill those of the fitted columns that ``df`` has."""
+        limited = {name: F.expr(self.limit(name, name)) for name in df.columns if name in self.ranges}
+        return df.withColumns(limited)
 
 
 @dataclass(frozen=True)
@@ -74,62 +88,52 @@ class PlaceMeans:
     A place with few sales mostly inherits from the area around it, and an unknown one entirely.
     """
 
-    overall: Mapping[str, float]
     totals: Materialized
     prior_sales: float
 
     @classmethod
-    def fit(cls, training: DataFrame, targets: Sequence[str], prior_sales: float) -> "PlaceMeans":
+    def fit(cls, described: DataFrame, targets: Sequence[str], prior_sales: float) -> "PlaceMeans":
         """Total non-null target columns per place; the surrounding area counts as ``prior_sales``."""
-        places = ", ".join(key for hierarchy in PLACE_HIERARCHIES for key in _place_keys(hierarchy))
-        totals = checkpoint(
-            training.selectExpr(f"explode(array({places})) AS place", *targets)
+        places = ", ".join(name for keys in _PLACE_KEYS.values() for name in keys)
+        sums = (F.expr(f"sum({name}) AS place_{name}") for name in targets)
+        totals = (
+            described.selectExpr(f"explode(array({places})) AS place", *targets)
             .groupBy("place")
-            .agg(
-                F.expr("count(*) AS place_sales"),
-                *(F.expr(f"sum({name}) AS place_{name}") for name in targets),
-            )
+            .agg(F.expr("count(*) AS place_sales"), *sums)
         )
-        means = (f"sum(place_{name}) / sum(place_sales) AS {name}" for name in targets)
-        return cls(totals.frame.selectExpr(*means).first().asDict(), totals, prior_sales)
+        overall = {name: F.expr(f"sum(place_{name}) / sum(place_sales)") for name in targets}
+        return cls(checkpoint(totals, **overall), prior_sales)
 
     @property
     def columns(self) -> list[str]:
         """The columns that ``transform`` adds."""
-        return [f"{hierarchy}_{name}" for hierarchy in PLACE_HIERARCHIES for name in self.overall]
+        return [f"{hierarchy}_{name}" for hierarchy in _PLACE_KEYS for name in self.totals.metrics]
 
-    def transform(self, df: DataFrame, leave_out_self: bool = False) -> DataFrame:
+    def transform(self, described: DataFrame, leave_out_self: bool = False) -> DataFrame:
         """Add the means. Training rows must leave themselves out, or they would see their target."""
         prior = double_literal(self.prior_sales)
         others = "place_sales - 1" if leave_out_self else "coalesce(place_sales, 0)"
-        for hierarchy in PLACE_HIERARCHIES:
-            df = df.withColumns({f"{hierarchy}_{name}": F.lit(mean) for name, mean in self.overall.items()})
+        for hierarchy, keys in _PLACE_KEYS.items():
             shrunk = {}
-            for name in self.overall:
+            for name, overall_mean in self.totals.metrics.items():
+                mean = f"{hierarchy}_{name}"
                 total = f"place_{name} - {name}" if leave_out_self else f"coalesce(place_{name}, 0)"
-                estimate = f"{hierarchy}_{name}"
-                shrunk[estimate] = F.expr(f"({total} + {prior} * {estimate}) / ({others} + {prior})")
-            for key in _place_keys(hierarchy):
-                joined = join_lookup(df.selectExpr("*", f"{key} AS place"), self.totals, ["place"])
-                df = joined.withColumns(shrunk).drop(*self.totals.frame.columns)
-        return df
+                shrunk[mean] = F.expr(f"({total} + {prior} * {mean}) / ({others} + {prior})")
+                described = described.withColumn(mean, F.lit(overall_mean))
+            for key in keys:
+                joined = join_lookup(described.withColumnRenamed(key, "place"), self.totals, ["place"])
+                described = joined.withColumns(shrunk).drop(*self.totals.frame.columns)
+        return described
 
 
-def training_examples(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """The ``features`` vector and ``label`` that MLlib estimators are fitted on."""
-    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    return df.select(vector.alias("features"), F.col(label).alias("label"))
+def training_examples(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The ``features`` vector and ``label`` for an MLlib estimator, computed once for all its passes."""
+    numbers = checkpoint(df.selectExpr(*features, "label")).frame
+    return numbers.select(array_to_vector(F.array(*features)).alias("features"), "label")
 
 
 def linear_formula(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> str:
     """A fitted model's linear predictor as SQL, so that scoring needs neither vectors nor UDFs."""
-    terms = (f"{double_literal(weight)} * {name}" for name, weight in zip(features, model.coefficients.toArray()))
+    weights = map(double_literal, model.coefficients.toArray())
+    terms = (f"{weight} * {name}" for name, weight in zip(features, weights))
     return f"({' + '.join([double_literal(model.intercept), *terms])})"
-
-
-def _place_keys(hierarchy: str) -> list[str]:
-    areas = PLACE_HIERARCHIES[hierarchy]
-    return [
-        f"xxhash64('{hierarchy}', {depth}, {', '.join(areas[:depth])})"
-        for depth in range(1, len(areas) + 1)
-    ]

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.errors import InputError
 from hearthline.functions.points import cluster_totals, mean_shifts, starting_centers
 from hearthline.operators.nearest import MAX_SITES_PER_PASS
 from hearthline.operators.selection import with_coordinates
@@ -25,8 +26,7 @@ _TOTALS = ("weight", "cost", "north_offset", "east_offset")
 _CENTER_SCHEMA = "center_id bigint, latitude double, longitude double, member_count bigint"
 
 _SUMMARY_CELLS_PER_CENTER = 32
-_SUMMARY_ITERATIONS = 30
-_CELLS_PER_DEGREE = [2.0**power for power in range(-8, 21)]
+_CELLS_PER_DEGREE = [2.0**power for power in (-9, -4, -2, *range(17))]
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ def refine_centers(df: DataFrame, centers: DataFrame, iterations: int = 10) -> D
 
 def _check_model_size(center_count: int) -> None:
     if center_count > MAX_SITES_PER_PASS:
-        raise ValueError(f"Every task holds all centers, so at most {MAX_SITES_PER_PASS} can be fitted")
+        raise InputError(f"Every task holds all centers, so at most {MAX_SITES_PER_PASS} can be fitted")
 
 
 def _weighted_points(df: DataFrame) -> Materialized:
@@ -155,7 +155,7 @@ def _seed_starts(points: Materialized, starts: Sequence[tuple[int, int]], seed:
         for batch in batches:
             for index in batch["id"].to_pylist():
                 size, attempt = starts[index]
-                centers = starting_centers(cells, weights, size, [seed, attempt], _SUMMARY_ITERATIONS)
+                centers = starting_centers(cells, weights, size, [seed, attempt])
                 yield pa.RecordBatch.from_pydict({"id": [index], "centers": [centers.tolist()]})
 
     tasks = points.frame.sparkSession.range(len(starts), numPartitions=len(starts))

@@ -1,55 +1,49 @@
 """Valuing a home from its size, rooms and location, without looking at any of its own prices."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hearthline.models.encoding import (
-    HOME_FEATURES,
-    PlaceMeans,
-    Winsorizer,
-    linear_formula,
-    training_examples,
-)
+from hearthline.functions.numbers import double_literal
+from hearthline.models import encoding
 from hearthline.models.holdout import Backtest, split_by_closing
 from hearthline.operators.quantiles import medians
 from hearthline.operators.selection import with_values
-from hearthline.operators.spatial import distance_to_coast
-from hearthline.workspace import store
+from hearthline.workspace import checkpoint
 
-_FEATURES = HOME_FEATURES | {"close_day": "unix_date(closedate)"}
-_TARGET = {"log_unit_price": "ln(closeprice / livingarea)"}
+_FEATURES = encoding.HOME_FEATURES | {"close_day": "unix_date(closedate)"}
+_LABEL = {"label": "ln(closeprice / livingarea)"}
 
 
 @dataclass(frozen=True)
 class ValuationModel:
     """A ridge regression of the log price per square foot on the home and its local price level."""
 
-    numbers: Winsorizer
-    places: PlaceMeans
+    numbers: encoding.Winsorizer
+    places: encoding.PlaceMeans
     formula: str
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "ValuationModel":
         """Train on one or more clean sales that have a price and a living area."""
-        located = distance_to_coast(sales)
-        numbers = Winsorizer.fit(located, _FEATURES | _TARGET)
-        training = numbers.transform(located)
-        places = PlaceMeans.fit(training, list(_TARGET), prior_sales=3)
+        described = checkpoint(encoding.describe_homes(sales, _FEATURES | _LABEL)).frame
+        numbers = encoding.Winsorizer.fit(described, [*_FEATURES, *_LABEL])
+        limited = numbers.transform(described)
+        places = encoding.PlaceMeans.fit(limited, ["label"], prior_sales=3)
         features = [*_FEATURES, *places.columns]
-        described = places.transform(training, leave_out_self=True)
-        ridge = LinearRegression(solver="normal", regParam=1e-4)
-        fitted = ridge.fit(training_examples(described, features, "log_unit_price"))
-        return cls(Winsorizer(_FEATURES, numbers.ranges), places, linear_formula(fitted, features))
+        examples = encoding.training_examples(places.transform(limited, leave_out_self=True), features)
+        ridge = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+        return cls(numbers, places, encoding.linear_formula(ridge, features))
 
-    def predict(self, homes: DataFrame) -> DataFrame:
-        """Add ``predicted_price``. Null features and unknown places still get one."""
-        described = self.places.transform(self.numbers.transform(distance_to_coast(homes)))
-        price = f"livingarea * exp({self.numbers.limit('log_unit_price', self.formula)})"
-        return described.selectExpr(*homes.columns, f"{price} AS predicted_price")
+    def predict(self, homes: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` and a ``predicted_price``, even for null features and new places."""
+        described = encoding.describe_homes(homes, _FEATURES | {"area": "livingarea"}, keep)
+        price = f"area * exp({self.numbers.limit('label', self.formula)})"
+        encoded = self.places.transform(self.numbers.transform(described))
+        return encoded.selectExpr(*keep, f"{price} AS predicted_price")
 
 
 def backtest_valuation(sales: DataFrame, cutoff: date) -> Backtest:
@@ -59,15 +53,15 @@ def backtest_valuation(sales: DataFrame, cutoff: date) -> Backtest:
     living area by the median training price per square foot.
     """
     training, later = split_by_closing(with_values(sales, "closeprice", "livingarea"), cutoff)
-    [unit_price] = medians(training.selectExpr("closeprice / livingarea AS unit_price"), ["unit_price"]).values()
+    [unit_price] = medians(training.selectExpr("closeprice / livingarea AS unit_price")).values()
+    shown = ["listingkey", "closedate", "livingarea", "closeprice"]
     if unit_price is None:
-        valued = later.withColumn("predicted_price", F.expr("double(NULL)"))
+        valued = later.selectExpr(*shown, "double(NULL) AS predicted_price")
     else:
-        valued = ValuationModel.fit(training).predict(later)
-    columns = ["listingkey", "closedate", "livingarea", "closeprice", "predicted_price"]
-    predictions = store(valued.select(*columns), "valuations").frame
-    errors = predictions.withColumn("unit_price", F.lit(unit_price).cast("double")).selectExpr(
+        valued = ValuationModel.fit(training).predict(later, shown)
+    predictions = checkpoint(valued)
+    errors = predictions.frame.selectExpr(
         "abs(predicted_price / closeprice - 1) AS model_error",
-        "abs(livingarea * unit_price / closeprice - 1) AS baseline_error",
+        f"abs(livingarea * {double_literal(unit_price)} / closeprice - 1) AS baseline_error",
     )
-    return Backtest(predictions, medians(errors, errors.columns))
+    return Backtest(predictions.frame, medians(errors, row_count=predictions.rows))

@@ -157,8 +157,11 @@ class _Grid:
         return settled.unionByName(self._compare(unsettled, candidates, radius))
 
     def _crowded_cells(self, searches: DataFrame, radius: float) -> Materialized:
-        sizes = _with_cell(searches, radius).groupBy(*_CELL, F.expr(self._period("day"))).count()
-        return checkpoint(sizes.where(f"count > {self.max_searches_per_cell}").select(*_CELL).distinct())
+        """The cells that have too many searches in some period, unless all are at one point."""
+        crowded = f"count(*) > {self.max_searches_per_cell} AND (min(x) < max(x) OR min(y) < max(y))"
+        periods = _with_cell(searches, radius).groupBy(*_CELL, F.expr(self._period("day")))
+        cells = periods.agg(F.expr(f"{crowded} AS crowded")).where("crowded").select(*_CELL)
+        return checkpoint(cells.distinct())
 
     def _compare(self, searches: DataFrame, candidates: DataFrame, radius: float) -> DataFrame:
         reach = double_literal(radius + _MAP_ERROR_MILES)

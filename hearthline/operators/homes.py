@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.functions.evaluation import fields_once
 from hearthline.functions.text import address_key, postal_key
 from hearthline.operators.components import connected_components
 from hearthline.operators.joins import join_lookup
@@ -15,9 +16,10 @@ _FOOTPRINT = ["latitude", "longitude", "livingarea"]
 
 def with_address_key(df: DataFrame) -> DataFrame:
     """Add the normalized ``address`` and ``postal_code``. They identify a home if neither is null."""
-    return df.withColumns(
-        {"address": address_key("unparsedaddress"), "postal_code": postal_key("postalcode")}
+    key = F.struct(
+        address_key("unparsedaddress").alias("address"), postal_key("postalcode").alias("postal_code")
     )
+    return df.select("*", fields_once(key))
 
 
 def repeat_sale_pairs(sales: DataFrame) -> DataFrame:

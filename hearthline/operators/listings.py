@@ -7,7 +7,7 @@ from hearthline.functions.months import month_end, month_key, month_number
 from hearthline.operators.quantiles import summarize_with_medians
 from hearthline.operators.selection import with_values
 from hearthline.operators.versions import latest_per_key
-from hearthline.workspace import store
+from hearthline.workspace import checkpoint, store
 
 ACTIVE = "Active"
 
@@ -50,7 +50,7 @@ def cohort_conversion(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
             F.expr("count_if(days_to_close <= 90) AS closed_in_90_days"),
             F.expr("count(days_to_close) / count(*) AS closed_share"),
         ],
-        medians=["days_to_close"],
+        median_of=["days_to_close"],
     )
 
 
@@ -138,43 +138,38 @@ def status_periods(snapshots: DataFrame) -> DataFrame:
     within each minute first, and only the first and last run of a minute, which may continue in
     another, go through the window that joins and numbers them.
     """
-    runs = _runs_per_minute(snapshots)
-    in_order = "OVER (PARTITION BY listingkey ORDER BY day, minute, run_no)"
-    outer_runs = (
-        runs.where("run_no = 1 OR is_last")
-        .selectExpr(
-            "*",
-            f"IF(run_no = 1, int(state IS DISTINCT FROM lag(state) {in_order}), run_no - 1) AS advance",
-            f"IF(is_last, lead(day) {in_order}, day) AS next_day",
-        )
-        .selectExpr("*", f"sum(advance) {in_order} AS period_no")
-    )
-    outer_runs = outer_runs.selectExpr(
-        "listingkey", "day", "minute", "run_no", "period_no", "state.*", "next_day", "snapshots"
-    )
-    joined_periods = outer_runs.groupBy("listingkey", "period_no", "mlsstatus", "listprice").agg(
+    is_inner = "run_no > 1 AND NOT is_last"
+    runs = checkpoint(_runs_per_minute(snapshots), inner=F.expr(f"count_if({is_inner})"))
+    outer_runs = _numbered(runs.frame.where(f"NOT ({is_inner})"))
+    periods = outer_runs.groupBy("listingkey", "period_no", "state.mlsstatus", "state.listprice").agg(
         F.expr("min(day) AS valid_from"),
         F.expr("IF(count(next_day) = count(*), max(next_day), NULL) AS valid_to"),
         F.expr("sum(snapshots) AS snapshot_count"),
     )
+    if not runs.metrics["inner"]:
+        return periods
 
     # A run between the first and last of its minute is a whole period; it only needs its number.
-    offsets = outer_runs.where("run_no > 2").selectExpr(
-        "listingkey", "day", "minute", "period_no - run_no AS periods_before"
+    minute = ["listingkey", "day", "minute"]
+    offsets = outer_runs.where("run_no > 2").selectExpr(*minute, "period_no - run_no AS periods_before")
+    inner_periods = join_lookup(runs.frame.where(is_inner), offsets, minute).selectExpr(
+        "listingkey",
+        "int(periods_before + run_no) AS period_no",
+        "state.*",
+        "day AS valid_from",
+        "day AS valid_to",
+        "snapshots AS snapshot_count",
     )
-    inner_periods = (
-        runs.where("run_no > 1 AND NOT is_last")
-        .join(offsets, ["listingkey", "day", "minute"])
-        .selectExpr(
-            "listingkey",
-            "periods_before + run_no AS period_no",
-            "state.*",
-            "day AS valid_from",
-            "day AS valid_to",
-            "snapshots AS snapshot_count",
-        )
-    )
-    return joined_periods.unionByName(inner_periods).withColumn("period_no", F.expr("int(period_no)"))
+    return periods.unionByName(inner_periods)
+
+
+def _numbered(outer_runs: DataFrame) -> DataFrame:
+    """Add the ``period_no`` that each run belongs to, and the ``next_day`` on which a run starts."""
+    in_order = "OVER (PARTITION BY listingkey ORDER BY day, minute, run_no)"
+    advance = f"IF(run_no = 1, int(state IS DISTINCT FROM lag(state) {in_order}), run_no - 1)"
+    return outer_runs.selectExpr(
+        "*", f"{advance} AS advance", f"IF(is_last, lead(day) {in_order}, day) AS next_day"
+    ).selectExpr("*", f"int(sum(advance) {in_order}) AS period_no")
 
 
 def _runs_per_minute(snapshots: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def county_month_market(engineered: DataFrame) -> DataFrame:
             F.expr("avg(price_ratio) AS mean_price_ratio"),
             F.expr("avg(int(price_ratio > 1)) AS above_asking_share"),
         ],
-        medians=medians,
+        median_of=medians,
     )
     return market.selectExpr(
         *COUNTY_MONTH,
@@ -89,7 +89,7 @@ def market_activity(engineered: DataFrame, snapshots: DataFrame, rates: DataFram
         engineered.selectExpr("yrmo AS year_month", "closeprice"),
         by=["year_month"],
         aggregates=[F.expr("count(*) AS sale_count")],
-        medians=["closeprice"],
+        median_of=["closeprice"],
     )
     months = supply.join(demand, "year_month", "full").fillna(0, ["new_listings", "sale_count"])
     return join_monthly_rate(months, rates)

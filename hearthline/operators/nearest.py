@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.evaluation import fields_once
 from hearthline.functions.points import nearest_sites, unit_vectors
 from hearthline.operators.selection import with_coordinates
 from hearthline.workspace import store
@@ -42,8 +43,7 @@ def attach_nearest(
         if number > 0 and not df.isStreaming:
             matched = store(matched, "nearest-so-far").frame
         matched = matched.withColumn("_match", F.least("_match", _best_match(batch, on_sphere)))
-    # Filters cannot be pushed through inline, so a filter on the result does not search again.
-    return matched.select("*", F.inline(F.array("_match"))).drop("_match")
+    return matched.select("*", fields_once(F.col("_match"))).drop("_match")
 
 
 def _site_batches(sites: DataFrame, id_column: str, size: int) -> Iterator[pa.Table]:

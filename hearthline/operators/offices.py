@@ -3,26 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.functions.evaluation import fields_once
 from hearthline.functions.text import name_key
 from hearthline.operators.quantiles import summarize_with_medians
 from hearthline.operators.selection import with_values
-from hearthline.workspace import store
+from hearthline.workspace import checkpoint, store
 
 
 def top_offices_by_county(sales: DataFrame, size: int = 10) -> DataFrame:
     """Each county's offices with the greatest dollar volume, and their share of all its volume."""
-    volumes = (
+    volumes = checkpoint(
         with_values(sales, "countyorparish", "closeprice")
-        .groupBy("countyorparish", "listofficename")
-        .agg(F.expr("count(*) AS sales"), F.expr("sum(closeprice) AS volume"))
-    )
-    county_volumes = volumes.groupBy("countyorparish").agg(F.expr("sum(volume) AS county_volume"))
+        .groupBy("countyorparish", name_key("listofficename").alias("office"))
+        .agg(F.expr("count(*) AS sale_count"), F.expr("sum(closeprice) AS dollar_volume"))
+    ).frame
+    county_volumes = volumes.groupBy("countyorparish").agg(F.expr("sum(dollar_volume) AS county_volume"))
     # Spark applies the rank limit within each task first, so a county's offices never meet in one.
     ranking = Window.partitionBy("countyorparish").orderBy(F.desc("dollar_volume"), "office")
     return (
-        volumes.groupBy("countyorparish", name_key("listofficename").alias("office"))
-        .agg(F.expr("sum(sales) AS sale_count"), F.expr("sum(volume) AS dollar_volume"))
-        .where("office IS NOT NULL")
+        volumes.where("office IS NOT NULL")
         .withColumn("office_rank", F.row_number().over(ranking))
         .where(f"office_rank <= {size}")
         .join(county_volumes, "countyorparish")
@@ -39,7 +38,8 @@ def top_offices_by_county(sales: DataFrame, size: int = 10) -> DataFrame:
 
 def office_scorecard(snapshots: DataFrame) -> DataFrame:
     """Per office: its listings, agents, closings, price cuts and median lowest asking price."""
-    rows = with_values(snapshots.withColumn("office", name_key("listofficename")), "listingkey", "office")
+    office = fields_once(F.struct(name_key("listofficename").alias("office")))
+    rows = with_values(snapshots.select("*", office), "listingkey", "office")
     listings = rows.groupBy("office", "listingkey").agg(
         F.expr("bool_or(mlsstatus = 'Closed') AS closed"),
         F.expr("bool_or(listprice < originallistprice) AS reduced"),
@@ -53,7 +53,7 @@ def office_scorecard(snapshots: DataFrame) -> DataFrame:
             F.expr("count_if(closed) AS closed_count"),
             F.expr("count_if(reduced) AS reduced_count"),
         ],
-        medians=["listprice"],
+        median_of=["listprice"],
     )
     agents = rows.groupBy("office").agg(F.expr("count(DISTINCT listagentfullname) AS agent_count"))
     return scores.join(agents, "office").select(

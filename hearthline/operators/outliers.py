@@ -7,6 +7,7 @@ a null never does.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,8 +154,10 @@ def group_fence_report(
     df: DataFrame, by: str, columns: Sequence[str] = SCREENED_COLUMNS, k: float = FENCE_WIDTH
 ) -> DataFrame:
     """Each group's own fences per metric, with its outliers by those and by the overall fences."""
-    overall = iqr_fences(df, columns, k)
-    own_fences = exact_quantiles(df, columns, _QUARTILES, [by]).selectExpr(
+    table = store(df.select(by, *columns), "screened-values")
+    quartiles = partial(exact_quantiles, table.frame, columns, _QUARTILES, largest_group=table.rows)
+    overall = _collect_fences(quartiles(), columns, k)
+    own_fences = quartiles(by=[by]).selectExpr(
         by,
         "metric",
         f"p25 - {double_literal(k)} * (p75 - p25) AS lower_fence",
@@ -163,7 +166,7 @@ def group_fence_report(
     beyond_overall = " OR ".join(
         f"(metric = '{name}' AND {fence.excludes('value')})" for name, fence in overall.items()
     )
-    values = with_values(df, by).unpivot(by, list(columns), "metric", "value")
+    values = with_values(table.frame, by).unpivot(by, list(columns), "metric", "value")
     return (
         join_lookup(values, own_fences, [by, "metric"])
         .groupBy(by, "metric")
@@ -190,7 +193,8 @@ def trim_until_stable(
     bounds = dict.fromkeys(columns, (-math.inf, math.inf))
     passes = []
     while True:
-        fences = iqr_fences(remaining, columns, k)
+        quartiles = exact_quantiles(remaining, columns, _QUARTILES, largest_group=row_count)
+        fences = _collect_fences(quartiles, columns, k)
         for name, fence in fences.items():
             if fence.value_count:
                 bounds[name] = max(bounds[name][0], fence.lower), min(bounds[name][1], fence.upper)

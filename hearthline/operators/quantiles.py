@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` and ``median`` gather all distinct values of a group in the memory of one
-task. Here a histogram finds the few bins that hold the wanted ranks, and only those bins are
-looked at more closely. What crosses the network is bin counts, and no task sees more than a fixed
-number of them per group.
+Spark's ``percentile`` gathers all distinct values of a group in the memory of one task, so it is
+used only where every group is known to be small. Otherwise a histogram finds the few bins that
+hold the wanted ranks, and only those bins are looked at more closely. What crosses the network is
+bin counts, and no task sees more than a fixed number of them per group.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,7 +20,7 @@ from hearthline.workspace import checkpoint
 _BINS_PER_E_UNGROUPED = 4096
 _BINS_PER_E_GROUPED = 64
 _SUB_BINS = 4096
-MAX_SORTED_VALUES = 1_000_000
+MAX_VALUES_PER_TASK = 200_000
 
 
 def exact_quantiles(
@@ -28,65 +28,58 @@ def exact_quantiles(
     columns: Sequence[str],
     quantiles: Mapping[str, float],
     by: Sequence[str] = (),
-    max_sorted_values: int = MAX_SORTED_VALUES,
+    largest_group: int | None = None,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """Quantiles that interpolate linearly at position ``(n - 1) * p`` of the non-null values.
 
     Args:
-        df: The rows. They are scanned two or three times, so checkpoint a costly plan first.
+        df: The rows. They may be scanned several times, so checkpoint a costly plan first.
         columns: The numeric columns to summarize.
         quantiles: The name of each result column and its probability.
         by: Grouping columns. Rows with a null in one of them are left out.
-        max_sorted_values: The largest bin that one task may sort; a larger one is split again.
+        largest_group: The most rows that any group has, if the caller has counted them.
+        max_values_per_task: The most values of one group that a task may have to sort.
 
     Returns:
         One row per group and column that has values: ``by``, the column's name as ``metric``,
         ``value_count`` and the quantiles.
     """
     keys = [*by, "metric"]
-    positions = [f"((total - 1) * double({p}))" for p in quantiles.values()]
     values = long_values(df, columns, by)
+    if largest_group is not None and largest_group <= max_values_per_task:
+        found = values.groupBy(*keys).agg(
+            F.expr("count(*) AS value_count"),
+            F.expr(f"percentile(value, array({', '.join(map(str, quantiles.values()))})) AS found"),
+        )
+        named = (f"found[{index}] AS {name}" for index, name in enumerate(quantiles))
+        return found.selectExpr(*keys, "value_count", *named)
 
-    resolution = _BINS_PER_E_GROUPED if by else _BINS_PER_E_UNGROUPED
-    log_bin = f"rint(signum(value) * log1p(abs(value)) * {resolution})"
-    whole_groups = values.selectExpr("*", "0L AS below", "bigint(NULL) AS total")
-    bins = _bins_at(positions, whole_groups, keys, log_bin)
-    while True:
-        bins = checkpoint(bins).frame
-        mixed = bins.where("low < high")
-        largest = mixed.agg(F.max("size")).first()[0]
-        if largest is None:
-            break
-        inside = join_lookup(values, mixed, keys, "inner").where("value >= low AND value <= high")
-        sortable = largest <= max_sorted_values
-        sub_bin = "value" if sortable else f"rint((value - low) / (high - low) * {_SUB_BINS})"
-        bins = bins.where("low = high").unionByName(_bins_at(positions, inside, keys, sub_bin))
-        if sortable:
-            break
-
+    positions = [f"((total - 1) * double({p}))" for p in quantiles.values()]
+    bins = _values_at(positions, values, keys, max_values_per_task)
     return bins.groupBy(*keys).agg(
         F.expr("max(total) AS value_count"),
         *(_interpolated(position).alias(name) for name, position in zip(quantiles, positions)),
     )
 
 
-def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+def medians(numbers: DataFrame, row_count: int | None = None) -> dict[str, float | None]:
     """The exact median of each column, None if it has no values."""
-    found = exact_quantiles(df, columns, {"middle": 0.5}).collect()
-    return dict.fromkeys(columns) | {row.metric: row.middle for row in found}
+    found = exact_quantiles(numbers, numbers.columns, {"middle": 0.5}, largest_group=row_count)
+    return dict.fromkeys(numbers.columns) | {row.metric: row.middle for row in found.collect()}
 
 
 def summarize_with_medians(
-    df: DataFrame, by: Sequence[str], aggregates: Iterable[Column], medians: Sequence[str]
+    df: DataFrame, by: Sequence[str], aggregates: Iterable[Column], median_of: Sequence[str]
 ) -> DataFrame:
-    """Group rows into ordinary aggregates and an exact ``median_<column>`` for each of ``medians``."""
-    totals = with_values(df, *by).groupBy(*by).agg(*aggregates)
-    wide = (
-        exact_quantiles(df, medians, {"middle": 0.5}, by)
-        .groupBy(*by)
-        .agg(*(F.expr(f"max(IF(metric = '{name}', middle, NULL)) AS median_{name}") for name in medians))
+    """Group rows into ordinary aggregates and an exact ``median_<column>`` for some columns."""
+    sized = with_values(df, *by).groupBy(*by).agg(*aggregates, F.expr("count(*) AS _rows"))
+    totals = checkpoint(sized, largest=F.expr("coalesce(max(_rows), 0)"))
+    middles = exact_quantiles(df, median_of, {"middle": 0.5}, by, totals.metrics["largest"])
+    side_by_side = middles.groupBy(*by).agg(
+        *(F.expr(f"max(IF(metric = '{name}', middle, NULL)) AS median_{name}") for name in median_of)
     )
-    return totals.join(wide, list(by), "left")
+    return totals.frame.drop("_rows").join(side_by_side, list(by), "left")
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -96,6 +89,27 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     return values.where("value IS NOT NULL AND NOT isnan(value)")
 
 
+def _values_at(
+    positions: Sequence[str], values: DataFrame, keys: Sequence[str], max_values_per_task: int
+) -> DataFrame:
+    """Split the bins next to the wanted positions until each holds a single distinct value."""
+    resolution = _BINS_PER_E_UNGROUPED if keys == ["metric"] else _BINS_PER_E_GROUPED
+    log_bin = f"rint(signum(value) * log1p(abs(value)) * {resolution})"
+    linear_bin = f"rint((value - low) / (high - low) * {_SUB_BINS})"
+    whole_groups = values.selectExpr("*", "0L AS below", "bigint(NULL) AS total")
+    bins = _bins_at(positions, whole_groups, keys, log_bin)
+    while True:
+        known = checkpoint(bins, largest_mixed=F.expr("max(IF(low < high, size, 0))"))
+        if not known.metrics["largest_mixed"]:
+            return known.frame
+        inside = join_lookup(values, known, keys, "inner")
+        inside = inside.where("low < high AND value >= low AND value <= high")
+        single = known.frame.where("low = high")
+        if known.metrics["largest_mixed"] <= max_values_per_task:
+            return single.unionByName(_bins_at(positions, inside, keys, "value"))
+        bins = single.unionByName(_bins_at(positions, inside, keys, linear_bin))
+
+
 def _bins_at(positions: Sequence[str], values: DataFrame, keys: Sequence[str], bin_of: str) -> DataFrame:
     """Split ranges of values into bins and keep the bins next to a wanted position.
 

@@ -57,6 +57,11 @@ def sample_rows(
     return drawn.select(*by, "draw_no", *populations, *(name for name in df.columns if name not in by))
 
 
+def sample_distinct_rows(df: DataFrame, key: str, size: int = 5, seed: int = 42) -> DataFrame:
+    """A cheaper ``sample_rows`` for rows with a unique key: those whose keys hash lowest."""
+    return df.orderBy(F.expr(f"xxhash64({seed}L, {key})"), key).limit(size)
+
+
 def _first_members(groups: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
     """Shuffle the ``_members`` of all groups of a stratum; give the groups of the first ``size``.
 

@@ -108,7 +108,7 @@ def price_by_coast_distance(engineered: DataFrame, band_miles: int = 10) -> Data
         distance_to_coast(engineered).withColumn("band_start_miles", band_start),
         by=["band_start_miles"],
         aggregates=[F.expr("count(*) AS sale_count")],
-        medians=["closeprice", "price_per_sqft"],
+        median_of=["closeprice", "price_per_sqft"],
     )
 
 

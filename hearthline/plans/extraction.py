@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.audits.history import control_totals, for_each_kind
+from hearthline.errors import InputError, UnreadablePagesError
 from hearthline.functions.months import month_key
 from hearthline.operators.selection import records_between, records_of_kind
 from hearthline.plans.jobs import JobResult, ResumableRun, publish
@@ -20,10 +21,6 @@ from hearthline.sources.month_store import MonthStore
 from hearthline.workspace import measure, run_concurrently
 
 
-class UnreadablePagesError(ValueError):
-    """Pages could not be read, and the job was asked to fail rather than go on without them."""
-
-
 def extract_store(spark: SparkSession, output_dir: str, kind: RecordKind) -> MonthStore:
     """The CSV extracts of one kind in an extract folder."""
     return MonthStore(spark, f"{output_dir}/{kind.name}", kind)
@@ -46,7 +43,7 @@ def month_records(pages: DataFrame, kind: RecordKind, month: str) -> DataFrame:
     try:
         start = date.fromisoformat(f"{month}-01")
     except ValueError:
-        raise ValueError(f"A month is written yyyy-MM, not {month!r}") from None
+        raise InputError(f"A month is written yyyy-MM, not {month!r}") from None
     end = (start + timedelta(days=31)).replace(day=1)
     return records_between(feed_records(pages, kind.fields), kind, start, end)
 
@@ -70,7 +67,10 @@ def extract_month(
     store = extract_store(pages.sparkSession, output_dir, kind)
     exported = store.replace_month(month, records)
     return publish(
-        records, store.month_folder(month), records_exported=exported, pages_quarantined=quarantined
+        store.read_month(month),
+        store.month_folder(month),
+        records_exported=exported,
+        pages_quarantined=quarantined,
     )
 
 

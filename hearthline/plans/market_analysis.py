@@ -15,6 +15,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.audits.files import rejected_dates
+from hearthline.errors import MissingColumnsError
 from hearthline.operators.coercion import union_history
 from hearthline.operators.features import FEATURE_INPUTS, engineer
 from hearthline.operators.outliers import FENCE_WIDTH, iqr_fences
@@ -24,7 +25,7 @@ from hearthline.operators.segments import means_by_county, means_by_property_typ
 from hearthline.plans import stages
 from hearthline.plans.extraction import extract_store, filed_records, quarantine_pages
 from hearthline.plans.jobs import ResumableRun
-from hearthline.schemas import KINDS, LISTING, SOLD, MissingColumnsError, RecordKind
+from hearthline.schemas import KINDS, LISTING, SOLD, RecordKind
 from hearthline.sources import filesystem
 from hearthline.sources.extract_files import fields_in_no_header, read_files, typed_records
 from hearthline.sources.rates import read_rates

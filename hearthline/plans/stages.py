@@ -15,7 +15,7 @@ from hearthline.operators import outliers, quality
 from hearthline.operators.coercion import conform_fields
 from hearthline.operators.features import engineer
 from hearthline.operators.rates import enrich
-from hearthline.operators.sampling import sample_rows
+from hearthline.operators.sampling import sample_distinct_rows
 from hearthline.operators.segments import means_by_county
 from hearthline.operators.spatial import spatial_features
 from hearthline.plans.jobs import JobResult, publish, report_rows
@@ -71,7 +71,8 @@ def store_county_means(engineered: DataFrame, folder: str, seed: int = 42) -> Jo
     """Store the means per county, and report five of them as a spot check."""
     means = checkpoint(means_by_county(engineered)).frame
     write_stage(means, folder)
-    return publish(means, folder, sample=report_rows(sample_rows(means, seed=seed)))
+    sample = sample_distinct_rows(means, "countyorparish", seed=seed)
+    return publish(means, folder, sample=report_rows(sample))
 
 
 def store_flagged(engineered: DataFrame, fences: Mapping[str, outliers.Fences], folder: str) -> JobResult:

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hearthline.errors import MissingColumnsError
+
 # The fields of a sale with their Spark types, spelled as in the feed, in stored column order.
 _SALE_FIELDS = """
     ListingKey bigint, BuyerAgentAOR string, ListAgentAOR string, Flooring string, ViewYN boolean,
@@ -86,14 +88,6 @@ LISTING = RecordKind("listing", LISTING_FIELDS, "listingcontractdate", "listpric
 KINDS = (SOLD, LISTING)
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that a job cannot do without."""
-
-    def __init__(self, source: str, missing: Iterable[str]):
-        self.missing = sorted(missing)
-        super().__init__(f"Required columns are absent from {source}: {', '.join(self.missing)}")
-
-
 def require_columns(df: DataFrame, required: Iterable[str], source: str = "the input") -> None:
     """Fail before any work is done if ``df`` lacks required columns, naming all of them."""
     missing = set(required) - {name.lower() for name in df.columns}

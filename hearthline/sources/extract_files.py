@@ -15,6 +15,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.errors import MissingInputError
+from hearthline.functions.evaluation import fields_once
 from hearthline.functions.parsing import null_if_missing, parse_as, regex_literal
 from hearthline.schemas import RecordKind
 from hearthline.sources import filesystem
@@ -30,10 +32,10 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The files in or below a folder whose names match a glob, case-sensitively.
 
     Raises:
-        FileNotFoundError: If no file matches.
+        MissingInputError: If no file matches.
     """
     if not any(filesystem.has_match(spark, folder, glob) for glob in (pattern, f"*=*/{pattern}")):
-        raise FileNotFoundError(f"No file in {folder} matches {pattern}")
+        raise MissingInputError(f"No file in {folder} matches {pattern}")
     return _as_files(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern))
 
 
@@ -72,8 +74,7 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     lines = f"slice(regexp_extract_all(csv_text, {_RECORD}, 0), 2, octet_length(csv_text))"
     explode = "explode_outer" if keep_empty_files else "explode"
     records = files.selectExpr(*others, f"{explode}({lines}) AS line")
-    # Filters cannot be pushed through explode, so each line is split once, not once per filter.
-    return records.selectExpr(*others, f"explode(array({_cells('line')})) AS cells")
+    return records.select(*others, fields_once(F.expr(f"struct({_cells('line')} AS cells)")))
 
 
 def bind_cells(files: DataFrame, fields: Iterable[str]) -> DataFrame:

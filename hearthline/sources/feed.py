@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.evaluation import fields_once
 from hearthline.functions.parsing import parse_as
 from hearthline.schemas import FEED_FIELD_NAMES, SALE_FIELDS
 
@@ -41,8 +42,7 @@ def decode_pages(pages: DataFrame, record_type: str = "struct<>") -> DataFrame:
     wrapped = F.expr("""IF(http_status = 200, concat('{"bodies":[', body, '],"whole":true}'), NULL)""")
     schema = f"bodies array<struct<value: array<{record_type}>>>, whole boolean, damage string"
     readable = "whole AND damage IS NULL AND size(bodies) = 1 AND get(bodies, 0) IS NOT NULL"
-    # Filters cannot be pushed through inline, so each body is parsed once, not once per filter.
-    decoded = pages.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
+    decoded = pages.select("*", fields_once(F.from_json(wrapped, schema, _STRICT_JSON)))
     return decoded.select(
         *pages.columns,
         F.expr(f"({readable}) IS TRUE AS readable"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.errors import InputError, MissingInputError
 from hearthline.operators.coercion import union_history
 from hearthline.operators.versions import latest_per_key
 from hearthline.sources import filesystem
@@ -39,14 +40,14 @@ class KeyedTable:
     def has_delivery(self, delivery: str) -> bool:
         """Whether an upsert with this name has been completed."""
         if not re.fullmatch(r"[\w-]+", delivery):
-            raise ValueError(f"A delivery is named by letters, digits, _ and -, not {delivery!r}")
+            raise InputError(f"A delivery is named by letters, digits, _ and -, not {delivery!r}")
         return delivery in self.deliveries()
 
     def read(self) -> DataFrame:
         """The rows as of now. Later upserts do not change the returned DataFrame."""
         versions = self._current_versions()
         if not versions:
-            raise FileNotFoundError(f"No table has been stored in {self.folder}")
+            raise MissingInputError(f"No table has been stored in {self.folder}")
         schema = self.spark.read.parquet(versions[0]).schema
         full, *change_sets = (self.spark.read.schema(schema).parquet(path) for path in versions)
         if not change_sets:

@@ -3,20 +3,15 @@
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.errors import IncompleteMonthError
 from hearthline.schemas import RecordKind
 from hearthline.sources import filesystem
 from hearthline.sources.stages import CSV_DIALECT, WRITE_OPTIONS
 from hearthline.workspace import measure
 
-_MONTH_FOLDERS = "extract_month=*"
-
-
-class IncompleteMonthError(RuntimeError):
-    """A write stopped while it was putting months in place. Rerunning it repairs them."""
-
 
 @dataclass(frozen=True)
 class MonthStore:
@@ -45,7 +40,7 @@ class MonthStore:
             writer.partitionBy("extract_month").save(self.folder)
 
         _, written = measure(by_month, write, months=F.collect_set("extract_month"))
-        for month_folder in filesystem.find(self.spark, self.folder, _MONTH_FOLDERS):
+        for month_folder in filesystem.find(self.spark, self.folder, "extract_month=*"):
             if unquote(month_folder.rpartition("=")[2]) in written["months"]:
                 filesystem.mark(self.spark, month_folder)
         return written["rows"]
@@ -58,19 +53,26 @@ class MonthStore:
             filesystem.mark(self.spark, self.month_folder(month))
         return count
 
-    def check_complete(self) -> None:
-        """Raise ``IncompleteMonthError`` if any month is half written."""
-        months = filesystem.find(self.spark, self.folder, _MONTH_FOLDERS)
-        complete = filesystem.complete_folders(self.spark, self.folder, _MONTH_FOLDERS)
+    def check_complete(self, month: str = "*") -> None:
+        """Raise ``IncompleteMonthError`` if the month, by default any, is half written."""
+        months = filesystem.find(self.spark, self.folder, f"extract_month={month}")
+        complete = filesystem.complete_folders(self.spark, self.folder, f"extract_month={month}")
         if unfinished := sorted(set(months) - set(complete)):
             raise IncompleteMonthError(f"Half-written months: {', '.join(unfinished)}")
 
     def read(self) -> DataFrame:
         """All records with their ``extract_month``; a filter on it skips whole folders."""
         self.check_complete()
+        return self._reader(f"{self.kind.schema}, extract_month string").load(self.folder)
+
+    def read_month(self, month: str) -> DataFrame:
+        """The records of one stored month."""
+        self.check_complete(month)
+        return self._reader(self.kind.schema).load(self.month_folder(month))
+
+    def _reader(self, schema: str) -> DataFrameReader:
         options = CSV_DIALECT if self.file_format == "csv" else {}
-        reader = self.spark.read.schema(f"{self.kind.schema}, extract_month string")
-        return reader.format(self.file_format).options(**options).load(self.folder)
+        return self.spark.read.schema(schema).format(self.file_format).options(**options)
 
     def _writer(self, records: DataFrame) -> DataFrameWriter:
         options = WRITE_OPTIONS if self.file_format == "csv" else {}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.errors import InputError
 from hearthline.functions.parsing import parse_date, parse_number
 from hearthline.sources.stages import write_stage
 
@@ -13,11 +14,11 @@ def read_rates(spark: SparkSession, path: str) -> DataFrame:
     and unreadable cells become null, and every record is kept.
 
     Raises:
-        ValueError: If the file does not have exactly two columns.
+        InputError: If the file does not have exactly two columns.
     """
     cells = spark.read.csv(path, header=True, escape='"')
     if len(cells.columns) != 2:
-        raise ValueError(f"A rate file needs exactly two columns, but {path} has {cells.columns}")
+        raise InputError(f"A rate file needs exactly two columns, but {path} has {cells.columns}")
     return cells.toDF("day", "rate").selectExpr(
         f"{parse_date('day')} AS date", f"{parse_number('rate')} AS rate_30yr_fixed"
     )

@@ -12,8 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthline.sources.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Save each batch's changes instead of whole files, and do not read a key just to count it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob:
@@ -99,14 +105,14 @@ class StreamJob:
         State that must remember every key, because input may be arbitrarily late, would outgrow
         the default store, which lives on the executors' heaps.
         """
-        if self.spark.conf.get(_STATE_STORE, None):
-            yield
-            return
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [key for key in _STATE_ON_DISK if self.spark.conf.get(key, None) is None]
+        for key in unset:
+            self.spark.conf.set(key, _STATE_ON_DISK[key])
         try:
             yield
         finally:
-            self.spark.conf.unset(_STATE_STORE)
+            for key in unset:
+                self.spark.conf.unset(key)
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")

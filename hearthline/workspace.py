@@ -19,11 +19,12 @@ _ROW_OVERHEAD_BYTES = 32
 
 @dataclass(frozen=True)
 class Materialized:
-    """A DataFrame without lineage, and its size as measured while it was written."""
+    """A DataFrame without lineage, with its size and whatever else was measured on the way."""
 
     frame: DataFrame
     rows: int
     memory_bytes: int
+    metrics: dict[str, Any]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,10 +49,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/hearthline/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> Materialized:
-    """Compute a flat DataFrame once, into a reliable checkpoint."""
+def checkpoint(df: DataFrame, **metrics: Column) -> Materialized:
+    """Compute a flat DataFrame once, into a reliable checkpoint, evaluating aggregates as well."""
     shared_folder(df.sparkSession)
-    return _materialize(df, lambda observed: observed.checkpoint())
+    return _materialize(df, lambda observed: observed.checkpoint(), metrics)
 
 
 def store(df: DataFrame, purpose: str) -> Materialized:
@@ -67,7 +68,7 @@ def store(df: DataFrame, purpose: str) -> Materialized:
         observed.write.parquet(folder)
         return spark.read.schema(df.schema).parquet(folder)
 
-    return _materialize(df, write_and_read)
+    return _materialize(df, write_and_read, {})
 
 
 def measure(
@@ -87,8 +88,10 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
         return [future.result() for future in futures]
 
 
-def _materialize(df: DataFrame, action: Callable[[DataFrame], DataFrame]) -> Materialized:
+def _materialize(
+    df: DataFrame, action: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
+) -> Materialized:
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(df.columns)}L", *texts])
-    frame, size = measure(df, action, memory_bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    return Materialized(frame, **size)
+    frame, found = measure(df, action, bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **metrics)
+    return Materialized(frame, found["rows"], found["bytes"], {name: found[name] for name in metrics})
