@@ -37,23 +37,13 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     """How many files would give each field each type if they were read one by one, without a schema."""
     first_names = "transform(header, (name, i) -> IF(array_position(header, name) = i + 1, name, NULL))"
     named = with_header(files).selectExpr("file_name", "csv_text", f"{first_names} AS names")
-    cell_type = f"""CASE WHEN cell IS NULL OR {parsing.is_missing('cell')} THEN NULL
-                         WHEN {parsing.is_whole_number('cell')} THEN 'integer'
-                         WHEN {parsing.parse_number('cell')} IS NOT NULL THEN 'double'
-                         WHEN {parsing.parse_boolean('cell')} IS NOT NULL THEN 'boolean'
-                         ELSE 'string' END"""
-    column_type = """CASE WHEN count(cell_type) = 0 THEN 'empty'
-                          WHEN bool_and(cell_type = 'boolean') THEN 'boolean'
-                          WHEN bool_and(cell_type = 'integer') THEN 'integer'
-                          WHEN bool_and(cell_type IN ('integer', 'double')) THEN 'double'
-                          ELSE 'string' END"""
     return (
         split_records(named, keep_empty_files=True)
         .selectExpr("file_name", "inline(arrays_zip(names, nvl(cells, array()))) AS (field_name, cell)")
         .where("field_name IS NOT NULL")
-        .selectExpr("file_name", "field_name", f"{cell_type} AS cell_type")
+        .selectExpr("file_name", "field_name", f"{parsing.cell_type('cell')} AS cell_type")
         .groupBy("file_name", "field_name")
-        .agg(F.expr(f"{column_type} AS inferred_type"), F.expr("count(cell_type) AS cell_count"))
+        .agg(F.expr(f"{parsing.column_type('cell_type')} AS inferred_type"), F.expr("count(cell_type) AS cell_count"))
         .groupBy("field_name", "inferred_type")
         .agg(F.expr("count(*) AS file_count"), F.expr("sum(cell_count) AS value_count"))
     )

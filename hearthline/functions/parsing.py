@@ -37,11 +37,6 @@ def null_if_missing(text: str) -> str:
     return f"IF({is_missing(text)}, NULL, {text})"
 
 
-def is_whole_number(text: str) -> str:
-    """True for digits with an optional sign, however many."""
-    return _matches(text, _WHOLE_NUMBER)
-
-
 def parse_number(text: str) -> str:
     """A finite double, from forms such as ``3``, ``3.``, ``.5`` and ``7.5E+05``."""
     # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
@@ -87,5 +82,23 @@ def parse_as(text: str, data_type: str) -> str:
     return _PARSERS[data_type](text)
 
 
+def cell_type(text: str) -> str:
+    """``integer``, ``double``, ``boolean`` or ``string``, which includes dates; null if missing."""
+    return f"""CASE WHEN {text} IS NULL OR {is_missing(text)} THEN NULL
+                    WHEN {_matches(text, _WHOLE_NUMBER)} THEN 'integer'
+                    WHEN {parse_number(text)} IS NOT NULL THEN 'double'
+                    WHEN {parse_boolean(text)} IS NOT NULL THEN 'boolean'
+                    ELSE 'string' END"""
+
+
+def column_type(cell_types: str) -> str:
+    """An aggregate for the narrowest type that holds every ``cell_type``; ``empty`` without any."""
+    return f"""CASE WHEN count({cell_types}) = 0 THEN 'empty'
+                    WHEN bool_and({cell_types} = 'boolean') THEN 'boolean'
+                    WHEN bool_and({cell_types} = 'integer') THEN 'integer'
+                    WHEN bool_and({cell_types} IN ('integer', 'double')) THEN 'double'
+                    ELSE 'string' END"""
+
+
 def _matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE {regex_literal(pattern)}"

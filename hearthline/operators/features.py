@@ -10,6 +10,10 @@ FEATURE_INPUTS = (
     "closeprice", "originallistprice", "livingarea", "daysonmarket",
     "listingcontractdate", "purchasecontractdate", "closedate",
 )
+METRICS = (
+    "price_ratio", "price_per_sqft", "days_on_market", "year", "month", "yrmo",
+    "listing_to_contract_days", "contract_to_close_days",
+)
 
 
 def price_features(sales: DataFrame) -> DataFrame:
@@ -44,6 +48,7 @@ def duration_features(sales: DataFrame) -> DataFrame:
 
 
 def engineer(sales: DataFrame) -> DataFrame:
-    """Add all eight price, calendar and duration metrics."""
+    """Add all eight ``METRICS``, in that order."""
     require_columns(sales, FEATURE_INPUTS)
-    return duration_features(calendar_features(price_features(sales)))
+    inputs = (f"`{name}`" for name in sales.columns if name not in METRICS)
+    return duration_features(calendar_features(price_features(sales))).selectExpr(*inputs, *METRICS)

@@ -33,7 +33,8 @@ def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store residential sales with the mean mortgage rate of the month in which each closed."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "enriched_sales")
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "enriched_sales")
     return stages.store_enriched(tables.sales(), tables.rates(), SOLD, folder).table.selectExpr(
         "listingkey", "countyorparish", "closedate", "closeprice", "year_month", "rate_30yr_fixed"
     )
@@ -41,7 +42,8 @@ def enrich_sales(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def enrich_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store residential listings with the mean rate of the month in which each was listed."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "enriched_listings")
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "enriched_listings")
     return stages.store_enriched(tables.listings(), tables.rates(), LISTING, folder).table.selectExpr(
         "listingkey", "mlsstatus", "listingcontractdate", "listprice", "year_month",
         "rate_30yr_fixed",
@@ -70,7 +72,8 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the enriched sales that pass every number, date and location check."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "cleaned")
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "cleaned")
     return stages.store_cleaned(tables.sales(), tables.rates(), folder).table.selectExpr(
         "listingkey", "countyorparish", "listingcontractdate", "purchasecontractdate", "closedate",
         "contractstatuschangedate", "closeprice", "originallistprice", "livingarea", "daysonmarket",

@@ -17,7 +17,8 @@ def extract_month_sales(
 ) -> DataFrame:
     """Extract one month of closed sales from the feed pages into that month's CSV extract."""
     folder = output_folder(spark, output_dir, "extracts")
-    return extraction.extract_month(Tables(spark, data_dir).pages(), SOLD, month, folder).table.selectExpr(
+    pages = Tables(spark, data_dir).pages()
+    return extraction.extract_month(pages, SOLD, month, folder).table.selectExpr(
         "listingkey", "poolprivateyn", "closedate", "closeprice", "latitude", "longitude",
         "unparsedaddress", "propertytype", "livingarea", "daysonmarket", "listofficename",
         "countyorparish", "mlsstatus", "subdivisionname", "purchasecontractdate",
@@ -30,7 +31,8 @@ def extract_month_listings(
 ) -> DataFrame:
     """Extract one month of new listings from the feed pages into that month's CSV extract."""
     folder = output_folder(spark, output_dir, "extracts")
-    return extraction.extract_month(Tables(spark, data_dir).pages(), LISTING, month, folder).table.selectExpr(
+    pages = Tables(spark, data_dir).pages()
+    return extraction.extract_month(pages, LISTING, month, folder).table.selectExpr(
         "listingkey", "originallistprice", "closedate", "latitude", "longitude", "unparsedaddress",
         "propertytype", "livingarea", "listprice", "daysonmarket", "listofficename",
         "countyorparish", "mlsstatus", "subdivisionname", "listingcontractdate",
@@ -63,7 +65,8 @@ def replace_extract_months(
 
 def load_sold_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine all sale CSV files, whose headers drift, into one typed history."""
-    files, folder = Tables(spark, data_dir).unpacked_files(), output_folder(spark, output_dir, "sales_history")
+    files = Tables(spark, data_dir).unpacked_files()
+    folder = output_folder(spark, output_dir, "sales_history")
     return loading.load_history(spark, files, SOLD, folder).table.selectExpr(
         "file_name", "listingkey", "poolprivateyn", "closedate", "closeprice", "latitude",
         "longitude", "unparsedaddress", "propertytype", "livingarea", "listofficename",
@@ -74,7 +77,8 @@ def load_sold_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def load_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine all listing CSV files, whose headers repeat names, into one typed history."""
-    files, folder = Tables(spark, data_dir).unpacked_files(), output_folder(spark, output_dir, "listing_history")
+    files = Tables(spark, data_dir).unpacked_files()
+    folder = output_folder(spark, output_dir, "listing_history")
     return loading.load_history(spark, files, LISTING, folder).table.selectExpr(
         "file_name", "listingkey", "closedate", "latitude", "longitude", "unparsedaddress",
         "propertytype", "livingarea", "listprice", "daysonmarket", "countyorparish", "mlsstatus",
@@ -84,7 +88,8 @@ def load_listing_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def clean_sold_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean sales straight from CSV text: coerce dates and numbers, then apply the checks."""
-    files, folder = Tables(spark, data_dir).unpacked_files(), output_folder(spark, output_dir, "clean_history")
+    files = Tables(spark, data_dir).unpacked_files()
+    folder = output_folder(spark, output_dir, "clean_history")
     return loading.load_clean_sales(spark, files, folder).table.selectExpr(
         "file_name", "listingkey", "listingcontractdate", "purchasecontractdate", "closedate",
         "contractstatuschangedate", "closeprice", "originallistprice", "livingarea", "daysonmarket",

@@ -43,14 +43,16 @@ def assign_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spatial_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn neighborhoods; store each sale with its own, its last price level and coast distance."""
-    centers, folder = fit_neighborhoods(spark, data_dir, output_dir), output_folder(spark, output_dir, "spatial")
+    centers = fit_neighborhoods(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir, "spatial")
     sales = Tables(spark, data_dir).engineered_sales()
     return stages.store_spatial(sales, centers, folder).table.selectExpr(*_SPATIAL_COLUMNS)
 
 
 def spatial_features_given_centers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the spatial features under the stored centers, so that labels last from run to run."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "spatial")
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "spatial")
     located = stages.store_spatial(tables.engineered_sales(), tables.centers(), folder).table
     return located.selectExpr(*_SPATIAL_COLUMNS)
 

@@ -21,7 +21,8 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_outlier_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every engineered sale with its three outlier flags."""
-    sales, folder = Tables(spark, data_dir).engineered_sales(), output_folder(spark, output_dir, "flagged")
+    sales = Tables(spark, data_dir).engineered_sales()
+    folder = output_folder(spark, output_dir, "flagged")
     metrics = outliers.SCREENED_COLUMNS
     return stages.store_flagged(sales, outliers.iqr_fences(sales), folder).table.selectExpr(
         "listingkey", "closedate", *metrics, *map(outliers.outlier_flag, metrics)
@@ -30,7 +31,8 @@ def flag_outlier_sales(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def drop_outlier_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the engineered sales without outliers, with a report of what that changed."""
-    sales, folder = Tables(spark, data_dir).engineered_sales(), output_folder(spark, output_dir, "filtered")
+    sales = Tables(spark, data_dir).engineered_sales()
+    folder = output_folder(spark, output_dir, "filtered")
     return stages.store_filtered(sales, outliers.iqr_fences(sales), folder).table.selectExpr(
         "listingkey", "countyorparish", "yrmo", *outliers.SCREENED_COLUMNS, "price_per_sqft"
     )

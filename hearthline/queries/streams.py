@@ -6,7 +6,6 @@ Given the same ``output_dir`` again, a job continues with the files that were ad
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.operators.coercion import union_history
-from hearthline.operators.outliers import iqr_fences
 from hearthline.operators.selection import split_by_extraction
 from hearthline.queries.inputs import Tables, output_folder
 from hearthline.schemas import SOLD
@@ -54,9 +53,9 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Raise an alert when an arriving sale lies outside the fences set by earlier extracts."""
     job = _job(spark, output_dir, "alert_stream")
-    earlier, _ = split_by_extraction(Tables(spark, data_dir).clean_sales(), since)
+    earlier, _ = split_by_extraction(Tables(spark, data_dir).sales(), since)
     _, arriving = split_by_extraction(_sales(spark, data_dir), since)
-    return quality.raise_outlier_alerts(job, arriving, iqr_fences(earlier)).wait().read("alerts")
+    return quality.raise_outlier_alerts(job, arriving, earlier).wait().read("alerts")
 
 
 def stream_county_month_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

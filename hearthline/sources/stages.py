@@ -3,9 +3,10 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.functions.parsing import null_if_missing
+from hearthline.functions import parsing
 from hearthline.sources import filesystem
 
 # Standard CSV. Spark's defaults escape quotes with a backslash and trim text when writing.
@@ -24,6 +25,7 @@ MAX_ROWS_PER_FILE = 250_000
 WRITE_OPTIONS = CSV_DIALECT | {"maxRecordsPerFile": MAX_ROWS_PER_FILE}
 
 _SCHEMA_FILE = "_SCHEMA.json"
+_BIGINT_DIGITS = 18
 
 
 def write_stage(df: DataFrame, folder: str) -> None:
@@ -39,18 +41,33 @@ def read_stage(spark: SparkSession, folder: str, schema: StructType | str | None
     """Read a stage table back. Empty text and missing tokens such as ``N/A`` become null.
 
     The schema defaults to the one noted by ``write_stage``. A file whose header or values do not
-    fit it fails the read instead of yielding shifted columns. For CSV from elsewhere, without a
-    schema, types are inferred in an extra pass.
+    fit it fails the read instead of yielding shifted columns.
     """
-    note = f"{folder}/{_SCHEMA_FILE}"
-    if schema is None and filesystem.exists(spark, note):
-        schema = StructType.fromJson(json.loads(filesystem.read_text(spark, note)))
-    stored = spark.read.options(**CSV_DIALECT).csv(
-        folder, schema=schema, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST"
-    )
-    return stored.selectExpr(
-        *(
-            f"{null_if_missing(f'`{name}`')} AS `{name}`" if data_type == "string" else f"`{name}`"
-            for name, data_type in stored.dtypes
-        )
+    if schema is None:
+        schema = StructType.fromJson(json.loads(filesystem.read_text(spark, f"{folder}/{_SCHEMA_FILE}")))
+    stored = spark.read.options(**CSV_DIALECT).csv(folder, schema, enforceSchema=False, mode="FAILFAST")
+    texts = (name for name, data_type in stored.dtypes if data_type == "string")
+    return stored.withColumns({name: F.expr(parsing.null_if_missing(f"`{name}`")) for name in texts})
+
+
+def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV from elsewhere, whose files share one header, inferring types in an extra pass.
+
+    A column becomes boolean, bigint or double if all its cells allow it. Unlike in Spark's own
+    inference, missing tokens do not turn a column of numbers into text.
+    """
+    texts = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    names = [f"`{name}`" for name in texts.columns]
+    kinds = (
+        texts.selectExpr(f"posexplode(array({', '.join(names)})) AS (position, cell)")
+        .selectExpr("position", "cell", f"{parsing.cell_type('cell')} AS cell_type")
+        .groupBy("position")
+        .agg(F.expr(parsing.column_type("cell_type")), F.expr("max(length(cell))"))
     )
+    values = [parsing.null_if_missing(name) for name in names]
+    for position, kind, width in kinds.collect():
+        if kind == "integer" and width <= _BIGINT_DIGITS:
+            values[position] = f"bigint({values[position]})"
+        elif kind in ("boolean", "double"):
+            values[position] = parsing.parse_as(names[position], kind)
+    return texts.selectExpr(*(f"{value} AS {name}" for value, name in zip(values, names)))

@@ -1,15 +1,17 @@
 """Validating and monitoring sales as they arrive."""
 
-from collections.abc import Mapping
+import json
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.outliers import Fences, outlier_alerts
+from hearthline.operators.outliers import Fences, iqr_fences, outlier_alerts
 from hearthline.operators.quality import any_flag, clean, drop_flags, flag_quality, flag_totals
 from hearthline.operators.rates import enrich
 from hearthline.operators.selection import keep_property_type
 from hearthline.schemas import SOLD
+from hearthline.sources import filesystem
 from hearthline.streaming.sinks import StreamJob
 
 
@@ -35,7 +37,18 @@ def count_daily_flags(job: StreamJob, sales: DataFrame) -> StreamJob:
     return job
 
 
-def raise_outlier_alerts(job: StreamJob, sales: DataFrame, fences: Mapping[str, Fences]) -> StreamJob:
-    """Append a row to ``alerts`` for each value of a clean sale that lies beyond fixed fences."""
+def raise_outlier_alerts(job: StreamJob, sales: DataFrame, earlier_sales: DataFrame) -> StreamJob:
+    """Append a row to ``alerts`` for each value of a clean sale that lies beyond fixed fences.
+
+    The fences come from the clean ones among ``earlier_sales`` when the job first starts. They are
+    stored with it, so that a restart judges by the same ones.
+    """
+    note = f"{job.output_dir}/fences"
+    if not filesystem.exists(job.spark, f"{note}/{filesystem.COMPLETE}"):
+        fitted = {name: asdict(fence) for name, fence in iqr_fences(clean(earlier_sales)).items()}
+        filesystem.write_text(job.spark, f"{note}/fences.json", json.dumps(fitted, indent=2))
+        filesystem.mark(job.spark, note)
+    stored = json.loads(filesystem.read_text(job.spark, f"{note}/fences.json"))
+    fences = {name: Fences(**values) for name, values in stored.items()}
     job.append("alerts", outlier_alerts(clean(sales), fences, keep=["listingkey", "closedate"]))
     return job

@@ -1,14 +1,16 @@
 """Builders of small inputs, and comparisons of results. All rows built here are made up."""
 
+import io
 import json
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 
-from hearthline.schemas import LISTING, SOLD
+from hearthline.schemas import FEED_FIELD_NAMES, LISTING, SOLD
 from hearthline.sources.literals import literal_frame
 
 FILE_COLUMNS = "extract_month string, extracted_at timestamp_ntz"
@@ -37,6 +39,10 @@ VALID_SALE = {
     "extracted_at": datetime(2026, 3, 3, 6),
 }
 
+FEED_SALE = {
+    name: str(VALID_SALE[name.lower()]) for name in FEED_FIELD_NAMES if name.lower() in VALID_SALE
+}
+
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -111,7 +117,26 @@ def great_circle_miles(start, end):
 
 
 def physical_plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def file_times(folder):
+    """When each file below a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def settings(spark, changes):
+    earlier = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
 
 
 def _order(row):
