@@ -36,9 +36,10 @@ def audit_pulls(pages: DataFrame) -> DataFrame:
 
 def field_coverage(pages: DataFrame, expected: Iterable[str] = SALE_FIELDS) -> DataFrame:
     """For each expected or delivered field, the records in which it is absent, null and filled."""
-    # Every record also lists a null name, so that the same pass counts the records.
-    names = "array_append(array_distinct(transform(map_keys(record), key -> lower(key))), NULL)"
-    filled = "array_distinct(transform(map_keys(map_filter(record, (key, text) -> text != '')), key -> lower(key)))"
+    # Every record also lists a null name, so that the highest count is the number of records.
+    lower_keys = "array_distinct(transform(map_keys({}), key -> lower(key)))".format
+    names = f"array_append({lower_keys('record')}, NULL)"
+    filled = lower_keys("map_filter(record, (key, text) -> text != '')")
     counts = checkpoint(
         decode_pages(pages, "map<string, string>")
         .selectExpr("explode(records) AS record")
@@ -47,9 +48,11 @@ def field_coverage(pages: DataFrame, expected: Iterable[str] = SALE_FIELDS) -> D
         .groupBy("field_name")
         .agg(F.expr("count_if(NOT is_filled) AS present"), F.expr("count_if(is_filled) AS filled"))
     ).frame
-    record_count = counts.where("field_name IS NULL").selectExpr("coalesce(sum(present), 0)").scalar()
+    record_count = counts.selectExpr("coalesce(max(present), 0)").scalar()
     declared = literal_frame(
-        pages.sparkSession, ((name, True) for name in expected), "field_name string, declared boolean"
+        pages.sparkSession,
+        ((name, True) for name in expected),
+        "field_name string, declared boolean",
     )
     return (
         declared.join(counts.where("field_name IS NOT NULL"), "field_name", "full")

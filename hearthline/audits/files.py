@@ -34,16 +34,22 @@ def audit_headers(files: DataFrame, kind: RecordKind) -> DataFrame:
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
-    """How many files would give each field each type if they were read one by one, without a schema."""
-    first_names = "transform(header, (name, i) -> IF(array_position(header, name) = i + 1, name, NULL))"
+    """How many files would give each field each type if read one by one, without a schema."""
+    is_first = "array_position(header, name) = index + 1"
+    first_names = f"transform(header, (name, index) -> IF({is_first}, name, NULL))"
     named = with_header(files).selectExpr("file_name", "csv_text", f"{first_names} AS names")
     return (
         split_records(named, keep_empty_files=True)
-        .selectExpr("file_name", "inline(arrays_zip(names, nvl(cells, array()))) AS (field_name, cell)")
+        .selectExpr(
+            "file_name", "inline(arrays_zip(names, nvl(cells, array()))) AS (field_name, cell)"
+        )
         .where("field_name IS NOT NULL")
         .selectExpr("file_name", "field_name", f"{parsing.cell_type('cell')} AS cell_type")
         .groupBy("file_name", "field_name")
-        .agg(F.expr(f"{parsing.column_type('cell_type')} AS inferred_type"), F.expr("count(cell_type) AS cell_count"))
+        .agg(
+            F.expr(f"{parsing.column_type('cell_type')} AS inferred_type"),
+            F.expr("count(cell_type) AS cell_count"),
+        )
         .groupBy("field_name", "inferred_type")
         .agg(F.expr("count(*) AS file_count"), F.expr("sum(cell_count) AS value_count"))
     )
@@ -61,7 +67,9 @@ def coercion_report(files: DataFrame) -> DataFrame:
             {parsed} AS parsed_count, {given} - {parsed} AS unreadable_count
         )"""
 
-    totals = bind_cells(files, fields).agg(F.expr(f"array({', '.join(map(counts, fields))}) AS fields"))
+    totals = bind_cells(files, fields).agg(
+        F.expr(f"array({', '.join(map(counts, fields))}) AS fields")
+    )
     return totals.select(F.inline("fields"))
 
 

@@ -1,4 +1,4 @@
-"""Checks of the stacked monthly extracts, which also carry ``extract_month`` and ``extracted_at``."""
+"""Checks of stacked monthly extracts, which carry ``extract_month`` and ``extracted_at``."""
 
 from collections.abc import Callable, Mapping
 
@@ -33,7 +33,7 @@ def record_counts(history: DataFrame) -> DataFrame:
 
 
 def control_totals(history: DataFrame, kind: RecordKind) -> DataFrame:
-    """Records, distinct listings and the sum of prices per month, to compare one load with another."""
+    """Records, distinct listings and the sum of prices per month, for comparing loads."""
     return history.groupBy("extract_month").agg(
         F.expr("count(*) AS record_count"),
         F.expr("count(DISTINCT listingkey) AS distinct_keys"),
@@ -54,11 +54,12 @@ def misfiled_months(history: DataFrame, kind: RecordKind) -> DataFrame:
 
 
 def missing_values(history: DataFrame, kind: RecordKind) -> DataFrame:
-    """Per field, its nulls, its texts that only say "missing", and the share of rows with either."""
+    """Per field, its nulls, its missing tokens, and the share of rows with either."""
 
     def profile(names: list[str], count_tokens: Callable[[str], str]) -> DataFrame:
         counts = ", ".join(
-            f"struct('{name}' AS field_name, count({name}) AS filled, {count_tokens(name)} AS token_count)"
+            f"struct('{name}' AS field_name, count({name}) AS filled,"
+            f" {count_tokens(name)} AS token_count)"
             for name in names
         )
         totals = history.selectExpr("count(*) AS row_count", f"array({counts}) AS fields")
@@ -89,7 +90,9 @@ def repeated_keys(history: DataFrame, kind: RecordKind) -> DataFrame:
     keyed = with_values(history, "listingkey")
     repeats = (
         keyed.groupBy("listingkey")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT extract_month) AS month_count"))
+        .agg(
+            F.expr("count(*) AS row_count"), F.expr("count(DISTINCT extract_month) AS month_count")
+        )
         .where("row_count > 1")
     )
     repeated_rows = join_lookup(keyed.selectExpr(*kind.fields), repeats, ["listingkey"], "inner")
@@ -104,7 +107,9 @@ def repeated_keys(history: DataFrame, kind: RecordKind) -> DataFrame:
     counted = ["listingkey", "row_count", "month_count"]
     return (
         join_lookup(versions, yardsticks, ["listingkey"], "inner")
-        .selectExpr(*counted, f"posexplode(split(concat_ws(',', {differing}), ',')) AS (position, field)")
+        .selectExpr(
+            *counted, f"posexplode(split(concat_ws(',', {differing}), ',')) AS (position, field)"
+        )
         .groupBy(*counted)
         .agg(
             F.expr("count_if(position = 0) AS version_count"),

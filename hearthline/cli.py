@@ -49,7 +49,9 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _analyze(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    settings = AnalysisSettings(neighborhoods=arguments.neighborhoods, strict_dates=arguments.strict)
+    settings = AnalysisSettings(
+        neighborhoods=arguments.neighborhoods, strict_dates=arguments.strict
+    )
     run_market_analysis(spark, arguments.input, arguments.output, settings).show(truncate=False)
 
 
@@ -87,7 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--strict", action="store_true", help="fail if a page is unreadable")
     extract.set_defaults(run=_extract)
 
-    backfill = commands.add_parser("backfill", parents=[feed], help="extract every month from the feed")
+    backfill = commands.add_parser(
+        "backfill", parents=[feed], help="extract every month from the feed"
+    )
     backfill.add_argument("--run-id", help="give the same id again to resume a stopped run")
     backfill.set_defaults(run=_backfill)
 

@@ -45,7 +45,9 @@ def nearest_sites(points: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np
         if (len(members) - 1) * (len(contenders) - 1) <= _MAX_DISTANCES_AT_ONCE:
             table = squared_distances(block, sites.take(contenders, axis=1))
             best = table.argmin(axis=1)
-            nearest[members], distance[members] = contenders[best], table[np.arange(len(best)), best]
+            nearest[members], distance[members] = contenders[best], table[
+                np.arange(len(best)), best
+            ]
         else:
             half = len(members) // 2
             ordered = members[block[(high - low).argmax()].argpartition(half)]
@@ -83,7 +85,8 @@ def starting_centers(
         strip = slice(*points[0].searchsorted(points[0, trial] + [-reach, reach]))
         offsets = points[:, strip] - points[:, [trial]]
         shortened = np.minimum(np.einsum("ap,ap->p", offsets, offsets), distance[strip])
-        return np.einsum("p,p->", distance[strip] - shortened, weights[strip]), trial, strip, shortened
+        saving = np.einsum("p,p->", distance[strip] - shortened, weights[strip])
+        return saving, trial, strip, shortened
 
     while len(chosen) < count and distance.any():
         pull, reach = np.cumsum(distance * weights), np.sqrt(distance.max())
@@ -103,7 +106,7 @@ def starting_centers(
 
 
 def _beaten_in_box(sites: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Which sites lose to the most central one even at the corner of the box that suits them best."""
+    """Which sites lose to the most central one even at the box's corner that suits them best."""
     central = sites[:, [np.square(sites - (low + high) / 2).sum(axis=0).argmin()]]
     corners = np.where(sites > central, high, low)
     own, rival = np.square(corners - sites).sum(axis=0), np.square(corners - central).sum(axis=0)

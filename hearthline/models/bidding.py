@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthline.models import encoding
 from hearthline.models.holdout import Backtest, split_by_closing
@@ -21,6 +20,7 @@ _FEATURES = encoding.HOME_FEATURES | {
     "season_sine": f"sin({_SEASON})",
     "season_cosine": f"cos({_SEASON})",
 }
+_LABEL = {"label": "above_asking"}
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,16 @@ class BiddingModel:
     @classmethod
     def fit(cls, sales: DataFrame) -> "BiddingModel":
         """Train on one or more sales of ``with_listing_rate`` with a non-null ``above_asking``."""
-        described = checkpoint(encoding.describe_homes(sales, _FEATURES | {"label": "above_asking"})).frame
+        described = checkpoint(encoding.describe_homes(sales, _FEATURES | _LABEL)).frame
         numbers = encoding.Winsorizer.fit(described, list(_FEATURES))
         limited = numbers.transform(described)
-        places = encoding.PlaceMeans.fit(limited, ["label", "log_unit_asking_price"], prior_sales=10)
+        places = encoding.PlaceMeans.fit(
+            limited, ["label", "log_unit_asking_price"], prior_sales=10
+        )
         features = [*_FEATURES, *places.columns]
-        examples = encoding.training_examples(places.transform(limited, leave_out_self=True), features)
+        examples = encoding.training_examples(
+            places.transform(limited, leave_out_self=True), features
+        )
         classifier = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)
         return cls(numbers, places, encoding.linear_formula(classifier, features))
 

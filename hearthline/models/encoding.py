@@ -40,14 +40,16 @@ PLACE_HIERARCHIES = {
 
 _PLACE_KEYS = {
     hierarchy: {
-        f"{hierarchy}_place_{depth}": f"xxhash64('{hierarchy}', {depth}, {', '.join(areas[:depth])})"
+        f"{hierarchy}_place_{depth}": f"xxhash64({depth}, {', '.join(areas[:depth])})"
         for depth in range(1, len(areas) + 1)
     }
     for hierarchy, areas in PLACE_HIERARCHIES.items()
 }
 
 
-def describe_homes(df: DataFrame, numbers: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+def describe_homes(
+    df: DataFrame, numbers: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Reduce rows to ``keep``, a double for each named SQL expression, and a key for each place."""
     return distance_to_coast(df).selectExpr(
         *keep,
@@ -77,7 +79,9 @@ class Winsorizer:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Limit and fill those of the fitted columns that ``df`` has."""
-        limited = {name: F.expr(self.limit(name, name)) for name in df.columns if name in self.ranges}
+        limited = {
+            name: F.expr(self.limit(name, name)) for name in df.columns if name in self.ranges
+        }
         return df.withColumns(limited)
 
 
@@ -93,7 +97,7 @@ class PlaceMeans:
 
     @classmethod
     def fit(cls, described: DataFrame, targets: Sequence[str], prior_sales: float) -> "PlaceMeans":
-        """Total non-null target columns per place; the surrounding area counts as ``prior_sales``."""
+        """Total non-null targets per place; the surrounding area counts as ``prior_sales``."""
         places = ", ".join(name for keys in _PLACE_KEYS.values() for name in keys)
         sums = (F.expr(f"sum({name}) AS place_{name}") for name in targets)
         totals = (
@@ -110,7 +114,7 @@ class PlaceMeans:
         return [f"{hierarchy}_{name}" for hierarchy in _PLACE_KEYS for name in self.totals.metrics]
 
     def transform(self, described: DataFrame, leave_out_self: bool = False) -> DataFrame:
-        """Add the means. Training rows must leave themselves out, or they would see their target."""
+        """Add the means. A training row must leave itself out, or it would see its own target."""
         prior = double_literal(self.prior_sales)
         others = "place_sales - 1" if leave_out_self else "coalesce(place_sales, 0)"
         for hierarchy, keys in _PLACE_KEYS.items():
@@ -121,18 +125,22 @@ class PlaceMeans:
                 shrunk[mean] = F.expr(f"({total} + {prior} * {mean}) / ({others} + {prior})")
                 described = described.withColumn(mean, F.lit(overall_mean))
             for key in keys:
-                joined = join_lookup(described.withColumnRenamed(key, "place"), self.totals, ["place"])
+                joined = join_lookup(
+                    described.withColumnRenamed(key, "place"), self.totals, ["place"]
+                )
                 described = joined.withColumns(shrunk).drop(*self.totals.frame.columns)
         return described
 
 
 def training_examples(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The ``features`` vector and ``label`` for an MLlib estimator, computed once for all its passes."""
+    """The ``features`` vector and ``label`` for MLlib, computed once for all its passes."""
     numbers = checkpoint(df.selectExpr(*features, "label")).frame
     return numbers.select(array_to_vector(F.array(*features)).alias("features"), "label")
 
 
-def linear_formula(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> str:
+def linear_formula(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+) -> str:
     """A fitted model's linear predictor as SQL, so that scoring needs neither vectors nor UDFs."""
     weights = map(double_literal, model.coefficients.toArray())
     terms = (f"{weight} * {name}" for name, weight in zip(features, weights))

@@ -59,7 +59,9 @@ def least_squares(df: DataFrame, target: str, terms: Mapping[str, str]) -> DataF
             matrix[i, j] = matrix[j, i] = covariance
         coefficients = _solve(np.array(means), matrix) or coefficients
     rows = ((term, value, count) for term, value in zip(["intercept", *terms], coefficients))
-    return literal_frame(df.sparkSession, rows, "term string, coefficient double, sale_count bigint")
+    return literal_frame(
+        df.sparkSession, rows, "term string, coefficient double, sale_count bigint"
+    )
 
 
 def _solve(means: np.ndarray, covariances: np.ndarray) -> list[float] | None:

@@ -3,11 +3,12 @@
 A fit is the cheapest of several starts. With MLlib each start would scan the sales dozens of
 times, and it cannot continue from stored centers. Here all starts advance together, one Spark
 aggregation per Lloyd iteration, and few iterations are needed because each start has already
-converged on a fixed-size summary of the map. Only the centers are ever collected.
+converged on a fixed-size summary of the map. Only that summary and the centers are collected.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,9 @@ class _Clustering:
 
     def describe(self) -> list[tuple[float, float, int, float]]:
         """Latitude, longitude, members and cost of each center."""
-        return list(zip(*self.centers.tolist(), map(round, self.totals[0]), self.totals[1].tolist()))
+        return list(
+            zip(*self.centers.tolist(), map(round, self.totals[0]), self.totals[1].tolist())
+        )
 
 
 def fit_neighborhoods(df: DataFrame, k: int = 500, seed: int = 42, restarts: int = 10) -> DataFrame:
@@ -74,7 +77,7 @@ def sweep_neighborhoods(
     """
     _check_model_size(sum(sizes) * restarts)
     points = _weighted_points(df)
-    starts = [(size, attempt) for size in sizes for attempt in range(restarts)] if points.rows else []
+    starts = list(product(sizes, range(restarts))) if points.rows else []
     moving = dict(zip(starts, _seed_starts(points, starts, seed)))
     fits = {}
     for _ in range(max_iterations):
@@ -91,7 +94,9 @@ def sweep_neighborhoods(
 
     rows = []
     for size in sizes if fits else ():
-        cheapest = min((fits[size, attempt] for attempt in range(restarts)), key=lambda fit: fit.cost)
+        cheapest = min(
+            (fits[size, attempt] for attempt in range(restarts)), key=lambda fit: fit.cost
+        )
         occupied = (center for center in cheapest.describe() if center[2] > 0)
         rows += [(size, center_id, *center) for center_id, center in enumerate(occupied)]
     return literal_frame(df.sparkSession, rows, f"k int, {_CENTER_SCHEMA}, cost double")
@@ -110,13 +115,17 @@ def refine_centers(df: DataFrame, centers: DataFrame, iterations: int = 10) -> D
     [fit] = _assign(points, [np.stack([stored[axis].to_numpy() for axis in _AXES])])
     for _ in range(iterations):
         [fit] = _assign(points, [fit.centers + mean_shifts(fit.totals)[0]])
-    rows = ((key, *center[:3]) for key, center in zip(stored["center_id"].to_pylist(), fit.describe()))
+    rows = (
+        (key, *center[:3]) for key, center in zip(stored["center_id"].to_pylist(), fit.describe())
+    )
     return literal_frame(df.sparkSession, rows, _CENTER_SCHEMA)
 
 
 def _check_model_size(center_count: int) -> None:
     if center_count > MAX_SITES_PER_PASS:
-        raise InputError(f"Every task holds all centers, so at most {MAX_SITES_PER_PASS} can be fitted")
+        raise InputError(
+            f"Every task holds all centers, so at most {MAX_SITES_PER_PASS} can be fitted"
+        )
 
 
 def _weighted_points(df: DataFrame) -> Materialized:
@@ -126,24 +135,30 @@ def _weighted_points(df: DataFrame) -> Materialized:
 
 
 def _summary(points: Materialized, max_cells: int) -> pa.Table:
-    """The weighted centroids of the finest grid that has about ``max_cells`` occupied cells at most."""
+    """The weighted centroids of the finest grid with at most about ``max_cells`` cells in use."""
     cells = points.frame
     if points.rows > max_cells:
+        scales = F.explode(F.lit(_CELLS_PER_DEGREE)).alias("scale")
+        cell = "xxhash64(floor(latitude * scale), floor(longitude * scale))"
         occupied = (
-            cells.selectExpr(*_AXES, f"explode(CAST(array{tuple(_CELLS_PER_DEGREE)} AS array<double>)) AS scale")
+            cells.select(*_AXES, scales)
             .groupBy("scale")
-            .agg(F.expr("approx_count_distinct(xxhash64(floor(latitude * scale), floor(longitude * scale))) AS cells"))
+            .agg(F.expr(f"approx_count_distinct({cell}) AS cells"))
         )
         scale = max(row.scale for row in occupied.collect() if row.cells <= max_cells)
         # Nine decimals keep the order of float summation from changing the random choices.
-        centroid = (F.expr(f"round(sum({axis} * weight) / sum(weight), 9) AS {axis}") for axis in _AXES)
+        centroid = (
+            F.expr(f"round(sum({axis} * weight) / sum(weight), 9) AS {axis}") for axis in _AXES
+        )
         cells = cells.groupBy(*(F.floor(F.col(axis) * scale) for axis in _AXES)).agg(
             *centroid, F.expr("sum(weight) AS weight")
         )
     return cells.select(*_AXES, "weight").toArrow().sort_by([(axis, "ascending") for axis in _AXES])
 
 
-def _seed_starts(points: Materialized, starts: Sequence[tuple[int, int]], seed: int) -> list[np.ndarray]:
+def _seed_starts(
+    points: Materialized, starts: Sequence[tuple[int, int]], seed: int
+) -> list[np.ndarray]:
     """First centers for each size and attempt, one task apiece."""
     if not starts:
         return []
@@ -172,12 +187,15 @@ def _assign(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[_Clust
         for batch in batches:
             located = np.stack([batch[axis].to_numpy() for axis in _AXES])
             weights = batch["weight"].to_numpy()
-            totals += np.hstack([cluster_totals(located, weights, centers) for centers in center_sets])
+            totals += np.hstack(
+                [cluster_totals(located, weights, centers) for centers in center_sets]
+            )
         [slots] = totals[0].nonzero()
         yield pa.RecordBatch.from_arrays([slots, *totals[:, slots]], ["slot", *_TOTALS])
 
     partial = points.mapInArrow(total_partition, f"slot bigint, {' double, '.join(_TOTALS)} double")
-    summed = partial.groupBy("slot").agg(*(F.expr(f"sum({name}) AS {name}") for name in _TOTALS)).toArrow()
+    sums = (F.expr(f"sum({name}) AS {name}") for name in _TOTALS)
+    summed = partial.groupBy("slot").agg(*sums).toArrow()
     totals = np.zeros((len(_TOTALS), boundaries[-1]))
     totals[:, summed["slot"].to_numpy()] = [summed[name].to_numpy() for name in _TOTALS]
     return list(map(_Clustering, center_sets, np.hsplit(totals, boundaries[:-1])))

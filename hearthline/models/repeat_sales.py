@@ -20,7 +20,9 @@ def repeat_sales_index(pairs: DataFrame) -> DataFrame:
     a count and a sum per pair of calendar months, which is all that the normal equations need.
     """
     links = (
-        pairs.groupBy(month_key("previous_date").alias("bought"), month_key("closedate").alias("sold"))
+        pairs.groupBy(
+            month_key("previous_date").alias("bought"), month_key("closedate").alias("sold")
+        )
         .agg(F.expr("count(*) AS pairs"), F.expr("sum(ln(resale_ratio)) AS gain"))
         .where("bought != sold")
         .toArrow()
@@ -41,7 +43,9 @@ def repeat_sales_index(pairs: DataFrame) -> DataFrame:
     laplacian = (np.diag(pair_counts) - shared)[np.ix_(free, free)]
     levels = 100 * np.exp(np.linalg.solve(laplacian, net_gain[free]))
     index = {0: 100.0} | dict(zip(free.tolist(), levels.tolist()))
-    rows = ((month, int(pair_counts[at]), index.get(at)) for at, month in enumerate(months.tolist()))
+    rows = (
+        (month, int(pair_counts[at]), index.get(at)) for at, month in enumerate(months.tolist())
+    )
     return literal_frame(pairs.sparkSession, rows, _INDEX_SCHEMA)
 
 

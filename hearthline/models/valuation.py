@@ -34,7 +34,9 @@ class ValuationModel:
         limited = numbers.transform(described)
         places = encoding.PlaceMeans.fit(limited, ["label"], prior_sales=3)
         features = [*_FEATURES, *places.columns]
-        examples = encoding.training_examples(places.transform(limited, leave_out_self=True), features)
+        examples = encoding.training_examples(
+            places.transform(limited, leave_out_self=True), features
+        )
         ridge = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
         return cls(numbers, places, encoding.linear_formula(ridge, features))
 

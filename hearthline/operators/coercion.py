@@ -23,18 +23,24 @@ def conform_fields(df: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     Names match in any case. Absent fields become null and other columns are dropped.
     """
     present = _column_types(df)
-    values = {
-        name: _coerced(name, present[name], wanted) if name in present else f"CAST(NULL AS {wanted})"
-        for name, wanted in fields.items()
-    }
-    return df.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+    def value(name: str, wanted_type: str) -> str:
+        if name not in present:
+            return f"CAST(NULL AS {wanted_type})"
+        return _coerced(name, present[name], wanted_type)
+
+    return df.selectExpr(*(f"{value(name, wanted)} AS {name}" for name, wanted in fields.items()))
 
 
 def coerce_numbers(df: DataFrame, columns: Iterable[str] = NUMBER_COLUMNS) -> DataFrame:
-    """Turn columns into doubles. Unreadable text and NaN become null; absent columns are skipped."""
+    """Turn columns into doubles, skipping absent ones. Unreadable text and NaN become null."""
     present = _column_types(df)
     return df.withColumns(
-        {name: F.expr(_coerced(name, present[name], "double")) for name in columns if name in present}
+        {
+            name: F.expr(_coerced(name, present[name], "double"))
+            for name in columns
+            if name in present
+        }
     )
 
 

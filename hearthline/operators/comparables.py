@@ -62,9 +62,14 @@ def comparable_sales(
     grid = _Grid.covering(stored, count, lookback_days, max_searches_per_cell)
     sales = _with_own_key(stored)
     searches = sales.select(*_SEARCH).where(f"day > {grid.first_day}").distinct()
-    found = grid.search(grid.on_map(searches), grid.on_map(_candidates(stored, count)), radius_miles)
+    found = grid.search(
+        grid.on_map(searches), grid.on_map(_candidates(stored, count)), radius_miles
+    )
     return join_lookup(sales, found, _SEARCH).selectExpr(
-        *SALE_COLUMNS, "coalesce(comp_count, 0) AS comp_count", "comp_price_per_sqft", "farthest_miles"
+        *SALE_COLUMNS,
+        "coalesce(comp_count, 0) AS comp_count",
+        "comp_price_per_sqft",
+        "farthest_miles",
     )
 
 
@@ -115,7 +120,8 @@ class _Grid:
     @classmethod
     def covering(cls, sales: DataFrame, *limits: int) -> "_Grid":
         # One row per calendar day.
-        days = sales.groupBy("day").agg(F.count("*"), F.avg("latitude"), F.avg("longitude")).collect()
+        daily = sales.groupBy("day").agg(F.count("*"), F.avg("latitude"), F.avg("longitude"))
+        days = daily.collect()
         if not days:
             return cls(*limits)
         numbers, sizes, norths, easts = zip(*sorted(days))
@@ -124,7 +130,9 @@ class _Grid:
             *limits,
             center=(sum(norths) / len(days), sum(easts) / len(days)),
             first_day=numbers[0],
-            busy_days=tuple(n for n, size in zip(numbers, sizes) if size > _BUSY_DAY_FACTOR * usual_size),
+            busy_days=tuple(
+                n for n, size in zip(numbers, sizes) if size > _BUSY_DAY_FACTOR * usual_size
+            ),
         )
 
     def on_map(self, df: DataFrame) -> DataFrame:
@@ -135,7 +143,8 @@ class _Grid:
         return df.selectExpr(
             "*",
             f"cos({north}) * sin({east}) * {EARTH_RADIUS_MILES} AS x",
-            f"({upright} * sin({north}) - {leaning} * cos({north}) * cos({east})) * {EARTH_RADIUS_MILES} AS y",
+            f"({upright} * sin({north}) - {leaning} * cos({north}) * cos({east}))"
+            f" * {EARTH_RADIUS_MILES} AS y",
         )
 
     def search(self, searches: DataFrame, candidates: DataFrame, radius: float) -> DataFrame:
@@ -146,7 +155,9 @@ class _Grid:
 
         surroundings = crowded.frame
         for axis in _CELL:
-            surroundings = surroundings.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
+            surroundings = surroundings.withColumn(
+                axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))")
+            )
         closer = self.search(
             _within_cells(searches, crowded, radius),
             _within_cells(candidates, surroundings.distinct(), radius),
@@ -158,7 +169,8 @@ class _Grid:
 
     def _crowded_cells(self, searches: DataFrame, radius: float) -> Materialized:
         """The cells that have too many searches in some period, unless all are at one point."""
-        crowded = f"count(*) > {self.max_searches_per_cell} AND (min(x) < max(x) OR min(y) < max(y))"
+        scattered = "min(x) < max(x) OR min(y) < max(y)"
+        crowded = f"count(*) > {self.max_searches_per_cell} AND ({scattered})"
         periods = _with_cell(searches, radius).groupBy(*_CELL, F.expr(self._period("day")))
         cells = periods.agg(F.expr(f"{crowded} AS crowded")).where("crowded").select(*_CELL)
         return checkpoint(cells.distinct())
@@ -175,8 +187,8 @@ class _Grid:
         )"""
         probes = searches.selectExpr("*", f"explode({periods}) AS period")
         for axis in "xy":
-            cells = f"sequence({_cell(f'{axis} - {reach}', radius)}, {_cell(f'{axis} + {reach}', radius)})"
-            probes = probes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
+            first, last = _cell(f"{axis} - {reach}", radius), _cell(f"{axis} + {reach}", radius)
+            probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
         comps = _with_cell(candidates, radius).selectExpr(
             *_CELL,
             f"IF(array_contains({busy_days}, day), 2L * day + 1, {self._period('day')}) AS period",
@@ -191,7 +203,10 @@ class _Grid:
             .where(f"comp_day >= {earliest} AND comp_day <= {latest}")
             .where(f"abs(comp_x - x) <= {reach} AND abs(comp_y - y) <= {reach}")
             .where("NOT (sold_before AND comp_listingkey = own_key)")
-            .withColumn("miles", haversine_miles(("latitude", "longitude"), ("comp_latitude", "comp_longitude")))
+            .withColumn(
+                "miles",
+                haversine_miles(("latitude", "longitude"), ("comp_latitude", "comp_longitude")),
+            )
             .where(F.col("miles") <= radius)
             .withColumn("place", F.row_number().over(closeness))
             .where(f"place <= {self.count}")

@@ -37,7 +37,9 @@ def connected_components(edges: DataFrame) -> Materialized:
     labels = renamings.pop()
     for earlier in reversed(renamings):
         followed = join_lookup(earlier.frame.toDF("origin", "node"), labels, ["node"])
-        labels = store(followed.selectExpr("origin AS node", "coalesce(label, node) AS label"), "labels")
+        labels = store(
+            followed.selectExpr("origin AS node", "coalesce(label, node) AS label"), "labels"
+        )
     return labels
 
 
@@ -55,6 +57,8 @@ def _lowest_neighbors(edges: DataFrame, step: int) -> Materialized:
         return node if step == 0 else f"xxhash64({node}, {(step + 1) // 2})"
 
     both_ways = edges.selectExpr("stack(2, node, neighbor, neighbor, node) AS (node, neighbor)")
-    lowest = both_ways.groupBy("node").agg(F.expr(f"min_by(neighbor, {rank('neighbor')}) AS lowest"))
+    lowest = both_ways.groupBy("node").agg(
+        F.expr(f"min_by(neighbor, {rank('neighbor')}) AS lowest")
+    )
     label = f"IF({rank('lowest')} < {rank('node')}, lowest, node) AS label"
     return store(lowest.selectExpr("node", label), "renaming")

@@ -7,17 +7,19 @@ from hearthline.functions.evaluation import fields_once
 from hearthline.functions.text import address_key, postal_key
 from hearthline.operators.components import connected_components
 from hearthline.operators.joins import join_lookup
+from hearthline.operators.quantiles import summarize_with_medians
 from hearthline.operators.selection import with_values
-from hearthline.workspace import store
+from hearthline.workspace import checkpoint, store
 
 _ADDRESS = ["address", "postal_code"]
 _FOOTPRINT = ["latitude", "longitude", "livingarea"]
 
 
 def with_address_key(df: DataFrame) -> DataFrame:
-    """Add the normalized ``address`` and ``postal_code``. They identify a home if neither is null."""
+    """Add the normalized ``address`` and ``postal_code``, which together identify a home."""
     key = F.struct(
-        address_key("unparsedaddress").alias("address"), postal_key("postalcode").alias("postal_code")
+        address_key("unparsedaddress").alias("address"),
+        postal_key("postalcode").alias("postal_code"),
     )
     return df.select("*", fields_once(key))
 
@@ -48,6 +50,24 @@ def repeat_sale_pairs(sales: DataFrame) -> DataFrame:
     )
 
 
+def resale_gains(pairs: DataFrame) -> DataFrame:
+    """The median resale ratio and the share of losses, per year of resale and whole years held."""
+    periods = pairs.selectExpr(
+        "year(closedate) AS year",
+        "int(floor(held_days / 365.25D)) AS held_years",
+        "resale_ratio",
+    )
+    return summarize_with_medians(
+        checkpoint(periods).frame,
+        by=["year", "held_years"],
+        aggregates=[
+            F.expr("count(*) AS resale_count"),
+            F.expr("avg(int(resale_ratio < 1)) AS loss_share"),
+        ],
+        median_of=["resale_ratio"],
+    )
+
+
 def link_listings(listings: DataFrame) -> DataFrame:
     """Give each listing the ``home_id`` and ``listing_count`` of its home.
 
@@ -56,7 +76,9 @@ def link_listings(listings: DataFrame) -> DataFrame:
     """
     keyed = with_values(listings, "listingkey")
     labels = connected_components(_links(keyed)).frame
-    homes = labels.groupBy("label").agg(F.expr("min(node) AS home_id"), F.expr("count(*) AS listing_count"))
+    homes = labels.groupBy("label").agg(
+        F.expr("min(node) AS home_id"), F.expr("count(*) AS listing_count")
+    )
     linked = join_lookup(labels, homes, ["label"]).withColumnRenamed("node", "listingkey")
     return (
         keyed.select("listingkey")
@@ -71,7 +93,7 @@ def link_listings(listings: DataFrame) -> DataFrame:
 
 
 def _links(listings: DataFrame) -> DataFrame:
-    """An edge from each listing to the lowest one that shares a trait: n - 1 for n, not all pairs."""
+    """An edge from each listing to the lowest one that shares a trait, rather than all pairs."""
     # Both sorts of trait share one set of columns; the unused ones hold values no real trait has.
     traits = with_address_key(listings).selectExpr(
         "listingkey",

@@ -19,6 +19,7 @@ def listing_lifecycles(snapshots: DataFrame) -> DataFrame:
     The columns are ``countyorparish``, ``listed_on``, ``contracted_on``, ``inactive_since`` and
     ``last_seen_on``.
     """
+    deactivation = f"IF(mlsstatus != '{ACTIVE}', contractstatuschangedate, NULL)"
     return (
         with_values(snapshots, "listingkey")
         .groupBy("listingkey")
@@ -26,20 +27,21 @@ def listing_lifecycles(snapshots: DataFrame) -> DataFrame:
             F.expr("min(countyorparish) AS countyorparish"),
             F.expr("min(listingcontractdate) AS listed_on"),
             F.expr("min(purchasecontractdate) AS contracted_on"),
-            F.expr(f"min(IF(mlsstatus != '{ACTIVE}', contractstatuschangedate, NULL)) AS inactive_since"),
+            F.expr(f"min({deactivation}) AS inactive_since"),
             F.expr("date(max(extracted_at)) AS last_seen_on"),
         )
     )
 
 
 def cohort_conversion(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each month's new listings: how many closed, how many within 90 days, and the median wait."""
-    starts = with_values(listing_lifecycles(snapshots), "listed_on").select("listingkey", "listed_on")
-    closings = with_values(sales, "listingkey", "closedate").select("listingkey", "closedate").distinct()
+    """For each month's new listings: how many closed, at all and in 90 days, and how soon."""
+    starts = with_values(listing_lifecycles(snapshots), "listed_on")
+    closings = with_values(sales.select("listingkey", "closedate"), "listingkey", "closedate")
+    closed_on = "min(IF(closedate >= listed_on, closedate, NULL))"
     waits = (
-        starts.join(closings, "listingkey", "left")
+        starts.join(closings.distinct(), "listingkey", "left")
         .groupBy("listingkey", "listed_on")
-        .agg(F.expr("datediff(min(IF(closedate >= listed_on, closedate, NULL)), listed_on) AS days_to_close"))
+        .agg(F.expr(f"datediff({closed_on}, listed_on) AS days_to_close"))
         .select(month_key("listed_on").alias("year_month"), "days_to_close")
     )
     return summarize_with_medians(
@@ -69,18 +71,21 @@ def month_end_inventory(snapshots: DataFrame, observed: DataFrame | None = None)
     # Months are numbered so that the first one that had not ended by then is excluded.
     day_after = F.expr("date(max(extracted_at)) + 1")
     horizon = (snapshots if observed is None else observed).agg(month_number(day_after)).first()[0]
+    left_on = F.coalesce("contracted_on", "inactive_since")
     stays = (
         with_values(listing_lifecycles(snapshots), "countyorparish", "listed_on")
         .select(
             "countyorparish",
             F.unix_date("listed_on").alias("start_day"),
             month_number("listed_on").alias("arrival"),
-            F.least(month_number(F.coalesce("contracted_on", "inactive_since")), F.lit(horizon)).alias("departure"),
+            F.least(month_number(left_on), F.lit(horizon)).alias("departure"),
         )
         .where("arrival < departure")
     )
     changes = (
-        stays.selectExpr("countyorparish", "start_day", "stack(2, arrival, 1, departure, -1) AS (month, sign)")
+        stays.selectExpr(
+            "countyorparish", "start_day", "stack(2, arrival, 1, departure, -1) AS (month, sign)"
+        )
         .groupBy("countyorparish", "month")
         .agg(F.expr("sum(sign) AS listings"), F.expr("sum(sign * start_day) AS start_days"))
     )
@@ -100,7 +105,8 @@ def month_end_inventory(snapshots: DataFrame, observed: DataFrame | None = None)
             "countyorparish",
             "month_end",
             "active_listings",
-            "(unix_date(month_end) * active_listings - start_days) / active_listings AS mean_age_days",
+            "(unix_date(month_end) * active_listings - start_days) / active_listings"
+            " AS mean_age_days",
         )
     )
 
@@ -111,11 +117,12 @@ def time_to_contract_curve(snapshots: DataFrame) -> DataFrame:
     A listing that was withdrawn, or is still on the market, counts as waiting for as long as it
     was seen waiting.
     """
+    ended_on = "coalesce(contracted_on, inactive_since, last_seen_on)"
     endings = (
         listing_lifecycles(snapshots)
         .selectExpr(
             "year(listed_on) AS listing_year",
-            "datediff(coalesce(contracted_on, inactive_since, last_seen_on), listed_on) AS duration_days",
+            f"datediff({ended_on}, listed_on) AS duration_days",
             "contracted_on",
         )
         .where("duration_days >= 0")
@@ -142,7 +149,8 @@ def status_periods(snapshots: DataFrame) -> DataFrame:
     is_inner = "run_no > 1 AND NOT is_last"
     runs = checkpoint(_runs_per_minute(snapshots), inner=F.expr(f"count_if({is_inner})"))
     outer_runs = _numbered(runs.frame.where(f"NOT ({is_inner})"))
-    periods = outer_runs.groupBy("listingkey", "period_no", "state.mlsstatus", "state.listprice").agg(
+    period = ["listingkey", "period_no", "state.mlsstatus", "state.listprice"]
+    periods = outer_runs.groupBy(*period).agg(
         F.expr("min(day) AS valid_from"),
         F.expr("IF(count(next_day) = count(*), max(next_day), NULL) AS valid_to"),
         F.expr("sum(snapshots) AS snapshot_count"),
@@ -152,7 +160,9 @@ def status_periods(snapshots: DataFrame) -> DataFrame:
 
     # A run between the first and last of its minute is a whole period; it only needs its number.
     minute = ["listingkey", "day", "minute"]
-    offsets = outer_runs.where("run_no > 2").selectExpr(*minute, "period_no - run_no AS periods_before")
+    offsets = outer_runs.where("run_no > 2").selectExpr(
+        *minute, "period_no - run_no AS periods_before"
+    )
     inner_periods = join_lookup(runs.frame.where(is_inner), offsets, minute).selectExpr(
         "listingkey",
         "int(periods_before + run_no) AS period_no",
@@ -165,7 +175,7 @@ def status_periods(snapshots: DataFrame) -> DataFrame:
 
 
 def _numbered(outer_runs: DataFrame) -> DataFrame:
-    """Add the ``period_no`` that each run belongs to, and the ``next_day`` on which a run starts."""
+    """Add each run's ``period_no`` and the ``next_day``, on which the following run starts."""
     in_order = "OVER (PARTITION BY listingkey ORDER BY day, minute, run_no)"
     advance = f"IF(run_no = 1, int(state IS DISTINCT FROM lag(state) {in_order}), run_no - 1)"
     return outer_runs.selectExpr(
@@ -187,7 +197,9 @@ def _runs_per_minute(snapshots: DataFrame) -> DataFrame:
             "struct(mlsstatus, listprice) AS state",
         )
         .selectExpr("*", f"int(state IS DISTINCT FROM lag(state) {in_order}) AS starts_run")
-        .selectExpr("*", f"sum(starts_run) {in_order} AS run_no", f"sum(starts_run) OVER ({minute}) AS runs")
+        .selectExpr(
+            "*", f"sum(starts_run) {in_order} AS run_no", f"sum(starts_run) OVER ({minute}) AS runs"
+        )
         .groupBy("listingkey", "day", "minute", "run_no", "state")
         .agg(F.expr("count(*) AS snapshots"), F.expr("run_no = max(runs) AS is_last"))
     )

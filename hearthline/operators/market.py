@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.months import month_key, month_number
+from hearthline.functions.months import month_end, month_key, month_number
 from hearthline.operators.quantiles import summarize_with_medians
 from hearthline.operators.rates import attach_rates, join_monthly_rate
 from hearthline.operators.selection import with_values
@@ -52,7 +52,7 @@ def county_month_market(engineered: DataFrame) -> DataFrame:
 
 
 def county_price_trend(engineered: DataFrame, rolling_months: int = 3) -> DataFrame:
-    """Each county's monthly price per square foot, its rolling mean, and its ratio to earlier months.
+    """Each county's monthly price per square foot, with a rolling mean and earlier months' ratios.
 
     The rolling mean weighs every sale the same. ``month_ratio`` and ``year_ratio`` compare with
     exactly one and twelve calendar months before, and are null if that month had no sales.
@@ -95,6 +95,50 @@ def market_activity(engineered: DataFrame, snapshots: DataFrame, rates: DataFram
     return join_monthly_rate(months, rates)
 
 
+def months_of_supply(inventory: DataFrame, sales: DataFrame, trailing_months: int = 3) -> DataFrame:
+    """How many months each county's month-end inventory would last at its recent pace of sales.
+
+    ``recent_sales`` are the closings of that month and the ones just before it. Without any, the
+    supply is null.
+    """
+    later_months = F.explode(F.sequence(F.col("month_no"), F.col("month_no") + trailing_months - 1))
+    pace = (
+        with_values(sales, "countyorparish", "closedate")
+        .groupBy("countyorparish", month_number("closedate").alias("month_no"))
+        .count()
+        .withColumn("month_no", later_months)
+        .groupBy("countyorparish", month_end(F.col("month_no")).alias("month_end"))
+        .agg(F.expr("sum(count) AS closings"))
+    )
+    return inventory.join(pace, ["countyorparish", "month_end"], "left").selectExpr(
+        "countyorparish",
+        "month_end",
+        "active_listings",
+        "coalesce(closings, 0) AS recent_sales",
+        f"active_listings * {trailing_months} / closings AS months_of_supply",
+    )
+
+
+def price_cut_outcomes(engineered: DataFrame, band_percent: int = 5) -> DataFrame:
+    """How fast and how well homes sold, per year and by how far their asking price had been cut.
+
+    ``cut_up_to_percent`` is the upper end of a band of cuts, and 0 for homes that were not cut.
+    """
+    cut = "100 * greatest(originallistprice - listprice, 0) / originallistprice"
+    banded = engineered.where("originallistprice > 0 AND listprice > 0").withColumn(
+        "cut_up_to_percent", F.expr(f"int(ceil({cut} / {band_percent}) * {band_percent})")
+    )
+    return summarize_with_medians(
+        banded,
+        by=["year", "cut_up_to_percent"],
+        aggregates=[
+            F.expr("count(*) AS sale_count"),
+            F.expr("avg(int(closeprice > listprice)) AS above_last_asking_share"),
+        ],
+        median_of=["daysonmarket", "price_ratio"],
+    )
+
+
 def county_rate_sensitivity(engineered: DataFrame, rates: DataFrame) -> DataFrame:
     """Per county, the slope and correlation of log price per square foot on the month's rate."""
     points = attach_rates(engineered, rates, "closedate").selectExpr(
@@ -126,5 +170,7 @@ def approximate_price_quantiles(engineered: DataFrame, accuracy: int = 1000) ->
             F.expr("count(*) AS value_count"),
             F.percentile_approx("price_per_sqft", [0.1, 0.5, 0.9], accuracy).alias("at"),
         )
-        .selectExpr("countyorparish", "year", "value_count", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90")
+        .selectExpr(
+            "countyorparish", "year", "value_count", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90"
+        )
     )

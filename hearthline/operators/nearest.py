@@ -48,7 +48,9 @@ def attach_nearest(
 
 def _site_batches(sites: DataFrame, id_column: str, size: int) -> Iterator[pa.Table]:
     located = with_coordinates(sites).selectExpr(
-        f"bigint({id_column}) AS id", "double(latitude) AS latitude", "double(longitude) AS longitude"
+        f"bigint({id_column}) AS id",
+        "double(latitude) AS latitude",
+        "double(longitude) AS longitude",
     )
     remaining = located
     while (batch := remaining.orderBy("id").limit(size).toArrow()).num_rows:

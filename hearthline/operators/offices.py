@@ -1,4 +1,4 @@
-"""The business of listing offices. Names that differ only in case or outer spaces are one office."""
+"""The business of listing offices. Names that differ only in case or outer spaces count as one."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ def top_offices_by_county(sales: DataFrame, size: int = 10) -> DataFrame:
         .groupBy("countyorparish", name_key("listofficename").alias("office"))
         .agg(F.expr("count(*) AS sale_count"), F.expr("sum(closeprice) AS dollar_volume"))
     ).frame
-    county_volumes = volumes.groupBy("countyorparish").agg(F.expr("sum(dollar_volume) AS county_volume"))
+    county_volumes = volumes.groupBy("countyorparish").agg(
+        F.expr("sum(dollar_volume) AS county_volume")
+    )
     # Spark applies the rank limit within each task first, so a county's offices never meet in one.
     ranking = Window.partitionBy("countyorparish").orderBy(F.desc("dollar_volume"), "office")
     return (
@@ -57,5 +59,10 @@ def office_scorecard(snapshots: DataFrame) -> DataFrame:
     )
     agents = rows.groupBy("office").agg(F.expr("count(DISTINCT listagentfullname) AS agent_count"))
     return scores.join(agents, "office").select(
-        "office", "listing_count", "agent_count", "closed_count", "reduced_count", "median_listprice"
+        "office",
+        "listing_count",
+        "agent_count",
+        "closed_count",
+        "reduced_count",
+        "median_listprice",
     )

@@ -100,8 +100,12 @@ def drop_outliers(flagged: DataFrame, columns: Sequence[str] = SCREENED_COLUMNS)
 
 def outlier_alerts(df: DataFrame, fences: Mapping[str, Fences], keep: Sequence[str]) -> DataFrame:
     """One row per outlying value: ``keep``, the ``metric``, its value and the fence it crosses."""
-    cases = ", ".join(f"'{name}', {name}, {fence.crossed_by(name)}" for name, fence in fences.items())
-    checked = df.selectExpr(*keep, f"stack({len(fences)}, {cases}) AS (metric, metric_value, fence)")
+    cases = ", ".join(
+        f"'{name}', {name}, {fence.crossed_by(name)}" for name, fence in fences.items()
+    )
+    checked = df.selectExpr(
+        *keep, f"stack({len(fences)}, {cases}) AS (metric, metric_value, fence)"
+    )
     return checked.where("fence IS NOT NULL")
 
 
@@ -111,7 +115,8 @@ def fence_report(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
         f"""struct(
             '{name}' AS metric, count({name}) AS value_count,
             {double_literal(fence.p25)} AS p25, {double_literal(fence.p75)} AS p75,
-            {double_literal(fence.lower)} AS lower_fence, {double_literal(fence.upper)} AS upper_fence,
+            {double_literal(fence.lower)} AS lower_fence,
+            {double_literal(fence.upper)} AS upper_fence,
             count_if({fence.excludes(name)}) AS outlier_count
         )"""
         for name, fence in fences.items()
@@ -198,7 +203,9 @@ def trim_until_stable(
         for name, fence in fences.items():
             if fence.value_count:
                 bounds[name] = max(bounds[name][0], fence.lower), min(bounds[name][1], fence.upper)
-        outside = (Fences(lower=low, upper=high).excludes(name) for name, (low, high) in bounds.items())
+        outside = (
+            Fences(lower=low, upper=high).excludes(name) for name, (low, high) in bounds.items()
+        )
         remaining = table.frame.where(f"NOT ({' OR '.join(outside)})")
         removed = row_count - remaining.count()
         passes.append((len(passes) + 1, row_count, removed, *(f.upper for f in fences.values())))

@@ -77,14 +77,19 @@ def summarize_with_medians(
     totals = checkpoint(sized, largest=F.expr("coalesce(max(_rows), 0)"))
     middles = exact_quantiles(df, median_of, {"middle": 0.5}, by, totals.metrics["largest"])
     side_by_side = middles.groupBy(*by).agg(
-        *(F.expr(f"max(IF(metric = '{name}', middle, NULL)) AS median_{name}") for name in median_of)
+        *(
+            F.expr(f"max(IF(metric = '{name}', middle, NULL)) AS median_{name}")
+            for name in median_of
+        )
     )
     return totals.frame.drop("_rows").join(side_by_side, list(by), "left")
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row of ``by``, ``metric`` and ``value`` for each value that the columns hold."""
-    numbers = with_values(df, *by).selectExpr(*by, *(f"double({name}) AS {name}" for name in columns))
+    numbers = with_values(df, *by).selectExpr(
+        *by, *(f"double({name}) AS {name}" for name in columns)
+    )
     values = numbers.unpivot(list(by), list(columns), "metric", "value")
     return values.where("value IS NOT NULL AND NOT isnan(value)")
 
@@ -110,7 +115,9 @@ def _values_at(
         bins = single.unionByName(_bins_at(positions, inside, keys, linear_bin))
 
 
-def _bins_at(positions: Sequence[str], values: DataFrame, keys: Sequence[str], bin_of: str) -> DataFrame:
+def _bins_at(
+    positions: Sequence[str], values: DataFrame, keys: Sequence[str], bin_of: str
+) -> DataFrame:
     """Split ranges of values into bins and keep the bins next to a wanted position.
 
     Ranges and bins carry ``below``, the number of the group's values that are lower, and ``total``.

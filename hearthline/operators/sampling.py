@@ -54,7 +54,9 @@ def sample_rows(
     contenders = join_lookup(rows, draws, bucket, "inner")
     copies = contenders.groupBy(*contenders.columns).agg(F.expr("count(*) AS _members"))
     drawn = _first_members(copies, [*by, "draw_no"], size).where("_turn = _bucket_turn")
-    return drawn.select(*by, "draw_no", *populations, *(name for name in df.columns if name not in by))
+    return drawn.select(
+        *by, "draw_no", *populations, *(name for name in df.columns if name not in by)
+    )
 
 
 def sample_distinct_rows(df: DataFrame, key: str, size: int = 5, seed: int = 42) -> DataFrame:

@@ -20,7 +20,9 @@ SEGMENT_METRICS = ("closeprice", "price_per_sqft", "price_ratio", "listing_to_co
 def segment_means(engineered: DataFrame, segment: str) -> DataFrame:
     """``sale_count`` and the means, to two decimals, per value of one column."""
     means = (round2(F.avg(name)).alias(f"mean_{name}") for name in SEGMENT_METRICS)
-    return with_values(engineered, segment).groupBy(segment).agg(F.count("*").alias("sale_count"), *means)
+    return with_values(engineered, segment).groupBy(segment).agg(
+        F.count("*").alias("sale_count"), *means
+    )
 
 
 def means_by_property_type(engineered: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def means_by_property_type(engineered: DataFrame) -> DataFrame:
 
 
 def means_by_county(engineered: DataFrame) -> DataFrame:
-    """The means per county. Not every source has a county column; without it the result is empty."""
+    """The means per county; none if the source, like some, has no county column."""
     if "countyorparish" not in map(str.lower, engineered.columns):
         engineered = engineered.withColumn("countyorparish", F.expr("string(NULL)"))
     return segment_means(engineered, "countyorparish")
@@ -49,13 +51,16 @@ def segment_totals(engineered: DataFrame, dimensions: Sequence[str]) -> DataFram
     totals = finest.cube(*dimensions).agg(
         F.expr(f"{known} AS known"),
         F.expr("sum(sales) AS sale_count"),
-        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS mean_{name}") for name in SEGMENT_METRICS),
+        *(
+            F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS mean_{name}")
+            for name in SEGMENT_METRICS
+        ),
     )
     return totals.where("known").drop("known")
 
 
 def explained_variance(df: DataFrame, target: str, segmentations: Mapping[str, str]) -> DataFrame:
-    """For each way to segment the rows, the share of the target's variance that lies between groups.
+    """For each way to segment the rows, the share of the target's variance between its groups.
 
     Args:
         df: The rows.

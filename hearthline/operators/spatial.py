@@ -29,7 +29,7 @@ def assign_neighborhoods(df: DataFrame, centers: DataFrame) -> DataFrame:
 
 
 def neighborhood_month_prices(labelled: DataFrame) -> DataFrame:
-    """The *panel*: sales and mean price per square foot for each neighborhood and month with sales."""
+    """The *panel*: sales and their mean price per square foot per neighborhood and month."""
     return (
         with_values(labelled, *PANEL_KEYS)
         .groupBy(*PANEL_KEYS)
@@ -77,7 +77,7 @@ def nearest_shore_point(df: DataFrame, shore_points: DataFrame) -> DataFrame:
 
 
 def spatial_features(engineered: DataFrame, centers: DataFrame) -> DataFrame:
-    """Add each sale's neighborhood, that neighborhood's previous price level, and coast distance."""
+    """Add each sale's neighborhood, its previous price level, and the distance to the coast."""
     labelled = assign_neighborhoods(engineered, centers)
     return distance_to_coast(attach_momentum(labelled, neighborhood_month_prices(labelled)))
 

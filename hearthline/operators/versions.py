@@ -16,7 +16,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     is reduced within each task before the shuffle, however many versions one key has.
     """
     others = [name for name in df.columns if name not in (*keys, *order)]
-    winners = df.groupBy(*keys).agg(F.expr(f"max(struct({', '.join([*order, *others])})) AS winner"))
+    winners = df.groupBy(*keys).agg(
+        F.expr(f"max(struct({', '.join([*order, *others])})) AS winner")
+    )
     return winners.select(*keys, "winner.*").selectExpr(*df.columns)
 
 
@@ -29,7 +31,8 @@ def reconcile_closings(listings: DataFrame, sales: DataFrame) -> DataFrame:
     def closings(history: DataFrame, side: str) -> DataFrame:
         order = ["extracted_at", "closedate", "closeprice"]
         closed = with_values(with_status(history, SOLD.status), "listingkey")
-        return latest_per_key(closed.select("listingkey", *order), ["listingkey"], order).selectExpr(
+        latest = latest_per_key(closed.select("listingkey", *order), ["listingkey"], order)
+        return latest.selectExpr(
             "listingkey",
             f"true AS in_{side}",
             f"closedate AS {side}_closedate",
@@ -39,7 +42,8 @@ def reconcile_closings(listings: DataFrame, sales: DataFrame) -> DataFrame:
     finding = """CASE WHEN in_listing IS NULL THEN 'sale_only'
                       WHEN in_sold IS NULL THEN 'listing_only'
                       WHEN sold_closedate IS DISTINCT FROM listing_closedate
-                        OR sold_closeprice IS DISTINCT FROM listing_closeprice THEN 'different' END"""
+                        OR sold_closeprice IS DISTINCT FROM listing_closeprice THEN 'different'
+                 END"""
     return (
         closings(sales, "sold")
         .join(closings(listings, "listing"), "listingkey", "full")

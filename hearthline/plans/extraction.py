@@ -21,9 +21,11 @@ from hearthline.sources.month_store import MonthStore
 from hearthline.workspace import measure, run_concurrently
 
 
-def extract_store(spark: SparkSession, output_dir: str, kind: RecordKind) -> MonthStore:
-    """The CSV extracts of one kind in an extract folder."""
-    return MonthStore(spark, f"{output_dir}/{kind.name}", kind)
+def extract_store(
+    spark: SparkSession, output_dir: str, kind: RecordKind, file_format: str = "csv"
+) -> MonthStore:
+    """The extracts of one kind in an extract folder."""
+    return MonthStore(spark, f"{output_dir}/{kind.name}", kind, file_format)
 
 
 def quarantine_pages(pages: DataFrame, folder: str, fail: bool = False) -> int:
@@ -32,7 +34,9 @@ def quarantine_pages(pages: DataFrame, folder: str, fail: bool = False) -> int:
     Raises:
         UnreadablePagesError: If there are any and ``fail`` is set.
     """
-    _, stored = measure(unreadable_pages(pages), lambda df: df.write.mode("overwrite").parquet(folder))
+    _, stored = measure(
+        unreadable_pages(pages), lambda df: df.write.mode("overwrite").parquet(folder)
+    )
     if fail and stored["rows"]:
         raise UnreadablePagesError(f"{stored['rows']} unreadable pages; see {folder}")
     return stored["rows"]
@@ -55,7 +59,12 @@ def filed_records(pages: DataFrame, kind: RecordKind, keep: tuple[str, ...] = ()
 
 
 def extract_month(
-    pages: DataFrame, kind: RecordKind, month: str, output_dir: str, fail_on_unreadable: bool = False
+    pages: DataFrame,
+    kind: RecordKind,
+    month: str,
+    output_dir: str,
+    fail_on_unreadable: bool = False,
+    file_format: str = "csv",
 ) -> JobResult:
     """Replace one month's extract, and no other, by that month's records in the pages.
 
@@ -63,8 +72,10 @@ def extract_month(
     leaves the stored month as it was.
     """
     records = month_records(pages, kind, month)
-    quarantined = quarantine_pages(pages, f"{output_dir}/quarantine/{kind.name}-{month}", fail_on_unreadable)
-    store = extract_store(pages.sparkSession, output_dir, kind)
+    quarantined = quarantine_pages(
+        pages, f"{output_dir}/quarantine/{kind.name}-{month}", fail_on_unreadable
+    )
+    store = extract_store(pages.sparkSession, output_dir, kind, file_format)
     exported = store.replace_month(month, records)
     return publish(
         store.read_month(month),

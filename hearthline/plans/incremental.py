@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hearthline.operators.market import COUNTY_MONTH
 from hearthline.operators.selection import with_status, with_values
 from hearthline.operators.versions import latest_per_key
+from hearthline.plans.extraction import quarantine_pages
 from hearthline.schemas import SOLD
 from hearthline.sources.feed import feed_records
 from hearthline.sources.keyed_table import KeyedTable
-from hearthline.workspace import store
+from hearthline.workspace import checkpoint, run_concurrently
 
 _RECENCY = ["seen_at", "closedate", "closeprice"]
 
@@ -30,7 +31,8 @@ class CurrentSales:
     """One row per listing: all sale fields of the version that was seen last, and when that was.
 
     Among versions seen at the same time the later closing wins, then the higher price. Records
-    without a listing key cannot be merged and are set aside in ``<folder>/keyless``.
+    without a listing key cannot be merged and are set aside in ``<folder>/keyless``, and unreadable
+    pages in ``<folder>/quarantine``. A delivery whose name has been merged before is skipped.
     """
 
     spark: SparkSession
@@ -43,17 +45,23 @@ class CurrentSales:
 
     def merge_history(self, history: DataFrame, delivery: str = "history") -> None:
         """Merge stacked extracts, each row seen at its ``extracted_at``."""
-        self._merge(history.selectExpr(*SOLD.fields, "extracted_at AS seen_at"), delivery)
+        if not self.table.has_delivery(delivery):
+            self._merge(history.selectExpr(*SOLD.fields, "extracted_at AS seen_at"), delivery)
 
     def merge_pages(self, pages: DataFrame, delivery: str) -> None:
         """Merge the closed records of feed pages, each seen at its page's ``fetched_at``."""
+        if self.table.has_delivery(delivery):
+            return
         closings = with_status(feed_records(pages, keep=["fetched_at"]), SOLD.status)
         versions = closings.selectExpr(*SOLD.fields, "fetched_at AS seen_at")
-        self._merge(store(versions, "feed-closings").frame, delivery)
+        parsed, _ = run_concurrently(
+            self.spark,
+            lambda: checkpoint(versions),
+            lambda: quarantine_pages(pages, f"{self.folder}/quarantine/delivery={delivery}"),
+        )
+        self._merge(parsed.frame, delivery)
 
     def _merge(self, versions: DataFrame, delivery: str) -> None:
-        if self.table.has_delivery(delivery):
-            return
         changes = latest_per_key(with_values(versions, "listingkey"), ["listingkey"], _RECENCY)
         if self.table.exists():
             recency = f"struct({', '.join(_RECENCY)})"
@@ -70,7 +78,8 @@ def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     closing = "struct(closedate, closeprice)"
     outcome = f"""CASE WHEN earlier IS NULL THEN 'inserted'
                        WHEN earlier = {closing} THEN 'unchanged' ELSE 'updated' END"""
-    return after.join(before.selectExpr("listingkey", f"{closing} AS earlier"), "listingkey", "left").selectExpr(
+    earlier = before.selectExpr("listingkey", f"{closing} AS earlier")
+    return after.join(earlier, "listingkey", "left").selectExpr(
         "listingkey", "closedate", "closeprice", f"{outcome} AS outcome"
     )
 
@@ -100,7 +109,9 @@ class CountyMonthSummary:
             added = (
                 added.unionByName(stored, allowMissingColumns=True)
                 .groupBy(*COUNTY_MONTH)
-                .agg(*(F.expr(f"sum({name}) AS {name}") for name in [*_MONTH_TOTALS, "added_count"]))
+                .agg(
+                    *(F.expr(f"sum({name}) AS {name}") for name in [*_MONTH_TOTALS, "added_count"])
+                )
                 .where("added_count > 0")
             )
         return self.table.upsert(added.withColumn("last_delivery", F.lit(delivery)), delivery)

@@ -45,7 +45,7 @@ class ResumableRun:
     run_id: str
 
     def once(self, name: str, write: Callable[[str], Any]) -> str:
-        """Call ``write`` with the folder ``name`` unless this run has finished it; return its path."""
+        """Have ``write`` fill the folder ``name`` unless this run already has; return its path."""
         folder, marker = f"{self.output_dir}/{name}", f"_FINISHED_{self.run_id}"
         if filesystem.exists(self.spark, f"{folder}/{marker}"):
             logger.info("%s: already finished", folder)

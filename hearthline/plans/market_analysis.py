@@ -34,7 +34,8 @@ from hearthline.workspace import run_concurrently, store
 
 RATE_FILE = "mortgage_rates.csv"
 STAGES = (
-    "enriched_sales", "enriched_listings", "cleaned", "engineered", "flagged", "filtered", "spatial",
+    "enriched_sales", "enriched_listings",
+    "cleaned", "engineered", "flagged", "filtered", "spatial",
 )
 REQUIRED_FIELDS = {
     SOLD: {"propertytype", *CHECKED_COLUMNS, *FEATURE_INPUTS},
@@ -64,7 +65,10 @@ class AnalysisSettings:
 
 
 def run_market_analysis(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: AnalysisSettings = AnalysisSettings()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: AnalysisSettings = AnalysisSettings(),
 ) -> DataFrame:
     """Write the ``STAGES`` and their reports below ``output_dir``.
 
@@ -87,7 +91,7 @@ def run_market_analysis(
     files = {kind: _input_files(spark, input_dir, kind) for kind in KINDS}
     rates, run_id, *_ = run_concurrently(
         spark,
-        lambda: read_rates(spark, f"{input_dir}/{RATE_FILE}").withColumnRenamed("date", "observation_date"),
+        lambda: _input_rates(spark, input_dir),
         lambda: _fingerprint(spark, input_dir, settings),
         *(partial(_check_files, files[kind], kind, settings) for kind in KINDS),
     )
@@ -97,7 +101,9 @@ def run_market_analysis(
         listings = typed_records(files[LISTING], LISTING)
         run.once("enriched_listings", partial(stages.store_enriched, listings, rates, LISTING))
 
-    run_concurrently(spark, analyze_listings, lambda: _analyze_sales(run, files[SOLD], rates, settings))
+    run_concurrently(
+        spark, analyze_listings, lambda: _analyze_sales(run, files[SOLD], rates, settings)
+    )
     return union_history(_stage_totals(spark, output_dir, stage) for stage in STAGES)
 
 
@@ -117,7 +123,9 @@ def summarize_feed(pages: DataFrame, output_dir: str) -> DataFrame:
     return means_by_county(engineered.table)
 
 
-def _analyze_sales(run: ResumableRun, files: DataFrame, rates: DataFrame, settings: AnalysisSettings) -> None:
+def _analyze_sales(
+    run: ResumableRun, files: DataFrame, rates: DataFrame, settings: AnalysisSettings
+) -> None:
     spark = run.spark
     parsed = typed_records(files, SOLD).write.mode("overwrite")
     sales = spark.read.schema(SOLD.schema).parquet(run.once("sales_history", parsed.parquet))
@@ -137,7 +145,11 @@ def _analyze_sales(run: ResumableRun, files: DataFrame, rates: DataFrame, settin
 
     def locate() -> None:
         fit = partial(
-            stages.store_centers, unrated, k=settings.neighborhoods, seed=settings.seed, restarts=settings.restarts
+            stages.store_centers,
+            unrated,
+            k=settings.neighborhoods,
+            seed=settings.seed,
+            restarts=settings.restarts,
         )
         centers = spark.read.parquet(run.once("centers", fit))
         run.once("spatial", partial(stages.store_spatial, engineered, centers))
@@ -148,7 +160,9 @@ def _analyze_sales(run: ResumableRun, files: DataFrame, rates: DataFrame, settin
         screen_outliers,
         summarize_segments,
         lambda: run.once("enriched_sales", partial(stages.store_enriched, sales, rates, SOLD)),
-        lambda: run.once("cleaned", partial(stages.store_cleaned, sales, rates, region=settings.region)),
+        lambda: run.once(
+            "cleaned", partial(stages.store_cleaned, sales, rates, region=settings.region)
+        ),
         lambda: run.once("engineered", partial(stages.store_engineered, cleaned)),
     )
 
@@ -166,6 +180,11 @@ def _input_files(spark: SparkSession, input_dir: str, kind: RecordKind) -> DataF
     return read_files(spark, *_input_location(spark, input_dir, kind))
 
 
+def _input_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    series = read_rates(spark, f"{input_dir}/{RATE_FILE}")
+    return series.withColumnRenamed("date", "observation_date")
+
+
 def _check_files(files: DataFrame, kind: RecordKind, settings: AnalysisSettings) -> None:
     if missing := fields_in_no_header(files, REQUIRED_FIELDS[kind]):
         raise MissingColumnsError(f"all {kind.name} files", missing)

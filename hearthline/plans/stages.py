@@ -24,14 +24,20 @@ from hearthline.sources.stages import write_stage
 from hearthline.workspace import checkpoint, measure, run_concurrently
 
 
-def store_enriched(history: DataFrame, rates: DataFrame, kind: RecordKind, folder: str) -> JobResult:
+def store_enriched(
+    history: DataFrame, rates: DataFrame, kind: RecordKind, folder: str
+) -> JobResult:
     """Store the residential records of one kind with their month and its mortgage rate."""
     require_columns(history, ["propertytype", kind.date_column])
     enriched = enrich(conform_fields(history, kind.fields), rates, kind)
     _, counts = measure(
-        enriched, partial(write_stage, folder=folder), unrated=F.expr("count_if(rate_30yr_fixed IS NULL)")
+        enriched, partial(write_stage, folder=folder), unrated=F.expr(
+            "count_if(rate_30yr_fixed IS NULL)"
+        )
+    )
+    return publish(
+        enriched, folder, residential_rows=counts["rows"], rows_without_rate=counts["unrated"]
     )
-    return publish(enriched, folder, residential_rows=counts["rows"], rows_without_rate=counts["unrated"])
 
 
 def store_cleaned(
@@ -75,7 +81,9 @@ def store_county_means(engineered: DataFrame, folder: str, seed: int = 42) -> Jo
     return publish(means, folder, sample=report_rows(sample))
 
 
-def store_flagged(engineered: DataFrame, fences: Mapping[str, outliers.Fences], folder: str) -> JobResult:
+def store_flagged(
+    engineered: DataFrame, fences: Mapping[str, outliers.Fences], folder: str
+) -> JobResult:
     """Store every sale with one outlier flag per fenced column."""
     flagged = outliers.flag_outliers(engineered, fences)
     totals = {name: F.count_if(outliers.outlier_flag(name)) for name in fences}
@@ -89,7 +97,9 @@ def store_flagged(engineered: DataFrame, fences: Mapping[str, outliers.Fences],
     )
 
 
-def store_filtered(engineered: DataFrame, fences: Mapping[str, outliers.Fences], folder: str) -> JobResult:
+def store_filtered(
+    engineered: DataFrame, fences: Mapping[str, outliers.Fences], folder: str
+) -> JobResult:
     """Store the sales without outliers, and report counts and medians before and after."""
     columns = list(fences)
     flagged = outliers.flag_outliers(engineered, fences)
@@ -103,11 +113,15 @@ def store_filtered(engineered: DataFrame, fences: Mapping[str, outliers.Fences],
     return publish(filtered, folder, **counts, medians=medians)
 
 
-def store_centers(sales: DataFrame, folder: str, k: int = 500, seed: int = 42, restarts: int = 10) -> JobResult:
-    """Fit neighborhood centers and store them as Parquet, so that later sales get the same labels."""
+def store_centers(
+    sales: DataFrame, folder: str, k: int = 500, seed: int = 42, restarts: int = 10
+) -> JobResult:
+    """Fit neighborhood centers and store them as Parquet, for labelling later sales."""
     centers = fit_neighborhoods(sales, k, seed, restarts)
     _, fit = measure(
-        centers.coalesce(1), lambda df: df.write.mode("overwrite").parquet(folder), cost=F.sum("cost")
+        centers.coalesce(1),
+        lambda df: df.write.mode("overwrite").parquet(folder),
+        cost=F.sum("cost"),
     )
     return publish(centers, folder, centers=fit["rows"], cost=fit["cost"])
 

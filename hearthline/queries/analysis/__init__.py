@@ -12,15 +12,21 @@ from hearthline.schemas import LISTING, SOLD
 from hearthline.sources.rates import write_rates
 
 
-def run_market_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_market_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole analysis on the archived CSV extracts and give the totals of its seven stages."""
     tables = Tables(spark, data_dir)
     input_dir = tables.unpacked_files()
     write_rates(tables.rates(), f"{input_dir}/{market_analysis.RATE_FILE}")
-    return market_analysis.run_market_analysis(spark, input_dir, output_folder(spark, output_dir, "analysis"))
+    return market_analysis.run_market_analysis(
+        spark, input_dir, output_folder(spark, output_dir, "analysis")
+    )
 
 
-def feed_to_county_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_to_county_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Go from raw feed pages through extraction, cleaning and features to the means per county."""
     folder = output_folder(spark, output_dir, "feed_summary")
     return market_analysis.summarize_feed(Tables(spark, data_dir).pages(), folder)
@@ -44,7 +50,8 @@ def enrich_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store residential listings with the mean rate of the month in which each was listed."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "enriched_listings")
-    return stages.store_enriched(tables.listings(), tables.rates(), LISTING, folder).table.selectExpr(
+    enriched = stages.store_enriched(tables.listings(), tables.rates(), LISTING, folder).table
+    return enriched.selectExpr(
         "listingkey", "mlsstatus", "listingcontractdate", "listprice", "year_month",
         "rate_30yr_fixed",
     )
@@ -52,7 +59,9 @@ def enrich_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every residential sale with the eight flags that decide whether it is kept."""
-    return _flagged_sales(spark, data_dir).selectExpr("listingkey", "closedate", "closeprice", *quality.QUALITY_FLAGS)
+    return _flagged_sales(spark, data_dir).selectExpr(
+        "listingkey", "closedate", "closeprice", *quality.QUALITY_FLAGS
+    )
 
 
 def quality_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +71,9 @@ def quality_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace invalid sales back to the source systems and months that deliver them."""
-    return quality.defects_by(_flagged_sales(spark, data_dir), "originatingsystemname", "extract_month")
+    return quality.defects_by(
+        _flagged_sales(spark, data_dir), "originatingsystemname", "extract_month"
+    )
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +105,9 @@ def engineer_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def means_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the valid sales of all property types by mean price, ratio and days to contract."""
-    return segments.means_by_property_type(engineer(quality.keep_valid(Tables(spark, data_dir).sales())))
+    return segments.means_by_property_type(
+        engineer(quality.keep_valid(Tables(spark, data_dir).sales()))
+    )
 
 
 def means_by_county(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,7 +133,9 @@ def sample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of five clean sales from every county, small ones included."""
-    shown = Tables(spark, data_dir).clean_sales().select("countyorparish", "listingkey", "closedate", "closeprice")
+    shown = Tables(spark, data_dir).clean_sales().select(
+        "countyorparish", "listingkey", "closedate", "closeprice"
+    )
     return sample_rows(shown, by=["countyorparish"], population_column="county_sales")
 
 

@@ -21,7 +21,7 @@ from hearthline.queries import (
 
 TOPICS = (ingestion, analysis, screening, places, markets, lifecycles, pricing, health, streams)
 
-_SQL = resources.files(__package__) / "sql"
+_SHARED_SQL = resources.files(__package__) / "shared_sql"
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -37,14 +37,18 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def expected_sql() -> dict[str, str]:
     """For each query whose result is fixed, plain single-machine SQL over the same tables.
 
-    The tests compare the queries with it. ``{{name}}`` in a file stands for ``shared/<name>.sql``.
+    Each statement lies beside its query, and the tests compare the two. ``{{name}}`` in a statement
+    stands for the fragment ``shared_sql/<name>.sql``.
     """
-    files = {name: _SQL / f"{name}.sql" for name in all_queries()}
+    files = {
+        name: resources.files(query.__module__) / f"{name}.sql"
+        for name, query in all_queries().items()
+    }
     return {name: _expand(file.read_text()) for name, file in files.items() if file.is_file()}
 
 
 def _expand(sql: str) -> str:
     def shared(match: re.Match) -> str:
-        return _expand((_SQL / "shared" / f"{match[1]}.sql").read_text())
+        return _expand((_SHARED_SQL / f"{match[1]}.sql").read_text())
 
     return re.sub(r"\{\{(\w+)\}\}", shared, sql)

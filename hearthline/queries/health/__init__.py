@@ -7,7 +7,6 @@ from hearthline.operators import rates
 from hearthline.operators.coercion import union_history
 from hearthline.queries.inputs import Tables
 from hearthline.schemas import KINDS, SOLD
-from hearthline.sources.extract_files import files_of_kind
 
 
 def feed_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,29 +21,31 @@ def feed_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every CSV extract's header and record shape against the declared fields."""
-    archive = Tables(spark, data_dir).files()
-    return union_history(files.audit_headers(files_of_kind(archive, kind), kind) for kind in KINDS)
+    tables = Tables(spark, data_dir)
+    return union_history(files.audit_headers(tables.files(kind), kind) for kind in KINDS)
 
 
 def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer column types for each sale file alone, to show where schemaless reads would disagree."""
-    return files.infer_column_types(files_of_kind(Tables(spark, data_dir).files(), SOLD))
+    """Infer column types for each sale file alone, to show where the files would disagree."""
+    return files.infer_column_types(Tables(spark, data_dir).files(SOLD))
 
 
 def coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many dates and numbers in the sale files lenient coercion turns into nulls."""
-    return files.coercion_report(files_of_kind(Tables(spark, data_dir).files(), SOLD))
+    return files.coercion_report(Tables(spark, data_dir).files(SOLD))
 
 
 def strict_date_rejects(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
     """Name every file and value that strict reading of the rate-assigning dates would stop at."""
-    archive = Tables(spark, data_dir).files()
-    return union_history(files.rejected_dates(files_of_kind(archive, kind), kind, fail) for kind in KINDS)
+    tables = Tables(spark, data_dir)
+    return union_history(files.rejected_dates(tables.files(kind), kind, fail) for kind in KINDS)
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sale and listing records, and the residential ones among them."""
-    return history.for_each_kind(Tables(spark, data_dir).histories(), lambda df, _: history.record_counts(df))
+    return history.for_each_kind(
+        Tables(spark, data_dir).histories(), lambda df, _: history.record_counts(df)
+    )
 
 
 def unmatched_rate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,9 @@ def unmatched_rate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     series = tables.rates()
     return history.for_each_kind(
-        tables.histories(), lambda df, kind: rates.unmatched_rate_counts(rates.enrich(df, series, kind))
+        tables.histories(), lambda df, kind: rates.unmatched_rate_counts(
+            rates.enrich(df, series, kind)
+        )
     )
 
 

@@ -7,7 +7,6 @@ from hearthline.operators.selection import split_by_extraction
 from hearthline.plans import extraction, incremental, loading
 from hearthline.queries.inputs import Tables, output_folder
 from hearthline.schemas import LISTING, SOLD
-from hearthline.sources.month_store import MonthStore
 from hearthline.sources.rates import read_rates, write_rates
 from hearthline.sources.stages import read_stage, write_stage
 
@@ -40,7 +39,9 @@ def extract_month_listings(
     )
 
 
-def backfill_month_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_month_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the sale and listing extracts of every month in the feed, with their control totals."""
     folder = output_folder(spark, output_dir, "extracts")
     return extraction.backfill_extracts(Tables(spark, data_dir).pages(), folder)
@@ -55,11 +56,12 @@ def replace_extract_months(
 ) -> DataFrame:
     """Store the sales history by month, rerun one month from the feed and clear another."""
     tables = Tables(spark, data_dir)
-    history = MonthStore(spark, output_folder(spark, output_dir, "sales_by_month"), SOLD, "parquet")
+    folder = output_folder(spark, output_dir, "history_by_month")
+    history = extraction.extract_store(spark, folder, SOLD, file_format="parquet")
     history.write_months(tables.sales())
-    refetched = extraction.month_records(tables.pages(), SOLD, refetched_month)
-    history.replace_month(refetched_month, refetched)
-    history.replace_month(withdrawn_month, refetched.limit(0))
+    pages = tables.pages()
+    for month, source in [(refetched_month, pages), (withdrawn_month, pages.limit(0))]:
+        extraction.extract_month(source, SOLD, month, folder, file_format=history.file_format)
     return control_totals(history.read(), SOLD)
 
 
@@ -75,7 +77,9 @@ def load_sold_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def load_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_listing_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Combine all listing CSV files, whose headers repeat names, into one typed history."""
     files = Tables(spark, data_dir).unpacked_files()
     folder = output_folder(spark, output_dir, "listing_history")
@@ -86,7 +90,9 @@ def load_listing_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def clean_sold_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_sold_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean sales straight from CSV text: coerce dates and numbers, then apply the checks."""
     files = Tables(spark, data_dir).unpacked_files()
     folder = output_folder(spark, output_dir, "clean_history")
@@ -104,7 +110,9 @@ def load_rate_file(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_rates(spark, path)
 
 
-def stage_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_csv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all sales as a CSV stage table and read them back with their types and text intact."""
     folder = output_folder(spark, output_dir, "sales_csv")
     write_stage(Tables(spark, data_dir).sales().selectExpr(*SOLD.fields), folder)
@@ -131,7 +139,9 @@ def refresh_county_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2026-01-01"
 ) -> DataFrame:
     """Summarize older extracts by county and month, then add the newer ones as one delivery."""
-    summary = incremental.CountyMonthSummary(spark, output_folder(spark, output_dir, "county_months"))
+    summary = incremental.CountyMonthSummary(
+        spark, output_folder(spark, output_dir, "county_months")
+    )
     older, newer = split_by_extraction(Tables(spark, data_dir).engineered_sales(), since)
     summary.add(older, f"before-{since}")
     summary.add(newer, f"since-{since}")

@@ -6,8 +6,8 @@ from hearthline.operators.features import engineer
 from hearthline.operators.quality import clean
 from hearthline.operators.selection import keep_property_type
 from hearthline.schemas import LISTING, SOLD, RecordKind
-from hearthline.sources.extract_files import unpack_files
-from hearthline.sources.tables import read_documents, read_table
+from hearthline.sources.extract_files import cut_into_pieces, files_of_kind, unpack_files
+from hearthline.sources.tables import read_table, spread_documents
 from hearthline.workspace import new_folder
 
 
@@ -44,16 +44,20 @@ class Tables:
 
     def pages(self) -> DataFrame:
         """``feed_pages``: stored responses of the listing feed."""
-        return read_documents(self.spark, self.data_dir, "feed_pages", "page_id")
+        return spread_documents(read_table(self.spark, self.data_dir, "feed_pages"))
 
-    def files(self) -> DataFrame:
-        """``extract_files``: an archive of raw CSV extracts."""
-        return read_documents(self.spark, self.data_dir, "extract_files", "file_name")
+    def archive(self) -> DataFrame:
+        """``extract_files``: raw CSV extracts, one per row."""
+        return read_table(self.spark, self.data_dir, "extract_files")
+
+    def files(self, kind: RecordKind) -> DataFrame:
+        """The archived extracts of one kind, ready to be parsed."""
+        return spread_documents(cut_into_pieces(files_of_kind(self.archive(), kind)))
 
     def unpacked_files(self) -> str:
         """A new folder that holds the archived extracts as files."""
         folder = new_folder(self.spark, "extract-files")
-        unpack_files(self.files(), folder)
+        unpack_files(self.archive(), folder)
         return folder
 
     def clean_sales(self) -> DataFrame:

@@ -41,6 +41,11 @@ def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.repeat_sale_pairs(Tables(spark, data_dir).clean_sales())
 
 
+def resale_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare quick resales with long holds by their typical gain and their share of losses."""
+    return homes.resale_gains(repeat_sale_pairs(spark, data_dir))
+
+
 def link_property_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the listings of one home across relistings and address spellings under one id."""
     return homes.link_listings(Tables(spark, data_dir).listings())

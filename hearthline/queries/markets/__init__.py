@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.operators import market, offices, segments
 from hearthline.operators.rates import attach_rate_in_force, with_monthly_payment
 from hearthline.queries.inputs import Tables
+from hearthline.queries.lifecycles import month_end_inventory
 
 
 def county_month_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,20 @@ def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_activity_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each month's new listings, closings, median price and mortgage rate side by side."""
     tables = Tables(spark, data_dir)
-    return market.market_activity(tables.engineered_sales(), tables.residential_listings(), tables.rates())
+    return market.market_activity(
+        tables.engineered_sales(), tables.residential_listings(), tables.rates()
+    )
+
+
+def months_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell buyers' markets from sellers': how long each county's inventory would take to sell."""
+    inventory = month_end_inventory(spark, data_dir)
+    return market.months_of_supply(inventory, Tables(spark, data_dir).clean_sales())
+
+
+def price_cut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what overpricing costs: days on market and price achieved by depth of the price cut."""
+    return market.price_cut_outcomes(Tables(spark, data_dir).engineered_sales())
 
 
 def county_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,16 @@ _SPATIAL_COLUMNS = (
 )
 
 
-def fit_neighborhoods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_neighborhoods(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and store 500 micro-neighborhood centers from the coordinates of clean sales."""
     folder = output_folder(spark, output_dir, "centers")
     return stages.store_centers(Tables(spark, data_dir).clean_sales(), folder).table
 
 
 def neighborhood_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit 50 to 1,000 centers, to judge whether 500 micro-neighborhoods is the right number."""
+    """Fit 50 to 1,000 centers, to see whether 500 micro-neighborhoods is the right number."""
     return neighborhoods.sweep_neighborhoods(Tables(spark, data_dir).clean_sales(), SWEPT_SIZES)
 
 
@@ -41,15 +43,19 @@ def assign_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr(*_LOCATION, "micro_neighborhood_id")
 
 
-def spatial_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn neighborhoods; store each sale with its own, its last price level and coast distance."""
+def spatial_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn neighborhoods and store every engineered sale with its three spatial features."""
     centers = fit_neighborhoods(spark, data_dir, output_dir)
     folder = output_folder(spark, output_dir, "spatial")
     sales = Tables(spark, data_dir).engineered_sales()
     return stages.store_spatial(sales, centers, folder).table.selectExpr(*_SPATIAL_COLUMNS)
 
 
-def spatial_features_given_centers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spatial_features_given_centers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the spatial features under the stored centers, so that labels last from run to run."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "spatial")

@@ -25,14 +25,18 @@ def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return hedonic.hedonic_price_model(tables.clean_sales(), tables.rates())
 
 
-def predict_close_price(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01") -> DataFrame:
+def predict_close_price(
+    spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01"
+) -> DataFrame:
     """Value the sales since a cutoff with a model of the earlier ones, and log its error."""
     backtest = backtest_valuation(Tables(spark, data_dir).clean_sales(), date.fromisoformat(cutoff))
     logger.info("Median relative errors on sales since %s: %s", cutoff, backtest.scores)
     return backtest.predictions
 
 
-def predict_above_asking(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01") -> DataFrame:
+def predict_above_asking(
+    spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01"
+) -> DataFrame:
     """Predict, as of listing time, which sales since a cutoff beat their first asking price."""
     tables = Tables(spark, data_dir)
     backtest = backtest_bidding(tables.clean_sales(), tables.rates(), date.fromisoformat(cutoff))

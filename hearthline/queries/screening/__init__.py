@@ -19,7 +19,9 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.fence_report(sales, outliers.approximate_fences(sales))
 
 
-def flag_outlier_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flag_outlier_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every engineered sale with its three outlier flags."""
     sales = Tables(spark, data_dir).engineered_sales()
     folder = output_folder(spark, output_dir, "flagged")
@@ -29,7 +31,9 @@ def flag_outlier_sales(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def drop_outlier_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drop_outlier_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the engineered sales without outliers, with a report of what that changed."""
     sales = Tables(spark, data_dir).engineered_sales()
     folder = output_folder(spark, output_dir, "filtered")

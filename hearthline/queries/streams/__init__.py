@@ -15,7 +15,9 @@ from hearthline.streaming import ingest, listings, market, quality
 from hearthline.streaming.sinks import StreamJob
 
 
-def stream_feed_to_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_to_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append closed sales to a monthly history as feed pages arrive."""
     job = _job(spark, output_dir, "feed_stream")
     ingest.ingest_feed(job, stream_table(spark, data_dir, "feed_pages")).wait()
@@ -24,25 +26,33 @@ def stream_feed_to_sales(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def stream_sold_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sold_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Take in sale CSV files as they land in a folder, keeping a ledger of what each delivered."""
     job = _job(spark, output_dir, "file_stream")
     landing = f"{job.output_dir}/landing"
-    unpack_files(Tables(spark, data_dir).files(), landing)
-    return ingest.ingest_sale_files(job, stream_files(spark, landing, SOLD.file_pattern)).wait().read("ledger")
+    unpack_files(Tables(spark, data_dir).archive(), landing)
+    ingest.ingest_sale_files(job, stream_files(spark, landing, SOLD.file_pattern)).wait()
+    return job.read("ledger")
 
 
-def stream_clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clean_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Enrich and validate arriving sales, routing each to the clean table or to quarantine."""
     job = _job(spark, output_dir, "cleaning_stream")
     quality.route_sales(job, _sales(spark, data_dir), Tables(spark, data_dir).rates()).wait()
     shown = ["listingkey", "closedate", "closeprice", "year_month", "rate_30yr_fixed"]
     return union_history(
-        job.read(table).selectExpr(*shown, f"'{table}' AS destination") for table in ("clean", "quarantine")
+        job.read(table).selectExpr(*shown, f"'{table}' AS destination")
+        for table in ("clean", "quarantine")
     )
 
 
-def stream_quality_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_quality_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Monitor the quality flags of arriving sales per day of extraction."""
     job = _job(spark, output_dir, "quality_stream")
     return quality.count_daily_flags(job, _sales(spark, data_dir)).wait().read("daily_flags")
@@ -58,26 +68,34 @@ def stream_outlier_alerts(
     return quality.raise_outlier_alerts(job, arriving, earlier).wait().read("alerts")
 
 
-def stream_county_month_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_county_month_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep county-by-month means current, counting a sale that is delivered again only once."""
     job = _job(spark, output_dir, "county_stream")
     return market.track_county_months(job, _sales(spark, data_dir)).wait().read("county_months")
 
 
-def stream_neighborhood_momentum(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_neighborhood_momentum(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the neighborhood price panel current, revising later months when late sales arrive."""
     job = _job(spark, output_dir, "momentum_stream")
     market.track_momentum(job, _sales(spark, data_dir), Tables(spark, data_dir).centers()).wait()
     return job.read("panel")
 
 
-def stream_latest_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the current state of every listing from a stream of snapshots."""
     job = _job(spark, output_dir, "listing_stream")
     return listings.track_latest_listings(job, _snapshots(spark, data_dir)).wait().read("listings")
 
 
-def stream_listing_sale_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_listing_sale_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Match closings to their listings while both arrive as streams."""
     job = _job(spark, output_dir, "match_stream")
     listings.match_closings(job, _snapshots(spark, data_dir), _sales(spark, data_dir)).wait()

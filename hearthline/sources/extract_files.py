@@ -4,6 +4,9 @@ One Spark CSV scan binds the cells of all its files by position, which silently
 when headers differ, and a scan per header would make the plan grow with the data. So files are
 scanned as text, as rows of ``file_name`` and ``csv_text``, and column expressions bind each record
 to the header of its own file. That takes one scan and no shuffle, in batch or in a stream.
+
+A large file becomes several such rows, each with the header and some of the records, so that no
+task has to hold or parse all of it.
 """
 
 import fnmatch
@@ -20,33 +23,65 @@ from hearthline.functions.evaluation import fields_once
 from hearthline.functions.parsing import null_if_missing, parse_as, regex_literal
 from hearthline.schemas import RecordKind
 from hearthline.sources import filesystem
+from hearthline.sources.large_files import RECORDS_PER_PIECE, lines_to_pieces
+from hearthline.sources.tables import ANY_FILE_AGE
+
+MAX_WHOLE_FILE_BYTES = 16 << 20
 
 # A quoted cell is a run of quoted pieces, because a doubled quote ends one and starts the next.
 _QUOTED = r'(?:"[^"]*+")++'
-_RECORD = regex_literal(rf'(?:[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n))++')
+_RECORD_PATTERN = rf'(?:[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n))++'
+_RECORD = regex_literal(_RECORD_PATTERN)
 _CELL = regex_literal(rf"((?:{_QUOTED})?[^,]*+),")
 _BYTE_ORDER_MARK = regex_literal(r"^\uFEFF")
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files in or below a folder whose names match a glob, case-sensitively.
+def read_files(
+    spark: SparkSession, folder: str, pattern: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The files in a folder, or in its month folders, whose names match a case-sensitive glob.
+
+    Files of more than ``max_whole_bytes`` are read in parallel and come in pieces.
 
     Raises:
         MissingInputError: If no file matches.
     """
     if not any(filesystem.has_match(spark, folder, glob) for glob in (pattern, f"*=*/{pattern}")):
         raise MissingInputError(f"No file in {folder} matches {pattern}")
-    return _as_files(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern))
+    # Spark applies a filter on the size to the listing, so each scan opens only its own files.
+    is_small = f"_metadata.file_size <= {max_whole_bytes}"
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).where(is_small)
+    texts = texts.selectExpr("_metadata.file_path AS path", "value")
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).where(f"NOT {is_small}")
+    return _as_files(texts if lines.isEmpty() else texts.unionByName(lines_to_pieces(lines)))
 
 
 def stream_files(
     spark: SparkSession, folder: str, pattern: str, max_files_per_batch: int = 100_000
 ) -> DataFrame:
-    """The files of a folder whose names match a glob, each once, as they arrive."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    # By default a file stream skips files dated more than a week before the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return _as_files(reader.text(folder, wholetext=True, pathGlobFilter=pattern))
+    """The files of a folder whose names match a glob, each once and whole, as they arrive."""
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, **ANY_FILE_AGE)
+    texts = reader.text(folder, wholetext=True, pathGlobFilter=pattern)
+    return _as_files(texts.selectExpr("_metadata.file_path AS path", "value"))
+
+
+def cut_into_pieces(
+    files: DataFrame, min_bytes: int = 1 << 20, records_per_piece: int = RECORDS_PER_PIECE
+) -> DataFrame:
+    """Cut the longer texts in a table of files into pieces that can be spread over tasks."""
+    run_of_records = regex_literal(rf"(?:{_RECORD_PATTERN}(?:\r?\n)*+){{1,{records_per_piece}}}+")
+    pieces = f"""IF(
+        octet_length(csv_text) > {min_bytes} AND first_line != '',
+        regexp_extract_all(csv_text, {run_of_records}, 0),
+        array(csv_text)
+    )"""
+    return (
+        files.selectExpr("*", f"regexp_extract(csv_text, {_RECORD}, 0) AS first_line")
+        .selectExpr("file_name", "first_line", f"posexplode({pieces}) AS (number, piece)")
+        .selectExpr(
+            "file_name", "IF(number = 0, piece, first_line || chr(10) || piece) AS csv_text"
+        )
+    )
 
 
 def files_of_kind(files: DataFrame, kind: RecordKind) -> DataFrame:
@@ -107,7 +142,9 @@ def read_history(spark: SparkSession, folder: str, kind: RecordKind) -> DataFram
 def fields_in_no_header(files: DataFrame, fields: Iterable[str]) -> list[str]:
     """Those of the fields that not a single file has."""
     found = [F.expr(f"bool_or(array_contains(header, '{name}')) AS {name}") for name in fields]
-    return [name for name, seen in with_header(files).agg(*found).first().asDict().items() if not seen]
+    return [
+        name for name, seen in with_header(files).agg(*found).first().asDict().items() if not seen
+    ]
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -136,7 +173,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 def _as_files(texts: DataFrame) -> DataFrame:
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
     return texts.selectExpr(f"{name} AS file_name", "value AS csv_text")
 
 

@@ -39,7 +39,9 @@ def decode_pages(pages: DataFrame, record_type: str = "struct<>") -> DataFrame:
     """
     # Spark stops reading after the first JSON value and salvages what it can of a broken one. A
     # wrapper whose last key is only reached past a whole, single object exposes both cases.
-    wrapped = F.expr("""IF(http_status = 200, concat('{"bodies":[', body, '],"whole":true}'), NULL)""")
+    wrapped = F.expr(
+        """IF(http_status = 200, concat('{"bodies":[', body, '],"whole":true}'), NULL)"""
+    )
     schema = f"bodies array<struct<value: array<{record_type}>>>, whole boolean, damage string"
     readable = "whole AND damage IS NULL AND size(bodies) = 1 AND get(bodies, 0) IS NOT NULL"
     decoded = pages.select("*", fields_once(F.from_json(wrapped, schema, _STRICT_JSON)))

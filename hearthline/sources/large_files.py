@@ -1,0 +1,72 @@
+"""Reading one large CSV file with many tasks.
+
+Spark splits a text file into blocks at line breaks, but a line break inside quotes does not end a
+record, and a block cannot tell by itself whether it begins inside quotes. Counting the quotes in
+the blocks before it settles that (Ge and others, "Speculative distributed CSV data parsing for big
+data analytics", SIGMOD 2019). This relies on well-formed quoting and a header of one line.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthline.operators.joins import join_lookup
+
+RECORDS_PER_PIECE = 1000
+
+
+def lines_to_pieces(lines: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
+    """Regroup a line-by-line text scan into small CSV texts that each begin with the file's header.
+
+    Returns:
+        Rows of ``path`` and ``value``, the text of a piece. Every record is in exactly one piece.
+    """
+    lines = lines.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
+    )
+    block = "PARTITION BY path, block"
+    so_far = f"OVER ({block} ORDER BY line_no)"
+    starts_record = f"(odd_quotes_before + sum(odd_quotes) {so_far} - odd_quotes) % 2 = 0"
+    numbered = (
+        join_lookup(lines, _block_contexts(lines), ["path", "block"], "inner")
+        .selectExpr("*", f"int({starts_record}) AS starts_record")
+        .selectExpr(
+            "*",
+            f"sum(starts_record) {so_far} AS record_no",
+            f"sum(starts_record) OVER ({block}) AS records",
+        )
+    )
+    # A block's last record may run on into later blocks, so it is a piece of its own, number -1.
+    home_block = "IF(record_no = 0, open_block, block)"
+    piece = f"IF(record_no IN (0, records), -1, record_no DIV {records_per_piece})"
+    header = "IF(bool_or(block = 0 AND record_no = 1), NULL, max(header))"
+    text = "sort_array(collect_list(struct(block, line_no, line))).line"
+    return (
+        numbered.groupBy("path", F.expr(home_block), F.expr(piece))
+        .agg(F.expr(f"concat_ws(chr(10), {header}, {text}, '') AS value"))
+        .select("path", "value")
+    )
+
+
+def _block_contexts(lines: DataFrame) -> DataFrame:
+    """What a block must know of earlier ones: quotes, the header, where a record last began."""
+    blocks = lines.groupBy("path", "block").agg(
+        F.expr("sum(odd_quotes) AS odd_lines"),
+        F.expr("min(IF(odd_quotes = 1, line_no, NULL)) < max(line_no) AS leaves_quotes"),
+        F.expr("min_by(line, IF(line IN ('', chr(13)), NULL, line_no)) AS first_line"),
+    )
+    in_order = "PARTITION BY path ORDER BY block"
+    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    begins_a_record = "odd_quotes_before % 2 = 0 OR leaves_quotes"
+    return blocks.selectExpr(
+        "*", f"coalesce(sum(odd_lines) {earlier}, 0) AS odd_quotes_before"
+    ).selectExpr(
+        "path",
+        "block",
+        "odd_quotes_before",
+        f"max(IF({begins_a_record}, block, NULL)) {earlier} AS open_block",
+        f"first(first_line) OVER ({in_order}) AS header",
+    )

@@ -33,7 +33,8 @@ class MonthStore:
     def write_months(self, records: DataFrame) -> int:
         """Replace each ``extract_month`` that occurs in the records, and return their number."""
         # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        by_month = records.selectExpr(*self.kind.fields, "extract_month").hint("rebalance", "extract_month")
+        stored_columns = records.selectExpr(*self.kind.fields, "extract_month")
+        by_month = stored_columns.hint("rebalance", "extract_month")
 
         def write(observed: DataFrame) -> None:
             writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
@@ -49,7 +50,8 @@ class MonthStore:
         """Make the records, even none, the whole content of one month; return their number."""
         count = self.write_months(records.withColumn("extract_month", F.lit(month)))
         if count == 0:
-            self._writer(records.selectExpr(*self.kind.fields).limit(0)).save(self.month_folder(month))
+            no_records = records.selectExpr(*self.kind.fields).limit(0)
+            self._writer(no_records).save(self.month_folder(month))
             filesystem.mark(self.spark, self.month_folder(month))
         return count
 

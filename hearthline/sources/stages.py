@@ -37,17 +37,25 @@ def write_stage(df: DataFrame, folder: str) -> None:
     filesystem.write_text(df.sparkSession, f"{folder}/{_SCHEMA_FILE}", df.schema.json())
 
 
-def read_stage(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+def read_stage(
+    spark: SparkSession, folder: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Read a stage table back. Empty text and missing tokens such as ``N/A`` become null.
 
     The schema defaults to the one noted by ``write_stage``. A file whose header or values do not
     fit it fails the read instead of yielding shifted columns.
     """
     if schema is None:
-        schema = StructType.fromJson(json.loads(filesystem.read_text(spark, f"{folder}/{_SCHEMA_FILE}")))
-    stored = spark.read.options(**CSV_DIALECT).csv(folder, schema, enforceSchema=False, mode="FAILFAST")
+        schema = StructType.fromJson(
+            json.loads(filesystem.read_text(spark, f"{folder}/{_SCHEMA_FILE}"))
+        )
+    stored = spark.read.options(**CSV_DIALECT).csv(
+        folder, schema, enforceSchema=False, mode="FAILFAST"
+    )
     texts = (name for name, data_type in stored.dtypes if data_type == "string")
-    return stored.withColumns({name: F.expr(parsing.null_if_missing(f"`{name}`")) for name in texts})
+    return stored.withColumns(
+        {name: F.expr(parsing.null_if_missing(f"`{name}`")) for name in texts}
+    )
 
 
 def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -4,24 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.sources.filesystem import escape_glob
 
+# By default a file stream skips files dated more than a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """Scan a table whose rows are whole JSON or CSV documents, keeping every core busy.
+def spread_documents(documents: DataFrame) -> DataFrame:
+    """Keep every core busy with a table whose rows are whole JSON or CSV documents.
 
     Such text compresses about tenfold and is costly to parse, so a table that is too small on disk
-    to fill the cluster with scan tasks is spread out by its unique ``key``. A larger table is not
-    shuffled.
+    to fill the cluster with scan tasks is dealt out evenly. A larger table is not shuffled.
     """
-    documents = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
-        return documents
-    return documents.repartition(cores, key)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores)
 
 
 def stream_table(
@@ -31,6 +30,6 @@ def stream_table(
     # A file stream takes a plain path for a folder. As a glob, the path may also be a single file.
     return (
         spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", max_bytes_per_batch)
+        .options(maxBytesPerTrigger=max_bytes_per_batch, **ANY_FILE_AGE)
         .parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
     )

@@ -15,7 +15,9 @@ from hearthline.streaming.sinks import StreamJob
 def ingest_feed(job: StreamJob, pages: DataFrame) -> StreamJob:
     """Append closed sales to ``sales``, stored by month, and unreadable pages to ``quarantine``."""
     job.append("quarantine", unreadable_pages(pages))
-    job.append("sales", filed_records(pages, SOLD, keep=("page_id",)), partition_by=["extract_month"])
+    job.append(
+        "sales", filed_records(pages, SOLD, keep=("page_id",)), partition_by=["extract_month"]
+    )
     return job
 
 
@@ -32,12 +34,13 @@ def ingest_sale_files(job: StreamJob, files: DataFrame) -> StreamJob:
         records.write.mode("overwrite").parquet(folder)
         return file_ledger(job.spark.read.schema(records.schema).parquet(folder))
 
-    job.upsert("ledger", files, ["file_name"], prepare=store_records)
+    ledger_schema = file_ledger(typed_records(files, SOLD)).schema
+    job.upsert("ledger", files, ["file_name"], store_records, ledger_schema)
     return job
 
 
 def file_ledger(records: DataFrame) -> DataFrame:
-    """What each file delivered: its records, and the count, volume and last closing of its homes."""
+    """What each file delivered: records, and the count, volume and last closing of its homes."""
     residential = f"FILTER (WHERE propertytype = '{RESIDENTIAL}')"
     return records.groupBy("file_name").agg(
         F.expr("count(*) AS record_count"),

@@ -30,7 +30,9 @@ def track_latest_listings(job: StreamJob, snapshots: DataFrame) -> StreamJob:
     return job
 
 
-def match_closings(job: StreamJob, snapshots: DataFrame, sales: DataFrame, max_days: int = 365) -> StreamJob:
+def match_closings(
+    job: StreamJob, snapshots: DataFrame, sales: DataFrame, max_days: int = 365
+) -> StreamJob:
     """Append to ``matches``, once, each residential listing and its closing within ``max_days``.
 
     Both sides are reduced to distinct dates first, which bounds the join for any one key by the

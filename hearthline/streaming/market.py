@@ -33,8 +33,9 @@ def track_county_months(job: StreamJob, sales: DataFrame) -> StreamJob:
 
 def track_momentum(job: StreamJob, sales: DataFrame, centers: DataFrame) -> StreamJob:
     """Keep ``panel``: each neighborhood's monthly price level and the level before it."""
-    labelled = assign_neighborhoods(engineer(clean(sales)), centers)
-    job.upsert("panel", neighborhood_month_prices(labelled), PANEL_KEYS, prepare=_revise_lags)
+    levels = neighborhood_month_prices(assign_neighborhoods(engineer(clean(sales)), centers))
+    panel_schema = levels.selectExpr("*", "double(NULL) AS price_momentum_lag1").schema
+    job.upsert("panel", levels, PANEL_KEYS, _revise_lags, panel_schema)
     return job
 
 

@@ -4,11 +4,12 @@ Each output is a folder below the job's ``output_dir``, with its progress in ``c
 Starting a job again with the same ``output_dir`` resumes it where it stopped.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from hearthline.sources.keyed_table import KeyedTable
 
@@ -43,7 +44,10 @@ class StreamJob:
         """Append a stream to a Parquet table, whose commit log hides unfinished batches."""
         folder = f"{self.output_dir}/{name}"
         self._readers[name] = lambda: self.spark.read.schema(rows.schema).parquet(folder)
-        self._start(name, rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder))
+        self._start(
+            name,
+            rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder),
+        )
 
     def upsert(
         self,
@@ -51,6 +55,7 @@ class StreamJob:
         rows: DataFrame,
         keys: Sequence[str],
         prepare: Callable[[DataFrame, KeyedTable, int], DataFrame] | None = None,
+        schema: StructType | None = None,
     ) -> None:
         """Upsert the new and changed rows of a stream into a ``KeyedTable``.
 
@@ -60,6 +65,7 @@ class StreamJob:
             keys: The table's key.
             prepare: Turns a batch into the rows to upsert, given the table as it stands and the
                 batch number. It is called again for a batch that is replayed after a stop.
+            schema: The table's columns, if ``prepare`` changes those of the stream.
         """
         table = KeyedTable(self.spark, f"{self.output_dir}/{name}", tuple(keys))
 
@@ -77,7 +83,12 @@ class StreamJob:
                 finally:
                     batch.unpersist()
 
-        self._readers[name] = table.read
+        def read() -> DataFrame:
+            if table.exists():
+                return table.read()
+            return self.spark.createDataFrame([], schema or rows.schema)
+
+        self._readers[name] = read
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(write))
 
     def wait(self) -> "StreamJob":
@@ -98,22 +109,30 @@ class StreamJob:
         """The committed content of one of the job's tables."""
         return self._readers[name]()
 
-    @contextmanager
-    def state_on_disk(self) -> Iterator[None]:
+    def state_on_disk(self) -> AbstractContextManager[None]:
         """Start queries with their state in RocksDB, unless the session has chosen a store.
 
         State that must remember every key, because input may be arbitrarily late, would outgrow
         the default store, which lives on the executors' heaps.
         """
-        unset = [key for key in _STATE_ON_DISK if self.spark.conf.get(key, None) is None]
+        return self._by_default(_STATE_ON_DISK)
+
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")
+        # State is partitioned once and for all, without adaptive execution. A number that follows
+        # the size of the cluster suits it better than Spark's fixed default.
+        cores = self.spark.sparkContext.defaultParallelism
+        with self._by_default({"spark.sql.shuffle.partitions": str(cores)}):
+            self.queries.append(writer.trigger(**self._trigger).start())
+
+    @contextmanager
+    def _by_default(self, settings: Mapping[str, str]) -> Iterator[None]:
+        """Fill in settings that the session leaves open. A query copies them when it starts."""
+        unset = [key for key in settings if self.spark.conf.get(key, None) is None]
         for key in unset:
-            self.spark.conf.set(key, _STATE_ON_DISK[key])
+            self.spark.conf.set(key, settings[key])
         try:
             yield
         finally:
             for key in unset:
                 self.spark.conf.unset(key)
-
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")
-        self.queries.append(writer.trigger(**self._trigger).start())

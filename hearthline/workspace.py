@@ -82,7 +82,7 @@ def measure(
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side, so that one fills slots another leaves idle."""
+    """Submit independent Spark actions side by side, so that they fill each other's idle slots."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
@@ -94,4 +94,6 @@ def _materialize(
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(df.columns)}L", *texts])
     frame, found = measure(df, action, bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **metrics)
-    return Materialized(frame, found["rows"], found["bytes"], {name: found[name] for name in metrics})
+    return Materialized(
+        frame, found["rows"], found["bytes"], {name: found[name] for name in metrics}
+    )

@@ -3,7 +3,12 @@ from datetime import datetime
 import pytest
 
 from hearthline.audits import feed, history
-from hearthline.audits.files import audit_headers, coercion_report, infer_column_types, rejected_dates
+from hearthline.audits.files import (
+    audit_headers,
+    coercion_report,
+    infer_column_types,
+    rejected_dates,
+)
 from hearthline.errors import RejectedDateError
 from hearthline.schemas import SOLD
 from hearthline.sources.feed import NEXT_PAGE_KEY
@@ -39,7 +44,9 @@ def test_incomplete_pulls(spark):
 
 def test_field_coverage_counts_each_record_once(spark):
     records = [{"City": "", "Media": []}, {"City": None, "CITY": "Alder"}, {"City": None}, {}]
-    coverage = {row[0]: row[1:] for row in rows_of(feed.field_coverage(pages(spark, body(*records))))}
+    coverage = {
+        row[0]: row[1:] for row in rows_of(feed.field_coverage(pages(spark, body(*records))))
+    }
     assert len(coverage) == 80
     assert coverage["city"] == (True, 1, 2, 1)
     assert coverage["media"] == (False, 3, 0, 1)
@@ -68,12 +75,15 @@ def test_types_are_inferred_file_by_file(spark):
 
 def test_coercion_and_strict_dates(spark):
     cells = ["2026-01-01", "N/A", " TBD", " TBD", " "]
-    text = "PropertyType,CloseDate\nLand,never\n" + "".join(f"Residential,{cell}\n" for cell in cells)
+    text = "PropertyType,CloseDate\nLand,never\n" + "".join(
+        f"Residential,{cell}\n" for cell in cells
+    )
     archive = files(spark, {"sold_1.csv": text})
 
     report = rows_of(coercion_report(archive))
     assert {("closedate", 1, 1, 4), ("closeprice", 6, 0, 0)} <= set(report)
-    assert rows_of(rejected_dates(archive, SOLD), "cell_text", "record_count") == [(" ", 1), (" TBD", 2)]
+    result = rejected_dates(archive, SOLD)
+    assert rows_of(result, "cell_text", "record_count") == [(" ", 1), (" TBD", 2)]
     with pytest.raises(RejectedDateError, match="sold_1.csv: closedate ' '"):
         rejected_dates(archive, SOLD, fail=True)
 
@@ -91,7 +101,8 @@ def test_repeated_keys_tell_null_from_empty(spark):
 def test_missing_values(spark):
     rows = sales(spark, *({"city": text} for text in (None, "", "N/A", " N/A")))
     assert ("city", 4, 1, 2, 0.75) in rows_of(history.missing_values(rows, SOLD))
-    assert {row[1:] for row in rows_of(history.missing_values(sales(spark), SOLD))} == {(0, 0, 0, None)}
+    found = {row[1:] for row in rows_of(history.missing_values(sales(spark), SOLD))}
+    assert found == {(0, 0, 0, None)}
 
 
 def test_distinct_estimates_are_close_and_ignore_repeats_and_order(spark):

@@ -23,7 +23,21 @@ READABLE = {
     "string": {" N/A ": " N/A ", "N/A": "N/A"},
 }
 UNREADABLE = {
-    "double": ["1,200", "$5", "12d", "1f", "0x1p3", "1e999", "NaN", "inf", ".", "1e", "3\n", "\t3", "٣"],
+    "double": [
+        "1,200",
+        "$5",
+        "12d",
+        "1f",
+        "0x1p3",
+        "1e999",
+        "NaN",
+        "inf",
+        ".",
+        "1e",
+        "3\n",
+        "\t3",
+        "٣",
+    ],
     "bigint": ["3.0", "1e3", "-1", "9223372036854775808", "1 2"],
     "date": ["2025-02-30", "2/29/2025", "13/1/2026", "2026-2-3", "2026", "2026-02-031", "2/3/26",
              "2/3/2026 10:00", "0000-01-01", "TBD"],

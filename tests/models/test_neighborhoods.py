@@ -79,28 +79,41 @@ def test_learned_features_equal_those_under_the_stored_fit(spark, data_dir, tmp_
 def test_separate_towns_are_recovered_whatever_the_layout(spark):
     random = np.random.default_rng(0)
     towns = np.array([(33.0 + step, -120.0 + step % 3) for step in range(8)])
-    homes = located(spark, (np.repeat(towns, 400, axis=0) + random.normal(0, 0.02, (3200, 2))).tolist())
+    homes = located(
+        spark, (np.repeat(towns, 400, axis=0) + random.normal(0, 0.02, (3200, 2))).tolist()
+    )
 
     fit = rows_of(neighborhoods.fit_neighborhoods(homes, k=8, restarts=3))
 
     assert np.array(fit)[:, 1:3] == pytest.approx(towns, abs=0.01)
-    assert_same_rows(rows_of(neighborhoods.fit_neighborhoods(homes.repartition(5), k=8, restarts=3)), fit)
+    assert_same_rows(
+        rows_of(neighborhoods.fit_neighborhoods(homes.repartition(5), k=8, restarts=3)), fit
+    )
 
 
 def test_more_starts_find_a_cheaper_fit(spark):
     homes = located(spark, np.random.default_rng(0).random((600, 2)).tolist())
-    one, many = (neighborhoods.fit_neighborhoods(homes, k=40, restarts=n).toPandas().cost.sum() for n in (1, 10))
+    one, many = (
+        neighborhoods.fit_neighborhoods(homes, k=40, restarts=n).toPandas().cost.sum()
+        for n in (1, 10)
+    )
     assert many < one
 
 
 def test_fewer_points_than_centers(spark):
     homes = located(spark, [(35, -118), (34, -119), (34, -119), (None, -118)])
-    assert rows_of(neighborhoods.fit_neighborhoods(homes)) == [(0, 34, -119, 2, 0), (1, 35, -118, 1, 0)]
+    assert rows_of(neighborhoods.fit_neighborhoods(homes)) == [
+        (0, 34, -119, 2, 0),
+        (1, 35, -118, 1, 0),
+    ]
     assert neighborhoods.fit_neighborhoods(homes.limit(0)).isEmpty()
 
 
 def test_a_center_without_members_stays(spark):
     stored = centers(spark, (7, 34, -118), (8, 34, -118))
-    moved = neighborhoods.refine_centers(located(spark, [(35, -118), (37, -118)]), stored, iterations=1)
+    moved = neighborhoods.refine_centers(
+        located(spark, [(35, -118), (37, -118)]), stored, iterations=1
+    )
     assert rows_of(moved) == [(7, 36, -118, 2), (8, 34, -118, 0)]
-    assert rows_of(neighborhoods.refine_centers(located(spark, []), stored), "member_count") == [(0,), (0,)]
+    result = neighborhoods.refine_centers(located(spark, []), stored)
+    assert rows_of(result, "member_count") == [(0,), (0,)]

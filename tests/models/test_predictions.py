@@ -20,7 +20,9 @@ def test_valuation_beats_the_baseline_without_seeing_later_prices(spark, data_di
 
     later = f"closedate >= '{CUTOFF}'"
     assert len(valued) == clean.where(f"{later} AND closeprice / livingarea IS NOT NULL").count()
-    assert backtest.scores["model_error"] == pytest.approx((valued.predicted_price / valued.closeprice - 1).abs().median())
+    assert backtest.scores["model_error"] == pytest.approx(
+        (valued.predicted_price / valued.closeprice - 1).abs().median()
+    )
     assert backtest.scores["model_error"] < 0.6 * backtest.scores["baseline_error"]
 
     repriced = clean.withColumn("closeprice", F.expr(f"IF({later}, closeprice * 3, closeprice)"))
@@ -33,12 +35,15 @@ def test_valuation_beats_the_baseline_without_seeing_later_prices(spark, data_di
 def test_bidding_is_predicted_from_what_is_known_at_listing_time(spark, data_dir):
     tables = Tables(spark, str(Path(data_dir).with_name("sf0.1")))
     known = tables.clean_sales().drop(
-        "listprice", "daysonmarket", "purchasecontractdate", "contractstatuschangedate", "buyerofficename"
+        "listprice", "daysonmarket", "purchasecontractdate", "contractstatuschangedate",
+        "buyerofficename",
     )
     backtest = backtest_bidding(known, tables.rates(), CUTOFF)
     scored = backtest.predictions.toPandas()
 
-    above, others = (scored.probability[scored.above_asking == outcome].to_numpy() for outcome in (True, False))
+    above, others = (
+        scored.probability[scored.above_asking == outcome].to_numpy() for outcome in (True, False)
+    )
     area = np.mean(above[:, None] > others)
     assert scored.probability.between(0, 1).all()
     assert area > 0.65
@@ -46,14 +51,24 @@ def test_bidding_is_predicted_from_what_is_known_at_listing_time(spark, data_dir
 
 
 def test_one_training_sale_is_enough_for_unknown_places_and_null_features(spark):
-    unknown = {"countyorparish": None, "latitude": 41, "bedroomstotal": None, "listingcontractdate": None}
+    unknown = {
+        "countyorparish": None,
+        "latitude": 41,
+        "bedroomstotal": None,
+        "listingcontractdate": None,
+    }
     rows = sales(spark, {"closedate": date(2025, 6, 1)}, unknown | {"livingarea": 3000})
-    assert rows_of(backtest_valuation(rows, CUTOFF).predictions, "predicted_price") == [(pytest.approx(1.5e6),)]
-    assert rows_of(backtest_bidding(rows, rates(spark), CUTOFF).predictions, "probability") == [(0,)]
+    result = backtest_valuation(rows, CUTOFF).predictions
+    assert rows_of(result, "predicted_price") == [(pytest.approx(1.5e6),)]
+    result = backtest_bidding(rows, rates(spark), CUTOFF).predictions
+    assert rows_of(result, "probability") == [(0,)]
 
 
 def test_without_training_sales_predictions_are_null(spark):
     rows = sales(spark, {})
-    for backtest in (backtest_valuation(rows, CUTOFF), backtest_bidding(rows, rates(spark), CUTOFF)):
+    for backtest in (
+        backtest_valuation(rows, CUTOFF),
+        backtest_bidding(rows, rates(spark), CUTOFF),
+    ):
         assert [row[-1] for row in rows_of(backtest.predictions)] == [None]
         assert set(backtest.scores.values()) == {None}

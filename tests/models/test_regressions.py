@@ -18,9 +18,13 @@ PAIR_SCHEMA = "previous_date date, closedate date, resale_ratio double"
 def test_hedonic_coefficients_equal_a_direct_fit(spark, data_dir):
     tables = Tables(spark, data_dir)
     described = distance_to_coast(attach_rates(tables.clean_sales(), tables.rates(), "closedate"))
-    values = described.selectExpr("ln(closeprice)", "1D", *HEDONIC_TERMS.values()).toPandas().dropna().to_numpy()
+    columns = described.selectExpr("ln(closeprice)", "1D", *HEDONIC_TERMS.values())
+    values = columns.toPandas().dropna().to_numpy()
     coefficients = np.linalg.lstsq(values[:, 1:], values[:, 0])[0].tolist()
-    expected = [(term, value, len(values)) for term, value in zip(["intercept", *HEDONIC_TERMS], coefficients)]
+    expected = [
+        (term, value, len(values))
+        for term, value in zip(["intercept", *HEDONIC_TERMS], coefficients)
+    ]
     assert_same_rows(rows_of(pricing.hedonic_price_model(spark, data_dir)), expected)
 
 
@@ -41,7 +45,9 @@ def test_the_index_equals_a_regression_on_every_pair(spark, data_dir):
     ]
     pairs = [pair for pair in pairs if pair[0] != pair[1]]
     months = sorted({month for pair in pairs for month in pair[:2]})
-    design = np.array([[(month == sold) - (month == bought) for month in months] for bought, sold, _ in pairs])
+    design = np.array(
+        [[(month == sold) - (month == bought) for month in months] for bought, sold, _ in pairs]
+    )
     effects = np.linalg.lstsq(design[:, 1:], [gain for *_, gain in pairs])[0]
 
     index = pricing.repeat_sales_index(spark, data_dir).orderBy("yrmo").toPandas()
@@ -58,6 +64,12 @@ def test_months_cut_off_from_the_base_have_no_index(spark):
     index = repeat_sales_index(literal_frame(spark, rows, PAIR_SCHEMA))
     assert_same_rows(
         rows_of(index, "yrmo", "price_index"),
-        [("2025-01", 100.0), ("2025-02", 110.0), ("2025-03", 121.0), ("2025-05", None), ("2025-06", None)],
+        [
+            ("2025-01", 100.0),
+            ("2025-02", 110.0),
+            ("2025-03", 121.0),
+            ("2025-05", None),
+            ("2025-06", None),
+        ],
     )
     assert repeat_sales_index(literal_frame(spark, [], PAIR_SCHEMA)).isEmpty()

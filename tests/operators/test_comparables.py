@@ -8,7 +8,9 @@ from hearthline.operators.comparables import comparable_sales
 from hearthline.sources.literals import literal_frame
 from tests.support import assert_same_rows, great_circle_miles, rows_of
 
-SCHEMA = "listingkey bigint, closedate date, latitude double, longitude double, price_per_sqft double"
+SCHEMA = (
+    "listingkey bigint, closedate date, latitude double, longitude double, price_per_sqft double"
+)
 
 
 def made_up_market():
@@ -39,10 +41,16 @@ def compare_with_everything(rows):
             if miles <= 1 and other[0] != key and 1 <= (closed - other[1]).days <= 180
         )[:5]
         prices = [comp[3] for comp in ranked]
-        yield (*sale, len(ranked), *((sum(prices) / len(prices), ranked[-1][0]) if ranked else (None, None)))
+        yield (
+            *sale,
+            len(ranked),
+            *((sum(prices) / len(prices), ranked[-1][0]) if ranked else (None, None)),
+        )
 
 
-@pytest.mark.parametrize("max_searches_per_cell", [10**6, 20], ids=["one radius", "shrinking radius"])
+@pytest.mark.parametrize(
+    "max_searches_per_cell", [10**6, 20], ids=["one radius", "shrinking radius"]
+)
 def test_equals_comparing_every_pair(spark, max_searches_per_cell):
     rows = made_up_market()
     incomplete = [(None, *rows[0][1:]), (*rows[0][:4], None)]
@@ -53,9 +61,12 @@ def test_equals_comparing_every_pair(spark, max_searches_per_cell):
 
 def test_the_look_back_runs_from_1_to_180_days(spark):
     closed = date(2026, 1, 1)
-    rows = [(age, closed - timedelta(days=age), 34.0, -118.0, float(age)) for age in (0, 1, 180, 181)]
+    rows = [
+        (age, closed - timedelta(days=age), 34.0, -118.0, float(age)) for age in (0, 1, 180, 181)
+    ]
     found = comparable_sales(literal_frame(spark, [*rows, (9, closed, 34.0, -118.0, 9.0)], SCHEMA))
-    assert rows_of(found.where("listingkey = 9"), "comp_count", "comp_price_per_sqft") == [(2, 90.5)]
+    result = found.where("listingkey = 9")
+    assert rows_of(result, "comp_count", "comp_price_per_sqft") == [(2, 90.5)]
 
 
 def test_no_sales(spark):

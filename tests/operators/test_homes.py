@@ -24,7 +24,9 @@ def test_chains_stars_and_pairs_become_components(spark):
     components = defaultdict(list)
     for node, label in rows_of(labels.frame):
         components[label].append(node)
-    assert sorted(components.values()) == sorted(map(sorted, [chain, star, *zip(pairs[::2], pairs[1::2])]))
+    assert sorted(components.values()) == sorted(
+        map(sorted, [chain, star, *zip(pairs[::2], pairs[1::2])])
+    )
 
 
 def test_listings_link_through_addresses_and_footprints(spark):
@@ -40,7 +42,14 @@ def test_listings_link_through_addresses_and_footprints(spark):
         withheld | {"listingkey": 7},
         withheld | {"listingkey": 8},
     )
-    assert rows_of(link_listings(snapshots)) == [(3, 3, 3), (4, 3, 3), (5, 3, 3), (6, 6, 1), (7, 7, 1), (8, 8, 1)]
+    assert rows_of(link_listings(snapshots)) == [
+        (3, 3, 3),
+        (4, 3, 3),
+        (5, 3, 3),
+        (6, 6, 1),
+        (7, 7, 1),
+        (8, 8, 1),
+    ]
 
 
 def test_listings_without_any_link(spark):
@@ -51,4 +60,6 @@ def test_sales_of_one_day_pair_as_one(spark):
     first, second = date(2025, 1, 1), date(2025, 1, 31)
     closings = [(first, 50), (first, 100), (second, 150), (date(2025, 6, 1), None)]
     rows = sales(spark, *(ELM | {"closedate": day, "closeprice": price} for day, price in closings))
-    assert rows_of(repeat_sale_pairs(rows)) == [("1 elm st", "90001", second, 150, first, 100, 30, 1.5)]
+    assert rows_of(repeat_sale_pairs(rows)) == [
+        ("1 elm st", "90001", second, 150, first, 100, 30, 1.5)
+    ]

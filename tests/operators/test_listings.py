@@ -32,16 +32,25 @@ def test_periods_of_a_listing_that_is_fetched_many_times_a_minute(spark, tmp_pat
         ),
     )
     snapshots.write.parquet(f"{tmp_path}/listing_history.parquet")
-    assert_matches_sql(status_periods(snapshots), expected_sql()["listing_status_history"], tmp_path)
+    assert_matches_sql(
+        status_periods(snapshots), expected_sql()["listing_status_history"], tmp_path
+    )
 
 
 @pytest.mark.parametrize(("last_day", "months"), [(30, 2), (31, 3)])
 def test_inventory_counts_the_first_day_but_not_the_last(spark, last_day, months):
     snapshots = listings(
         spark,
-        WAITING | {"listingcontractdate": date(2026, 1, 31), "extracted_at": datetime(2026, 3, last_day, 23)},
+        WAITING | {
+            "listingcontractdate": date(2026, 1, 31),
+            "extracted_at": datetime(2026, 3, last_day, 23),
+        },
         {"listingkey": 2, "purchasecontractdate": date(2026, 2, 28)},
-        WAITING | {"listingkey": 3, "mlsstatus": "Expired", "contractstatuschangedate": date(2026, 1, 31)},
+        WAITING | {
+            "listingkey": 3,
+            "mlsstatus": "Expired",
+            "contractstatuschangedate": date(2026, 1, 31),
+        },
         {"listingkey": 4, "purchasecontractdate": date(2020, 1, 1)},
     )
     expected = [(date(2026, 1, 31), 2, 15), (date(2026, 2, 28), 1, 28), (date(2026, 3, 31), 1, 59)]
@@ -61,7 +70,10 @@ def test_waiting_listings_stay_at_risk_until_last_seen(spark):
         {"listingkey": 3, "purchasecontractdate": date(2026, 1, 21)},
         WAITING | {"listingkey": 4},
     )
-    assert rows_of(time_to_contract_curve(snapshots)) == [(2026, 10, 4, 1, 0.75), (2026, 20, 2, 1, 0.375)]
+    assert rows_of(time_to_contract_curve(snapshots)) == [
+        (2026, 10, 4, 1, 0.75),
+        (2026, 20, 2, 1, 0.375),
+    ]
 
 
 def test_a_closing_before_the_listing_does_not_convert_it(spark):

@@ -21,7 +21,8 @@ def test_month_windows_exclude_their_end(spark):
     days = [date(2026, 1, 31), date(2026, 2, 1), date(2026, 2, 28), date(2026, 3, 1), None]
     dated = [{"closedate": day, "listingcontractdate": day} for day in days]
     records = sales(spark, *dated, dated[1] | {"mlsstatus": "Pending"})
-    assert rows_of(closed_between(records, days[1], days[3]), "closedate") == [(days[1],), (days[2],)]
+    result = closed_between(records, days[1], days[3])
+    assert rows_of(result, "closedate") == [(days[1],), (days[2],)]
     assert listed_between(records, days[1], days[3]).count() == 3
 
 
@@ -69,13 +70,18 @@ def test_a_null_dimension_is_not_mistaken_for_a_subtotal(spark):
     ],
 )
 def test_explained_variance(spark, rows, target, expected):
-    shares = segments.explained_variance(spark.range(rows), target, {"half": "id < 2", "parity": "id % 2"})
+    shares = segments.explained_variance(
+        spark.range(rows), target, {"half": "id < 2", "parity": "id % 2"}
+    )
     assert rows_of(shares) == expected
 
 
 def test_trends_follow_the_calendar_not_the_rows(spark):
     closings = [(2025, 4, 100), (2026, 1, 100), (2026, 3, 200), (2026, 3, 400), (2026, 4, 600)]
-    rows = ({"closedate": date(y, m, 9), "closeprice": price, "livingarea": 1} for y, m, price in closings)
+    rows = (
+        {"closedate": date(y, m, 9), "closeprice": price, "livingarea": 1}
+        for y, m, price in closings
+    )
     trend = market.county_price_trend(engineer(sales(spark, *rows)))
     assert rows_of(trend, "yrmo", "rolling_mean", "month_ratio", "year_ratio")[2:] == [
         ("2026-03", pytest.approx(700 / 3), None, None),
@@ -107,4 +113,7 @@ def test_a_scorecard_counts_listings_not_snapshots(spark):
         *[oak | {"listingkey": 2, "listprice": 60}] * 3,
         {"listofficename": "Elm", "mlsstatus": None},
     )
-    assert rows_of(offices.office_scorecard(snapshots)) == [("elm", 1, 0, 0, 0, None), ("oak", 2, 2, 1, 1, 50)]
+    assert rows_of(offices.office_scorecard(snapshots)) == [
+        ("elm", 1, 0, 0, 0, None),
+        ("oak", 2, 2, 1, 1, 50),
+    ]

@@ -8,7 +8,9 @@ from tests.support import assert_same_rows, rows_of, sales
 
 
 def priced(spark, *prices):
-    return sales(spark, *({"closeprice": price, "livingarea": None, "daysonmarket": 0} for price in prices))
+    return sales(
+        spark, *({"closeprice": price, "livingarea": None, "daysonmarket": 0} for price in prices)
+    )
 
 
 def assert_near_rank(estimate, values, probability, error):
@@ -32,7 +34,8 @@ def test_fences_flags_and_reports(spark):
         ("daysonmarket", 7, 0, 0, 0, 0, 0),
         ("livingarea", 0, None, None, None, None, 0),
     ]
-    assert rows_of(outliers.drop_outliers(flagged), "closeprice") == list(zip([None, 1, 2, 3, 4, 5]))
+    result = outliers.drop_outliers(flagged)
+    assert rows_of(result, "closeprice") == list(zip([None, 1, 2, 3, 4, 5]))
     assert rows_of(outliers.outlier_summary(flagged)) == [(7, 6, 1, 14.29)]
     assert rows_of(outliers.outlier_alerts(rows, fences, keep=[])) == [("closeprice", 100, 8.5)]
     assert rows_of(outliers.median_shift(flagged)) == [
@@ -44,11 +47,13 @@ def test_fences_flags_and_reports(spark):
 
 def test_a_value_on_the_fence_is_not_an_outlier(spark):
     flagged = outliers.flag_outliers(priced(spark, 5, 5, 5, 5, 6))
-    assert rows_of(flagged, "closeprice", "closeprice_outlier_flag") == [(5, False)] * 4 + [(6, True)]
+    found = rows_of(flagged, "closeprice", "closeprice_outlier_flag")
+    assert found == [(5, False)] * 4 + [(6, True)]
 
 
 def test_no_sales(spark):
-    assert rows_of(outliers.outlier_summary(outliers.flag_outliers(priced(spark)))) == [(0, 0, 0, None)]
+    result = outliers.outlier_summary(outliers.flag_outliers(priced(spark)))
+    assert rows_of(result) == [(0, 0, 0, None)]
     assert rows_of(outliers.trim_until_stable(priced(spark))) == [(1, 0, 0, None, None, None)]
     assert set(outliers.approximate_fences(priced(spark)).values()) == {outliers.Fences()}
 

@@ -5,7 +5,12 @@ from pyspark.errors import PySparkException
 
 from hearthline.errors import MissingColumnsError
 from hearthline.operators import quality
-from hearthline.operators.coercion import coerce_dates, coerce_numbers, conform_fields, union_history
+from hearthline.operators.coercion import (
+    coerce_dates,
+    coerce_numbers,
+    conform_fields,
+    union_history,
+)
 from hearthline.sources.literals import literal_frame
 from tests.support import rows_of, sales
 
@@ -22,7 +27,10 @@ CASES = [
     (dict.fromkeys(DATES, date(2026, 1, 1)), ""),
     (dict.fromkeys(DATES), ""),
     ({"listingcontractdate": date(2026, 3, 1)}, "listing_after_close negative_timeline"),
-    ({"listingcontractdate": date(2026, 3, 1), "purchasecontractdate": None}, "listing_after_close"),
+    (
+        {"listingcontractdate": date(2026, 3, 1), "purchasecontractdate": None},
+        "listing_after_close",
+    ),
     ({"purchasecontractdate": date(2026, 2, 11)}, "purchase_after_close"),
     ({"purchasecontractdate": date(2025, 12, 31)}, "negative_timeline"),
     ({"latitude": None}, "missing_coord"),
@@ -44,7 +52,9 @@ def test_flags_and_kept_rows(spark):
         for key, (_, raised) in enumerate(CASES)
     ]
     assert rows_of(quality.clean(rows), "listingkey") == kept
-    assert rows_of(quality.cleaning_summary(flagged)) == [(len(CASES), len(kept), len(CASES) - len(kept))]
+    assert rows_of(quality.cleaning_summary(flagged)) == [
+        (len(CASES), len(kept), len(CASES) - len(kept))
+    ]
     assert quality.drop_flags(flagged).columns == rows.columns
 
 
@@ -72,7 +82,8 @@ def test_empty_input_counts_zero(spark):
 def test_coercion_is_lenient_unless_asked(spark):
     texts = [("2/3/2026", "1e3", 1.0), ("TBD", "1,200", float("nan")), ("N/A", None, None)]
     raw = literal_frame(spark, texts, "CloseDate string, closeprice string, livingarea double")
-    assert rows_of(coerce_numbers(coerce_dates(raw))) == [(None,) * 3] * 2 + [(date(2026, 2, 3), 1000, 1)]
+    result = coerce_numbers(coerce_dates(raw))
+    assert rows_of(result) == [(None,) * 3] * 2 + [(date(2026, 2, 3), 1000, 1)]
     assert len(rows_of(coerce_dates(raw.where("CloseDate != 'TBD'"), strict=True))) == 2
     with pytest.raises(PySparkException, match="closedate: TBD"):
         coerce_dates(raw, strict=True).collect()
@@ -80,5 +91,9 @@ def test_coercion_is_lenient_unless_asked(spark):
 
 def test_frames_are_aligned_by_name(spark):
     one, other = spark.sql("SELECT 1 AS a, '2' AS B"), spark.sql("SELECT '20' AS b, 30 AS c")
-    assert rows_of(union_history([one, other, one])) == [(None, "20", 30), (1, "2", None), (1, "2", None)]
+    assert rows_of(union_history([one, other, one])) == [
+        (None, "20", 30),
+        (1, "2", None),
+        (1, "2", None),
+    ]
     assert rows_of(conform_fields(one, {"b": "double", "z": "date"})) == [(2.0, None)]

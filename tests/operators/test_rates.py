@@ -26,7 +26,11 @@ def series(spark):
 
 
 def test_monthly_means(series):
-    assert rows_of(monthly_rates(series)) == [("2026-01", 6.25, 2), ("2026-02", None, 0), ("2026-03", 6, 1)]
+    assert rows_of(monthly_rates(series)) == [
+        ("2026-01", 6.25, 2),
+        ("2026-02", None, 0),
+        ("2026-03", 6, 1),
+    ]
 
 
 def test_enrichment_keeps_every_row_and_carries_nothing_forward(spark, series):
@@ -50,10 +54,13 @@ def test_the_rate_in_force_is_the_latest_known_one(spark, series):
     rows = sales(spark, *({"closedate": day} for day in expected))
     rated = attach_rate_in_force(rows, series, "closedate")
     assert dict(rows_of(rated, "closedate", "rate_30yr_fixed")) == expected
-    assert rows_of(attach_rate_in_force(rows, rates(spark), "closedate"), "rate_date") == [(None,)] * 6
+    result = attach_rate_in_force(rows, rates(spark), "closedate")
+    assert rows_of(result, "rate_date") == [(None,)] * 6
 
 
 def test_monthly_payment(spark):
-    loans = spark.sql("SELECT 1e5 AS closeprice, explode(array(6D, 0D, -1D, NULL)) AS rate_30yr_fixed")
+    loans = spark.sql(
+        "SELECT 1e5 AS closeprice, explode(array(6D, 0D, -1D, NULL)) AS rate_30yr_fixed"
+    )
     payments = rows_of(with_monthly_payment(loans), "monthly_payment")
     assert payments == [(None,)] * 3 + [(pytest.approx(599.55, abs=0.005),)]

@@ -54,5 +54,7 @@ def test_every_county_is_sampled(spark, data_dir):
 
     assert Counter(rows_of(sample, *shown)) <= Counter(population)
     assert rows_of(sample, "countyorparish", "draw_no", "county_sales") == [
-        (county, draw + 1, size) for county, size in sorted(sizes.items()) for draw in range(min(size, 5))
+        (county, draw + 1, size)
+        for county, size in sorted(sizes.items())
+        for draw in range(min(size, 5))
     ]

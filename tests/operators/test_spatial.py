@@ -55,7 +55,9 @@ def test_momentum_skips_empty_months_but_not_unpriced_ones(spark):
         for key, (month, price) in enumerate(closings)
     ]
     unplaced = [{"listingkey": 5, "latitude": None}, {"listingkey": 6, "closedate": None}]
-    located = spatial.spatial_features(engineer(sales(spark, *rows, *unplaced)), centers(spark, (12, 34, -118)))
+    located = spatial.spatial_features(
+        engineer(sales(spark, *rows, *unplaced)), centers(spark, (12, 34, -118))
+    )
     assert rows_of(located, "listingkey", "micro_neighborhood_id", "price_momentum_lag1") == [
         (0, "12", None),
         (1, "12", None),

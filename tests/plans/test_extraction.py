@@ -34,7 +34,8 @@ def test_a_rerun_replaces_its_month_only(spark, tmp_path, stored):
     assert result.report == {"records_exported": 2, "pages_quarantined": 1}
     assert keys_by_month(stored) == [("2026-02", 7), ("2026-02", 7), ("2026-03", 2)]
     assert file_times(tmp_path / "sold/extract_month=2026-03") == march_files
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine/sold-2026-02"), "body") == [(CUT_OFF,)]
+    result = spark.read.parquet(f"{tmp_path}/quarantine/sold-2026-02")
+    assert rows_of(result, "body") == [(CUT_OFF,)]
     [extract] = (tmp_path / "sold/extract_month=2026-02").glob("*.csv")
     assert extract.read_text().splitlines()[0] == ",".join(SOLD.fields)
 
@@ -46,11 +47,15 @@ def test_an_empty_rerun_clears_its_month(spark, tmp_path, stored):
 
 def test_failures_leave_the_stored_month_as_it_was(spark, tmp_path, stored):
     with pytest.raises(UnreadablePagesError, match="1 unreadable"):
-        extract_month(pages(spark, CUT_OFF), SOLD, "2026-02", str(tmp_path), fail_on_unreadable=True)
+        extract_month(
+            pages(spark, CUT_OFF), SOLD, "2026-02", str(tmp_path), fail_on_unreadable=True
+        )
     with pytest.raises(InputError, match="yyyy-MM"):
         extract_month(pages(spark), SOLD, "2026-2", str(tmp_path))
     with pytest.raises(PySparkException):
-        failing = sales(spark, {}).repartition(2).withColumn("city", F.expr("string(1 / (listingkey - 1))"))
+        failing = sales(spark, {}).repartition(2).withColumn(
+            "city", F.expr("string(1 / (listingkey - 1))")
+        )
         stored.replace_month("2026-02", failing)
     assert keys_by_month(stored) == [("2026-02", 1), ("2026-03", 2)]
 

@@ -8,10 +8,14 @@ from tests.support import FEED_SALE, body, pages, rows_of, sales
 def test_merging_pages_into_current_sales(spark, tmp_path):
     current = CurrentSales(spark, str(tmp_path))
     seen_later = {"listingkey": 3, "extracted_at": datetime(2026, 9, 1)}
-    current.merge_history(sales(spark, {}, {"closeprice": 1}, {"listingkey": 2}, seen_later, {"listingkey": None}))
+    current.merge_history(
+        sales(spark, {}, {"closeprice": 1}, {"listingkey": 2}, seen_later, {"listingkey": None})
+    )
     before = current.table.read()
     prices = {1: 750_000, 2: None, 3: 5, 4: 6, None: 7}
-    records = [FEED_SALE | {"ListingKey": key, "ClosePrice": price} for key, price in prices.items()]
+    records = [
+        FEED_SALE | {"ListingKey": key, "ClosePrice": price} for key, price in prices.items()
+    ]
     fetched = pages(spark, body(*records, {"ListingKey": 5, "MlsStatus": "Active"}))
 
     current.merge_pages(fetched, "monday")
@@ -23,7 +27,8 @@ def test_merging_pages_into_current_sales(spark, tmp_path):
         (3, 750_000, "unchanged"),
         (4, 6, "inserted"),
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/keyless"), "delivery") == [("history",), ("monday",)]
+    result = spark.read.parquet(f"{tmp_path}/keyless")
+    assert rows_of(result, "delivery") == [("history",), ("monday",)]
     current.merge_pages(fetched, "tuesday")
     assert rows_of(current.table.read()) == merged
 
@@ -37,6 +42,9 @@ def test_deliveries_add_up_once_and_touch_only_their_months(spark, tmp_path):
     assert summary.add(late, "second")
     assert not summary.add(late, "second")
 
-    assert rows_of(summary.read()) == [("Alder", "2025-05", 3, 2, 20, None), ("Alder", "2026-02", 1, 0, 750_000, 500)]
+    assert rows_of(summary.read()) == [
+        ("Alder", "2025-05", 3, 2, 20, None),
+        ("Alder", "2026-02", 1, 0, 750_000, 500),
+    ]
     [changes] = tmp_path.glob("*.second")
     assert rows_of(spark.read.parquet(str(changes)), "yrmo") == [("2025-05",)]

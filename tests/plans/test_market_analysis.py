@@ -14,7 +14,9 @@ SETTINGS = AnalysisSettings(neighborhoods=2, restarts=1)
 
 def write_extract(path, *changes, without=()):
     with path.open("w", newline="") as stream:
-        writer = csv.DictWriter(stream, [name for name in FEED_SALE if name not in without], extrasaction="ignore")
+        writer = csv.DictWriter(
+            stream, [name for name in FEED_SALE if name not in without], extrasaction="ignore"
+        )
         writer.writeheader()
         writer.writerows(FEED_SALE | change for change in changes)
 
@@ -24,7 +26,9 @@ def inputs(tmp_path):
     folder = tmp_path / "input"
     folder.mkdir()
     priced = ({"ClosePrice": price} for price in (1, 2, 3, 4, 5, 100))
-    write_extract(folder / "sold_1.csv", *priced, {"Latitude": 0, "ClosePrice": 7}, {"PropertyType": "Land"})
+    write_extract(
+        folder / "sold_1.csv", *priced, {"Latitude": 0, "ClosePrice": 7}, {"PropertyType": "Land"}
+    )
     write_extract(folder / "listing_1.csv", {"ListingContractDate": "TBD"})
     (folder / "mortgage_rates.csv").write_text("observation_date,RATE\n2026-02-05,6.5\n")
     return folder
@@ -57,11 +61,14 @@ def test_a_stopped_analysis_resumes_and_new_input_is_noticed(spark, tmp_path, in
         ("spatial", 6, 0, 115),
     ]
     assert finished.items() < file_times(output).items()
-    assert [len(read_stage(spark, f"{output}/{stage}").columns) for stage in STAGES] == [81, 72, 81, 89, 92, 92, 92]
-    assert report("cleaned")["rows_removed"] == report("cleaned")["rows_per_flag"]["zero_coord_flag"] == 1
+    found = [len(read_stage(spark, f"{output}/{stage}").columns) for stage in STAGES]
+    assert found == [81, 72, 81, 89, 92, 92, 92]
+    found = report("cleaned")["rows_removed"]
+    assert found == report("cleaned")["rows_per_flag"]["zero_coord_flag"] == 1
     assert report("flagged")["outliers"] == {"closeprice": 1, "livingarea": 0, "daysonmarket": 0}
     assert report("filtered")["medians"][0]["percent_change_text"] == "-14.29%"
-    assert rows_of(read_stage(spark, f"{output}/means_by_county"), "countyorparish", "sale_count") == [("Alder", 6)]
+    result = read_stage(spark, f"{output}/means_by_county")
+    assert rows_of(result, "countyorparish", "sale_count") == [("Alder", 6)]
 
     write_extract(inputs / "sold_2.csv", {"ClosePrice": 3})
     assert ("spatial", 7, 0, 118) in analyze()
@@ -77,4 +84,6 @@ def test_columns_that_no_file_has_stop_the_run_before_it_writes(spark, tmp_path,
 
 def test_strict_dates_name_the_file_and_the_value(spark, tmp_path, inputs):
     with pytest.raises(RejectedDateError, match="listing_1.csv: listingcontractdate 'TBD'"):
-        run_market_analysis(spark, str(inputs), str(tmp_path / "output"), AnalysisSettings(strict_dates=True))
+        run_market_analysis(
+            spark, str(inputs), str(tmp_path / "output"), AnalysisSettings(strict_dates=True)
+        )

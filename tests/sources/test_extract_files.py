@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from hearthline.errors import MissingInputError
 from hearthline.schemas import SOLD
 from hearthline.sources.extract_files import (
+    cut_into_pieces,
     fields_in_no_header,
     files_of_kind,
     read_files,
@@ -16,7 +17,7 @@ from hearthline.sources.extract_files import (
     typed_records,
     unpack_files,
 )
-from tests.support import files, rows_of
+from tests.support import files, rows_of, settings
 
 SHOWN = ("listingkey", "city", "closeprice")
 
@@ -37,7 +38,32 @@ def random_csv(seed, records):
 def test_any_well_formed_csv_is_split_into_its_cells(spark):
     made = {f"file{seed}": random_csv(seed, 50) for seed in range(40)}
     records = split_records(files(spark, {name: text for name, (_, text) in made.items()}))
-    assert rows_of(records) == sorted((name, row) for name, (rows, _) in made.items() for row in rows)
+    assert rows_of(records) == sorted(
+        (name, row) for name, (rows, _) in made.items() for row in rows
+    )
+
+
+def test_large_files_are_read_in_blocks_that_may_begin_inside_quotes(spark, tmp_path):
+    made = {
+        f"sold_{seed}.csv": random_csv(seed, records) for seed, records in enumerate([3, 2500, 900])
+    }
+    many_lines = "line\n" * 3000
+    made["sold_long.csv"] = [["1", many_lines], ["2"]], f'a,b\n1,"{many_lines}"\n2'
+    for name, (_, text) in made.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        pieces = read_files(spark, str(tmp_path), SOLD.file_pattern, max_whole_bytes=1000)
+        assert pieces.count() > 20
+        found = rows_of(split_records(pieces))
+    assert found == sorted((name, row) for name, (rows, _) in made.items() for row in rows)
+
+
+def test_long_archived_texts_are_cut_between_records(spark):
+    rows, text = random_csv(1, 100)
+    pieces = cut_into_pieces(files(spark, {"f": text}), min_bytes=0, records_per_piece=7)
+    assert pieces.count() == 15
+    assert rows_of(split_records(pieces), "cells") == sorted(zip(rows))
 
 
 def test_a_very_long_quoted_cell(spark):

@@ -13,12 +13,16 @@ def table(spark, tmp_path):
 
 
 def upsert(table, delivery, **values):
-    return table.upsert(literal_frame(table.spark, values.items(), "key string, value int"), delivery)
+    return table.upsert(
+        literal_frame(table.spark, values.items(), "key string, value int"), delivery
+    )
 
 
 def test_later_upserts_win_before_and_after_the_table_is_rewritten(table):
     expected = {}
-    for number, change in enumerate([{"a": 9, "b": 9}, {"a": 5}, {"a": None, "c": 1}, {"b": 2}, {}]):
+    for number, change in enumerate(
+        [{"a": 9, "b": 9}, {"a": 5}, {"a": None, "c": 1}, {"b": 2}, {}]
+    ):
         upsert(table, f"delivery-{number}", **change)
         expected |= change
         assert dict(rows_of(table.read())) == expected

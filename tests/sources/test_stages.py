@@ -10,7 +10,21 @@ from hearthline.sources.stages import read_stage, read_untyped_csv, write_stage
 from tests.support import rows_of
 
 # Made up for the test: text that CSV tends to damage.
-AWKWARD = [" x ", "a,b", '"', '""', 'a "b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "ñ", "x" * 9000]
+AWKWARD = [
+    " x ",
+    "a,b",
+    '"',
+    '""',
+    'a "b"',
+    "\\",
+    '\\"',
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "#x",
+    "ñ",
+    "x" * 9000,
+]
 
 
 def test_text_and_types_survive(spark, tmp_path):
@@ -28,7 +42,9 @@ def test_text_and_types_survive(spark, tmp_path):
 
 def test_missing_tokens_come_back_null_and_a_write_replaces(spark, tmp_path):
     write_stage(spark.range(9), str(tmp_path))
-    write_stage(literal_frame(spark, enumerate(["", "N/A", " N/A"]), "n int, text string"), str(tmp_path))
+    write_stage(
+        literal_frame(spark, enumerate(["", "N/A", " N/A"]), "n int, text string"), str(tmp_path)
+    )
     assert rows_of(read_stage(spark, str(tmp_path))) == [(0, None), (1, None), (2, " N/A")]
 
 

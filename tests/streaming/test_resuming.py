@@ -13,7 +13,9 @@ from hearthline.sources.tables import stream_table
 from hearthline.streaming.sinks import StreamJob
 from tests.support import assert_matches_sql
 
-STREAMS = {name: query for name, query in all_queries().items() if query.__module__ == streams.__name__}
+STREAMS = {
+    name: query for name, query in all_queries().items() if query.__module__ == streams.__name__
+}
 GROWING = ("sold_history", "listing_history", "feed_pages", "extract_files")
 FIXED = ("mortgage_rates", "area_centers")
 

@@ -13,7 +13,9 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
 
 def test_a_checkpoint_measures_what_it_holds(spark):
-    stored = checkpoint(spark.range(10).selectExpr("id", "repeat('x', 1000) AS text"), top=F.max("id"))
+    stored = checkpoint(
+        spark.range(10).selectExpr("id", "repeat('x', 1000) AS text"), top=F.max("id")
+    )
     assert (stored.rows, stored.metrics) == (10, {"top": 9})
     assert 10_000 < stored.memory_bytes < 11_000
     assert checkpoint(spark.range(0)).rows == 0
