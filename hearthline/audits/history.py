@@ -10,7 +10,6 @@ from hearthline.functions.parsing import is_missing
 from hearthline.operators.coercion import union_history
 from hearthline.operators.joins import join_lookup
 from hearthline.operators.selection import RESIDENTIAL, with_values
-from hearthline.operators.versions import latest_per_key
 from hearthline.schemas import RecordKind
 from hearthline.workspace import checkpoint
 
@@ -95,27 +94,33 @@ def repeated_keys(history: DataFrame, kind: RecordKind) -> DataFrame:
         )
         .where("row_count > 1")
     )
-    repeated_rows = join_lookup(keyed.selectExpr(*kind.fields), repeats, ["listingkey"], "inner")
-    versions = checkpoint(repeated_rows.distinct()).frame
-
-    # A field varies among a listing's versions exactly if some version differs from any fixed one.
-    fields = sorted(set(kind.fields) - {"listingkey"})
-    yardsticks = latest_per_key(versions, ["listingkey"], order=[]).selectExpr(
-        "listingkey", *(f"{name} AS fixed_{name}" for name in fields)
+    fields = sorted(kind.fields)
+    # Adding zero makes -0.0 read like 0.0, which it equals.
+    values = (f"{name} + 0" if kind.fields[name] == "double" else name for name in fields)
+    texts = (f"string({value})" for value in values)
+    versions = checkpoint(
+        join_lookup(keyed, repeats, ["listingkey"], "inner")
+        .selectExpr(*repeats.columns, f"to_json(array({', '.join(texts)})) AS version")
+        .distinct()
+    ).frame
+
+    # A field varies among a listing's versions exactly if one of them differs from the first.
+    firsts = versions.groupBy("listingkey").agg(
+        F.expr("count(*) AS version_count"), F.expr("min(version) AS first_version")
     )
-    differing = ", ".join(f"IF({name} <=> fixed_{name}, NULL, '{name}')" for name in fields)
-    counted = ["listingkey", "row_count", "month_count"]
+    differs = """zip_with(
+        from_json(version, 'array<string>'),
+        from_json(first_version, 'array<string>'),
+        (text, first_text) -> text IS DISTINCT FROM first_text
+    )"""
+    counted = ["listingkey", "row_count", "version_count", "month_count"]
+    changed = f"filter(array{tuple(fields)}, (name, position) -> differs[position])"
     return (
-        join_lookup(versions, yardsticks, ["listingkey"], "inner")
-        .selectExpr(
-            *counted, f"posexplode(split(concat_ws(',', {differing}), ',')) AS (position, field)"
-        )
+        join_lookup(versions, firsts, ["listingkey"], "inner")
+        .selectExpr(*counted, f"IF(version = first_version, NULL, {differs}) AS differs")
+        .selectExpr(*counted, f"explode_outer({changed}) AS field")
         .groupBy(*counted)
-        .agg(
-            F.expr("count_if(position = 0) AS version_count"),
-            F.expr("array_join(sort_array(collect_set(nullif(field, ''))), ',') AS changed_fields"),
-        )
-        .select("listingkey", "row_count", "version_count", "month_count", "changed_fields")
+        .agg(F.expr("array_join(sort_array(collect_set(field)), ',') AS changed_fields"))
     )
 
 

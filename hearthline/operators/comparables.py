@@ -40,7 +40,7 @@ def comparable_sales(
     count: int = 5,
     radius_miles: float = 1.0,
     lookback_days: int = 180,
-    max_searches_per_cell: int = 128,
+    max_searches_per_cell: int = 64,
 ) -> DataFrame:
     """Benchmark each distinct sale against its nearest earlier sales of other listings.
 

@@ -15,7 +15,7 @@ from hearthline.sources.rates import write_rates
 def run_market_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole analysis on the archived CSV extracts and give the totals of its seven stages."""
+    """Run the whole analysis on the archived CSV extracts and total its seven stage tables."""
     tables = Tables(spark, data_dir)
     input_dir = tables.unpacked_files()
     write_rates(tables.rates(), f"{input_dir}/{market_analysis.RATE_FILE}")
