@@ -145,7 +145,8 @@ def _summary(points: Materialized, max_cells: int) -> pa.Table:
             .groupBy("scale")
             .agg(F.expr(f"approx_count_distinct({cell}) AS cells"))
         )
-        scale = max(row.scale for row in occupied.collect() if row.cells <= max_cells)
+        coarse_enough = (row.scale for row in occupied.collect() if row.cells <= max_cells)
+        scale = max(coarse_enough, default=_CELLS_PER_DEGREE[0])
         # Nine decimals keep the order of float summation from changing the random choices.
         centroid = (
             F.expr(f"round(sum({axis} * weight) / sum(weight), 9) AS {axis}") for axis in _AXES

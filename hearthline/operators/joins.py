@@ -22,7 +22,7 @@ def join_lookup(
     how: str = "left",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join rows to a table that has one row per key but no size known in advance.
+    """Join rows to a table that has one or a few rows per key but no size known in advance.
 
     The lookup is computed once and measured. A small one is broadcast, so that the facts are not
     shuffled at all; a larger one goes through ``salted_join``.

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.models.holdout import Backtest
 from hearthline.models.neighborhoods import fit_neighborhoods
 from hearthline.operators import outliers, quality
 from hearthline.operators.coercion import conform_fields
@@ -136,3 +137,9 @@ def store_spatial(engineered: DataFrame, centers: DataFrame, folder: str) -> Job
         rows_without_momentum=F.expr("count_if(price_momentum_lag1 IS NULL)"),
     )
     return publish(located, folder, **counts)
+
+
+def store_backtest(backtest: Backtest, folder: str) -> JobResult:
+    """Store a model's predictions for later sales, and report its scores on them."""
+    write_stage(backtest.predictions, folder)
+    return publish(backtest.predictions, folder, **backtest.scores)

@@ -1,6 +1,5 @@
 """Models of what homes sell for."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,10 @@ from hearthline.models import hedonic, repeat_sales
 from hearthline.models.bidding import backtest_bidding
 from hearthline.models.valuation import backtest_valuation
 from hearthline.operators.homes import repeat_sale_pairs
-from hearthline.queries.inputs import Tables
+from hearthline.plans.stages import store_backtest
+from hearthline.queries.inputs import Tables, output_folder
 
-logger = logging.getLogger(__name__)
+TRAINED_UNTIL = date(2026, 1, 1)
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,19 +26,17 @@ def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_close_price(
-    spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINED_UNTIL
 ) -> DataFrame:
-    """Value the sales since a cutoff with a model of the earlier ones, and log its error."""
-    backtest = backtest_valuation(Tables(spark, data_dir).clean_sales(), date.fromisoformat(cutoff))
-    logger.info("Median relative errors on sales since %s: %s", cutoff, backtest.scores)
-    return backtest.predictions
+    """Value the sales since a cutoff with a model of the earlier ones, and report its error."""
+    backtest = backtest_valuation(Tables(spark, data_dir).clean_sales(), cutoff)
+    return store_backtest(backtest, output_folder(spark, output_dir, "valuations")).table
 
 
 def predict_above_asking(
-    spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINED_UNTIL
 ) -> DataFrame:
     """Predict, as of listing time, which sales since a cutoff beat their first asking price."""
     tables = Tables(spark, data_dir)
-    backtest = backtest_bidding(tables.clean_sales(), tables.rates(), date.fromisoformat(cutoff))
-    logger.info("Accuracy on sales since %s: %s", cutoff, backtest.scores)
-    return backtest.predictions
+    backtest = backtest_bidding(tables.clean_sales(), tables.rates(), cutoff)
+    return store_backtest(backtest, output_folder(spark, output_dir, "bidding")).table

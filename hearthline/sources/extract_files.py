@@ -140,11 +140,12 @@ def read_history(spark: SparkSession, folder: str, kind: RecordKind) -> DataFram
 
 
 def fields_in_no_header(files: DataFrame, fields: Iterable[str]) -> list[str]:
-    """Those of the fields that not a single file has."""
-    found = [F.expr(f"bool_or(array_contains(header, '{name}')) AS {name}") for name in fields]
-    return [
-        name for name, seen in with_header(files).agg(*found).first().asDict().items() if not seen
-    ]
+    """Those of the fields that not a single file has. Usually the first file settles it."""
+    headers = with_header(files).select("header")
+    unseen = sorted(fields)
+    while unseen and (found := headers.where(F.arrays_overlap("header", F.lit(unseen))).first()):
+        unseen = [name for name in unseen if name not in found.header]
+    return unseen
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:

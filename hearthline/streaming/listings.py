@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.selection import keep_property_type, with_values
+from hearthline.streaming.copies import distinct_rows
 from hearthline.streaming.sinks import StreamJob
 
 
@@ -41,7 +42,7 @@ def match_closings(
 
     def dates(history: DataFrame, column: str) -> DataFrame:
         dated = with_values(keep_property_type(history), "listingkey", column)
-        return dated.select("listingkey", column).dropDuplicates()
+        return distinct_rows(dated.select("listingkey", column))
 
     matches = (
         dates(snapshots, "listingcontractdate")

@@ -16,6 +16,7 @@ from hearthline.operators.spatial import (
     price_momentum,
 )
 from hearthline.sources.keyed_table import KeyedTable
+from hearthline.streaming.copies import distinct_rows
 from hearthline.streaming.sinks import StreamJob
 
 # Rows that agree in these columns are deliveries of the same sale.
@@ -25,7 +26,7 @@ SALE_IDENTITY = ["listingkey", "countyorparish", "closedate", "closeprice", "liv
 def track_county_months(job: StreamJob, sales: DataFrame) -> StreamJob:
     """Keep ``county_months``: counts and mean prices in which a redelivered sale counts once."""
     dated = with_values(engineer(clean(sales)), *COUNTY_MONTH)
-    distinct = dated.select(*SALE_IDENTITY, "yrmo", "price_per_sqft").dropDuplicates(SALE_IDENTITY)
+    distinct = distinct_rows(dated.select(*SALE_IDENTITY, "yrmo", "price_per_sqft"))
     with job.state_on_disk():
         job.upsert("county_months", county_month_means(distinct), COUNTY_MONTH)
     return job
