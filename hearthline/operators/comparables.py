@@ -12,7 +12,8 @@ things keep the work proportional to the number of sales instead:
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import fmean
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ _ZOOM = 4
 _SMALLEST_RADIUS_MILES = 1e-6
 _MAP_ERROR_MILES = 1e-9
 _BUSY_DAY_FACTOR = 20
+_BUSY_LISTING_SHARE = 0.1
 
 
 def comparable_sales(
@@ -58,13 +60,12 @@ def comparable_sales(
         their greatest distance, ``farthest_miles``.
     """
     distinct = with_values(engineered, *SALE_COLUMNS).select(*SALE_COLUMNS).distinct()
-    stored = store(distinct.withColumn("day", F.unix_date("closedate")), "distinct-sales").frame
-    grid = _Grid.covering(stored, count, lookback_days, max_searches_per_cell)
-    sales = _with_own_key(stored)
+    stored = store(distinct.withColumn("day", F.unix_date("closedate")), "distinct-sales")
+    sales, busy_listings = _with_own_key(stored)
+    grid = _Grid(count, lookback_days, max_searches_per_cell, busy_listings).covering(stored.frame)
     searches = sales.select(*_SEARCH).where(f"day > {grid.first_day}").distinct()
-    found = grid.search(
-        grid.on_map(searches), grid.on_map(_candidates(stored, count)), radius_miles
-    )
+    candidates = _candidates(stored.frame, count)
+    found = grid.search(grid.on_map(searches), grid.on_map(candidates), radius_miles)
     return join_lookup(sales, found, _SEARCH).selectExpr(
         *SALE_COLUMNS,
         "coalesce(comp_count, 0) AS comp_count",
@@ -73,18 +74,27 @@ def comparable_sales(
     )
 
 
-def _with_own_key(sales: DataFrame) -> DataFrame:
-    """Add the listing that a sale's search must skip, which only matters if it closed before."""
+def _with_own_key(sales: Materialized) -> tuple[DataFrame, tuple[int, ...]]:
+    """Add the listing that a sale's search must skip, which only matters if it closed before.
+
+    Also returns the few such listings that make up a large share of all sales.
+    """
     resold = (
-        sales.groupBy("listingkey")
-        .agg(F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day"))
+        sales.frame.groupBy("listingkey")
+        .agg(
+            F.expr("min(day) AS first_day"),
+            F.expr("max(day) AS last_day"),
+            F.expr(f"count(*) > {_BUSY_LISTING_SHARE * sales.rows} AS is_busy"),
+        )
         .where("first_day < last_day")
     )
-    return join_lookup(sales, resold, ["listingkey"]).selectExpr(
-        *sales.columns,
+    lookup = checkpoint(resold, busy=F.expr("collect_list(IF(is_busy, listingkey, NULL))"))
+    marked = join_lookup(sales.frame, lookup, ["listingkey"]).selectExpr(
+        *sales.frame.columns,
         "(day > first_day) IS TRUE AS sold_before",
         "IF(day > first_day, listingkey, 0) AS own_key",
     )
+    return marked, tuple(lookup.metrics["busy"])
 
 
 def _candidates(sales: DataFrame, count: int) -> DataFrame:
@@ -106,33 +116,33 @@ class _Grid:
 
     The map is an orthographic projection centered on the sales. It never stretches a distance, so
     a square of twice the radius holds everything within the radius, anywhere on Earth. A period
-    is as long as the look-back, except that a very busy day is a period of its own: its sales
-    cannot be comparables of each other and so should not meet.
+    is as long as the look-back.
+
+    Sales of one day, or of one listing, cannot be comparables of each other. So that masses of them
+    do not meet in vain, a very busy day is a period of its own, and a very busy listing has a lane
+    of its own that its own searches stay out of.
     """
 
     count: int
     lookback_days: int
     max_searches_per_cell: int
-    center: tuple[float, float] = (0.0, 0.0)
-    first_day: int = 0
+    busy_listings: tuple[int, ...]
     busy_days: tuple[int, ...] = ()
+    first_day: int = 0
+    center: tuple[float, float] = (0.0, 0.0)
 
-    @classmethod
-    def covering(cls, sales: DataFrame, *limits: int) -> "_Grid":
-        # One row per calendar day.
+    def covering(self, sales: DataFrame) -> "_Grid":
+        """This grid, fitted to when and where the sales are. It takes one row per calendar day."""
         daily = sales.groupBy("day").agg(F.count("*"), F.avg("latitude"), F.avg("longitude"))
-        days = daily.collect()
-        if not days:
-            return cls(*limits)
-        numbers, sizes, norths, easts = zip(*sorted(days))
-        usual_size = sum(sizes) / len(days)
-        return cls(
-            *limits,
-            center=(sum(norths) / len(days), sum(easts) / len(days)),
-            first_day=numbers[0],
-            busy_days=tuple(
-                n for n, size in zip(numbers, sizes) if size > _BUSY_DAY_FACTOR * usual_size
-            ),
+        if not (rows := daily.collect()):
+            return self
+        days, sizes, norths, easts = zip(*rows)
+        busy_size = _BUSY_DAY_FACTOR * fmean(sizes)
+        return replace(
+            self,
+            busy_days=tuple(day for day, size in zip(days, sizes) if size > busy_size),
+            first_day=min(days),
+            center=(fmean(norths), fmean(easts)),
         )
 
     def on_map(self, df: DataFrame) -> DataFrame:
@@ -175,41 +185,51 @@ class _Grid:
         cells = periods.agg(F.expr(f"{crowded} AS crowded")).where("crowded").select(*_CELL)
         return checkpoint(cells.distinct())
 
-    def _compare(self, searches: DataFrame, candidates: DataFrame, radius: float) -> DataFrame:
-        reach = double_literal(radius + _MAP_ERROR_MILES)
-        busy_days = f"CAST(array({', '.join(map(str, self.busy_days))}) AS array<int>)"
+    def _probes(self, searches: DataFrame, radius: float) -> DataFrame:
+        """Each search once for every cell, period and lane that may hold candidates for it."""
         earliest, latest = f"(day - {self.lookback_days})", "(day - 1)"
-
-        # Ordinary periods have even numbers, and busy days odd ones.
+        busy_days = f"filter({_array(self.busy_days)}, d -> d >= {earliest} AND d <= {latest})"
         periods = f"""array_union(
             array({self._period(earliest)}, {self._period(latest)}),
-            transform(filter({busy_days}, d -> d >= {earliest} AND d <= {latest}), d -> 2L * d + 1)
+            transform({busy_days}, d -> 2 * d + 1)
         )"""
-        probes = searches.selectExpr("*", f"explode({periods}) AS period")
+        own_lane = f"IF(sold_before, array_position({_array(self.busy_listings)}, own_key), 0)"
+        probes = (
+            searches.selectExpr("*", f"explode({periods}) AS period")
+            .selectExpr("*", f"explode(sequence(0L, {len(self.busy_listings)}L)) AS lane")
+            .where(f"lane = 0 OR lane != {own_lane}")
+        )
         for axis in "xy":
-            first, last = _cell(f"{axis} - {reach}", radius), _cell(f"{axis} + {reach}", radius)
+            first, last = (_cell(f"{axis} {sign} {_reach(radius)}", radius) for sign in "-+")
             probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-        comps = _with_cell(candidates, radius).selectExpr(
+        return probes
+
+    def _filed(self, candidates: DataFrame, radius: float) -> DataFrame:
+        """Each candidate under its one cell, period and lane."""
+        is_busy_day = f"array_contains({_array(self.busy_days)}, day)"
+        return _with_cell(candidates, radius).selectExpr(
             *_CELL,
-            f"IF(array_contains({busy_days}, day), 2L * day + 1, {self._period('day')}) AS period",
+            f"IF({is_busy_day}, 2L * day + 1, {self._period('day')}) AS period",
+            f"array_position({_array(self.busy_listings)}, listingkey) AS lane",
             *(f"{name} AS comp_{name}" for name in candidates.columns),
         )
 
+    def _compare(self, searches: DataFrame, candidates: DataFrame, radius: float) -> DataFrame:
+        """Rank everything within the radius, and summarize each search's nearest."""
+        squared_on_map = "(comp_x - x) * (comp_x - x) + (comp_y - y) * (comp_y - y)"
+        miles = haversine_miles(("latitude", "longitude"), ("comp_latitude", "comp_longitude"))
         closeness = Window.partitionBy(*_SEARCH).orderBy(
             "miles", F.desc("comp_day"), "comp_listingkey", "comp_price_per_sqft"
         )
         return (
-            probes.join(comps, [*_CELL, "period"])
-            .where(f"comp_day >= {earliest} AND comp_day <= {latest}")
-            .where(f"abs(comp_x - x) <= {reach} AND abs(comp_y - y) <= {reach}")
+            self._probes(searches, radius)
+            .join(self._filed(candidates, radius), [*_CELL, "period", "lane"])
+            .where(f"comp_day >= day - {self.lookback_days} AND comp_day < day")
+            .where(f"{squared_on_map} <= pow({_reach(radius)}, 2)")
             .where("NOT (sold_before AND comp_listingkey = own_key)")
-            .withColumn(
-                "miles",
-                haversine_miles(("latitude", "longitude"), ("comp_latitude", "comp_longitude")),
-            )
-            .where(F.col("miles") <= radius)
+            .withColumn("miles", miles)
             .withColumn("place", F.row_number().over(closeness))
-            .where(f"place <= {self.count}")
+            .where(f"place <= {self.count} AND miles <= {double_literal(radius)}")
             .groupBy(*_SEARCH)
             .agg(
                 F.expr("int(count(*)) AS comp_count"),
@@ -219,9 +239,18 @@ class _Grid:
         )
 
     def _period(self, day: str) -> str:
+        """Ordinary periods have even numbers, which leaves the odd ones for busy days."""
         return f"2 * floor({day} / {self.lookback_days})"
 
 
+def _array(numbers: tuple[int, ...]) -> str:
+    return f"CAST(array({', '.join(map(str, numbers))}) AS array<bigint>)"
+
+
+def _reach(radius: float) -> str:
+    return double_literal(radius + _MAP_ERROR_MILES)
+
+
 def _cell(position: str, radius: float) -> str:
     return f"floor(({position}) / {double_literal(2 * radius)})"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthline.operators.joins import join_lookup
 from hearthline.operators.selection import with_values
 
-_BUCKETS = 4096
+_BUCKETS = 512
 
 
 def sample_rows(
@@ -25,7 +25,7 @@ def sample_rows(
     """Draw ``size`` rows without replacement, or all if there are fewer, numbered by ``draw_no``.
 
     Rows are hashed into buckets. Draws are first dealt to buckets by their counts and then to rows
-    within those buckets, so only a few thousandths of a large table are ever shuffled.
+    within those buckets, so only a sliver of a large table is ever shuffled.
 
     Args:
         df: The population, reduced to the columns that the sample should show.

@@ -10,7 +10,7 @@ from hearthline.operators.selection import split_by_extraction
 from hearthline.queries.inputs import Tables, output_folder
 from hearthline.schemas import SOLD
 from hearthline.sources.extract_files import stream_files, unpack_files
-from hearthline.sources.tables import stream_table
+from hearthline.sources.tables import read_table, spread_documents, stream_table
 from hearthline.streaming import ingest, listings, market, quality
 from hearthline.streaming.sinks import StreamJob
 
@@ -20,7 +20,11 @@ def stream_feed_to_sales(
 ) -> DataFrame:
     """Append closed sales to a monthly history as feed pages arrive."""
     job = _job(spark, output_dir, "feed_stream")
-    ingest.ingest_feed(job, stream_table(spark, data_dir, "feed_pages")).wait()
+    pages = spread_documents(
+        stream_table(spark, data_dir, "feed_pages"),
+        sized_like=read_table(spark, data_dir, "feed_pages"),
+    )
+    ingest.ingest_feed(job, pages).wait()
     return job.read("sales").selectExpr(
         "page_id", "extract_month", "listingkey", "propertytype", "closedate", "closeprice"
     )

@@ -12,6 +12,7 @@ task has to hold or parse all of it.
 import fnmatch
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -24,7 +25,7 @@ from hearthline.functions.parsing import null_if_missing, parse_as, regex_litera
 from hearthline.schemas import RecordKind
 from hearthline.sources import filesystem
 from hearthline.sources.large_files import RECORDS_PER_PIECE, lines_to_pieces
-from hearthline.sources.tables import ANY_FILE_AGE
+from hearthline.sources.tables import ANY_FILE_AGE, scan_tasks
 
 MAX_WHOLE_FILE_BYTES = 16 << 20
 
@@ -46,14 +47,17 @@ def read_files(
     Raises:
         MissingInputError: If no file matches.
     """
-    if not any(filesystem.has_match(spark, folder, glob) for glob in (pattern, f"*=*/{pattern}")):
+    scan = partial(spark.read.options(pathGlobFilter=pattern).text, folder)
+    whole = scan(wholetext=True) if filesystem.exists(spark, folder) else None
+    if whole is None or not (scan_tasks(whole) or whole.inputFiles()):
         raise MissingInputError(f"No file in {folder} matches {pattern}")
     # Spark applies a filter on the size to the listing, so each scan opens only its own files.
-    is_small = f"_metadata.file_size <= {max_whole_bytes}"
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).where(is_small)
-    texts = texts.selectExpr("_metadata.file_path AS path", "value")
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).where(f"NOT {is_small}")
-    return _as_files(texts if lines.isEmpty() else texts.unionByName(lines_to_pieces(lines)))
+    is_large = f"_metadata.file_size > {max_whole_bytes}"
+    texts = whole.where(f"NOT {is_large}").selectExpr("_metadata.file_path AS path", "value")
+    if scan_tasks(whole.where(is_large)):
+        lines = scan(wholetext=False, lineSep="\n").where(is_large)
+        texts = texts.unionByName(lines_to_pieces(lines))
+    return _as_files(texts)
 
 
 def stream_files(

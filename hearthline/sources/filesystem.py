@@ -19,12 +19,8 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob."""
-    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
-
-
-def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether any path below a folder matches a glob."""
-    return len(_glob(spark, folder, pattern)) > 0
+    filesystem, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
@@ -66,11 +62,6 @@ def complete_folders(spark: SparkSession, parent: str, pattern: str = "*") -> li
     return [marker.removesuffix(f"/{COMPLETE}") for marker in markers]
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str):
-    filesystem, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return filesystem.globStatus(path) or []
-
-
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -13,14 +13,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread_documents(documents: DataFrame) -> DataFrame:
+def scan_tasks(scan: DataFrame) -> int:
+    """Into how many tasks Spark divides a plan without shuffles. No file is opened to find out."""
+    return scan.rdd.getNumPartitions()
+
+
+def spread_documents(documents: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Keep every core busy with a table whose rows are whole JSON or CSV documents.
 
     Such text compresses about tenfold and is costly to parse, so a table that is too small on disk
-    to fill the cluster with scan tasks is dealt out evenly. A larger table is not shuffled.
+    to fill the cluster with scan tasks is dealt out evenly. A larger table is not shuffled. For a
+    stream, ``sized_like`` is the table as it stands.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores)
+    if scan_tasks(documents if sized_like is None else sized_like) >= cores:
+        return documents
+    return documents.repartition(cores)
 
 
 def stream_table(

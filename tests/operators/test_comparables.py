@@ -28,6 +28,7 @@ def made_up_market():
         *(sale(0, days=(100, 110), keys=(0, 12)) for _ in range(500)),
         *(sale(0.02, days=(200, 200)) for _ in range(300)),
         *(sale(0, days=(111, 113), keys=(0, 0)) for _ in range(40)),
+        *(sale(0.001, keys=(0, 0)) for _ in range(200)),
     ]
 
 

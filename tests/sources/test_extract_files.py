@@ -17,7 +17,7 @@ from hearthline.sources.extract_files import (
     typed_records,
     unpack_files,
 )
-from tests.support import files, rows_of, settings
+from tests.support import files, physical_plan, rows_of, settings
 
 SHOWN = ("listingkey", "city", "closeprice")
 
@@ -101,6 +101,7 @@ def test_files_are_found_by_name(spark, tmp_path):
 
     assert sorted(path.name for path in tmp_path.iterdir()) == sorted(wanted + strays)
     assert rows_of(read_history(spark, str(tmp_path), SOLD), "file_name") == list(zip(wanted))
+    assert "Exchange" not in physical_plan(read_history(spark, str(tmp_path), SOLD))
     assert rows_of(files_of_kind(archive, SOLD), "file_name") == list(zip(wanted))
 
 
