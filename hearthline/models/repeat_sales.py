@@ -17,7 +17,8 @@ def repeat_sales_index(pairs: DataFrame) -> DataFrame:
     """The least-squares ``price_index`` of each month of ``repeat_sale_pairs``; the first is 100.
 
     It is null for a month that no chain of pairs connects to the first. Spark reduces the pairs to
-    a count and a sum per pair of calendar months, which is all that the normal equations need.
+    a count and a sum per pair of calendar months, which is all that the normal equations need. So
+    what is collected depends on the time span alone: at most 720,000 rows for a century.
     """
     links = (
         pairs.groupBy(

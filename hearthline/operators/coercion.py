@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.parsing import is_missing, parse_as
+from hearthline.schemas import SALE_FIELDS
 
 # The dates and numbers that cleaning coerces before it checks them.
 DATE_COLUMNS = (
@@ -53,7 +54,7 @@ def coerce_dates(
     """
     present = _column_types(df)
     dates = {}
-    for name in filter(present.__contains__, columns):
+    for name in present.keys() & columns:
         date = _coerced(name, present[name], "date")
         if strict and present[name] == "string":
             failure = f"raise_error(concat('Unreadable date in {name}: ', {name}))"
@@ -62,6 +63,16 @@ def coerce_dates(
     return df.withColumns(dates)
 
 
+def coerce_text(df: DataFrame) -> DataFrame:
+    """Coerce every sale field that is declared a date or a double but is still held as text."""
+    texts = [name for name, data_type in _column_types(df).items() if data_type == "string"]
+    if dates := [name for name in texts if SALE_FIELDS.get(name) == "date"]:
+        df = coerce_dates(df, dates)
+    if numbers := [name for name in texts if SALE_FIELDS.get(name) == "double"]:
+        df = coerce_numbers(df, numbers)
+    return df
+
+
 def union_history(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null there; repeats stay."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.coercion import NUMBER_COLUMNS
+from hearthline.operators.coercion import NUMBER_COLUMNS, coerce_text
 from hearthline.operators.selection import keep_property_type, with_values
 from hearthline.schemas import require_columns
 
@@ -89,9 +89,12 @@ def keep_valid(df: DataFrame, region: Region = CALIFORNIA) -> DataFrame:
 
 
 def clean(df: DataFrame, region: Region = CALIFORNIA) -> DataFrame:
-    """The *clean sales*: residential rows that raise no flag. Repeated rows stay."""
+    """The *clean sales*: residential rows that raise no flag. Repeated rows stay.
+
+    Dates and numbers that are still text are read first, and become null where that fails.
+    """
     require_columns(df, ["propertytype", *CHECKED_COLUMNS])
-    return keep_valid(keep_property_type(df), region)
+    return keep_valid(coerce_text(keep_property_type(df)), region)
 
 
 def flag_totals() -> dict[str, Column]:

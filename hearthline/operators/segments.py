@@ -20,9 +20,8 @@ SEGMENT_METRICS = ("closeprice", "price_per_sqft", "price_ratio", "listing_to_co
 def segment_means(engineered: DataFrame, segment: str) -> DataFrame:
     """``sale_count`` and the means, to two decimals, per value of one column."""
     means = (round2(F.avg(name)).alias(f"mean_{name}") for name in SEGMENT_METRICS)
-    return with_values(engineered, segment).groupBy(segment).agg(
-        F.count("*").alias("sale_count"), *means
-    )
+    segments = with_values(engineered, segment).groupBy(segment)
+    return segments.agg(F.count("*").alias("sale_count"), *means)
 
 
 def means_by_property_type(engineered: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def means_by_property_type(engineered: DataFrame) -> DataFrame:
 
 
 def means_by_county(engineered: DataFrame) -> DataFrame:
-    """The means per county; none if the source, like some, has no county column."""
+    """The means per county; no rows if the source has no county column."""
     if "countyorparish" not in map(str.lower, engineered.columns):
         engineered = engineered.withColumn("countyorparish", F.expr("string(NULL)"))
     return segment_means(engineered, "countyorparish")

@@ -9,7 +9,6 @@ A large file becomes several such rows, each with the header and some of the rec
 task has to hold or parse all of it.
 """
 
-import fnmatch
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -31,6 +30,7 @@ MAX_WHOLE_FILE_BYTES = 16 << 20
 
 # A quoted cell is a run of quoted pieces, because a doubled quote ends one and starts the next.
 _QUOTED = r'(?:"[^"]*+")++'
+# A record runs up to a line break outside quotes. A quote opens a cell only at the cell's start.
 _RECORD_PATTERN = rf'(?:[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n))++'
 _RECORD = regex_literal(_RECORD_PATTERN)
 _CELL = regex_literal(rf"((?:{_QUOTED})?[^,]*+),")
@@ -90,7 +90,8 @@ def cut_into_pieces(
 
 def files_of_kind(files: DataFrame, kind: RecordKind) -> DataFrame:
     """The rows of a table of files that are extracts of this kind."""
-    return files.where(F.col("file_name").rlike(f"^{fnmatch.translate(kind.file_pattern)}"))
+    prefix, suffix = kind.file_pattern.split("*")
+    return files.where(files.file_name.startswith(prefix) & files.file_name.endswith(suffix))
 
 
 def with_header(files: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ from hearthline.sources import filesystem
 _FULL, _CHANGES = "full", "changes"
 
 
+class _Version(NamedTuple):
+    number: int
+    content: str
+    delivery: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, for one writer at a time.
@@ -35,7 +42,7 @@ class KeyedTable:
 
     def deliveries(self) -> list[str]:
         """The names of the completed upserts, oldest first."""
-        return list(dict.fromkeys(version.split(".")[-1] for version in self._versions()))
+        return list(dict.fromkeys(version.delivery for version in self._versions()))
 
     def has_delivery(self, delivery: str) -> bool:
         """Whether an upsert with this name has been completed."""
@@ -45,15 +52,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later upserts do not change the returned DataFrame."""
-        versions = self._current_versions()
-        if not versions:
+        paths = [self._path(version) for version in self._current_versions()]
+        if not paths:
             raise MissingInputError(f"No table has been stored in {self.folder}")
-        schema = self.spark.read.parquet(versions[0]).schema
-        full, *change_sets = (self.spark.read.schema(schema).parquet(path) for path in versions)
+        schema = self.spark.read.parquet(paths[0]).schema
+        full, *change_sets = (self.spark.read.schema(schema).parquet(path) for path in paths)
         if not change_sets:
             return full
-        numbered = (df.withColumn("_set", F.lit(index)) for index, df in enumerate(change_sets))
-        changes = latest_per_key(union_history(numbered), self.keys, ["_set"]).drop("_set")
+        changes = self._newest(change_sets)
         return changes.unionByName(full.join(changes, list(self.keys), "left_anti"))
 
     def upsert(self, rows: DataFrame, delivery: str) -> bool:
@@ -69,16 +75,29 @@ class KeyedTable:
             self._add_version(self.read(), _FULL, delivery)
         return True
 
+    def _newest(self, change_sets: list[DataFrame]) -> DataFrame:
+        """Each key's row from the last change set that has one."""
+        if len(change_sets) == 1:
+            return change_sets[0]
+        numbered = (df.withColumn("_set", F.lit(index)) for index, df in enumerate(change_sets))
+        return latest_per_key(union_history(numbered), self.keys, ["_set"]).drop("_set")
+
     def _add_version(self, rows: DataFrame, content: str, delivery: str) -> None:
-        version = f"{self.folder}/{len(self._versions()):08d}.{content}.{delivery}"
-        rows.write.mode("overwrite").parquet(version)
-        filesystem.mark(self.spark, version)
+        number = max((version.number for version in self._versions()), default=0) + 1
+        path = self._path(_Version(number, content, delivery))
+        rows.write.mode("overwrite").parquet(path)
+        filesystem.mark(self.spark, path)
+
+    def _path(self, version: _Version) -> str:
+        return f"{self.folder}/{version.number:08d}.{version.content}.{version.delivery}"
 
-    def _versions(self) -> list[str]:
-        return filesystem.complete_folders(self.spark, self.folder)
+    def _versions(self) -> list[_Version]:
+        folders = filesystem.complete_folders(self.spark, self.folder)
+        names = (folder.rpartition("/")[2].split(".") for folder in folders)
+        return [_Version(int(number), content, delivery) for number, content, delivery in names]
 
-    def _current_versions(self) -> list[str]:
-        """The newest full version and the change sets after it."""
+    def _current_versions(self) -> list[_Version]:
+        """The newest full version and the change sets after it. Older ones may be expired."""
         versions = self._versions()
-        fulls = [index for index, path in enumerate(versions) if path.split(".")[-2] == _FULL]
+        fulls = [index for index, version in enumerate(versions) if version.content == _FULL]
         return versions[fulls[-1] :] if fulls else []

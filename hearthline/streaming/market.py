@@ -18,6 +18,7 @@ from hearthline.operators.spatial import (
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.streaming.copies import distinct_rows
 from hearthline.streaming.sinks import StreamJob
+from hearthline.workspace import checkpoint
 
 # Rows that agree in these columns are deliveries of the same sale.
 SALE_IDENTITY = ["listingkey", "countyorparish", "closedate", "closeprice", "livingarea"]
@@ -44,6 +45,7 @@ def _revise_lags(changed: DataFrame, panel: KeyedTable, _: int) -> DataFrame:
     """The changed months, and the stored months whose previous level they have become."""
     if not panel.exists():
         return price_momentum(changed)
+    changed = checkpoint(changed).frame
     unchanged = (
         panel.read()
         .join(changed, "micro_neighborhood_id", "left_semi")

@@ -74,14 +74,8 @@ class StreamJob:
             if table.has_delivery(delivery):
                 # A replayed batch must still be computed, or its state would not be saved.
                 batch.write.format("noop").mode("append").save()
-            elif prepare is None:
-                table.upsert(batch, delivery)
             else:
-                batch.persist()
-                try:
-                    table.upsert(prepare(batch, table, batch_id), delivery)
-                finally:
-                    batch.unpersist()
+                table.upsert(prepare(batch, table, batch_id) if prepare else batch, delivery)
 
         def read() -> DataFrame:
             if table.exists():

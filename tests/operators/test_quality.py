@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hearthline.errors import MissingColumnsError
 from hearthline.operators import quality
@@ -89,6 +90,16 @@ def test_coercion_is_lenient_unless_asked(spark):
         coerce_dates(raw, strict=True).collect()
 
 
+def test_cleaning_reads_text_before_it_checks(spark):
+    as_text = {
+        "closeprice": F.lit("1,200"),
+        "closedate": F.lit("10/1/2026"),
+        "latitude": F.lit("34"),
+    }
+    cleaned = quality.clean(sales(spark, {}).withColumns(as_text))
+    assert rows_of(cleaned, *as_text) == [(None, date(2026, 10, 1), 34)]
+
+
 def test_frames_are_aligned_by_name(spark):
     one, other = spark.sql("SELECT 1 AS a, '2' AS B"), spark.sql("SELECT '20' AS b, 30 AS c")
     assert rows_of(union_history([one, other, one])) == [

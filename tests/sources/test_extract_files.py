@@ -76,7 +76,7 @@ def test_cells_bind_to_their_own_header(spark):
     texts = {
         "plain": "ListingKey,City,ClosePrice\n1,Alder,10\n",
         "reordered": "ClosePrice,Extra,ListingKey\r\n\r\n20,x,2\r\n20,x,2",
-        "repeated": "﻿ListingKey,City,City\n3,first,second\n",
+        "repeated": "\ufeffListingKey,City,City\n3,first,second\n",
         "short": '"listingkey",City,ClosePrice\n4\n5,N/A,"NULL"\n6,5" pipe, 7 \n',
         "header only": "ListingKey\n",
         "empty": "",

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from hearthline.queries import streams
 from hearthline.queries.catalog import all_queries, expected_sql
+from hearthline.sources.extract_files import stream_files
 from hearthline.sources.tables import stream_table
+from hearthline.streaming.ingest import ingest_sale_files
 from hearthline.streaming.sinks import StreamJob
 from tests.support import assert_matches_sql
 
@@ -62,6 +64,13 @@ def expected_for(name, landing):
     return f"{definitions} SELECT {alerts.replace('JOIN fences', f'JOIN {fences}')}"
 
 
+def test_a_ledger_is_empty_until_the_first_file_lands(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    arriving = stream_files(spark, f"{tmp_path}/landing", "*.csv")
+    ledger = ingest_sale_files(StreamJob(spark, str(tmp_path)), arriving).wait().read("ledger")
+    assert ledger.select("file_name", "record_count").isEmpty()
+
+
 def test_a_failing_query_stops_the_whole_job(spark, data_dir, tmp_path):
     job = StreamJob(spark, str(tmp_path), interval="1 second")
     centers = stream_table(spark, data_dir, "area_centers")

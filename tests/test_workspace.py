@@ -7,7 +7,7 @@ from hearthline.workspace import checkpoint, run_concurrently, shared_folder, st
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     assert all(configured in path for path in store(spark.range(3), "numbers").frame.inputFiles())
     assert configured in spark.sparkContext.getCheckpointDir()
 
