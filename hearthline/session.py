@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark release a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile longer methods, which typing eighty fields at once would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A file stream would otherwise start one task per file just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every expression slows the building of wide plans.

@@ -97,11 +97,9 @@ def files_of_kind(files: DataFrame, kind: RecordKind) -> DataFrame:
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``: the lower-cased names in a file's first line, none for an empty file."""
     first_line = f"regexp_replace(regexp_extract(csv_text, {_RECORD}, 0), {_BYTE_ORDER_MARK}, '')"
-    return (
-        files.selectExpr("*", f"lower({first_line}) AS line")
-        .selectExpr("*", f"IF(line = '', array(), {_cells('line')}) AS header")
-        .drop("line")
-    )
+    header = F.expr(f"struct(IF(line = '', array(), {_cells('line')}) AS header)")
+    lines = files.selectExpr("*", f"lower({first_line}) AS line")
+    return lines.select(*files.columns, fields_once(header))
 
 
 def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -124,8 +122,9 @@ def bind_cells(files: DataFrame, fields: Iterable[str]) -> DataFrame:
     does not reach, is null.
     """
     fields = list(fields)
-    positions = ", ".join(f"int(array_position(header, '{name}') - 1)" for name in fields)
-    located = with_header(files).selectExpr("file_name", "csv_text", f"array({positions}) AS at")
+    names = ", ".join(f"'{name}'" for name in fields)
+    positions = f"transform(array({names}), name -> int(array_position(header, name) - 1))"
+    located = with_header(files).selectExpr("file_name", "csv_text", f"{positions} AS at")
     cells = (f"get(cells, at[{index}]) AS {name}" for index, name in enumerate(fields))
     return split_records(located).selectExpr("file_name", *cells)
 
