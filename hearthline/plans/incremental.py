@@ -48,8 +48,12 @@ class CurrentSales:
         if not self.table.has_delivery(delivery):
             self._merge(history.selectExpr(*SOLD.fields, "extracted_at AS seen_at"), delivery)
 
-    def merge_pages(self, pages: DataFrame, delivery: str) -> None:
-        """Merge the closed records of feed pages, each seen at its page's ``fetched_at``."""
+    def merge_pages(self, pages: DataFrame, delivery: str | None = None) -> None:
+        """Merge the closed records of feed pages, each seen at its page's ``fetched_at``.
+
+        By default the delivery is named after the pages, so only the very same ones are skipped.
+        """
+        delivery = delivery or _name_of(pages)
         if self.table.has_delivery(delivery):
             return
         closings = with_status(feed_records(pages, keep=["fetched_at"]), SOLD.status)
@@ -73,6 +77,11 @@ class CurrentSales:
         self.table.upsert(changes, delivery)
 
 
+def _name_of(pages: DataFrame) -> str:
+    digest = "hex(coalesce(bit_xor(xxhash64(page_id, fetched_at)), 0))"
+    return pages.selectExpr(f"concat_ws('-', 'pages', count(*), {digest})").first()[0]
+
+
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each current sale's closing, and whether a merge ``inserted``, ``updated`` or left it."""
     closing = "struct(closedate, closeprice)"

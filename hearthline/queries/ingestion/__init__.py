@@ -124,25 +124,28 @@ def stage_csv_round_trip(
 
 
 def merge_feed_into_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "feed"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the feed's closings into a table with one row per listing, and say what changed."""
     tables = Tables(spark, data_dir)
     current = incremental.CurrentSales(spark, output_folder(spark, output_dir, "current_sales"))
     current.merge_history(tables.sales())
     before = current.table.read()
-    current.merge_pages(tables.pages(), delivery)
+    current.merge_pages(tables.pages())
     return incremental.merge_outcomes(before, current.table.read())
 
 
 def refresh_county_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2026-01-01"
 ) -> DataFrame:
-    """Summarize older extracts by county and month, then add the newer ones as one delivery."""
-    summary = incremental.CountyMonthSummary(
-        spark, output_folder(spark, output_dir, "county_months")
-    )
+    """Add the sales extracted since a day to a stored county-by-month summary, as one delivery.
+
+    If there is no summary yet, it is first built from the older extracts.
+    """
+    folder = output_folder(spark, output_dir, "county_months")
+    summary = incremental.CountyMonthSummary(spark, folder)
     older, newer = split_by_extraction(Tables(spark, data_dir).engineered_sales(), since)
-    summary.add(older, f"before-{since}")
+    if not summary.table.exists():
+        summary.add(older, f"before-{since}")
     summary.add(newer, f"since-{since}")
     return summary.read()

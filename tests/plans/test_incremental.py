@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 from hearthline.operators.features import engineer
 from hearthline.plans.incremental import CountyMonthSummary, CurrentSales, merge_outcomes
+from hearthline.queries.ingestion import merge_feed_into_sales, refresh_county_months
 from tests.support import FEED_SALE, body, pages, rows_of, sales
 
 
@@ -48,3 +49,22 @@ def test_deliveries_add_up_once_and_touch_only_their_months(spark, tmp_path):
     ]
     [changes] = tmp_path.glob("*.second")
     assert rows_of(spark.read.parquet(str(changes)), "yrmo") == [("2025-05",)]
+
+
+def test_a_later_merge_into_the_same_folder_picks_up_new_pages(spark, tmp_path):
+    sales(spark, {}).write.parquet(f"{tmp_path}/sold_history.parquet")
+    for key in (2, 3):
+        fetched = pages(spark, body(FEED_SALE | {"ListingKey": key}), first_id=key)
+        fetched.write.mode("append").parquet(f"{tmp_path}/feed_pages.parquet")
+        merged = merge_feed_into_sales(spark, str(tmp_path), f"{tmp_path}/output")
+    outcomes = rows_of(merged, "listingkey", "outcome")
+    assert outcomes == [(1, "unchanged"), (2, "unchanged"), (3, "inserted")]
+
+
+def test_a_later_refresh_does_not_count_the_history_again(spark, tmp_path):
+    for month in (3, 4):
+        extract = sales(spark, {"extracted_at": datetime(2026, month, 3)})
+        extract.write.mode("append").parquet(f"{tmp_path}/sold_history.parquet")
+        since = f"2026-0{month}-01"
+        summary = refresh_county_months(spark, str(tmp_path), f"{tmp_path}/output", since)
+    assert rows_of(summary, "sale_count", "added_count") == [(2, 1)]
