@@ -128,7 +128,7 @@ def distinct_counts_by_county(history: DataFrame, log2_sketch_size: int = 14) ->
     """Per county, its rows and estimates of its different listings, addresses and agents.
 
     A theta sketch keeps a fixed number of the smallest hashes, so neither repeats nor the order of
-    rows affect it. It is exact up to its size; at the default its standard error is then 0.8%.
+    rows affect it. It is exact up to its size; beyond that, the default's standard error is 0.8%.
     """
 
     def estimate(name: str) -> Column:

@@ -68,7 +68,7 @@ def month_end_inventory(snapshots: DataFrame, observed: DataFrame | None = None)
         snapshots: The snapshots of the listings to count.
         observed: The rows whose latest ``extracted_at`` ends the report; by default the snapshots.
     """
-    # Months are numbered so that the first one that had not ended by then is excluded.
+    # The horizon is the first month that had not ended by the day of the last extraction.
     day_after = F.expr("date(max(extracted_at)) + 1")
     horizon = (snapshots if observed is None else observed).agg(month_number(day_after)).first()[0]
     left_on = F.coalesce("contracted_on", "inactive_since")
@@ -177,6 +177,7 @@ def status_periods(snapshots: DataFrame) -> DataFrame:
 def _numbered(outer_runs: DataFrame) -> DataFrame:
     """Add each run's ``period_no`` and the ``next_day``, on which the following run starts."""
     in_order = "OVER (PARTITION BY listingkey ORDER BY day, minute, run_no)"
+    # A minute's first run may continue the period before it; each of its other runs starts one.
     advance = f"IF(run_no = 1, int(state IS DISTINCT FROM lag(state) {in_order}), run_no - 1)"
     return outer_runs.selectExpr(
         "*", f"{advance} AS advance", f"IF(is_last, lead(day) {in_order}, day) AS next_day"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.operators.selection import RESIDENTIAL
 from hearthline.plans.extraction import filed_records
 from hearthline.schemas import SOLD
-from hearthline.sources.extract_files import typed_records
+from hearthline.sources.extract_files import cut_into_pieces, typed_records
 from hearthline.sources.feed import unreadable_pages
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.streaming.sinks import StreamJob
@@ -30,7 +30,9 @@ def ingest_sale_files(job: StreamJob, files: DataFrame) -> StreamJob:
     def store_records(batch: DataFrame, _: KeyedTable, batch_id: int) -> DataFrame:
         # A replayed batch has the same number and files, and so replaces its own earlier attempt.
         folder = f"{job.output_dir}/sales/batch={batch_id}"
-        records = typed_records(batch, SOLD)
+        # Dealing out pieces shares the parsing of a large file and gathers many small ones.
+        pieces = cut_into_pieces(batch).repartition(job.spark.sparkContext.defaultParallelism)
+        records = typed_records(pieces, SOLD)
         records.write.mode("overwrite").parquet(folder)
         return file_ledger(job.spark.read.schema(records.schema).parquet(folder))
 
