@@ -31,15 +31,18 @@ def connected_components(edges: DataFrame) -> Materialized:
         for _ in range(2):
             renamed = join_lookup(contracted, renaming, ["node"], "inner")
             contracted = renamed.selectExpr("neighbor AS node", "label AS neighbor")
-        remaining = _simplified(contracted)
+        with remaining:
+            remaining = _simplified(contracted)
+    remaining.release()
 
     # Composing from the last, smallest renaming backwards touches each large one only once.
     labels = renamings.pop()
     for earlier in reversed(renamings):
         followed = join_lookup(earlier.frame.toDF("origin", "node"), labels, ["node"])
-        labels = store(
-            followed.selectExpr("origin AS node", "coalesce(label, node) AS label"), "labels"
-        )
+        with earlier, labels:
+            labels = store(
+                followed.selectExpr("origin AS node", "coalesce(label, node) AS label"), "labels"
+            )
     return labels
 
 

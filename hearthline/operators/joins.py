@@ -1,10 +1,12 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.names import quoted, spare_name
 from hearthline.workspace import Materialized, checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -14,6 +16,8 @@ _ROWS_PER_TASK = 1_000_000
 _SAMPLED_ROWS_PER_TASK = 100
 _MAX_HOT_KEYS = 10_000
 
+_UNHASHABLE = re.compile("map<|variant")
+
 
 def join_lookup(
     facts: DataFrame,
@@ -46,31 +50,34 @@ def salted_join(
     balance of the work, never the result.
     """
     keys = list(on)
+    tasks, salt = (spare_name(stem, facts, lookup) for stem in ("_tasks", "_salt"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    hottest = (
+    hottest = checkpoint(
         facts.select(*keys)
-        .dropna()
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_tasks"))
-        .where("_tasks > 1")
-        .orderBy(F.desc("_tasks"))
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias(tasks))
+        .where(F.col(tasks) > 1)
+        .orderBy(F.desc(tasks))
         .limit(_MAX_HOT_KEYS)
     )
-    hot_keys = F.broadcast(checkpoint(hottest).frame)
-    # The salt is the input partition, so copies of a row spread out and a retried task salts as
-    # before. Rows with a null key match nothing and may go anywhere.
-    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"IF({keyless}, _origin, _origin % coalesce(_tasks, 1))"
+    hot_keys = F.broadcast(hottest.frame)
+    copies = F.coalesce(tasks, F.lit(1))
+    # Hashing a row's values spreads the rows of one partition, and hashing its partition spreads
+    # copies of one row. A retried task salts as before. Rows with a null key may go anywhere.
+    values = [quoted(name) for name, kind in facts.dtypes if not _UNHASHABLE.search(kind)]
+    scatter = F.hash(F.spark_partition_id(), *values)
+    keyless = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
     salted_facts = (
-        facts.withColumn("_origin", F.spark_partition_id())
-        .join(hot_keys, keys, "left")
-        .withColumn("_salt", F.expr(salt))
-        .drop("_origin", "_tasks")
+        facts.join(hot_keys, keys, "left")
+        .withColumn(
+            salt, F.when(keyless, scatter).when(copies > 1, F.pmod(scatter, copies)).otherwise(0)
+        )
+        .drop(tasks)
     )
     salted_lookup = (
         lookup.join(hot_keys, keys, "left")
-        .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_tasks, 1) - 1))"))
-        .drop("_tasks")
+        .withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
+        .drop(tasks)
     )
-    return salted_facts.join(salted_lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted_facts.join(salted_lookup.hint("merge"), [*keys, salt], how).drop(salt)

@@ -19,39 +19,39 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob."""
-    filesystem, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    filesystem, path = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it does not exist, and return its full URI."""
-    filesystem, path = _locate(spark, folder)
+    filesystem, path = locate(spark, folder)
     filesystem.mkdirs(path)
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
 def mark(spark: SparkSession, folder: str, marker: str = COMPLETE) -> None:
     """Put an empty marker file into a folder."""
-    filesystem, path = _locate(spark, f"{folder}/{marker}")
+    filesystem, path = locate(spark, f"{folder}/{marker}")
     filesystem.createNewFile(path)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     return filesystem.exists(path)
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a short text, such as a report, to a file."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     with closing(filesystem.create(path, True)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a file written by ``write_text``."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     with closing(filesystem.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
@@ -62,6 +62,7 @@ def complete_folders(spark: SparkSession, parent: str, pattern: str = "*") -> li
     return [marker.removesuffix(f"/{COMPLETE}") for marker in markers]
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

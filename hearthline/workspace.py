@@ -1,74 +1,117 @@
 """Intermediate results, kept where they outlive any executor.
 
-Everything goes below the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Everything goes below the shared folder that the cluster names in ``spark.checkpoint.dir``. A
+scratch table lasts until it is released, and at most until the application ends.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-_ROW_OVERHEAD_BYTES = 32
+from hearthline.sources.filesystem import locate
 
+LOCAL_FOLDER_VARIABLE = "HEARTHLINE_SCRATCH_DIR"
 
-@dataclass(frozen=True)
-class Materialized:
-    """A DataFrame without lineage, with its size and whatever else was measured on the way."""
-
-    frame: DataFrame
-    rows: int
-    memory_bytes: int
-    metrics: dict[str, Any]
+_ROW_OVERHEAD_BYTES = 32
+_SLOT_BYTES = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
 
-    A local session that names none gets a temporary folder. On a cluster that would be a different
-    folder on each machine, so there the setting is required.
+    A cluster must name it. A local session that names none takes the folder in the environment
+    variable ``HEARTHLINE_SCRATCH_DIR``, or else one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hearthline-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{warehouse}/scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder."""
     return f"{shared_folder(spark)}/hearthline/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A newly made folder that is removed on ``release``, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = new_folder(spark, purpose)
+        self._filesystem, self._made = locate(spark, self.path)
+        self._filesystem.mkdirs(self._made)
+        self._filesystem.deleteOnExit(self._made)
+
+    def release(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._filesystem.delete(self._made, True)
+        self._filesystem.cancelDeleteOnExit(self._made)
+
+
+@dataclass(frozen=True)
+class Materialized:
+    """A DataFrame without lineage, with its size and whatever else was measured on the way.
+
+    As a context manager, it is released at the end of the block.
+    """
+
+    frame: DataFrame
+    rows: int
+    memory_bytes: int
+    metrics: dict[str, Any]
+    folder: ScratchFolder | None = None
+
+    def release(self) -> None:
+        """Remove a scratch table that no plan will read again. Spark cleans up checkpoints."""
+        if self.folder:
+            self.folder.release()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.release()
+
+
 def checkpoint(df: DataFrame, **metrics: Column) -> Materialized:
-    """Compute a flat DataFrame once, into a reliable checkpoint, evaluating aggregates as well."""
+    """Compute a DataFrame once, into a reliable checkpoint, evaluating aggregates as well."""
     shared_folder(df.sparkSession)
     return _materialize(df, lambda observed: observed.checkpoint(), metrics)
 
 
-def store(df: DataFrame, purpose: str) -> Materialized:
-    """Like ``checkpoint``, but as a Parquet table.
+def store(df: DataFrame, purpose: str, **metrics: Column) -> Materialized:
+    """Like ``checkpoint``, but as a Parquet scratch table.
 
     Prefer it for large results that are scanned often, and in loops of joins: a table has a true
     size, whereas a checkpoint inherits an estimate that every join multiplies.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = ScratchFolder(spark, purpose)
 
     def write_and_read(observed: DataFrame) -> DataFrame:
-        observed.write.parquet(folder)
-        return spark.read.schema(df.schema).parquet(folder)
+        observed.write.mode("append").parquet(folder.path)
+        return spark.read.schema(df.schema).parquet(folder.path)
 
-    return _materialize(df, write_and_read, {})
+    return replace(_materialize(df, write_and_read, metrics), folder=folder)
 
 
 def measure(
@@ -91,9 +134,32 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
 def _materialize(
     df: DataFrame, action: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
 ) -> Materialized:
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(df.columns)}L", *texts])
+    row_bytes = f"{_ROW_OVERHEAD_BYTES}L + {_field_bytes('', df.schema)}"
     frame, found = measure(df, action, bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **metrics)
     return Materialized(
         frame, found["rows"], found["bytes"], {name: found[name] for name in metrics}
     )
+
+
+def _field_bytes(prefix: str, fields: StructType) -> str:
+    return " + ".join(
+        _value_bytes(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType)
+        for field in fields
+    )
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a row in memory."""
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = _field_bytes(f"{value}.", kind)
+        case ArrayType(elementType=StringType() | BinaryType() | StructType() | ArrayType()):
+            each = _value_bytes("element", kind.elementType)
+            content = f"aggregate({value}, 0L, (total, element) -> total + {each})"
+        case ArrayType():
+            content = f"{_SLOT_BYTES}L * array_size({value})"
+        case _:
+            return f"{_SLOT_BYTES}L"
+    return f"{_SLOT_BYTES}L + coalesce({content}, 0)"
