@@ -1,5 +1,7 @@
 """Checks of raw CSV extracts, given as rows of ``file_name`` and ``csv_text``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from hearthline.functions import parsing
 from hearthline.operators.coercion import DATE_COLUMNS, NUMBER_COLUMNS
 from hearthline.operators.selection import keep_property_type
 from hearthline.schemas import SALE_FIELDS, RecordKind
+from hearthline.sources.csv_files import CsvFiles
 from hearthline.sources.extract_files import bind_cells, split_records, with_header
 
 
@@ -73,15 +76,16 @@ def coercion_report(files: DataFrame) -> DataFrame:
     return totals.select(F.inline("fields"))
 
 
-def rejected_dates(files: DataFrame, kind: RecordKind, fail: bool = False) -> DataFrame:
+def rejected_dates(files: DataFrame | CsvFiles, kind: RecordKind, fail: bool = False) -> DataFrame:
     """The unreadable texts, per file, among the dates that give residential records their rate.
 
     Raises:
         RejectedDateError: If there is one and ``fail`` is set. It names the file and the text.
     """
     field = kind.date_column
+    bind = files.bind if isinstance(files, CsvFiles) else partial(bind_cells, files)
     rejected = (
-        keep_property_type(bind_cells(files, ["propertytype", field]))
+        keep_property_type(bind(["propertytype", field]))
         .where(f"NOT {parsing.is_missing(field)} AND {parsing.parse_date(field)} IS NULL")
         .selectExpr("file_name", f"{field} AS cell_text", f"'{field}' AS field_name")
         .groupBy("file_name", "cell_text", "field_name")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.errors import InputError
+from hearthline.operators.quality import Region
 from hearthline.plans.extraction import backfill_extracts, extract_month
 from hearthline.plans.market_analysis import AnalysisSettings, run_market_analysis
 from hearthline.queries.catalog import all_queries
@@ -50,7 +51,12 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _analyze(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = AnalysisSettings(
-        neighborhoods=arguments.neighborhoods, strict_dates=arguments.strict
+        sold_pattern=arguments.sold_pattern,
+        listing_pattern=arguments.listing_pattern,
+        region=Region(*arguments.region) if arguments.region else AnalysisSettings.region,
+        coast=tuple(map(tuple, arguments.coast or AnalysisSettings.coast)),
+        neighborhoods=arguments.neighborhoods,
+        strict_dates=arguments.strict,
     )
     run_market_analysis(spark, arguments.input, arguments.output, settings).show(truncate=False)
 
@@ -98,6 +104,23 @@ def _parser() -> argparse.ArgumentParser:
     analyze = commands.add_parser("analyze", help="run the whole market analysis")
     analyze.add_argument("input", help="folder of CSV extracts and mortgage_rates.csv")
     analyze.add_argument("output", help="folder for the stage tables")
+    analyze.add_argument("--sold-pattern", default=AnalysisSettings.sold_pattern, metavar="GLOB")
+    analyze.add_argument("--listing-pattern", default=AnalysisSettings.listing_pattern, metavar="GLOB")
+    analyze.add_argument(
+        "--region",
+        type=float,
+        nargs=4,
+        metavar=("SOUTH", "NORTH", "WEST", "EAST"),
+        help="where valid coordinates lie",
+    )
+    analyze.add_argument(
+        "--coast",
+        action="append",
+        type=float,
+        nargs=2,
+        metavar=("LATITUDE", "LONGITUDE"),
+        help="a point on the coast; repeat it for more",
+    )
     analyze.add_argument("--neighborhoods", type=int, default=AnalysisSettings.neighborhoods)
     analyze.add_argument("--strict", action="store_true", help="fail on a date that is unreadable")
     analyze.set_defaults(run=_analyze)

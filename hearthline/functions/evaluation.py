@@ -1,5 +1,8 @@
-"""Keeping a costly expression from being evaluated more than once."""
+"""Where, and how often, code and costly expressions are evaluated."""
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +14,8 @@ def fields_once(struct: Column) -> Column:
     expression into it. It cannot do so through a generator, even one that yields a single row.
     """
     return F.inline(F.array(struct))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with each task, so that executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

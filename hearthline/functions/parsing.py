@@ -82,10 +82,13 @@ def parse_as(text: str, data_type: str) -> str:
     return _PARSERS[data_type](text)
 
 
-def cell_type(text: str) -> str:
-    """``integer``, ``double``, ``boolean`` or ``string``, which includes dates; null if missing."""
+def cell_type(text: str, fits: str = "true") -> str:
+    """``integer``, ``double``, ``boolean`` or ``string``, which includes dates; null if missing.
+
+    A whole number is an integer only where the condition ``fits`` holds.
+    """
     return f"""CASE WHEN {text} IS NULL OR {is_missing(text)} THEN NULL
-                    WHEN {_matches(text, _WHOLE_NUMBER)} THEN 'integer'
+                    WHEN {_matches(text, _WHOLE_NUMBER)} AND {fits} THEN 'integer'
                     WHEN {parse_number(text)} IS NOT NULL THEN 'double'
                     WHEN {parse_boolean(text)} IS NOT NULL THEN 'boolean'
                     ELSE 'string' END"""

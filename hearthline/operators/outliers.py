@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import double_literal, percent_change, percent_text, round2
@@ -124,15 +124,20 @@ def fence_report(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     return df.agg(F.expr(f"array({', '.join(rows)}) AS metrics")).select(F.inline("metrics"))
 
 
+def screening_totals(columns: Sequence[str] = SCREENED_COLUMNS) -> dict[str, Column]:
+    """Aggregates of flagged rows: counts before and after screening, and the percentage removed."""
+    removed = F.expr(f"count_if({any_outlier(columns)})")
+    return {
+        "rows_before": F.count("*"),
+        "rows_after": F.count("*") - removed,
+        "rows_removed": removed,
+        "percent_removed": round2(F.try_divide(removed, F.count("*")) * 100),
+    }
+
+
 def outlier_summary(flagged: DataFrame, columns: Sequence[str] = SCREENED_COLUMNS) -> DataFrame:
-    """One row with the counts before and after screening, and the percentage removed."""
-    counts = flagged.selectExpr(
-        "count(*) AS rows_before",
-        f"count_if(NOT {any_outlier(columns)}) AS rows_after",
-        f"count_if({any_outlier(columns)}) AS rows_removed",
-    )
-    percent = F.expr("try_divide(rows_removed, rows_before) * 100")
-    return counts.withColumn("percent_removed", round2(percent))
+    """One row with the ``screening_totals``."""
+    return flagged.agg(*(total.alias(name) for name, total in screening_totals(columns).items()))
 
 
 def median_shift(flagged: DataFrame, columns: Sequence[str] = SCREENED_COLUMNS) -> DataFrame:

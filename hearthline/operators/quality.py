@@ -38,9 +38,13 @@ class Region:
     @property
     def condition(self) -> str:
         """SQL that holds for coordinates inside the box."""
+        return self.holds("latitude", "longitude")
+
+    def holds(self, latitude: str, longitude: str) -> str:
+        """The same for any two SQL expressions."""
         return (
-            f"latitude >= {self.south} AND latitude <= {self.north}"
-            f" AND longitude >= {self.west} AND longitude <= {self.east}"
+            f"{latitude} >= {self.south} AND {latitude} <= {self.north}"
+            f" AND {longitude} >= {self.west} AND {longitude} <= {self.east}"
         )
 
 

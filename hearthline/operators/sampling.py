@@ -64,6 +64,20 @@ def sample_distinct_rows(df: DataFrame, key: str, size: int = 5, seed: int = 42)
     return df.orderBy(F.expr(f"xxhash64({seed}L, {key})"), key).limit(size)
 
 
+def sample_sales(engineered: DataFrame, size: int = 5, seed: int = 42) -> DataFrame:
+    """A spot check of the metrics: a few sales, drawn by ``sample_rows``."""
+    shown = engineered.selectExpr(
+        "listingkey", "closeprice", "originallistprice", "price_ratio", "price_per_sqft", "yrmo",
+        "listing_to_contract_days", "contract_to_close_days",
+    )
+    return sample_rows(shown, size, seed).drop("draw_no")
+
+
+def sample_counties(means: DataFrame, size: int = 5, seed: int = 42) -> DataFrame:
+    """A spot check of a summary with one row per county: a few rows, in the order of their draw."""
+    return sample_distinct_rows(means, "countyorparish", size, seed)
+
+
 def _first_members(groups: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
     """Shuffle the ``_members`` of all groups of a stratum; give the groups of the first ``size``.
 

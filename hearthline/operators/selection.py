@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.schemas import LISTING, SOLD, RecordKind
@@ -28,28 +28,33 @@ def with_coordinates(df: DataFrame) -> DataFrame:
 
 def with_status(df: DataFrame, status: str | None) -> DataFrame:
     """Rows of exactly this status, or all rows if it is None."""
-    return df if status is None else df.where(F.col("mlsstatus") == status)
+    return df.where(has_status(status))
 
 
-def records_of_kind(df: DataFrame, kind: RecordKind) -> DataFrame:
-    """The records that belong in some monthly extract of this kind."""
-    return with_values(with_status(df, kind.status), kind.date_column)
+def has_status(status: str | None) -> Column:
+    """Whether a row has exactly this status; true for all if it is None."""
+    return F.lit(True) if status is None else F.col("mlsstatus") == status
 
 
-def records_between(df: DataFrame, kind: RecordKind, start: date, end: date) -> DataFrame:
-    """The records of this kind that are dated from ``start`` up to, but excluding, ``end``."""
+def is_of_kind(kind: RecordKind) -> Column:
+    """Whether a record belongs in some monthly extract of this kind."""
+    return has_status(kind.status) & F.col(kind.date_column).isNotNull()
+
+
+def is_dated_between(kind: RecordKind, start: date, end: date) -> Column:
+    """Whether a record is of this kind and dated from ``start`` up to, but excluding, ``end``."""
     day = F.col(kind.date_column)
-    return with_status(df, kind.status).where((day >= start) & (day < end))
+    return has_status(kind.status) & (day >= start) & (day < end)
 
 
 def listed_between(df: DataFrame, start: date, end: date) -> DataFrame:
     """Listings of any status that came on the market in ``[start, end)``."""
-    return records_between(df, LISTING, start, end)
+    return df.where(is_dated_between(LISTING, start, end))
 
 
 def closed_between(df: DataFrame, start: date, end: date) -> DataFrame:
     """Sales that closed in ``[start, end)``."""
-    return records_between(df, SOLD, start, end)
+    return df.where(is_dated_between(SOLD, start, end))
 
 
 def split_by_extraction(history: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ from hearthline.operators.nearest import attach_nearest
 from hearthline.operators.quantiles import summarize_with_medians
 from hearthline.operators.segments import explained_variance
 from hearthline.operators.selection import with_values
+from hearthline.workspace import store
 
 PANEL_KEYS = ("micro_neighborhood_id", "yrmo")
 
@@ -76,10 +77,15 @@ def nearest_shore_point(df: DataFrame, shore_points: DataFrame) -> DataFrame:
     )
 
 
-def spatial_features(engineered: DataFrame, centers: DataFrame) -> DataFrame:
-    """Add each sale's neighborhood, its previous price level, and the distance to the coast."""
-    labelled = assign_neighborhoods(engineered, centers)
-    return distance_to_coast(attach_momentum(labelled, neighborhood_month_prices(labelled)))
+def spatial_features(
+    engineered: DataFrame, centers: DataFrame, coast: Sequence[tuple[float, float]] = COAST_ANCHORS
+) -> DataFrame:
+    """Add each sale's neighborhood, its previous price level, and the distance to the coast.
+
+    The labelled sales are stored, so the search for the nearest center runs once.
+    """
+    labelled = store(assign_neighborhoods(engineered, centers), "labelled-sales").frame
+    return distance_to_coast(attach_momentum(labelled, neighborhood_month_prices(labelled)), coast)
 
 
 def top_movers(panel: DataFrame, size: int = 10) -> DataFrame:

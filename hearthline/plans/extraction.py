@@ -6,19 +6,20 @@ the pages that each job could not read.
 
 import uuid
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hearthline.audits.history import control_totals, for_each_kind
 from hearthline.errors import InputError, UnreadablePagesError
 from hearthline.functions.months import month_key
-from hearthline.operators.selection import records_between, records_of_kind
+from hearthline.operators.selection import is_dated_between, is_of_kind
 from hearthline.plans.jobs import JobResult, ResumableRun, publish
 from hearthline.schemas import KINDS, RecordKind
-from hearthline.sources.feed import feed_records, unreadable_pages
+from hearthline.sources.feed import feed_records, sift_pages, unreadable_pages
 from hearthline.sources.month_store import MonthStore
-from hearthline.workspace import measure, run_concurrently
+from hearthline.workspace import measure, run_concurrently, store
 
 
 def extract_store(
@@ -28,33 +29,33 @@ def extract_store(
     return MonthStore(spark, f"{output_dir}/{kind.name}", kind, file_format)
 
 
-def quarantine_pages(pages: DataFrame, folder: str, fail: bool = False) -> int:
-    """Store the unreadable pages for inspection and return their number.
+def quarantine_pages(sifted: DataFrame, folder: str, fail: bool = False) -> int:
+    """Store the unreadable pages that ``sift_pages`` found, and return their number.
 
     Raises:
         UnreadablePagesError: If there are any and ``fail`` is set.
     """
     _, stored = measure(
-        unreadable_pages(pages), lambda df: df.write.mode("overwrite").parquet(folder)
+        unreadable_pages(sifted), lambda df: df.write.mode("overwrite").parquet(folder)
     )
     if fail and stored["rows"]:
         raise UnreadablePagesError(f"{stored['rows']} unreadable pages; see {folder}")
     return stored["rows"]
 
 
-def month_records(pages: DataFrame, kind: RecordKind, month: str) -> DataFrame:
-    """The pages' records that belong in the extract of a month, given as ``yyyy-MM``."""
+def belongs_in_month(kind: RecordKind, month: str) -> Column:
+    """Whether a record belongs in the extract of a month, given as ``yyyy-MM``."""
     try:
         start = date.fromisoformat(f"{month}-01")
     except ValueError:
         raise InputError(f"A month is written yyyy-MM, not {month!r}") from None
     end = (start + timedelta(days=31)).replace(day=1)
-    return records_between(feed_records(pages, kind.fields), kind, start, end)
+    return is_dated_between(kind, start, end)
 
 
-def filed_records(pages: DataFrame, kind: RecordKind, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The pages' records of one kind, each with the ``extract_month`` that it belongs in."""
-    records = records_of_kind(feed_records(pages, kind.fields, keep), kind)
+def filed_records(sifted: DataFrame, kind: RecordKind) -> DataFrame:
+    """The sifted records of one kind, each with the ``extract_month`` that it belongs in."""
+    records = feed_records(sifted).where(is_of_kind(kind))
     return records.withColumn("extract_month", month_key(kind.date_column))
 
 
@@ -71,15 +72,15 @@ def extract_month(
     Pages are checked before anything is replaced, so with ``fail_on_unreadable`` a damaged download
     leaves the stored month as it was.
     """
-    records = month_records(pages, kind, month)
-    quarantined = quarantine_pages(
-        pages, f"{output_dir}/quarantine/{kind.name}-{month}", fail_on_unreadable
-    )
-    store = extract_store(pages.sparkSession, output_dir, kind, file_format)
-    exported = store.replace_month(month, records)
+    extracts = extract_store(pages.sparkSession, output_dir, kind, file_format)
+    with store(sift_pages(pages, kind.fields, belongs_in_month(kind, month)), "feed") as sifted:
+        quarantined = quarantine_pages(
+            sifted.frame, f"{output_dir}/quarantine/{kind.name}-{month}", fail_on_unreadable
+        )
+        exported = extracts.replace_month(month, feed_records(sifted.frame))
     return publish(
-        store.read_month(month),
-        store.month_folder(month),
+        extracts.read_month(month),
+        extracts.month_folder(month),
         records_exported=exported,
         pages_quarantined=quarantined,
     )
@@ -98,13 +99,14 @@ def backfill_extracts(pages: DataFrame, output_dir: str, run_id: str | None = No
     run = ResumableRun(spark, output_dir, run_id or uuid.uuid4().hex)
     stores = {kind: extract_store(spark, output_dir, kind) for kind in KINDS}
 
-    def backfill(kind: RecordKind) -> DataFrame:
-        run.once(kind.name, lambda _: stores[kind].write_months(filed_records(pages, kind)))
+    def backfill(sifted: DataFrame, kind: RecordKind) -> DataFrame:
+        run.once(kind.name, lambda _: stores[kind].write_months(filed_records(sifted, kind)))
         return stores[kind].read()
 
-    _, *stored = run_concurrently(
-        spark,
-        lambda: run.once("quarantine/backfill", partial(quarantine_pages, pages)),
-        *(partial(backfill, kind) for kind in KINDS),
-    )
+    with store(sift_pages(pages, wanted=reduce(or_, map(is_of_kind, KINDS))), "feed") as sifted:
+        _, *stored = run_concurrently(
+            spark,
+            lambda: run.once("quarantine/backfill", partial(quarantine_pages, sifted.frame)),
+            *(partial(backfill, sifted.frame, kind) for kind in KINDS),
+        )
     return for_each_kind(dict(zip(KINDS, stored)), control_totals)

@@ -1,18 +1,22 @@
 """Stored tables that are brought up to date delivery by delivery instead of being recomputed."""
 
+import uuid
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.operators.features import engineer
 from hearthline.operators.market import COUNTY_MONTH
-from hearthline.operators.selection import with_status, with_values
+from hearthline.operators.quality import clean
+from hearthline.operators.selection import has_status, with_values
 from hearthline.operators.versions import latest_per_key
 from hearthline.plans.extraction import quarantine_pages
 from hearthline.schemas import SOLD
-from hearthline.sources.feed import feed_records
+from hearthline.sources.feed import feed_records, sift_pages
 from hearthline.sources.keyed_table import KeyedTable
-from hearthline.workspace import checkpoint, run_concurrently
+from hearthline.workspace import store
 
 _RECENCY = ["seen_at", "closedate", "closeprice"]
 
@@ -23,7 +27,10 @@ _MONTH_TOTALS = {
     "price_count": "count(closeprice)",
     "unit_price_sum": "sum(price_per_sqft)",
     "unit_price_count": "count(price_per_sqft)",
+    # Exact, unlike the sums of prices, so it tells whether the sales are still the same.
+    "digest": "sum(CAST(xxhash64(closeprice, price_per_sqft) AS decimal(28, 0)))",
 }
+_PART = (*COUNTY_MONTH, "extracted_on")
 
 
 @dataclass(frozen=True)
@@ -32,7 +39,8 @@ class CurrentSales:
 
     Among versions seen at the same time the later closing wins, then the higher price. Records
     without a listing key cannot be merged and are set aside in ``<folder>/keyless``, and unreadable
-    pages in ``<folder>/quarantine``. A delivery whose name has been merged before is skipped.
+    pages in ``<folder>/quarantine``. A delivery whose name has been merged before is skipped; by
+    default it is named after its content, so that only the very same rows are.
     """
 
     spark: SparkSession
@@ -43,27 +51,23 @@ class CurrentSales:
         """The stored table."""
         return KeyedTable(self.spark, f"{self.folder}/current", ("listingkey",))
 
-    def merge_history(self, history: DataFrame, delivery: str = "history") -> None:
+    def merge_history(self, history: DataFrame, delivery: str | None = None) -> None:
         """Merge stacked extracts, each row seen at its ``extracted_at``."""
+        versions = history.selectExpr(*SOLD.fields, "extracted_at AS seen_at")
+        delivery = delivery or _name_of("history", versions.select("listingkey", *_RECENCY))
         if not self.table.has_delivery(delivery):
-            self._merge(history.selectExpr(*SOLD.fields, "extracted_at AS seen_at"), delivery)
+            self._merge(versions, delivery)
 
     def merge_pages(self, pages: DataFrame, delivery: str | None = None) -> None:
-        """Merge the closed records of feed pages, each seen at its page's ``fetched_at``.
-
-        By default the delivery is named after the pages, so only the very same ones are skipped.
-        """
-        delivery = delivery or _name_of(pages)
+        """Merge the closed records of feed pages, each seen at its page's ``fetched_at``."""
+        delivery = delivery or _name_of("pages", pages.select("page_id", "fetched_at"))
         if self.table.has_delivery(delivery):
             return
-        closings = with_status(feed_records(pages, keep=["fetched_at"]), SOLD.status)
-        versions = closings.selectExpr(*SOLD.fields, "fetched_at AS seen_at")
-        parsed, _ = run_concurrently(
-            self.spark,
-            lambda: checkpoint(versions),
-            lambda: quarantine_pages(pages, f"{self.folder}/quarantine/delivery={delivery}"),
-        )
-        self._merge(parsed.frame, delivery)
+        closings = sift_pages(pages, wanted=has_status(SOLD.status), keep=["fetched_at"])
+        with store(closings, "feed") as sifted:
+            quarantine_pages(sifted.frame, f"{self.folder}/quarantine/delivery={delivery}")
+            records = feed_records(sifted.frame)
+            self._merge(records.selectExpr(*SOLD.fields, "fetched_at AS seen_at"), delivery)
 
     def _merge(self, versions: DataFrame, delivery: str) -> None:
         changes = latest_per_key(with_values(versions, "listingkey"), ["listingkey"], _RECENCY)
@@ -77,13 +81,16 @@ class CurrentSales:
         self.table.upsert(changes, delivery)
 
 
-def _name_of(pages: DataFrame) -> str:
-    digest = "hex(coalesce(bit_xor(xxhash64(page_id, fetched_at)), 0))"
-    return pages.selectExpr(f"concat_ws('-', 'pages', count(*), {digest})").first()[0]
+def _name_of(source: str, rows: DataFrame) -> str:
+    # A sum, unlike an exclusive or, does not let repeated rows cancel out.
+    digest = "md5(string(sum(CAST(xxhash64(*) AS decimal(28, 0)))))"
+    return rows.selectExpr(f"concat_ws('-', '{source}', count(*), {digest})").first()[0]
 
 
-def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each current sale's closing, and whether a merge ``inserted``, ``updated`` or left it."""
+def merge_outcomes(history: DataFrame, after: DataFrame) -> DataFrame:
+    """Each current sale's closing: ``inserted``, ``updated`` or ``unchanged`` against the history."""
+    versions = history.selectExpr("listingkey", "extracted_at AS seen_at", "closedate", "closeprice")
+    before = latest_per_key(with_values(versions, "listingkey"), ["listingkey"], _RECENCY)
     closing = "struct(closedate, closeprice)"
     outcome = f"""CASE WHEN earlier IS NULL THEN 'inserted'
                        WHEN earlier = {closing} THEN 'unchanged' ELSE 'updated' END"""
@@ -95,43 +102,82 @@ def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CountyMonthSummary:
-    """Sales and mean prices per county and month, to which deliveries of sales are added."""
+    """Sales and mean prices per county and month, kept current without recomputing the history.
+
+    A county-month's totals are stored apart for each day of extraction that brought it sales. A
+    refresh replaces whole days, so one that repeats or overlaps an earlier one counts nothing twice.
+    """
 
     spark: SparkSession
     folder: str
 
     @property
     def table(self) -> KeyedTable:
-        """The stored table."""
-        return KeyedTable(self.spark, self.folder, COUNTY_MONTH)
+        """The stored totals."""
+        return KeyedTable(self.spark, f"{self.folder}/totals", _PART)
+
+    @property
+    def coverage(self) -> KeyedTable:
+        """For each day of extraction, how many rows of the history the totals cover."""
+        return KeyedTable(self.spark, f"{self.folder}/coverage", ("extracted_on",))
 
-    def add(self, engineered: DataFrame, delivery: str) -> bool:
-        """Update the county-months that the sales fall in, however old; False for a repeat."""
-        added = (
-            with_values(engineered, *COUNTY_MONTH)
+    def refresh(self, history: DataFrame, since: str) -> bool:
+        """Take in the sales extracted from a UTC day on, however old their month; False if no news.
+
+        Of the days before, only the time of extraction is read, and only those are recomputed whose
+        number of rows is not the one covered. That builds the first summary, and closes any gap
+        after the last refresh.
+        """
+        first_day = date.fromisoformat(since)
+        dated = history.withColumn("extracted_on", F.to_date("extracted_at"))
+        counts = dated.groupBy("extracted_on").agg(F.count("*").alias("row_count"))
+        with store(_differences(counts, self.coverage, "row_count"), "days") as uncovered:
+            # One row per day of the calendar.
+            days = [row.extracted_on for row in uncovered.frame.collect()]
+            older = [day for day in days if day < first_day]
+            scopes = [F.col("extracted_on").isin(older)] if older else []
+            scopes.append(F.col("extracted_on") >= first_day)
+            changed = [self._replace_days(dated, scope) for scope in scopes]
+            if days:
+                self.coverage.upsert(uncovered.frame, uuid.uuid4().hex)
+        return any(changed)
+
+    def read(self, since: str) -> DataFrame:
+        """The stored summary; ``added_count`` is the number of sales extracted from a day on."""
+        is_added = F.col("extracted_on") >= date.fromisoformat(since)
+        return (
+            self.table.read()
+            .where("sale_count > 0")
             .groupBy(*COUNTY_MONTH)
-            .agg(*(F.expr(f"{total} AS {name}") for name, total in _MONTH_TOTALS.items()))
-            .withColumn("added_count", F.col("sale_count"))
-        )
-        if self.table.exists():
-            stored = self.table.read().select(*COUNTY_MONTH, *_MONTH_TOTALS)
-            added = (
-                added.unionByName(stored, allowMissingColumns=True)
-                .groupBy(*COUNTY_MONTH)
-                .agg(
-                    *(F.expr(f"sum({name}) AS {name}") for name in [*_MONTH_TOTALS, "added_count"])
-                )
-                .where("added_count > 0")
+            .agg(
+                F.expr("sum(sale_count) AS sale_count"),
+                F.sum(F.when(is_added, F.col("sale_count")).otherwise(0)).alias("added_count"),
+                F.expr("try_divide(sum(price_sum), sum(price_count)) AS mean_closeprice"),
+                F.expr("try_divide(sum(unit_price_sum), sum(unit_price_count)) AS mean_price_per_sqft"),
             )
-        return self.table.upsert(added.withColumn("last_delivery", F.lit(delivery)), delivery)
-
-    def read(self) -> DataFrame:
-        """The stored summary; ``added_count`` is the number of sales from the latest delivery."""
-        from_latest = F.col("last_delivery") == self.table.deliveries()[-1]
-        return self.table.read().select(
-            *COUNTY_MONTH,
-            "sale_count",
-            F.when(from_latest, F.col("added_count")).otherwise(0).alias("added_count"),
-            F.expr("try_divide(price_sum, price_count) AS mean_closeprice"),
-            F.expr("try_divide(unit_price_sum, unit_price_count) AS mean_price_per_sqft"),
         )
+
+    def _replace_days(self, dated: DataFrame, scope: Column) -> bool:
+        totals = (
+            with_values(engineer(clean(dated.where(scope))), *COUNTY_MONTH)
+            .groupBy(*_PART)
+            .agg(*(F.expr(f"{total} AS {name}") for name, total in _MONTH_TOTALS.items()))
+        )
+        with store(_differences(totals, self.table, "digest", scope), "totals") as changes:
+            if changes.rows or not self.table.exists():
+                self.table.upsert(changes.frame, uuid.uuid4().hex)
+            return changes.rows > 0
+
+
+def _differences(
+    rows: DataFrame, table: KeyedTable, telling: str, scope: Column | None = None
+) -> DataFrame:
+    """What to upsert so that the table holds just these rows within the scope.
+
+    Rows are compared by the column ``telling``. A key that is no longer there gets nulls.
+    """
+    if not table.exists():
+        return rows
+    stored = table.read() if scope is None else table.read().where(scope)
+    compared = rows.join(stored.selectExpr(*table.keys, f"{telling} AS stored"), [*table.keys], "full")
+    return compared.where(f"{telling} IS DISTINCT FROM stored").drop("stored")

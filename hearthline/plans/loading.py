@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.operators.quality import CALIFORNIA, Region, clean
 from hearthline.plans.jobs import JobResult, publish
 from hearthline.schemas import SOLD, RecordKind
+from hearthline.sources.csv_files import read_files
 from hearthline.sources.extract_files import read_history
+from hearthline.sources.untyped import read_untyped
 from hearthline.workspace import measure
 
 
@@ -21,6 +23,11 @@ def load_clean_sales(
     return _store_typed(clean(read_history(spark, input_dir, SOLD), region), folder)
 
 
+def load_without_schema(spark: SparkSession, input_dir: str, pattern: str, folder: str) -> JobResult:
+    """Combine the files that match a glob into a table of all their columns, in inferred types."""
+    return _store_typed(read_untyped(read_files(spark, input_dir, pattern)), folder)
+
+
 def _store_typed(records: DataFrame, folder: str) -> JobResult:
     _, written = measure(records, lambda df: df.write.mode("overwrite").parquet(folder))
     stored = records.sparkSession.read.schema(records.schema).parquet(folder)

@@ -3,7 +3,7 @@
 ::
 
     listing files -> enriched_listings
-    sale files ----> enriched_sales -> cleaned -> engineered -+-> segment means
+    sale files ----> enriched_sales -> cleaned -> engineered -+-> segment means, sale sample
                                                               +-> flagged -> filtered
                                                               +-> centers -> spatial
 """
@@ -16,18 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.audits.files import rejected_dates
 from hearthline.errors import MissingColumnsError
+from hearthline.functions.geo import COAST_ANCHORS
 from hearthline.operators.coercion import union_history
 from hearthline.operators.features import FEATURE_INPUTS, engineer
 from hearthline.operators.outliers import FENCE_WIDTH, iqr_fences
 from hearthline.operators.quality import CALIFORNIA, CHECKED_COLUMNS, Region, clean
 from hearthline.operators.rates import enrich
 from hearthline.operators.segments import means_by_county, means_by_property_type
+from hearthline.operators.selection import is_of_kind
 from hearthline.plans import stages
 from hearthline.plans.extraction import extract_store, filed_records, quarantine_pages
 from hearthline.plans.jobs import ResumableRun
 from hearthline.schemas import KINDS, LISTING, SOLD, RecordKind
 from hearthline.sources import filesystem
-from hearthline.sources.extract_files import fields_in_no_header, read_files, typed_records
+from hearthline.sources.csv_files import MAX_HEADER_CELLS, CsvFiles, read_files
+from hearthline.sources.extract_files import typed_records
+from hearthline.sources.feed import sift_pages
 from hearthline.sources.rates import read_rates
 from hearthline.sources.stages import read_stage, write_stage
 from hearthline.workspace import run_concurrently, store
@@ -48,7 +52,11 @@ class AnalysisSettings:
     """The choices behind an analysis.
 
     Attributes:
+        sold_pattern: The case-sensitive glob that the names of loose sale files match.
+        listing_pattern: The same for listing files.
+        max_header_cells: The most columns that a file may have.
         region: Where valid coordinates lie.
+        coast: The latitudes and longitudes to whose nearest the coast distance is measured.
         fence_width: How many interquartile ranges beyond the quartiles outliers begin.
         neighborhoods: How many micro-neighborhoods to learn.
         restarts: How many k-means starts to choose from.
@@ -56,7 +64,11 @@ class AnalysisSettings:
         strict_dates: Fail on an unreadable date that assigns a rate, instead of leaving it null.
     """
 
+    sold_pattern: str = SOLD.file_pattern
+    listing_pattern: str = LISTING.file_pattern
+    max_header_cells: int = MAX_HEADER_CELLS
     region: Region = CALIFORNIA
+    coast: tuple[tuple[float, float], ...] = COAST_ANCHORS
     fence_width: float = FENCE_WIDTH
     neighborhoods: int = 500
     restarts: int = 10
@@ -77,8 +89,8 @@ def run_market_analysis(
 
     Args:
         spark: The session.
-        input_dir: Holds ``mortgage_rates.csv`` and either ``sold_*.csv`` and ``listing_*.csv``
-            files or the ``sold`` and ``listing`` folders of the extraction jobs.
+        input_dir: Holds ``mortgage_rates.csv`` and either loose files that match the settings'
+            patterns or the ``sold`` and ``listing`` folders of the extraction jobs.
         output_dir: Receives one folder per stage.
         settings: The choices behind the analysis.
 
@@ -88,7 +100,7 @@ def run_market_analysis(
     Raises:
         MissingColumnsError: If no file has a required field; nothing is written then.
     """
-    files = {kind: _input_files(spark, input_dir, kind) for kind in KINDS}
+    files = {kind: _input_files(spark, input_dir, kind, settings) for kind in KINDS}
     rates, run_id, *_ = run_concurrently(
         spark,
         lambda: _input_rates(spark, input_dir),
@@ -110,21 +122,19 @@ def run_market_analysis(
 def summarize_feed(pages: DataFrame, output_dir: str) -> DataFrame:
     """Go from feed pages to the means per county, storing the extracts and the engineered sales."""
     spark = pages.sparkSession
-    sales, _ = run_concurrently(
+    sifted = store(sift_pages(pages, SOLD.fields, is_of_kind(SOLD)), "feed").frame
+    sales = filed_records(sifted, SOLD)
+    engineered, *_ = run_concurrently(
         spark,
-        lambda: store(filed_records(pages, SOLD), "feed-sales").frame,
-        lambda: quarantine_pages(pages, f"{output_dir}/quarantine/summary"),
-    )
-    _, engineered = run_concurrently(
-        spark,
-        lambda: extract_store(spark, output_dir, SOLD).write_months(sales),
         lambda: stages.store_engineered(clean(sales), f"{output_dir}/engineered"),
+        lambda: extract_store(spark, output_dir, SOLD).write_months(sales),
+        lambda: quarantine_pages(sifted, f"{output_dir}/quarantine/summary"),
     )
     return means_by_county(engineered.table)
 
 
 def _analyze_sales(
-    run: ResumableRun, files: DataFrame, rates: DataFrame, settings: AnalysisSettings
+    run: ResumableRun, files: CsvFiles, rates: DataFrame, settings: AnalysisSettings
 ) -> None:
     spark = run.spark
     parsed = typed_records(files, SOLD).write.mode("overwrite")
@@ -137,6 +147,7 @@ def _analyze_sales(
     def summarize_segments() -> None:
         run.once("means_by_property_type", partial(write_stage, means_by_property_type(unrated)))
         run.once("means_by_county", partial(stages.store_county_means, unrated, seed=settings.seed))
+        run.once("sale_sample", partial(stages.store_sale_sample, unrated, seed=settings.seed))
 
     def screen_outliers() -> None:
         fences = cache(lambda: iqr_fences(unrated, k=settings.fence_width))
@@ -152,7 +163,7 @@ def _analyze_sales(
             restarts=settings.restarts,
         )
         centers = spark.read.parquet(run.once("centers", fit))
-        run.once("spatial", partial(stages.store_spatial, engineered, centers))
+        run.once("spatial", partial(stages.store_spatial, engineered, centers, coast=settings.coast))
 
     run_concurrently(
         spark,
@@ -167,17 +178,22 @@ def _analyze_sales(
     )
 
 
-def _input_location(spark: SparkSession, input_dir: str, kind: RecordKind) -> tuple[str, str]:
+def _input_location(
+    spark: SparkSession, input_dir: str, kind: RecordKind, settings: AnalysisSettings
+) -> tuple[str, str]:
     """The folder and the name pattern of one kind's files."""
     extracts = extract_store(spark, input_dir, kind)
     if not filesystem.exists(spark, extracts.folder):
-        return input_dir, kind.file_pattern
+        return input_dir, settings.sold_pattern if kind is SOLD else settings.listing_pattern
     extracts.check_complete()
     return extracts.folder, "*.csv"
 
 
-def _input_files(spark: SparkSession, input_dir: str, kind: RecordKind) -> DataFrame:
-    return read_files(spark, *_input_location(spark, input_dir, kind))
+def _input_files(
+    spark: SparkSession, input_dir: str, kind: RecordKind, settings: AnalysisSettings
+) -> CsvFiles:
+    folder, pattern = _input_location(spark, input_dir, kind, settings)
+    return read_files(spark, folder, pattern, settings.max_header_cells)
 
 
 def _input_rates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -185,8 +201,8 @@ def _input_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     return series.withColumnRenamed("date", "observation_date")
 
 
-def _check_files(files: DataFrame, kind: RecordKind, settings: AnalysisSettings) -> None:
-    if missing := fields_in_no_header(files, REQUIRED_FIELDS[kind]):
+def _check_files(files: CsvFiles, kind: RecordKind, settings: AnalysisSettings) -> None:
+    if missing := files.fields_in_no_header(REQUIRED_FIELDS[kind]):
         raise MissingColumnsError(f"all {kind.name} files", missing)
     if settings.strict_dates:
         rejected_dates(files, kind, fail=True)
@@ -194,7 +210,7 @@ def _check_files(files: DataFrame, kind: RecordKind, settings: AnalysisSettings)
 
 def _fingerprint(spark: SparkSession, input_dir: str, settings: AnalysisSettings) -> str:
     """An id that changes with the settings and with the name, size or date of any input file."""
-    locations = [_input_location(spark, input_dir, kind) for kind in KINDS]
+    locations = [_input_location(spark, input_dir, kind, settings) for kind in KINDS]
     listings = (
         spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern)
         for folder, pattern in [*locations, (f"{input_dir}/{RATE_FILE}", "*")]

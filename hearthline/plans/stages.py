@@ -3,27 +3,35 @@
 Counts in the reports are observed while the table is written, not in passes of their own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.geo import COAST_ANCHORS
 from hearthline.models.holdout import Backtest
 from hearthline.models.neighborhoods import fit_neighborhoods
 from hearthline.operators import outliers, quality
 from hearthline.operators.coercion import conform_fields
+from hearthline.operators.coordinates import SOURCES, repair_coordinates
 from hearthline.operators.features import engineer
 from hearthline.operators.rates import enrich
-from hearthline.operators.sampling import sample_distinct_rows
+from hearthline.operators.sampling import sample_counties, sample_sales
 from hearthline.operators.segments import means_by_county
+from hearthline.operators.selection import preview
 from hearthline.operators.spatial import spatial_features
 from hearthline.plans.jobs import JobResult, publish, report_rows
 from hearthline.schemas import SOLD, RecordKind, require_columns
 from hearthline.sources.stages import write_stage
 from hearthline.workspace import checkpoint, measure, run_concurrently
 
+_SPATIAL_PREVIEW = (
+    "listingkey", "latitude", "longitude",
+    "micro_neighborhood_id", "price_momentum_lag1", "distance_to_coast_miles",
+)
+
 
 def store_enriched(
     history: DataFrame, rates: DataFrame, kind: RecordKind, folder: str
@@ -41,6 +49,17 @@ def store_enriched(
     )
 
 
+def store_repaired(
+    sales: DataFrame, known: DataFrame, folder: str, region: quality.Region = quality.CALIFORNIA
+) -> JobResult:
+    """Store sales with repaired coordinates as Parquet, ready for cleaning, and count each source."""
+    repaired = repair_coordinates(sales, known, region)
+    totals = {source: F.count_if(F.col("coordinate_source") == source) for source in SOURCES}
+    _, counts = measure(repaired, lambda df: df.write.mode("overwrite").parquet(folder), **totals)
+    stored = sales.sparkSession.read.schema(repaired.schema).parquet(folder)
+    return publish(stored, folder, rows=counts.pop("rows"), rows_per_source=counts)
+
+
 def store_cleaned(
     history: DataFrame, rates: DataFrame, folder: str, region: quality.Region = quality.CALIFORNIA
 ) -> JobResult:
@@ -78,8 +97,13 @@ def store_county_means(engineered: DataFrame, folder: str, seed: int = 42) -> Jo
     """Store the means per county, and report five of them as a spot check."""
     means = checkpoint(means_by_county(engineered)).frame
     write_stage(means, folder)
-    sample = sample_distinct_rows(means, "countyorparish", seed=seed)
-    return publish(means, folder, sample=report_rows(sample))
+    return publish(means, folder, sample=report_rows(sample_counties(means, seed=seed)))
+
+
+def store_sale_sample(engineered: DataFrame, folder: str, seed: int = 42) -> JobResult:
+    """Report a repeatable sample of five sales with their metrics, as a spot check."""
+    sample = sample_sales(engineered, seed=seed)
+    return publish(sample, folder, sample=report_rows(sample))
 
 
 def store_flagged(
@@ -104,14 +128,17 @@ def store_filtered(
     """Store the sales without outliers, and report counts and medians before and after."""
     columns = list(fences)
     flagged = outliers.flag_outliers(engineered, fences)
-    filtered = outliers.drop_outliers(flagged, columns)
-    _, [counts], medians = run_concurrently(
+
+    def write_kept(observed: DataFrame) -> None:
+        write_stage(outliers.drop_outliers(observed, columns), folder)
+
+    (_, counts), medians = run_concurrently(
         engineered.sparkSession,
-        lambda: write_stage(filtered, folder),
-        lambda: report_rows(outliers.outlier_summary(flagged, columns)),
+        lambda: measure(flagged, write_kept, **outliers.screening_totals(columns)),
         lambda: report_rows(outliers.median_shift(flagged, columns)),
     )
-    return publish(filtered, folder, **counts, medians=medians)
+    del counts["rows"]
+    return publish(outliers.drop_outliers(flagged, columns), folder, **counts, medians=medians)
 
 
 def store_centers(
@@ -127,16 +154,21 @@ def store_centers(
     return publish(centers, folder, centers=fit["rows"], cost=fit["cost"])
 
 
-def store_spatial(engineered: DataFrame, centers: DataFrame, folder: str) -> JobResult:
+def store_spatial(
+    engineered: DataFrame,
+    centers: DataFrame,
+    folder: str,
+    coast: Sequence[tuple[float, float]] = COAST_ANCHORS,
+) -> JobResult:
     """Store sales with their neighborhood, its previous price level and their coast distance."""
-    located = spatial_features(engineered, centers)
+    located = spatial_features(engineered, centers, coast)
     _, counts = measure(
         located,
         partial(write_stage, folder=folder),
         rows_without_neighborhood=F.expr("count_if(micro_neighborhood_id IS NULL)"),
         rows_without_momentum=F.expr("count_if(price_momentum_lag1 IS NULL)"),
     )
-    return publish(located, folder, **counts)
+    return publish(located, folder, **counts, preview=report_rows(preview(located, _SPATIAL_PREVIEW)))
 
 
 def store_backtest(backtest: Backtest, folder: str) -> JobResult:

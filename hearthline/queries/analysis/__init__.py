@@ -2,25 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.operators import quality, rates, segments
+from hearthline.operators import quality, rates, sampling, segments
 from hearthline.operators.features import engineer
-from hearthline.operators.sampling import sample_rows
 from hearthline.operators.selection import keep_property_type, preview
 from hearthline.plans import market_analysis, stages
 from hearthline.queries.inputs import Tables, output_folder
 from hearthline.schemas import LISTING, SOLD
+from hearthline.sources.literals import literal_frame
 from hearthline.sources.rates import write_rates
+from hearthline.sources.stages import read_stage
+from hearthline.workspace import checkpoint
+
+# The three states on the Pacific, four points on their coast, and backup files too.
+WEST_COAST = market_analysis.AnalysisSettings(
+    sold_pattern="sold_*",
+    listing_pattern="listing_*",
+    region=quality.Region(south=32, north=49, west=-125, east=-114),
+    coast=((32.72, -117.25), (34.45, -120.47), (40.44, -124.41), (46.25, -124.05)),
+)
 
 
 def run_market_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole analysis on the archived CSV extracts and total its seven stage tables."""
-    tables = Tables(spark, data_dir)
-    input_dir = tables.unpacked_files()
-    write_rates(tables.rates(), f"{input_dir}/{market_analysis.RATE_FILE}")
-    return market_analysis.run_market_analysis(
-        spark, input_dir, output_folder(spark, output_dir, "analysis")
+    folder = output_folder(spark, output_dir, "analysis")
+    return _analyze_archive(Tables(spark, data_dir), folder, market_analysis.AnalysisSettings())
+
+
+def run_regional_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: market_analysis.AnalysisSettings = WEST_COAST,
+) -> DataFrame:
+    """Run the whole analysis with other file patterns, region and coast; give the final sales."""
+    folder = output_folder(spark, output_dir, "analysis")
+    _analyze_archive(Tables(spark, data_dir), folder, settings)
+    return read_stage(spark, f"{folder}/spatial").selectExpr(
+        "listingkey", "latitude", "longitude", "closeprice", "rate_30yr_fixed", "yrmo",
+        "price_per_sqft", "micro_neighborhood_id", "price_momentum_lag1", "distance_to_coast_miles",
     )
 
 
@@ -124,11 +145,15 @@ def preview_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable random sample of five engineered sales for a spot check."""
-    shown = Tables(spark, data_dir).engineered_sales().selectExpr(
-        "listingkey", "closeprice", "originallistprice", "price_ratio", "price_per_sqft", "yrmo",
-        "listing_to_contract_days", "contract_to_close_days",
-    )
-    return sample_rows(shown).drop("draw_no")
+    return sampling.sample_sales(Tables(spark, data_dir).engineered_sales())
+
+
+def sample_county_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a repeatable random sample of five counties from the county summary for a spot check."""
+    means = checkpoint(segments.means_by_county(Tables(spark, data_dir).engineered_sales()))
+    drawn = enumerate(sampling.sample_counties(means.frame).collect(), 1)
+    schema = f"draw_no int, county_count bigint, {means.frame.schema.toDDL()}"
+    return literal_frame(spark, ((draw_no, means.rows, *row) for draw_no, row in drawn), schema)
 
 
 def county_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +161,15 @@ def county_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = Tables(spark, data_dir).clean_sales().select(
         "countyorparish", "listingkey", "closedate", "closeprice"
     )
-    return sample_rows(shown, by=["countyorparish"], population_column="county_sales")
+    return sampling.sample_rows(shown, by=["countyorparish"], population_column="county_sales")
+
+
+def _analyze_archive(
+    tables: Tables, folder: str, settings: market_analysis.AnalysisSettings
+) -> DataFrame:
+    input_dir = tables.unpacked_files(settings.sold_pattern, settings.listing_pattern)
+    write_rates(tables.rates(), f"{input_dir}/{market_analysis.RATE_FILE}")
+    return market_analysis.run_market_analysis(tables.spark, input_dir, folder, settings)
 
 
 def _flagged_sales(spark: SparkSession, data_dir: str) -> DataFrame:

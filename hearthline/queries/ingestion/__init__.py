@@ -1,14 +1,18 @@
 """Getting records out of feed pages and CSV files, and keeping stored tables up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.audits.columns import describe_columns
 from hearthline.audits.history import control_totals
-from hearthline.operators.selection import split_by_extraction
+from hearthline.operators.coercion import union_history
 from hearthline.plans import extraction, incremental, loading
 from hearthline.queries.inputs import Tables, output_folder
-from hearthline.schemas import LISTING, SOLD
+from hearthline.schemas import KINDS, LISTING, SOLD, RecordKind
 from hearthline.sources.rates import read_rates, write_rates
 from hearthline.sources.stages import read_stage, write_stage
+from hearthline.workspace import run_concurrently
 
 
 def extract_month_sales(
@@ -67,7 +71,7 @@ def replace_extract_months(
 
 def load_sold_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine all sale CSV files, whose headers drift, into one typed history."""
-    files = Tables(spark, data_dir).unpacked_files()
+    files = Tables(spark, data_dir).unpacked_files(SOLD.file_pattern)
     folder = output_folder(spark, output_dir, "sales_history")
     return loading.load_history(spark, files, SOLD, folder).table.selectExpr(
         "file_name", "listingkey", "poolprivateyn", "closedate", "closeprice", "latitude",
@@ -81,7 +85,7 @@ def load_listing_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Combine all listing CSV files, whose headers repeat names, into one typed history."""
-    files = Tables(spark, data_dir).unpacked_files()
+    files = Tables(spark, data_dir).unpacked_files(LISTING.file_pattern)
     folder = output_folder(spark, output_dir, "listing_history")
     return loading.load_history(spark, files, LISTING, folder).table.selectExpr(
         "file_name", "listingkey", "closedate", "latitude", "longitude", "unparsedaddress",
@@ -94,7 +98,7 @@ def clean_sold_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean sales straight from CSV text: coerce dates and numbers, then apply the checks."""
-    files = Tables(spark, data_dir).unpacked_files()
+    files = Tables(spark, data_dir).unpacked_files(SOLD.file_pattern)
     folder = output_folder(spark, output_dir, "clean_history")
     return loading.load_clean_sales(spark, files, folder).table.selectExpr(
         "file_name", "listingkey", "listingcontractdate", "purchasecontractdate", "closedate",
@@ -103,6 +107,20 @@ def clean_sold_files(
     )
 
 
+def load_files_without_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Combine each kind's CSV files with no schema given, and describe every column stored."""
+
+    def load(kind: RecordKind) -> DataFrame:
+        files = Tables(spark, data_dir).unpacked_files(kind.file_pattern)
+        folder = output_folder(spark, output_dir, f"untyped_{kind.name}")
+        stored = loading.load_without_schema(spark, files, kind.file_pattern, folder).table
+        return describe_columns(stored).selectExpr(f"'{kind.name}' AS kind", "*")
+
+    return union_history(run_concurrently(spark, *(partial(load, kind) for kind in KINDS)))
+
+
 def load_rate_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the mortgage rates as a two-column CSV download and load that as a typed series."""
     path = output_folder(spark, output_dir, "rate_file")
@@ -126,26 +144,22 @@ def stage_csv_round_trip(
 def merge_feed_into_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the feed's closings into a table with one row per listing, and say what changed."""
+    """Upsert the feed's closings into a table of one row per listing, and compare with the history."""
     tables = Tables(spark, data_dir)
     current = incremental.CurrentSales(spark, output_folder(spark, output_dir, "current_sales"))
     current.merge_history(tables.sales())
-    before = current.table.read()
     current.merge_pages(tables.pages())
-    return incremental.merge_outcomes(before, current.table.read())
+    return incremental.merge_outcomes(tables.sales(), current.table.read())
 
 
 def refresh_county_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2026-01-01"
 ) -> DataFrame:
-    """Add the sales extracted since a day to a stored county-by-month summary, as one delivery.
+    """Bring a stored county-by-month summary up to date with the sales extracted since a day.
 
     If there is no summary yet, it is first built from the older extracts.
     """
-    folder = output_folder(spark, output_dir, "county_months")
-    summary = incremental.CountyMonthSummary(spark, folder)
-    older, newer = split_by_extraction(Tables(spark, data_dir).engineered_sales(), since)
-    if not summary.table.exists():
-        summary.add(older, f"before-{since}")
-    summary.add(newer, f"since-{since}")
-    return summary.read()
+    history = Tables(spark, data_dir).sales()
+    summary = incremental.CountyMonthSummary(spark, output_folder(spark, output_dir, "county_months"))
+    summary.refresh(history, since)
+    return summary.read(since)

@@ -6,9 +6,9 @@ from hearthline.operators.features import engineer
 from hearthline.operators.quality import clean
 from hearthline.operators.selection import keep_property_type
 from hearthline.schemas import LISTING, SOLD, RecordKind
-from hearthline.sources.extract_files import cut_into_pieces, files_of_kind, unpack_files
+from hearthline.sources.extract_files import cut_into_pieces, files_matching, unpack_files
 from hearthline.sources.tables import read_table, spread_documents
-from hearthline.workspace import new_folder
+from hearthline.workspace import ScratchFolder, new_folder
 
 
 class Tables:
@@ -52,12 +52,12 @@ class Tables:
 
     def files(self, kind: RecordKind) -> DataFrame:
         """The archived extracts of one kind, ready to be parsed."""
-        return spread_documents(cut_into_pieces(files_of_kind(self.archive(), kind)))
+        return spread_documents(cut_into_pieces(files_matching(self.archive(), kind.file_pattern)))
 
-    def unpacked_files(self) -> str:
-        """A new folder that holds the archived extracts as files."""
-        folder = new_folder(self.spark, "extract-files")
-        unpack_files(self.archive(), folder)
+    def unpacked_files(self, *patterns: str) -> str:
+        """A scratch folder that holds, as files, the archived extracts that match one of the globs."""
+        folder = ScratchFolder(self.spark, "extract-files").path
+        unpack_files(files_matching(self.archive(), *patterns), folder)
         return folder
 
     def clean_sales(self) -> DataFrame:

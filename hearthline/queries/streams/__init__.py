@@ -9,7 +9,8 @@ from hearthline.operators.coercion import union_history
 from hearthline.operators.selection import split_by_extraction
 from hearthline.queries.inputs import Tables, output_folder
 from hearthline.schemas import SOLD
-from hearthline.sources.extract_files import stream_files, unpack_files
+from hearthline.sources.csv_files import stream_files
+from hearthline.sources.extract_files import files_matching, unpack_files
 from hearthline.sources.tables import read_table, spread_documents, stream_table
 from hearthline.streaming import ingest, listings, market, quality
 from hearthline.streaming.sinks import StreamJob
@@ -36,7 +37,7 @@ def stream_sold_files(
     """Take in sale CSV files as they land in a folder, keeping a ledger of what each delivered."""
     job = _job(spark, output_dir, "file_stream")
     landing = f"{job.output_dir}/landing"
-    unpack_files(Tables(spark, data_dir).archive(), landing)
+    unpack_files(files_matching(Tables(spark, data_dir).archive(), SOLD.file_pattern), landing)
     ingest.ingest_sale_files(job, stream_files(spark, landing, SOLD.file_pattern)).wait()
     return job.read("ledger")
 

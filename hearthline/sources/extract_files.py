@@ -1,32 +1,26 @@
-"""Monthly CSV extracts whose headers drift from file to file.
+"""Monthly CSV extracts: typed from a folder, or inspected where they lie archived in a table.
 
-One Spark CSV scan binds the cells of all its files by position, which silently swaps values
-when headers differ, and a scan per header would make the plan grow with the data. So files are
-scanned as text, as rows of ``file_name`` and ``csv_text``, and column expressions bind each record
-to the header of its own file. That takes one scan and no shuffle, in batch or in a stream.
-
-A large file becomes several such rows, each with the header and some of the records, so that no
-task has to hold or parse all of it.
+An archive has one row of ``file_name`` and ``csv_text`` per file. Column expressions split those
+texts, so that audits see each record's exact number of cells without unpacking anything.
 """
 
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.errors import MissingInputError
 from hearthline.functions.evaluation import fields_once
 from hearthline.functions.parsing import null_if_missing, parse_as, regex_literal
 from hearthline.schemas import RecordKind
 from hearthline.sources import filesystem
-from hearthline.sources.large_files import RECORDS_PER_PIECE, lines_to_pieces
-from hearthline.sources.tables import ANY_FILE_AGE, scan_tasks
+from hearthline.sources.csv_files import CsvFiles, read_files
 
-MAX_WHOLE_FILE_BYTES = 16 << 20
+RECORDS_PER_PIECE = 1000
 
 # A quoted cell is a run of quoted pieces, because a doubled quote ends one and starts the next.
 _QUOTED = r'(?:"[^"]*+")++'
@@ -37,38 +31,6 @@ _CELL = regex_literal(rf"((?:{_QUOTED})?[^,]*+),")
 _BYTE_ORDER_MARK = regex_literal(r"^\uFEFF")
 
 
-def read_files(
-    spark: SparkSession, folder: str, pattern: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The files in a folder, or in its month folders, whose names match a case-sensitive glob.
-
-    Files of more than ``max_whole_bytes`` are read in parallel and come in pieces.
-
-    Raises:
-        MissingInputError: If no file matches.
-    """
-    scan = partial(spark.read.options(pathGlobFilter=pattern).text, folder)
-    whole = scan(wholetext=True) if filesystem.exists(spark, folder) else None
-    if whole is None or not (scan_tasks(whole) or whole.inputFiles()):
-        raise MissingInputError(f"No file in {folder} matches {pattern}")
-    # Spark applies a filter on the size to the listing, so each scan opens only its own files.
-    is_large = f"_metadata.file_size > {max_whole_bytes}"
-    texts = whole.where(f"NOT {is_large}").selectExpr("_metadata.file_path AS path", "value")
-    if scan_tasks(whole.where(is_large)):
-        lines = scan(wholetext=False, lineSep="\n").where(is_large)
-        texts = texts.unionByName(lines_to_pieces(lines))
-    return _as_files(texts)
-
-
-def stream_files(
-    spark: SparkSession, folder: str, pattern: str, max_files_per_batch: int = 100_000
-) -> DataFrame:
-    """The files of a folder whose names match a glob, each once and whole, as they arrive."""
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, **ANY_FILE_AGE)
-    texts = reader.text(folder, wholetext=True, pathGlobFilter=pattern)
-    return _as_files(texts.selectExpr("_metadata.file_path AS path", "value"))
-
-
 def cut_into_pieces(
     files: DataFrame, min_bytes: int = 1 << 20, records_per_piece: int = RECORDS_PER_PIECE
 ) -> DataFrame:
@@ -88,10 +50,11 @@ def cut_into_pieces(
     )
 
 
-def files_of_kind(files: DataFrame, kind: RecordKind) -> DataFrame:
-    """The rows of a table of files that are extracts of this kind."""
-    prefix, suffix = kind.file_pattern.split("*")
-    return files.where(files.file_name.startswith(prefix) & files.file_name.endswith(suffix))
+def files_matching(files: DataFrame, *patterns: str) -> DataFrame:
+    """The rows of a table of files whose names match one of some globs made with ``*`` and ``?``."""
+    wildcards = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
+    matches = (F.col("file_name").like(pattern.translate(wildcards)) for pattern in patterns)
+    return files.where(reduce(or_, matches))
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -129,34 +92,27 @@ def bind_cells(files: DataFrame, fields: Iterable[str]) -> DataFrame:
     return split_records(located).selectExpr("file_name", *cells)
 
 
-def typed_records(files: DataFrame, kind: RecordKind) -> DataFrame:
+def typed_records(files: CsvFiles, kind: RecordKind) -> DataFrame:
     """One row per record: ``file_name`` and the kind's fields, null where missing or unreadable."""
     values = (
         f"{null_if_missing(name) if data_type == 'string' else parse_as(name, data_type)} AS {name}"
         for name, data_type in kind.fields.items()
     )
-    return bind_cells(files, kind.fields).selectExpr("file_name", *values)
-
+    return files.bind(kind.fields).selectExpr("file_name", *values)
 
-def read_history(spark: SparkSession, folder: str, kind: RecordKind) -> DataFrame:
-    """All records in a folder's extracts of one kind, typed. Repeated records stay."""
-    return typed_records(read_files(spark, folder, kind.file_pattern), kind)
 
-
-def fields_in_no_header(files: DataFrame, fields: Iterable[str]) -> list[str]:
-    """Those of the fields that not a single file has. Usually the first file settles it."""
-    headers = with_header(files).select("header")
-    unseen = sorted(fields)
-    while unseen and (found := headers.where(F.arrays_overlap("header", F.lit(unseen))).first()):
-        unseen = [name for name in unseen if name not in found.header]
-    return unseen
+def read_history(
+    spark: SparkSession, folder: str, kind: RecordKind, pattern: str | None = None
+) -> DataFrame:
+    """All records, typed, of the files that match a glob, by default the kind's. Repeats stay."""
+    return typed_records(read_files(spark, folder, pattern or kind.file_pattern), kind)
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Restore a table of archived files to a folder, each under its own name.
 
     Executors write the files. Each appears whole or not at all, so a retried task does no harm
-    and a stream that watches the folder never sees half a file.
+    and a stream that watches the folder never sees half a file. One that is there already stays.
     """
     uri = filesystem.make_folder(files.sparkSession, folder).replace("s3a://", "s3://", 1)
 
@@ -166,6 +122,8 @@ def unpack_files(files: DataFrame, folder: str) -> None:
             for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
                 if "/" in name or not name.strip("."):
                     raise ValueError(f"Not a plain file name: {name!r}")
+                if storage.get_file_info(f"{base}/{name}").type == FileType.File:
+                    continue
                 hidden = f"{base}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(hidden) as stream:
                     stream.write(text.as_buffer())

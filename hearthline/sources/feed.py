@@ -6,7 +6,7 @@ and the body is one complete JSON object. Its records are the objects in the bod
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.evaluation import fields_once
@@ -15,6 +15,8 @@ from hearthline.schemas import FEED_FIELD_NAMES, SALE_FIELDS
 
 NEXT_PAGE_KEY = "@odata.nextLink"
 
+_UNREADABLE = "unreadable_page"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -52,29 +54,45 @@ def decode_pages(pages: DataFrame, record_type: str = "struct<>") -> DataFrame:
     )
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages that give no records, as they were stored, with the ``problem`` of each."""
-    problem = """CASE WHEN http_status IS DISTINCT FROM 200 THEN 'error response'
-                      WHEN body IS NULL THEN 'no body'
-                      ELSE 'not a complete JSON object' END AS problem"""
-    return decode_pages(pages).where("NOT readable").select(*pages.columns, F.expr(problem))
-
-
-def feed_records(
-    pages: DataFrame, fields: Mapping[str, str] = SALE_FIELDS, keep: Iterable[str] = ()
+def sift_pages(
+    pages: DataFrame,
+    fields: Mapping[str, str] = SALE_FIELDS,
+    wanted: Column | None = None,
+    keep: Iterable[str] = (),
 ) -> DataFrame:
-    """One typed row per record of the readable pages.
+    """Decode each page once, into a row per wanted record or a single row if it is unreadable.
 
-    Every field is read as text first, because the feed sends numbers both bare and quoted. Absent,
-    empty and unreadable values become null; undeclared fields are dropped.
+    Store the result, and take ``feed_records`` and ``unreadable_pages`` from that. Every field is
+    read as text first, because the feed sends numbers both bare and quoted. Absent, empty and
+    unreadable values become null; undeclared fields are dropped.
 
     Args:
         pages: Batch or streaming pages.
         fields: The fields to read, with their types.
-        keep: Page columns to repeat on each record.
+        wanted: A condition on those fields. By default all records are wanted.
+        keep: Page columns to repeat on each row.
     """
-    keep = list(keep)
+    keep = [*keep, _UNREADABLE]
+    problem = """CASE WHEN http_status IS DISTINCT FROM 200 THEN 'error response'
+                      WHEN body IS NULL THEN 'no body'
+                      ELSE 'not a complete JSON object' END AS problem"""
     texts = ", ".join(f"{name}: string" for name in FEED_FIELD_NAMES if name.lower() in fields)
-    records = decode_pages(pages, f"struct<{texts}>").select(*keep, F.inline("records"))
     values = (f"{parse_as(name, data_type)} AS {name}" for name, data_type in fields.items())
-    return records.selectExpr(*keep, *values)
+    sifted = (
+        decode_pages(pages, f"struct<{texts}>")
+        .withColumn(_UNREADABLE, F.when(~F.col("readable"), F.struct(*pages.columns, F.expr(problem))))
+        .where("NOT readable OR size(records) > 0")
+        .select(*keep, F.inline_outer("records"))
+        .selectExpr(*keep, *values)
+    )
+    return sifted if wanted is None else sifted.where(F.col(_UNREADABLE).isNotNull() | wanted)
+
+
+def feed_records(sifted: DataFrame) -> DataFrame:
+    """The typed records among the rows of ``sift_pages``."""
+    return sifted.where(F.col(_UNREADABLE).isNull()).drop(_UNREADABLE)
+
+
+def unreadable_pages(sifted: DataFrame) -> DataFrame:
+    """The pages among the rows of ``sift_pages``, as they were stored, with the ``problem`` of each."""
+    return sifted.where(F.col(_UNREADABLE).isNotNull()).select(f"{_UNREADABLE}.*")

@@ -49,6 +49,14 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def write_text_at_once(spark: SparkSession, location: str, text: str) -> None:
+    """Like ``write_text`` for a new file, which appears whole or not at all."""
+    write_text(spark, f"{location}.pending", text)
+    filesystem, path = locate(spark, location)
+    if not filesystem.rename(path.suffix(".pending"), path):
+        raise FileExistsError(location)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a file written by ``write_text``."""
     filesystem, path = locate(spark, location)

@@ -1,8 +1,9 @@
 """Repeatable upserts on plain Parquet folders."""
 
+import json
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +13,16 @@ from hearthline.operators.coercion import union_history
 from hearthline.operators.versions import latest_per_key
 from hearthline.sources import filesystem
 
-_FULL, _CHANGES = "full", "changes"
-
-
-class _Version(NamedTuple):
-    number: int
-    content: str
-    delivery: str
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, for one writer at a time.
 
-    Each upsert writes a new folder, ``<number>.<full|changes>.<delivery>``, that counts once it is
-    marked complete. So an upsert costs as much as its changes, a stopped one leaves the earlier
-    table readable, and a repeated one is recognized by its delivery name. After ``max_change_sets``
-    folders of changes the table is written out in full, which keeps reads short.
+    Each upsert writes a new folder, ``<number>.<full|changes>.<delivery>``, that counts once the note
+    ``_versions/<number>`` lists it. So a stopped upsert leaves the earlier table readable, and a
+    repeated one is recognized by its delivery name. After ``max_change_sets`` folders of changes the
+    table is written out in full, which keeps reads short. Notes are looked up by name and never
+    listed, so an upsert costs as much as its changes however many came before.
     """
 
     spark: SparkSession
@@ -38,21 +32,29 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._versions())
+        return self._has_version(1)
 
     def deliveries(self) -> list[str]:
-        """The names of the completed upserts, oldest first."""
-        return list(dict.fromkeys(version.delivery for version in self._versions()))
+        """The names of all completed upserts, oldest first. It reads every note."""
+        numbers = range(1, self._last_number() + 1)
+        return list(dict.fromkeys(self._version(number)["delivery"] for number in numbers))
 
     def has_delivery(self, delivery: str) -> bool:
         """Whether an upsert with this name has been completed."""
         if not re.fullmatch(r"[\w-]+", delivery):
             raise InputError(f"A delivery is named by letters, digits, _ and -, not {delivery!r}")
-        return delivery in self.deliveries()
+        attempts = filesystem.find(self.spark, f"{self.folder}/_deliveries/{delivery}", "*")
+        numbers = filter(self._has_version, (int(path.rpartition("/")[2]) for path in attempts))
+        return any(self._version(number)["delivery"] == delivery for number in numbers)
+
+    def current_folders(self) -> list[str]:
+        """The names of the newest full folder and the change sets after it. Others may be expired."""
+        number = self._last_number()
+        return self._version(number)["folders"] if number else []
 
     def read(self) -> DataFrame:
         """The rows as of now. Later upserts do not change the returned DataFrame."""
-        paths = [self._path(version) for version in self._current_versions()]
+        paths = [f"{self.folder}/{name}" for name in self.current_folders()]
         if not paths:
             raise MissingInputError(f"No table has been stored in {self.folder}")
         schema = self.spark.read.parquet(paths[0]).schema
@@ -70,9 +72,10 @@ class KeyedTable:
         """
         if self.has_delivery(delivery):
             return False
-        self._add_version(rows, _CHANGES if self.exists() else _FULL, delivery)
-        if len(self._current_versions()) > self.max_change_sets:
-            self._add_version(self.read(), _FULL, delivery)
+        earlier = self.current_folders()
+        self._add_version(rows, delivery, earlier)
+        if len(earlier) >= self.max_change_sets:
+            self._add_version(self.read(), delivery, [])
         return True
 
     def _newest(self, change_sets: list[DataFrame]) -> DataFrame:
@@ -82,22 +85,27 @@ class KeyedTable:
         numbered = (df.withColumn("_set", F.lit(index)) for index, df in enumerate(change_sets))
         return latest_per_key(union_history(numbered), self.keys, ["_set"]).drop("_set")
 
-    def _add_version(self, rows: DataFrame, content: str, delivery: str) -> None:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        path = self._path(_Version(number, content, delivery))
-        rows.write.mode("overwrite").parquet(path)
-        filesystem.mark(self.spark, path)
-
-    def _path(self, version: _Version) -> str:
-        return f"{self.folder}/{version.number:08d}.{version.content}.{version.delivery}"
-
-    def _versions(self) -> list[_Version]:
-        folders = filesystem.complete_folders(self.spark, self.folder)
-        names = (folder.rpartition("/")[2].split(".") for folder in folders)
-        return [_Version(int(number), content, delivery) for number, content, delivery in names]
-
-    def _current_versions(self) -> list[_Version]:
-        """The newest full version and the change sets after it. Older ones may be expired."""
-        versions = self._versions()
-        fulls = [index for index, version in enumerate(versions) if version.content == _FULL]
-        return versions[fulls[-1] :] if fulls else []
+    def _add_version(self, rows: DataFrame, delivery: str, on_top_of: list[str]) -> None:
+        number = self._last_number() + 1
+        name = f"{number:08d}.{'changes' if on_top_of else 'full'}.{delivery}"
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+        filesystem.mark(self.spark, f"{self.folder}/_deliveries/{delivery}", str(number))
+        note = json.dumps({"delivery": delivery, "folders": [*on_top_of, name]})
+        filesystem.write_text_at_once(self.spark, self._note(number), note)
+
+    def _last_number(self) -> int:
+        """Versions are numbered from 1 without gaps, so doubling and halving finds the last."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        numbers = range(beyond)
+        return bisect_left(numbers, True, beyond // 2 + 1, key=lambda n: not self._has_version(n)) - 1
+
+    def _has_version(self, number: int) -> bool:
+        return filesystem.exists(self.spark, self._note(number))
+
+    def _version(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._note(number)))
+
+    def _note(self, number: int) -> str:
+        return f"{self.folder}/_versions/{number:08d}"

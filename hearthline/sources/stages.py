@@ -25,7 +25,6 @@ MAX_ROWS_PER_FILE = 250_000
 WRITE_OPTIONS = CSV_DIALECT | {"maxRecordsPerFile": MAX_ROWS_PER_FILE}
 
 _SCHEMA_FILE = "_SCHEMA.json"
-_BIGINT_DIGITS = 18
 
 
 def write_stage(df: DataFrame, folder: str) -> None:
@@ -56,26 +55,3 @@ def read_stage(
     return stored.withColumns(
         {name: F.expr(parsing.null_if_missing(f"`{name}`")) for name in texts}
     )
-
-
-def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV from elsewhere, whose files share one header, inferring types in an extra pass.
-
-    A column becomes boolean, bigint or double if all its cells allow it. Unlike in Spark's own
-    inference, missing tokens do not turn a column of numbers into text.
-    """
-    texts = spark.read.csv(path, header=True, escape='"', multiLine=True)
-    names = [f"`{name}`" for name in texts.columns]
-    kinds = (
-        texts.selectExpr(f"posexplode(array({', '.join(names)})) AS (position, cell)")
-        .selectExpr("position", "cell", f"{parsing.cell_type('cell')} AS cell_type")
-        .groupBy("position")
-        .agg(F.expr(parsing.column_type("cell_type")), F.expr("max(length(cell))"))
-    )
-    values = [parsing.null_if_missing(name) for name in names]
-    for position, kind, width in kinds.collect():
-        if kind == "integer" and width <= _BIGINT_DIGITS:
-            values[position] = f"bigint({values[position]})"
-        elif kind in ("boolean", "double"):
-            values[position] = parsing.parse_as(names[position], kind)
-    return texts.selectExpr(*(f"{value} AS {name}" for value, name in zip(values, names)))

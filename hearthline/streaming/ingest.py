@@ -3,25 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.selection import RESIDENTIAL
-from hearthline.plans.extraction import filed_records
+from hearthline.functions.months import month_key
+from hearthline.operators.selection import RESIDENTIAL, is_of_kind
 from hearthline.schemas import SOLD
-from hearthline.sources.extract_files import cut_into_pieces, typed_records
-from hearthline.sources.feed import unreadable_pages
+from hearthline.sources.csv_files import CsvFiles
+from hearthline.sources.extract_files import typed_records
+from hearthline.sources.feed import feed_records, sift_pages, unreadable_pages
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.streaming.sinks import StreamJob
 
+_NO_MONTH = "unreadable"
+
 
 def ingest_feed(job: StreamJob, pages: DataFrame) -> StreamJob:
-    """Append closed sales to ``sales``, stored by month, and unreadable pages to ``quarantine``."""
-    job.append("quarantine", unreadable_pages(pages))
-    job.append(
-        "sales", filed_records(pages, SOLD, keep=("page_id",)), partition_by=["extract_month"]
-    )
+    """Append closed sales to ``sales`` and unreadable pages to ``quarantine``, decoding each once.
+
+    Both are views of the table ``feed``, which has a folder for each month and one for those pages.
+    """
+    sifted = sift_pages(pages, SOLD.fields, is_of_kind(SOLD), keep=["page_id"])
+    month = F.coalesce(month_key(SOLD.date_column), F.lit(_NO_MONTH))
+    job.append("feed", sifted.withColumn("extract_month", month), partition_by=["extract_month"])
+    in_no_month = F.col("extract_month") == _NO_MONTH
+    job.view("sales", lambda: feed_records(job.read("feed").where(~in_no_month)))
+    job.view("quarantine", lambda: unreadable_pages(job.read("feed").where(in_no_month)))
     return job
 
 
-def ingest_sale_files(job: StreamJob, files: DataFrame) -> StreamJob:
+def ingest_sale_files(job: StreamJob, files: CsvFiles) -> StreamJob:
     """Append the files' typed records to ``sales``, and note each file in the ``ledger``.
 
     A file enters the ledger only after its records are stored.
@@ -30,14 +38,11 @@ def ingest_sale_files(job: StreamJob, files: DataFrame) -> StreamJob:
     def store_records(batch: DataFrame, _: KeyedTable, batch_id: int) -> DataFrame:
         # A replayed batch has the same number and files, and so replaces its own earlier attempt.
         folder = f"{job.output_dir}/sales/batch={batch_id}"
-        # Dealing out pieces shares the parsing of a large file and gathers many small ones.
-        pieces = cut_into_pieces(batch).repartition(job.spark.sparkContext.defaultParallelism)
-        records = typed_records(pieces, SOLD)
-        records.write.mode("overwrite").parquet(folder)
-        return file_ledger(job.spark.read.schema(records.schema).parquet(folder))
-
-    ledger_schema = file_ledger(typed_records(files, SOLD)).schema
-    job.upsert("ledger", files, ["file_name"], store_records, ledger_schema)
+        batch.write.mode("overwrite").parquet(folder)
+        return file_ledger(job.spark.read.schema(batch.schema).parquet(folder))
+
+    records = typed_records(files, SOLD)
+    job.upsert("ledger", records, ["file_name"], store_records, file_ledger(records).schema)
     return job
 
 

@@ -1,6 +1,7 @@
 """Validating and monitoring sales as they arrive."""
 
 import json
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -41,14 +42,21 @@ def raise_outlier_alerts(job: StreamJob, sales: DataFrame, earlier_sales: DataFr
     """Append a row to ``alerts`` for each value of a clean sale that lies beyond fixed fences.
 
     The fences come from the clean ones among ``earlier_sales`` when the job first starts. They are
-    stored with it, so that a restart judges by the same ones.
+    stored with it, so that a restart judges by the same ones. The size of that baseline is stored
+    too, and a restart that finds it changed logs a warning.
     """
-    note = f"{job.output_dir}/fences"
+    note, baseline_rows = f"{job.output_dir}/fences", earlier_sales.count()
     if not filesystem.exists(job.spark, f"{note}/{filesystem.COMPLETE}"):
         fitted = {name: asdict(fence) for name, fence in iqr_fences(clean(earlier_sales)).items()}
-        filesystem.write_text(job.spark, f"{note}/fences.json", json.dumps(fitted, indent=2))
+        content = json.dumps({"baseline_rows": baseline_rows, "fences": fitted}, indent=2)
+        filesystem.write_text(job.spark, f"{note}/fences.json", content)
         filesystem.mark(job.spark, note)
     stored = json.loads(filesystem.read_text(job.spark, f"{note}/fences.json"))
-    fences = {name: Fences(**values) for name, values in stored.items()}
+    if stored["baseline_rows"] != baseline_rows:
+        logging.getLogger(__name__).warning(
+            "The fences in %s rest on %d earlier rows, of which there are now %d",
+            note, stored["baseline_rows"], baseline_rows,
+        )
+    fences = {name: Fences(**values) for name, values in stored["fences"].items()}
     job.append("alerts", outlier_alerts(clean(sales), fences, keep=["listingkey", "closedate"]))
     return job

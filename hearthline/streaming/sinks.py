@@ -12,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hearthline.sources.keyed_table import KeyedTable
+from hearthline.workspace import is_local
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,10 +33,20 @@ class StreamJob:
         output_dir: A folder on shared storage.
         interval: How often to look for new input, such as ``"1 minute"``. Without it the job takes
             in what is available and then ends, which suits a scheduler.
+        state_partitions: Over how many tasks to spread state. The first start fixes this for good,
+            so choose it for the keys of years to come. The default is the session's number of
+            shuffle partitions, or, if a local session sets none, its number of cores.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+    ):
         self.spark = spark
+        self._state_partitions = state_partitions
         self.output_dir = output_dir
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -85,6 +97,10 @@ class StreamJob:
         self._readers[name] = read
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(write))
 
+    def view(self, name: str, read: Callable[[], DataFrame]) -> None:
+        """Offer a part of one of the job's tables under a name of its own."""
+        self._readers[name] = read
+
     def wait(self) -> "StreamJob":
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
@@ -113,20 +129,30 @@ class StreamJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")
-        # State is partitioned once and for all, without adaptive execution. A number that follows
-        # the size of the cluster suits it better than Spark's fixed default.
-        cores = self.spark.sparkContext.defaultParallelism
-        with self._by_default({"spark.sql.shuffle.partitions": str(cores)}):
+        if self._state_partitions:
+            partitioning = self._with_settings({_PARTITIONS: str(self._state_partitions)})
+        else:
+            cores = {_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
+            partitioning = self._by_default(cores if is_local(self.spark) else {})
+        with partitioning:
             self.queries.append(writer.trigger(**self._trigger).start())
 
+    def _by_default(self, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+        """Fill in the settings that the session leaves open."""
+        conf = self.spark.conf
+        return self._with_settings({k: v for k, v in settings.items() if conf.get(k, None) is None})
+
     @contextmanager
-    def _by_default(self, settings: Mapping[str, str]) -> Iterator[None]:
-        """Fill in settings that the session leaves open. A query copies them when it starts."""
-        unset = [key for key in settings if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, settings[key])
+    def _with_settings(self, settings: Mapping[str, str]) -> Iterator[None]:
+        """Change settings for a while. A query copies them when it starts."""
+        earlier = {key: self.spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            self.spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                self.spark.conf.unset(key)
+            for key, value in earlier.items():
+                if value is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, value)

@@ -1,6 +1,5 @@
 from datetime import date, datetime
 
-from hearthline.operators.features import engineer
 from hearthline.plans.incremental import CountyMonthSummary, CurrentSales, merge_outcomes
 from hearthline.queries.ingestion import merge_feed_into_sales, refresh_county_months
 from tests.support import FEED_SALE, body, pages, rows_of, sales
@@ -9,10 +8,8 @@ from tests.support import FEED_SALE, body, pages, rows_of, sales
 def test_merging_pages_into_current_sales(spark, tmp_path):
     current = CurrentSales(spark, str(tmp_path))
     seen_later = {"listingkey": 3, "extracted_at": datetime(2026, 9, 1)}
-    current.merge_history(
-        sales(spark, {}, {"closeprice": 1}, {"listingkey": 2}, seen_later, {"listingkey": None})
-    )
-    before = current.table.read()
+    history = sales(spark, {}, {"closeprice": 1}, {"listingkey": 2}, seen_later, {"listingkey": None})
+    current.merge_history(history, "history")
     prices = {1: 750_000, 2: None, 3: 5, 4: 6, None: 7}
     records = [
         FEED_SALE | {"ListingKey": key, "ClosePrice": price} for key, price in prices.items()
@@ -22,7 +19,7 @@ def test_merging_pages_into_current_sales(spark, tmp_path):
     current.merge_pages(fetched, "monday")
     merged = rows_of(current.table.read())
 
-    assert rows_of(merge_outcomes(before, current.table.read()).drop("closedate")) == [
+    assert rows_of(merge_outcomes(history, current.table.read()).drop("closedate")) == [
         (1, 750_000, "unchanged"),
         (2, None, "updated"),
         (3, 750_000, "unchanged"),
@@ -36,18 +33,21 @@ def test_merging_pages_into_current_sales(spark, tmp_path):
 
 def test_deliveries_add_up_once_and_touch_only_their_months(spark, tmp_path):
     summary = CountyMonthSummary(spark, str(tmp_path))
-    old_month = {"closedate": date(2025, 5, 1), "livingarea": None}
-    summary.add(engineer(sales(spark, {}, old_month | {"closeprice": 10})), "first")
-    late = engineer(sales(spark, old_month | {"closeprice": 30}, old_month | {"closeprice": None}))
+    dates = "listingcontractdate", "purchasecontractdate", "closedate"
+    old_month = dict.fromkeys(dates, date(2025, 5, 1)) | {"livingarea": None}
+    late = old_month | {"extracted_at": datetime(2026, 4, 2)}
+    earlier = [{}, old_month | {"closeprice": 10}]
+    summary.refresh(sales(spark, *earlier), "2026-01-01")
+    history = sales(spark, *earlier, late | {"closeprice": 30}, late | {"closeprice": None})
 
-    assert summary.add(late, "second")
-    assert not summary.add(late, "second")
+    assert summary.refresh(history, "2026-04-01")
+    assert not summary.refresh(history, "2026-04-01")
 
-    assert rows_of(summary.read()) == [
+    assert rows_of(summary.read("2026-04-01")) == [
         ("Alder", "2025-05", 3, 2, 20, None),
         ("Alder", "2026-02", 1, 0, 750_000, 500),
     ]
-    [changes] = tmp_path.glob("*.second")
+    [changes] = tmp_path.glob("totals/*.changes.*")
     assert rows_of(spark.read.parquet(str(changes)), "yrmo") == [("2025-05",)]
 
 
@@ -58,13 +58,29 @@ def test_a_later_merge_into_the_same_folder_picks_up_new_pages(spark, tmp_path):
         fetched.write.mode("append").parquet(f"{tmp_path}/feed_pages.parquet")
         merged = merge_feed_into_sales(spark, str(tmp_path), f"{tmp_path}/output")
     outcomes = rows_of(merged, "listingkey", "outcome")
-    assert outcomes == [(1, "unchanged"), (2, "unchanged"), (3, "inserted")]
+    assert outcomes == [(1, "unchanged"), (2, "inserted"), (3, "inserted")]
+
+    later_rows = sales(spark, {"listingkey": 2, "closeprice": 1}, {"listingkey": 4})
+    later_rows.write.mode("append").parquet(f"{tmp_path}/sold_history.parquet")
+    for _ in range(2):
+        merged = merge_feed_into_sales(spark, str(tmp_path), f"{tmp_path}/output")
+        outcomes = rows_of(merged, "listingkey", "outcome")
+        assert outcomes == [(1, "unchanged"), (2, "updated"), (3, "inserted"), (4, "unchanged")]
 
 
-def test_a_later_refresh_does_not_count_the_history_again(spark, tmp_path):
-    for month in (3, 4):
-        extract = sales(spark, {"extracted_at": datetime(2026, month, 3)})
-        extract.write.mode("append").parquet(f"{tmp_path}/sold_history.parquet")
-        since = f"2026-0{month}-01"
-        summary = refresh_county_months(spark, str(tmp_path), f"{tmp_path}/output", since)
-    assert rows_of(summary, "sale_count", "added_count") == [(2, 1)]
+def test_any_later_refresh_equals_a_full_recomputation(spark, tmp_path):
+    # Per run: the month and price of a new extract, the month of `since`, and what must come out.
+    runs = [
+        (3, 10, 3, (1, 1, 10)),
+        (4, 20, 3, (2, 2, 15)),
+        (None, None, 4, (2, 1, 15)),
+        (5, 30, 6, (3, 0, 20)),
+        (3, 60, 2, (4, 4, 30)),
+        (3, 30, 5, (5, 1, 30)),
+    ]
+    for month, price, since, expected in runs:
+        if month:
+            extract = sales(spark, {"extracted_at": datetime(2026, month, 3), "closeprice": price})
+            extract.write.mode("append").parquet(f"{tmp_path}/sold_history.parquet")
+        summary = refresh_county_months(spark, str(tmp_path), f"{tmp_path}/out", f"2026-0{since}-01")
+        assert rows_of(summary, "sale_count", "added_count", "mean_closeprice") == [expected]

@@ -5,19 +5,22 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from hearthline.audits.columns import describe_columns
 from hearthline.errors import MissingInputError
+from hearthline.queries.ingestion import load_sold_files
 from hearthline.schemas import SOLD
+from hearthline.sources import csv_files
+from hearthline.sources.csv_files import read_files
 from hearthline.sources.extract_files import (
     cut_into_pieces,
-    fields_in_no_header,
-    files_of_kind,
-    read_files,
+    files_matching,
     read_history,
     split_records,
     typed_records,
     unpack_files,
 )
-from tests.support import files, physical_plan, rows_of, settings
+from hearthline.sources.untyped import read_untyped
+from tests.support import assert_same_rows, files, physical_plan, rows_of, settings
 
 SHOWN = ("listingkey", "city", "closeprice")
 
@@ -35,6 +38,12 @@ def random_csv(seed, records):
     return cells, text.getvalue()
 
 
+def in_folder(spark, folder, texts, **options):
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return read_files(spark, str(folder), "*", **options)
+
+
 def test_any_well_formed_csv_is_split_into_its_cells(spark):
     made = {f"file{seed}": random_csv(seed, 50) for seed in range(40)}
     records = split_records(files(spark, {name: text for name, (_, text) in made.items()}))
@@ -43,20 +52,56 @@ def test_any_well_formed_csv_is_split_into_its_cells(spark):
     )
 
 
-def test_large_files_are_read_in_blocks_that_may_begin_inside_quotes(spark, tmp_path):
-    made = {
-        f"sold_{seed}.csv": random_csv(seed, records) for seed, records in enumerate([3, 2500, 900])
+@pytest.mark.parametrize("large_file_bytes", [1000, 10**9])
+def test_files_of_any_size_read_as_python_reads_them(spark, tmp_path, monkeypatch, large_file_bytes):
+    texts = {f"file{seed}": random_csv(seed, 3**seed)[1] for seed in range(8)}
+    texts["long cell"] = 'a,b\n1,"{}"\n2'.format("line\n\n" * 3000)
+    texts["broken header"] = 'a,"x\nnote",d\n' + "1,#y,3\n#4,,\n" * 2500
+    texts["stray quote"] = 'a,b,c\n1,5" pipe,2\n' + '3,"x\r\ny",4\n' * 5000
+    expected = [
+        (name, *(record.get(field) or "" for field in "abcd"))
+        for name, text in texts.items()
+        for record in csv.DictReader(io.StringIO(text, newline=""))
+    ]
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
+    small_parts = {
+        "spark.sql.files.maxPartitionBytes": 2000,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 700,
     }
-    many_lines = "line\n" * 3000
-    made["sold_long.csv"] = [["1", many_lines], ["2"]], f'a,b\n1,"{many_lines}"\n2'
-    for name, (_, text) in made.items():
-        (tmp_path / name).write_bytes(text.encode())
+    with settings(spark, small_parts):
+        records = in_folder(spark, tmp_path, texts).bind("abcd").fillna("")
+        assert ("Exchange" in physical_plan(records)) == (large_file_bytes == 1000)
+        assert_same_rows(rows_of(records), expected)
+
+
+def test_too_wide_a_header_is_an_error_and_not_cut_off(spark, tmp_path):
+    texts = {"wide": "a,b,c\n1,2,3"}
+    assert rows_of(in_folder(spark, tmp_path, texts, max_cells=3).bind("c")) == [("wide", "3")]
+    with pytest.raises(PySparkException, match="raise max_cells"):
+        in_folder(spark, tmp_path, texts, max_cells=2).bind("a").collect()
+
+
+def test_types_are_inferred_over_all_files(spark, tmp_path):
+    texts = {
+        "one": f"n,Price,Days on Market,big,a.b\r\n {2**63 - 1} ,3,x,{2**63},TRUE\r\n-2,N/A,y,1,\r\n",
+        "two": "price,unused,price\n3.0,,9\n",
+    }
+    table = read_untyped(in_folder(spark, tmp_path, texts))
+    assert rows_of(table, "n", "price") == [(None, 3), (-2, None), (2**63 - 1, 3)]
+    assert rows_of(describe_columns(table)) == [
+        ("a.b", "boolean", 3, 1, 1, None, None),
+        ("big", "double", 3, 2, 2, 1, 2**63),
+        ("days on market", "string", 3, 2, 2, None, None),
+        ("n", "integer", 3, 2, 2, -2, 2**63),
+        ("price", "double", 3, 2, 1, 3, 3),
+        ("unused", "empty", 3, 0, 0, None, None),
+    ]
+
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        pieces = read_files(spark, str(tmp_path), SOLD.file_pattern, max_whole_bytes=1000)
-        assert pieces.count() > 20
-        found = rows_of(split_records(pieces))
-    assert found == sorted((name, row) for name, (rows, _) in made.items() for row in rows)
+def test_an_archived_stray_stops_nothing(spark, tmp_path):
+    archive = files(spark, {"sold_1.csv": "ListingKey\n1", "old/notes.bak": "x"})
+    archive.write.parquet(f"{tmp_path}/extract_files.parquet")
+    assert rows_of(load_sold_files(spark, str(tmp_path)), "listingkey") == [(1,)]
 
 
 def test_long_archived_texts_are_cut_between_records(spark):
@@ -66,13 +111,14 @@ def test_long_archived_texts_are_cut_between_records(spark):
     assert rows_of(split_records(pieces), "cells") == sorted(zip(rows))
 
 
-def test_a_very_long_quoted_cell(spark):
+def test_a_very_long_quoted_cell(spark, tmp_path):
     note = 'a "b",\n' * 50_000
     text = 'City\n"{}"\n'.format(note.replace('"', '""'))
-    assert rows_of(typed_records(files(spark, {"f": text}), SOLD), "city") == [(note,)]
+    assert rows_of(split_records(files(spark, {"f": text})), "cells") == [([note],)]
+    assert rows_of(in_folder(spark, tmp_path, {"f": text}).bind(["city"])) == [("f", note)]
 
 
-def test_cells_bind_to_their_own_header(spark):
+def test_cells_bind_to_their_own_header(spark, tmp_path):
     texts = {
         "plain": "ListingKey,City,ClosePrice\n1,Alder,10\n",
         "reordered": "ClosePrice,Extra,ListingKey\r\n\r\n20,x,2\r\n20,x,2",
@@ -81,7 +127,8 @@ def test_cells_bind_to_their_own_header(spark):
         "header only": "ListingKey\n",
         "empty": "",
     }
-    assert rows_of(typed_records(files(spark, texts), SOLD), *SHOWN) == [
+    stored = in_folder(spark, tmp_path, texts)
+    assert rows_of(typed_records(stored, SOLD), *SHOWN) == [
         (1, "Alder", 10),
         (2, None, 20),
         (2, None, 20),
@@ -90,7 +137,7 @@ def test_cells_bind_to_their_own_header(spark):
         (5, None, None),
         (6, '5" pipe', 7),
     ]
-    assert fields_in_no_header(files(spark, texts), ["city", "latitude"]) == ["latitude"]
+    assert stored.fields_in_no_header(["city", "latitude"]) == ["latitude"]
 
 
 def test_files_are_found_by_name(spark, tmp_path):
@@ -102,7 +149,7 @@ def test_files_are_found_by_name(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == sorted(wanted + strays)
     assert rows_of(read_history(spark, str(tmp_path), SOLD), "file_name") == list(zip(wanted))
     assert "Exchange" not in physical_plan(read_history(spark, str(tmp_path), SOLD))
-    assert rows_of(files_of_kind(archive, SOLD), "file_name") == list(zip(wanted))
+    assert rows_of(files_matching(archive, SOLD.file_pattern), "file_name") == list(zip(wanted))
 
 
 def test_no_matching_file_is_an_error(spark, tmp_path):

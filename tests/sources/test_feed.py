@@ -1,7 +1,7 @@
 from datetime import date
 
 from hearthline.schemas import LISTING, SALE_FIELDS
-from hearthline.sources.feed import decode_pages, feed_records, unreadable_pages
+from hearthline.sources.feed import decode_pages, feed_records, sift_pages, unreadable_pages
 from tests.support import body, pages, rows_of
 
 WHOLE = body({"ListingKey": "1"})
@@ -28,14 +28,15 @@ DAMAGED = [
 
 def test_damaged_pages_are_quarantined_and_give_no_records(spark):
     stored = pages(spark, *DAMAGED)
-    assert feed_records(stored).count() == 0
-    assert [row.body for row in unreadable_pages(stored).orderBy("page_id").collect()] == DAMAGED
+    assert feed_records(sift_pages(stored)).count() == 0
+    set_aside = unreadable_pages(sift_pages(stored)).orderBy("page_id").collect()
+    assert [row.body for row in set_aside] == DAMAGED
 
 
 def test_an_error_status_makes_a_whole_body_unreadable(spark):
     refused = pages(spark, WHOLE).replace(200, 503, "http_status")
-    assert rows_of(unreadable_pages(refused), "problem") == [("error response",)]
-    assert feed_records(refused).count() == 0
+    assert rows_of(unreadable_pages(sift_pages(refused)), "problem") == [("error response",)]
+    assert feed_records(sift_pages(refused)).count() == 0
 
 
 def test_pages_without_records_are_readable(spark):
@@ -59,10 +60,10 @@ def test_records_are_conformed_to_the_declared_fields(spark):
         "SubdivisionName": "N/A",
     }
     stored = pages(spark, body(loose, {}))
-    records = feed_records(stored)
+    records = feed_records(sift_pages(stored))
 
     assert records.dtypes == list(SALE_FIELDS.items())
-    assert feed_records(stored, LISTING.fields).dtypes == list(LISTING.fields.items())
+    assert feed_records(sift_pages(stored, LISTING.fields)).dtypes == list(LISTING.fields.items())
     shown = "listingkey closeprice closedate livingarea viewyn city subdivisionname".split()
     assert rows_of(records, *shown) == [
         (None,) * 7,

@@ -1,7 +1,11 @@
+from pathlib import Path
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 
 from hearthline.errors import InputError, MissingInputError
+from hearthline.sources import filesystem
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.literals import literal_frame
 from tests.support import rows_of
@@ -47,6 +51,19 @@ def test_a_failed_upsert_leaves_the_table_readable_and_can_be_retried(spark, tab
     assert (rows_of(before), rows_of(table.read())) == ([("a", 1)], [("a", 2)])
 
 
+def test_an_upsert_does_not_go_through_past_versions(table, monkeypatch):
+    upsert(table, "first", a=1)
+    notes = Path(table.folder, "_versions")
+    for number in range(2, 3001):
+        (notes / f"{number:08d}").write_text((notes / "00000001").read_text())
+    monkeypatch.setattr(filesystem, "locate", Mock(wraps=filesystem.locate))
+
+    upsert(table, "second", a=2)
+
+    assert filesystem.locate.call_count < 70
+    assert table.current_folders() == ["00000001.full.first", "00003001.changes.second"]
+
+
 def test_misuse(table):
     with pytest.raises(MissingInputError):
         table.read()

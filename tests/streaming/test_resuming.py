@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from hearthline.queries import streams
 from hearthline.queries.catalog import all_queries, expected_sql
-from hearthline.sources.extract_files import stream_files
+from hearthline.sources.csv_files import stream_files
 from hearthline.sources.tables import stream_table
 from hearthline.streaming.ingest import ingest_sale_files
 from hearthline.streaming.sinks import StreamJob
@@ -86,3 +86,12 @@ def test_state_settings_do_not_leak_into_the_session(spark, tmp_path):
     with StreamJob(spark, str(tmp_path)).state_on_disk():
         assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert spark.conf.getAll == before
+
+
+def test_state_is_spread_as_the_job_asks(spark, data_dir, tmp_path):
+    job = StreamJob(spark, str(tmp_path), state_partitions=3)
+    counts = stream_table(spark, data_dir, "area_centers").groupBy("center_id").count()
+    job.upsert("counts", counts, ["center_id"])
+    job.wait()
+    assert len(list(tmp_path.glob("checkpoints/counts/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"

@@ -1,8 +1,11 @@
 """Every query with a fixed result against its SQL, on the sample tables."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from hearthline.queries.catalog import all_queries, expected_sql
+from hearthline.sources import feed
 from tests.support import assert_matches_sql, physical_plan
 
 ROW_MULTIPLYING_OR_SLOW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -36,3 +39,30 @@ def test_a_filter_on_neighborhoods_does_not_repeat_the_search(spark, data_dir):
 
 def test_feed_bodies_are_parsed_once(spark, data_dir):
     assert physical_plan(all_queries()["feed_pull_audit"](spark, data_dir)).count("from_json(") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "extract_month_sales", "extract_month_listings", "backfill_month_extracts",
+        "replace_extract_months", "feed_to_county_means", "merge_feed_into_sales",
+        "stream_feed_to_sales",
+    ],
+)
+def test_feed_jobs_decode_each_page_once(spark, data_dir, monkeypatch, name):
+    decoded, decode = spark.sparkContext.accumulator(0), feed.decode_pages
+
+    def count(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    counting = Mock(side_effect=lambda pages, kind: decode(pages.mapInArrow(count, pages.schema), kind))
+    monkeypatch.setattr(feed, "decode_pages", counting)
+    all_queries()[name](spark, data_dir).collect()
+    assert decoded.value == spark.read.parquet(f"{data_dir}/feed_pages.parquet").count()
+
+
+def test_spatial_features_do_not_search_again_for_their_result(spark, data_dir):
+    result = all_queries()["spatial_features_given_centers"](spark, data_dir)
+    assert "nearest_site(" not in physical_plan(result)

@@ -1,4 +1,6 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scratch_table_is_measured_and_ends_with_its_block(spark):
+    with store(spark.range(10).selectExpr("sequence(1, 500) AS numbers"), "lists") as stored:
+        folder = Path(urlparse(stored.folder.path).path)
+        assert folder.is_dir() and 40_000 < stored.memory_bytes < 41_000
+    assert not folder.exists() and folder.parent.is_dir()
+
+
 def test_a_checkpoint_measures_what_it_holds(spark):
     stored = checkpoint(
         spark.range(10).selectExpr("id", "repeat('x', 1000) AS text"), top=F.max("id")
