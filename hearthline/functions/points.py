@@ -3,18 +3,15 @@
 Point sets are arrays with one row per axis and one column per point.
 """
 
-import sys
 from operator import itemgetter
 
 import numpy as np
-from pyspark import cloudpickle
 
-# Send these few functions along with the task, so that executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from hearthline.functions.evaluation import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _MAX_DISTANCES_AT_ONCE = 1 << 15
-_MAX_SETTLING_ITERATIONS = 50
-_SETTLED_SAVING = 2e-4
 
 
 def unit_vectors(degrees: np.ndarray) -> np.ndarray:
@@ -72,9 +69,9 @@ def mean_shifts(totals: np.ndarray) -> tuple[np.ndarray, float]:
 def starting_centers(
     points: np.ndarray, weights: np.ndarray, count: int, seed: list[int]
 ) -> np.ndarray:
-    """Up to ``count`` centers for a weighted summary that is sorted along its first axis.
+    """Up to ``count`` of some weighted candidates, which are sorted along their first axis.
 
-    Greedy k-means++ (Arthur and Vassilvitskii, 2007) picks them, and Lloyd iterations settle them.
+    They are picked by greedy k-means++ (Arthur and Vassilvitskii, 2007).
     """
     random = np.random.default_rng(seed)
     chosen = [random.choice(len(weights), p=weights / weights.sum())]
@@ -94,15 +91,7 @@ def starting_centers(
         _, best, strip, shortened = max((outcome(t, reach) for t in trials), key=itemgetter(0))
         chosen.append(best)
         distance[strip] = shortened
-
-    centers = points[:, chosen]
-    for _ in range(_MAX_SETTLING_ITERATIONS):
-        totals = cluster_totals(points, weights, centers)
-        shifts, saving = mean_shifts(totals)
-        centers = centers + shifts
-        if saving <= _SETTLED_SAVING * totals[1].sum():
-            break
-    return centers
+    return points[:, chosen]
 
 
 def _beaten_in_box(sites: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -2,10 +2,11 @@
 
 A fit is the cheapest of several starts. With MLlib each start would scan the sales dozens of
 times, and it cannot continue from stored centers. Here all starts advance together, one Spark
-aggregation per Lloyd iteration, and few iterations are needed because each start has already
-converged on a fixed-size summary of the map. Only that summary and the centers are collected.
+aggregation over all points per Lloyd iteration. Their seeds come from k-means|| (Bahmani et al.,
+"Scalable K-Means++", 2012). Only its candidates, a fixed multiple of k, and centers are collected.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import InputError
-from hearthline.functions.points import cluster_totals, mean_shifts, starting_centers
-from hearthline.operators.nearest import MAX_SITES_PER_PASS
+from hearthline.functions.points import cluster_totals, mean_shifts, nearest_sites, starting_centers
+from hearthline.operators.nearest import MAX_SITES_PER_PASS, attach_nearest
 from hearthline.operators.selection import with_coordinates
 from hearthline.sources.literals import literal_frame
 from hearthline.workspace import Materialized, store
@@ -26,8 +27,10 @@ _AXES = ("latitude", "longitude")
 _TOTALS = ("weight", "cost", "north_offset", "east_offset")
 _CENTER_SCHEMA = "center_id bigint, latitude double, longitude double, member_count bigint"
 
-_SUMMARY_CELLS_PER_CENTER = 32
-_CELLS_PER_DEGREE = [2.0**power for power in (-9, -4, -2, *range(17))]
+_SEEDING_PASSES = 3
+_CANDIDATES_PER_CENTER_AND_PASS = 3
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ def sweep_neighborhoods(
     sizes: Sequence[int],
     seed: int = 42,
     restarts: int = 1,
-    tolerance: float = 0.001,
+    tolerance: float = 0.002,
     max_iterations: int = 300,
 ) -> DataFrame:
     """Fit k-means for several values of k in the same passes over the data.
@@ -69,28 +72,16 @@ def sweep_neighborhoods(
         seed: The same sales and seed give the same fit.
         restarts: Starts per size, of which the one with the lowest cost on all sales is kept.
         tolerance: A start stops once another iteration would save less than this share of its cost.
-        max_iterations: The most passes to make.
+        max_iterations: The most passes to make. Starts that they leave unsettled are logged.
 
     Returns:
         One row per ``k`` and center with members: ``center_id``, from 0 in latitude then longitude
         order, its position, ``member_count`` and ``cost``, the sum of their squared distances.
     """
     _check_model_size(sum(sizes) * restarts)
-    points = _weighted_points(df)
-    starts = list(product(sizes, range(restarts))) if points.rows else []
-    moving = dict(zip(starts, _seed_starts(points, starts, seed)))
-    fits = {}
-    for _ in range(max_iterations):
-        if not moving:
-            break
-        # Centers are put in id order before the pass, so that ties go to the lowest id.
-        ordered = [centers[:, np.lexsort(centers[::-1])] for centers in moving.values()]
-        for start, fit in zip(list(moving), _assign(points.frame, ordered)):
-            fits[start] = fit
-            shifts, saving = mean_shifts(fit.totals)
-            moving[start] = fit.centers + shifts
-            if saving <= tolerance * fit.cost:
-                del moving[start]
+    with _weighted_points(df) as points:
+        starts = list(product(sizes, range(restarts))) if points.rows else []
+        fits = _fit_starts(points.frame, starts, seed, tolerance, max_iterations) if starts else {}
 
     rows = []
     for size in sizes if fits else ():
@@ -111,10 +102,10 @@ def refine_centers(df: DataFrame, centers: DataFrame, iterations: int = 10) -> D
     _check_model_size(stored.num_rows)
     if not stored.num_rows:
         return literal_frame(df.sparkSession, [], _CENTER_SCHEMA)
-    points = _weighted_points(df).frame
-    [fit] = _assign(points, [np.stack([stored[axis].to_numpy() for axis in _AXES])])
-    for _ in range(iterations):
-        [fit] = _assign(points, [fit.centers + mean_shifts(fit.totals)[0]])
+    with _weighted_points(df) as points:
+        [fit] = _assign(points.frame, [np.stack([stored[axis].to_numpy() for axis in _AXES])])
+        for _ in range(iterations):
+            [fit] = _assign(points.frame, [fit.centers + mean_shifts(fit.totals)[0]])
     rows = (
         (key, *center[:3]) for key, center in zip(stored["center_id"].to_pylist(), fit.describe())
     )
@@ -134,49 +125,59 @@ def _weighted_points(df: DataFrame) -> Materialized:
     return store(points.sortWithinPartitions(F.expr("floor(latitude * 4)"), "longitude"), "points")
 
 
-def _summary(points: Materialized, max_cells: int) -> pa.Table:
-    """The weighted centroids of the finest grid with at most about ``max_cells`` cells in use."""
-    cells = points.frame
-    if points.rows > max_cells:
-        scales = F.explode(F.lit(_CELLS_PER_DEGREE)).alias("scale")
-        cell = "xxhash64(floor(latitude * scale), floor(longitude * scale))"
-        occupied = (
-            cells.select(*_AXES, scales)
-            .groupBy("scale")
-            .agg(F.expr(f"approx_count_distinct({cell}) AS cells"))
-        )
-        coarse_enough = (row.scale for row in occupied.collect() if row.cells <= max_cells)
-        scale = max(coarse_enough, default=_CELLS_PER_DEGREE[0])
-        # Nine decimals keep the order of float summation from changing the random choices.
-        centroid = (
-            F.expr(f"round(sum({axis} * weight) / sum(weight), 9) AS {axis}") for axis in _AXES
-        )
-        cells = cells.groupBy(*(F.floor(F.col(axis) * scale) for axis in _AXES)).agg(
-            *centroid, F.expr("sum(weight) AS weight")
-        )
-    return cells.select(*_AXES, "weight").toArrow().sort_by([(axis, "ascending") for axis in _AXES])
+def _fit_starts(
+    points: DataFrame,
+    starts: Sequence[tuple[int, int]],
+    seed: int,
+    tolerance: float,
+    max_iterations: int,
+) -> dict[tuple[int, int], _Clustering]:
+    """The last clustering of each size and attempt."""
+    candidates = _draw_candidates(points, max(size for size, _ in starts), seed)
+    weights = _assign(points, [candidates])[0].totals[0]
+    moving = {
+        (size, attempt): starting_centers(candidates, weights, size, [seed, attempt])
+        for size, attempt in starts
+    }
+    fits = {}
+    for _ in range(max_iterations):
+        # Centers are put in id order before the pass, so that ties go to the lowest id.
+        ordered = [centers[:, np.lexsort(centers[::-1])] for centers in moving.values()]
+        for start, fit in zip(list(moving), _assign(points, ordered)):
+            fits[start] = fit
+            shifts, saving = mean_shifts(fit.totals)
+            moving[start] = centers = fit.centers + shifts
+            if len(deserted := np.flatnonzero(fit.totals[0] == 0)):
+                worst_served = np.argsort(weights * nearest_sites(candidates, centers)[1])
+                centers[:, deserted] = candidates[:, worst_served[-len(deserted) :]]
+            elif saving <= tolerance * fit.cost:
+                del moving[start]
+        if not moving:
+            return fits
+    logger.warning("%d k-means starts had not settled after %d passes", len(moving), max_iterations)
+    return fits
 
 
-def _seed_starts(
-    points: Materialized, starts: Sequence[tuple[int, int]], seed: int
-) -> list[np.ndarray]:
-    """First centers for each size and attempt, one task apiece."""
-    if not starts:
-        return []
-    summary = _summary(points, _SUMMARY_CELLS_PER_CENTER * max(size for size, _ in starts))
-    cells = np.stack([summary[axis].to_numpy() for axis in _AXES])
-    weights = summary["weight"].to_numpy()
+def _draw_candidates(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Distinct points, drawn by their sales times their squared distance to those drawn before.
 
-    def seed_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in batch["id"].to_pylist():
-                size, attempt = starts[index]
-                centers = starting_centers(cells, weights, size, [seed, attempt])
-                yield pa.RecordBatch.from_pydict({"id": [index], "centers": [centers.tolist()]})
-
-    tasks = points.frame.sparkSession.range(len(starts), numPartitions=len(starts))
-    seeded = tasks.mapInArrow(seed_each, "id bigint, centers array<array<double>>").collect()
-    return [np.array(row.centers) for row in sorted(seeded)]
+    Each point waits an exponential time at that rate, and a pass takes the first to arrive. Hashing
+    the point makes the draw independent of the layout of the data.
+    """
+    per_pass, drawn = _CANDIDATES_PER_CENTER_AND_PASS * k, []
+    rated = points.withColumn("rate", F.col("weight"))
+    for number in range(_SEEDING_PASSES):
+        if number:
+            rows = ((at, *point) for at, point in enumerate(drawn))
+            sites = literal_frame(points.sparkSession, rows, "id int, latitude double, longitude double")
+            rate = F.expr("weight * squared_distance")
+            rated = attach_nearest(points, sites, "id").withColumn("rate", rate).where("rate > 0")
+        uniform = f"(xxhash64({seed}L, {number}, latitude, longitude) / pow(2, 64) + 0.5D)"
+        first = rated.orderBy(F.expr(f"-ln({uniform}) / rate"), *_AXES).select(*_AXES).take(per_pass)
+        drawn += first
+        if len(first) < per_pass:
+            break
+    return np.array(sorted(drawn)).T.copy()
 
 
 def _assign(points: DataFrame, center_sets: Sequence[np.ndarray]) -> list[_Clustering]:

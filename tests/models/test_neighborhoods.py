@@ -100,6 +100,14 @@ def test_more_starts_find_a_cheaper_fit(spark):
     assert many < one
 
 
+def test_dense_points_give_all_centers_and_a_stop_before_settling_is_reported(spark, caplog):
+    homes = located(spark, (34 + 0.0002 * np.random.default_rng(0).random((16_001, 2))).tolist())
+    assert neighborhoods.sweep_neighborhoods(homes, [500]).count() == 500
+    assert "not settled" not in caplog.text
+    neighborhoods.sweep_neighborhoods(homes, [500], max_iterations=1)
+    assert "not settled" in caplog.text
+
+
 def test_fewer_points_than_centers(spark):
     homes = located(spark, [(35, -118), (34, -119), (34, -119), (None, -118)])
     assert rows_of(neighborhoods.fit_neighborhoods(homes)) == [

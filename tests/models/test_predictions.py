@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from hearthline.models.bidding import backtest_bidding
 from hearthline.models.valuation import backtest_valuation
 from hearthline.queries.inputs import Tables
+from hearthline.queries.pricing import predict_above_asking, predict_close_price
+from hearthline.sources.stages import read_stage
 from tests.support import assert_same_rows, rates, rows_of, sales
 
 CUTOFF = date(2026, 1, 1)
@@ -72,3 +75,12 @@ def test_without_training_sales_predictions_are_null(spark):
     ):
         assert [row[-1] for row in rows_of(backtest.predictions)] == [None]
         assert set(backtest.scores.values()) == {None}
+
+
+@pytest.mark.parametrize("query", [predict_close_price, predict_above_asking])
+def test_predictions_are_stored_with_a_report_of_their_scores(spark, data_dir, tmp_path, query):
+    predictions = query(spark, data_dir, str(tmp_path))
+    [report_file] = tmp_path.glob("*/_REPORT.json")
+    scores = json.loads(report_file.read_text())
+    assert scores and all(np.isfinite(score) and score > 0 for score in scores.values())
+    assert read_stage(spark, str(report_file.parent)).count() == predictions.count()
