@@ -3,8 +3,9 @@
 Pairing all sales within the search radius would be quadratic in a city or a tower block. Three
 things keep the work proportional to the number of sales instead:
 
-* Sales at one spot on one day share a single search, and only the few of them that can win a tie
-  are candidates.
+* Sales at one spot on one day share their searches, and only the few of them that can win a tie
+  are candidates. Those whose listing has closed before share a *deep* search, which finds enough
+  candidates that each can drop its own listing's afterwards.
 * Where searches crowd, they are tried at a quarter of the radius first. One that finds enough
   candidates there is settled, since nothing further out can be nearer.
 * Searches meet candidates in an equi-join on map cell and period, so that only neighbors in both
@@ -27,7 +28,7 @@ from hearthline.workspace import Materialized, checkpoint, store
 SALE_COLUMNS = ("listingkey", "closedate", "latitude", "longitude", "price_per_sqft")
 
 _SPOT = ["latitude", "longitude", "day"]
-_SEARCH = [*_SPOT, "sold_before", "own_key"]
+_SEARCH = [*_SPOT, "is_deep", "own_lane"]
 _CELL = ["cell_x", "cell_y"]
 
 _ZOOM = 4
@@ -61,23 +62,30 @@ def comparable_sales(
     """
     distinct = with_values(engineered, *SALE_COLUMNS).select(*SALE_COLUMNS).distinct()
     stored = store(distinct.withColumn("day", F.unix_date("closedate")), "distinct-sales")
-    sales, busy_listings = _with_own_key(stored)
+    sales, busy_listings = _with_search_kind(stored)
     grid = _Grid(count, lookback_days, max_searches_per_cell, busy_listings).covering(stored.frame)
     searches = sales.select(*_SEARCH).where(f"day > {grid.first_day}").distinct()
     candidates = _candidates(stored.frame, count)
     found = grid.search(grid.on_map(searches), grid.on_map(candidates), radius_miles)
-    return join_lookup(sales, found, _SEARCH).selectExpr(
-        *SALE_COLUMNS,
-        "coalesce(comp_count, 0) AS comp_count",
-        "comp_price_per_sqft",
-        "farthest_miles",
+    others = "filter(coalesce(comps, array()), comp -> comp.comp_listingkey != listingkey)"
+    price_sum = "aggregate(comps.comp_price_per_sqft, 0D, (total, price) -> total + price)"
+    return (
+        join_lookup(sales, found, _SEARCH)
+        .selectExpr(*SALE_COLUMNS, f"slice({others}, 1, {count}) AS comps")
+        .selectExpr(
+            *SALE_COLUMNS,
+            "size(comps) AS comp_count",
+            f"try_divide({price_sum}, size(comps)) AS comp_price_per_sqft",
+            "array_max(comps.miles) AS farthest_miles",
+        )
     )
 
 
-def _with_own_key(sales: Materialized) -> tuple[DataFrame, tuple[int, ...]]:
-    """Add the listing that a sale's search must skip, which only matters if it closed before.
+def _with_search_kind(sales: Materialized) -> tuple[DataFrame, tuple[int, ...]]:
+    """Add how a sale avoids its own listing, which only matters if that closed before.
 
-    Also returns the few such listings that make up a large share of all sales.
+    Most do by a search that ``is_deep``. The few listings that make up a large share of all sales,
+    which are also returned, have their ``own_lane`` instead.
     """
     resold = (
         sales.frame.groupBy("listingkey")
@@ -89,12 +97,13 @@ def _with_own_key(sales: Materialized) -> tuple[DataFrame, tuple[int, ...]]:
         .where("first_day < last_day")
     )
     lookup = checkpoint(resold, busy=F.expr("collect_list(IF(is_busy, listingkey, NULL))"))
+    busy_listings = tuple(lookup.metrics["busy"])
     marked = join_lookup(sales.frame, lookup, ["listingkey"]).selectExpr(
         *sales.frame.columns,
-        "(day > first_day) IS TRUE AS sold_before",
-        "IF(day > first_day, listingkey, 0) AS own_key",
+        "(day > first_day AND NOT is_busy) IS TRUE AS is_deep",
+        f"IF(day > first_day, array_position({_array(busy_listings)}, listingkey), 0) AS own_lane",
     )
-    return marked, tuple(lookup.metrics["busy"])
+    return marked, busy_listings
 
 
 def _candidates(sales: DataFrame, count: int) -> DataFrame:
@@ -173,7 +182,8 @@ class _Grid:
             _within_cells(candidates, surroundings.distinct(), radius),
             radius / _ZOOM,
         )
-        settled = store(closer.where(f"comp_count = {self.count}"), "settled-searches").frame
+        is_full = f"size(comps) = IF(is_deep, 2, 1) * {self.count}"
+        settled = store(closer.where(is_full), "settled-searches").frame
         unsettled = searches.join(settled, _SEARCH, "left_anti")
         return settled.unionByName(self._compare(unsettled, candidates, radius))
 
@@ -193,11 +203,10 @@ class _Grid:
             array({self._period(earliest)}, {self._period(latest)}),
             transform({busy_days}, d -> 2 * d + 1)
         )"""
-        own_lane = f"IF(sold_before, array_position({_array(self.busy_listings)}, own_key), 0)"
         probes = (
             searches.selectExpr("*", f"explode({periods}) AS period")
             .selectExpr("*", f"explode(sequence(0L, {len(self.busy_listings)}L)) AS lane")
-            .where(f"lane = 0 OR lane != {own_lane}")
+            .where("lane = 0 OR lane != own_lane")
         )
         for axis in "xy":
             first, last = (_cell(f"{axis} {sign} {_reach(radius)}", radius) for sign in "-+")
@@ -215,27 +224,45 @@ class _Grid:
         )
 
     def _compare(self, searches: DataFrame, candidates: DataFrame, radius: float) -> DataFrame:
-        """Rank everything within the radius, and summarize each search's nearest."""
+        """Rank everything within the radius, and list each search's nearest as ``comps``.
+
+        A deep search lists twice the count, but at most the count of any listing that a sale may
+        have to drop.
+        """
+        closeness = "miles", F.desc("comp_day"), "comp_listingkey", "comp_price_per_sqft"
+        place = F.row_number().over(Window.partitionBy(*_SEARCH).orderBy(*closeness))
+        in_listing = Window.partitionBy(*_SEARCH, "comp_listingkey").orderBy(*closeness)
+        filed = self._filed(candidates, radius)
+        plain = (
+            self._pairs(searches.where("NOT is_deep"), filed, radius)
+            .withColumn("place", place)
+            .where(f"place <= {self.count}")
+        )
+        deep = (
+            self._pairs(searches.where("is_deep"), filed, radius)
+            .withColumn("place", F.row_number().over(in_listing))
+            .where(f"place <= {self.count} OR lane > 0")
+            .withColumn("place", place)
+            .where(f"place <= {2 * self.count}")
+        )
+        comp = "struct(place, miles, comp_listingkey, comp_price_per_sqft)"
+        return (
+            plain.unionByName(deep)
+            .where(f"miles <= {double_literal(radius)}")
+            .groupBy(*_SEARCH)
+            .agg(F.expr(f"sort_array(collect_list({comp})) AS comps"))
+        )
+
+    def _pairs(self, searches: DataFrame, filed: DataFrame, radius: float) -> DataFrame:
+        """Each search with the candidates in its look-back that the map puts within the radius."""
         squared_on_map = "(comp_x - x) * (comp_x - x) + (comp_y - y) * (comp_y - y)"
         miles = haversine_miles(("latitude", "longitude"), ("comp_latitude", "comp_longitude"))
-        closeness = Window.partitionBy(*_SEARCH).orderBy(
-            "miles", F.desc("comp_day"), "comp_listingkey", "comp_price_per_sqft"
-        )
         return (
             self._probes(searches, radius)
-            .join(self._filed(candidates, radius), [*_CELL, "period", "lane"])
+            .join(filed, [*_CELL, "period", "lane"])
             .where(f"comp_day >= day - {self.lookback_days} AND comp_day < day")
             .where(f"{squared_on_map} <= pow({_reach(radius)}, 2)")
-            .where("NOT (sold_before AND comp_listingkey = own_key)")
             .withColumn("miles", miles)
-            .withColumn("place", F.row_number().over(closeness))
-            .where(f"place <= {self.count} AND miles <= {double_literal(radius)}")
-            .groupBy(*_SEARCH)
-            .agg(
-                F.expr("int(count(*)) AS comp_count"),
-                F.expr("avg(comp_price_per_sqft) AS comp_price_per_sqft"),
-                F.expr("max(miles) AS farthest_miles"),
-            )
         )
 
     def _period(self, day: str) -> str:

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from hearthline.operators import comparables
 from hearthline.operators.comparables import comparable_sales
 from hearthline.sources.literals import literal_frame
 from tests.support import assert_same_rows, great_circle_miles, rows_of
@@ -70,5 +71,27 @@ def test_the_look_back_runs_from_1_to_180_days(spark):
     assert rows_of(result, "comp_count", "comp_price_per_sqft") == [(2, 90.5)]
 
 
+def test_resales_on_one_spot_at_most_double_the_pairs(spark, monkeypatch):
+    joins, make_pairs = [], comparables._Grid._pairs
+
+    def recorded(*arguments):
+        joins.append(make_pairs(*arguments))
+        return joins[-1]
+
+    def pairs_compared(listings):
+        joins.clear()
+        comparable_sales(
+            spark.range(24_000).selectExpr(
+                f"id % {listings} AS listingkey",
+                "DATE '2025-01-01' + int(pmod(hash(id), 150)) AS closedate",
+                "34D AS latitude", "-118D AS longitude", "double(id) AS price_per_sqft",
+            )
+        )
+        return sum(join.count() for join in joins)
+
+    monkeypatch.setattr(comparables._Grid, "_pairs", recorded)
+    assert pairs_compared(12_000) <= 2 * pairs_compared(24_000)
+
+
 def test_no_sales(spark):
     assert comparable_sales(literal_frame(spark, [], SCHEMA)).isEmpty()
