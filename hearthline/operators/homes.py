@@ -54,7 +54,8 @@ def resale_gains(pairs: DataFrame) -> DataFrame:
     """The median resale ratio and the share of losses, per year of resale and whole years held."""
     periods = pairs.selectExpr(
         "year(closedate) AS year",
-        "int(floor(held_days / 365.25D)) AS held_years",
+        "int(timestampdiff(YEAR, to_timestamp_ntz(previous_date), to_timestamp_ntz(closedate)))"
+        " AS held_years",
         "resale_ratio",
     )
     return summarize_with_medians(

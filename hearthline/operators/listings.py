@@ -12,6 +12,9 @@ from hearthline.workspace import checkpoint, store
 
 ACTIVE = "Active"
 
+# The day on which a listing stopped waiting for an offer, or was last seen waiting.
+ENDED_ON = "coalesce(contracted_on, inactive_since, last_seen_on)"
+
 
 def listing_lifecycles(snapshots: DataFrame) -> DataFrame:
     """One row per listing with the earliest date of each milestone that any snapshot reports.
@@ -117,12 +120,11 @@ def time_to_contract_curve(snapshots: DataFrame) -> DataFrame:
     A listing that was withdrawn, or is still on the market, counts as waiting for as long as it
     was seen waiting.
     """
-    ended_on = "coalesce(contracted_on, inactive_since, last_seen_on)"
     endings = (
         listing_lifecycles(snapshots)
         .selectExpr(
             "year(listed_on) AS listing_year",
-            f"datediff({ended_on}, listed_on) AS duration_days",
+            f"datediff({ENDED_ON}, listed_on) AS duration_days",
             "contracted_on",
         )
         .where("duration_days >= 0")
@@ -143,11 +145,11 @@ def status_periods(snapshots: DataFrame) -> DataFrame:
     """Each listing's numbered periods of unchanged status and asking price.
 
     A window over a whole listing would put all its snapshots into one task. So runs are found
-    within each minute first, and only the first and last run of a minute, which may continue in
+    within each week first, and only the first and last run of a week, which may continue in
     another, go through the window that joins and numbers them.
     """
     is_inner = "run_no > 1 AND NOT is_last"
-    runs = checkpoint(_runs_per_minute(snapshots), inner=F.expr(f"count_if({is_inner})"))
+    runs = checkpoint(runs_per_week(snapshots), inner=F.expr(f"count_if({is_inner})"))
     outer_runs = _numbered(runs.frame.where(f"NOT ({is_inner})"))
     period = ["listingkey", "period_no", "state.mlsstatus", "state.listprice"]
     periods = outer_runs.groupBy(*period).agg(
@@ -158,49 +160,55 @@ def status_periods(snapshots: DataFrame) -> DataFrame:
     if not runs.metrics["inner"]:
         return periods
 
-    # A run between the first and last of its minute is a whole period; it only needs its number.
-    minute = ["listingkey", "day", "minute"]
+    # A run between the first and last of its week is a whole period; it only needs its number.
+    week = ["listingkey", "week"]
     offsets = outer_runs.where("run_no > 2").selectExpr(
-        *minute, "period_no - run_no AS periods_before"
+        *week, "period_no - run_no AS periods_before"
     )
-    inner_periods = join_lookup(runs.frame.where(is_inner), offsets, minute).selectExpr(
+    inner_periods = join_lookup(runs.frame.where(is_inner), offsets, week).selectExpr(
         "listingkey",
         "int(periods_before + run_no) AS period_no",
         "state.*",
         "day AS valid_from",
-        "day AS valid_to",
+        "next_day AS valid_to",
         "snapshots AS snapshot_count",
     )
     return periods.unionByName(inner_periods)
 
 
 def _numbered(outer_runs: DataFrame) -> DataFrame:
-    """Add each run's ``period_no`` and the ``next_day``, on which the following run starts."""
-    in_order = "OVER (PARTITION BY listingkey ORDER BY day, minute, run_no)"
-    # A minute's first run may continue the period before it; each of its other runs starts one.
+    """Add each run's ``period_no``, and the ``next_day`` of a week's last run."""
+    in_order = "OVER (PARTITION BY listingkey ORDER BY week, run_no)"
+    # A week's first run may continue the period before it; each of its other runs starts one.
     advance = f"IF(run_no = 1, int(state IS DISTINCT FROM lag(state) {in_order}), run_no - 1)"
-    return outer_runs.selectExpr(
-        "*", f"{advance} AS advance", f"IF(is_last, lead(day) {in_order}, day) AS next_day"
-    ).selectExpr("*", f"int(sum(advance) {in_order}) AS period_no")
+    following = {
+        "advance": F.expr(advance),
+        "next_day": F.expr(f"IF(is_last, lead(day) {in_order}, next_day)"),
+    }
+    return outer_runs.withColumns(following).selectExpr(
+        "*", f"int(sum(advance) {in_order}) AS period_no"
+    )
+
 
+def runs_per_week(snapshots: DataFrame) -> DataFrame:
+    """Runs of snapshots with the same ``state``, numbered within their listing and week.
 
-def _runs_per_minute(snapshots: DataFrame) -> DataFrame:
-    """Runs of snapshots with the same ``state``, numbered within their listing and minute."""
+    Each has the ``day`` on which it starts, and the ``next_day`` on which the week's next run does.
+    """
     moment, state = ["listingkey", "extracted_at"], ["mlsstatus", "listprice"]
-    minute = "PARTITION BY listingkey, day, minute"
-    in_order = f"OVER ({minute} ORDER BY extracted_at)"
+    in_order = "OVER (PARTITION BY listingkey, week ORDER BY extracted_at)"
+    next_day = "lead(day) OVER (PARTITION BY listingkey, week ORDER BY run_no)"
     return (
         latest_per_key(with_values(snapshots, "listingkey").select(*moment, *state), moment, state)
         .selectExpr(
             *moment,
-            "date(extracted_at) AS day",
-            "hour(extracted_at) * 60 + minute(extracted_at) AS minute",
+            "unix_date(date(extracted_at)) DIV 7 AS week",
             "struct(mlsstatus, listprice) AS state",
         )
         .selectExpr("*", f"int(state IS DISTINCT FROM lag(state) {in_order}) AS starts_run")
-        .selectExpr(
-            "*", f"sum(starts_run) {in_order} AS run_no", f"sum(starts_run) OVER ({minute}) AS runs"
-        )
-        .groupBy("listingkey", "day", "minute", "run_no", "state")
-        .agg(F.expr("count(*) AS snapshots"), F.expr("run_no = max(runs) AS is_last"))
+        .selectExpr("*", f"sum(starts_run) {in_order} AS run_no")
+        .groupBy("listingkey", "week", "run_no", "state")
+        .agg(F.expr("count(*) AS snapshots"), F.expr("date(min(extracted_at)) AS day"))
+        .selectExpr("*", f"{next_day} AS next_day")
+        .selectExpr("*", "next_day IS NULL AS is_last")
     )

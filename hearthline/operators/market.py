@@ -7,6 +7,7 @@ from hearthline.functions.months import month_end, month_key, month_number
 from hearthline.operators.quantiles import summarize_with_medians
 from hearthline.operators.rates import attach_rates, join_monthly_rate
 from hearthline.operators.selection import with_values
+from hearthline.operators.versions import latest_per_key
 
 COUNTY_MONTH = ("countyorparish", "yrmo")
 
@@ -95,27 +96,80 @@ def market_activity(engineered: DataFrame, snapshots: DataFrame, rates: DataFram
     return join_monthly_rate(months, rates)
 
 
-def months_of_supply(inventory: DataFrame, sales: DataFrame, trailing_months: int = 3) -> DataFrame:
+def months_of_supply(
+    inventory: DataFrame, sales: DataFrame, covered_months: DataFrame, trailing_months: int = 3
+) -> DataFrame:
     """How many months each county's month-end inventory would last at its recent pace of sales.
 
-    ``recent_sales`` are the closings of that month and the ones just before it. Without any, the
-    supply is null.
+    ``recent_sales`` are the closings in the ``months_counted``: those among that month and the ones
+    just before it that the history covers. Without any closing the supply is null, and month ends
+    that the history does not cover are left out.
+
+    Args:
+        inventory: The ``month_end_inventory``.
+        sales: Extracted sales. A listing counts once, as it was extracted last.
+        covered_months: Rows whose ``extract_month`` names a month for which sales were extracted.
     """
-    later_months = F.explode(F.sequence(F.col("month_no"), F.col("month_no") + trailing_months - 1))
-    pace = (
-        with_values(sales, "countyorparish", "closedate")
+    covered = covered_months.select(
+        month_number(F.expr("try_cast(extract_month || '-01' AS DATE)")).alias("month_no")
+    ).distinct()
+    closing = ["extracted_at", "closedate", "countyorparish"]
+    dated = with_values(sales, "countyorparish", "closedate").select("listingkey", *closing)
+    once_each = latest_per_key(with_values(dated, "listingkey"), ["listingkey"], closing)
+    closings = (
+        once_each.unionByName(dated.where("listingkey IS NULL"))
         .groupBy("countyorparish", month_number("closedate").alias("month_no"))
         .count()
-        .withColumn("month_no", later_months)
-        .groupBy("countyorparish", month_end(F.col("month_no")).alias("month_end"))
-        .agg(F.expr("sum(count) AS closings"))
-    )
-    return inventory.join(pace, ["countyorparish", "month_end"], "left").selectExpr(
-        "countyorparish",
-        "month_end",
-        "active_listings",
-        "coalesce(closings, 0) AS recent_sales",
-        f"active_listings * {trailing_months} / closings AS months_of_supply",
+        .join(covered, "month_no")
+    )
+
+    def in_later_months(monthly: DataFrame) -> DataFrame:
+        later = F.explode(F.sequence("month_no", F.col("month_no") + trailing_months - 1))
+        return monthly.withColumn("later", later).withColumn("month_end", month_end(F.col("later")))
+
+    pace = in_later_months(closings).groupBy("countyorparish", "month_end").sum("count")
+    spans = (
+        in_later_months(covered)
+        .groupBy("month_end")
+        .agg(F.expr("int(count(*)) AS months_counted"), F.expr("bool_or(later = month_no) AS covered"))
+        .where("covered")
+    )
+    return (
+        inventory.join(spans, "month_end")
+        .join(pace.toDF("countyorparish", "month_end", "sold"), ["countyorparish", "month_end"], "left")
+        .selectExpr(
+            "countyorparish",
+            "month_end",
+            "active_listings",
+            "coalesce(sold, 0) AS recent_sales",
+            "months_counted",
+            "active_listings * months_counted / sold AS months_of_supply",
+        )
+    )
+
+
+def rental_yield(sales: DataFrame, leases: DataFrame) -> DataFrame:
+    """Per county and year, twelve times the median monthly rent over the median price, by area.
+
+    Both inputs are engineered closings; a lease's price is its monthly rent. Where a county and
+    year has only one of the two, the other median and the yield are null.
+    """
+    place = ["countyorparish", "year"]
+    prices, rents = (
+        with_values(closings, *place, "price_per_sqft").selectExpr(*place, f"price_per_sqft AS {name}")
+        for closings, name in ((sales, "price_per_sqft"), (leases, "rent_per_sqft"))
+    )
+    medians = summarize_with_medians(
+        prices.unionByName(rents, allowMissingColumns=True),
+        by=place,
+        aggregates=[
+            F.expr("count(price_per_sqft) AS sale_count"),
+            F.expr("count(rent_per_sqft) AS lease_count"),
+        ],
+        median_of=["price_per_sqft", "rent_per_sqft"],
+    )
+    return medians.selectExpr(
+        "*", "try_divide(12 * median_rent_per_sqft, median_price_per_sqft) AS gross_yield"
     )
 
 

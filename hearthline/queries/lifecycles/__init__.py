@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.operators import homes, listings
-from hearthline.operators.selection import keep_property_type
+from hearthline.operators import homes, listings, spells
+from hearthline.operators.coercion import union_history
+from hearthline.operators.selection import keep_property_type, with_status
 from hearthline.operators.versions import reconcile_closings
 from hearthline.queries.inputs import Tables
+from hearthline.schemas import SOLD
 
 
 def listing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,16 @@ def resale_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_property_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the listings of one home across relistings and address spellings under one id."""
     return homes.link_listings(Tables(spark, data_dir).listings())
+
+
+def cumulative_days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each home's days on the market across relistings, until it sells."""
+    tables = Tables(spark, data_dir)
+    closings = union_history(
+        with_status(history, SOLD.status).select("listingkey")
+        for history in tables.histories().values()
+    )
+    [horizon] = tables.listings().selectExpr("date(max(extracted_at))").first()
+    return spells.cumulative_days_on_market(
+        tables.residential_listings(), link_property_listings(spark, data_dir), closings, horizon
+    )

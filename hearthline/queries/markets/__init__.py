@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.operators import market, offices, segments
+from hearthline.operators import market, offices, revisions, segments
+from hearthline.operators.features import engineer
+from hearthline.operators.quality import keep_valid
 from hearthline.operators.rates import attach_rate_in_force, with_monthly_payment
+from hearthline.operators.selection import keep_property_type
 from hearthline.queries.inputs import Tables
 from hearthline.queries.lifecycles import month_end_inventory
 
@@ -39,8 +42,20 @@ def market_activity_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def months_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell buyers' markets from sellers': how long each county's inventory would take to sell."""
-    inventory = month_end_inventory(spark, data_dir)
-    return market.months_of_supply(inventory, Tables(spark, data_dir).clean_sales())
+    inventory, tables = month_end_inventory(spark, data_dir), Tables(spark, data_dir)
+    return market.months_of_supply(inventory, tables.clean_sales(), tables.sales())
+
+
+def county_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set closed leases against home sales, giving each county's gross rental yield per year."""
+    tables = Tables(spark, data_dir)
+    leases = keep_valid(keep_property_type(tables.sales(), "ResidentialLease"))
+    return market.rental_yield(tables.engineered_sales(), engineer(leases))
+
+
+def county_month_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each county-month's figures as they stood, and how late and corrected sales moved them."""
+    return revisions.county_month_revisions(Tables(spark, data_dir).clean_sales())
 
 
 def price_cut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

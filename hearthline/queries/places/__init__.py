@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.models import neighborhoods
-from hearthline.operators import comparables, spatial
+from hearthline.operators import comparables, coordinates, spatial
+from hearthline.operators.coercion import union_history
+from hearthline.operators.selection import keep_property_type
 from hearthline.plans import stages
 from hearthline.queries.inputs import Tables, output_folder
+from hearthline.schemas import SOLD
 
 SWEPT_SIZES = (50, 100, 250, 500, 1000)
 
@@ -97,6 +100,19 @@ def price_by_coast_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.price_by_coast_distance(Tables(spark, data_dir).engineered_sales())
 
 
+def repair_sale_coordinates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store residential sales with bad coordinates mended from their own values, address or area."""
+    tables = Tables(spark, data_dir)
+    known = union_history(
+        history.select(*coordinates.PLACE_COLUMNS) for history in tables.histories().values()
+    )
+    sales = keep_property_type(tables.sales()).selectExpr(*SOLD.fields)
+    stored = stages.store_repaired(sales, known, output_folder(spark, output_dir, "repaired_sales"))
+    return stored.table.select("listingkey", "closedate", "coordinate_source", "latitude", "longitude")
+
+
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark each sale against the five nearest within a mile and the preceding 180 days."""
     return comparables.comparable_sales(Tables(spark, data_dir).engineered_sales())
