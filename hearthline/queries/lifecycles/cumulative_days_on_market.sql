@@ -5,10 +5,12 @@ closed AS (
 ),
 stays AS (
     SELECT home_id, listingkey, started, coalesce(contracted, deactivated, last_seen) AS ended,
-        least(ended, (SELECT max(extracted_at)::DATE FROM listing_history)) AS counted_until,
+        least(ended, horizon) AS counted_until,
         range(started - DATE '1970-01-01', counted_until - DATE '1970-01-01') AS days,
         (listingkey IN (FROM closed)) IS TRUE AS is_sold
-    FROM lives JOIN homes USING (listingkey) WHERE ended >= started
+    FROM lives JOIN homes USING (listingkey),
+        (SELECT max(extracted_at)::DATE AS horizon FROM listing_history)
+    WHERE ended >= started
 ),
 spells AS (
     SELECT *, row_number() OVER in_order AS place,
