@@ -43,7 +43,7 @@ def test_a_stopped_analysis_resumes_and_new_input_is_noticed(spark, tmp_path, in
     def report(stage):
         return json.loads((output / stage / "_REPORT.json").read_text())
 
-    def stop(*_):
+    def stop(*_, **settings):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
