@@ -63,7 +63,9 @@ class ChainCrf:
             ways = self.transitions + (emissions[at] + backward[at])[:, None, :]
             backward[at - 1] = np.logaddexp(ways[:, :, 0], ways[:, :, 1])
             total = np.logaddexp(*(forward[at] + backward[at]).T)
-            pair_counts += np.exp(forward[at - 1, :, None] + ways - total[:, None, None]).sum(axis=0)
+            pair_counts += np.exp(
+                forward[at - 1, :, None] + ways - total[:, None, None]
+            ).sum(axis=0)
         zero, one = (forward + backward).T
         return np.exp(one - np.logaddexp(zero, one)), pair_counts
 

@@ -22,5 +22,5 @@ def is_held_out() -> Column:
 
 
 def load_tokenizer(model_file: str | None = None) -> PieceModel:
-    """A SentencePiece model; by default ``TOKENIZER_FILE`` in the folder ``TOKENIZER_DIR`` names."""
+    """A SentencePiece model; by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``."""
     return load_piece_model(model_file or f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")

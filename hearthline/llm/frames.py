@@ -53,7 +53,7 @@ def bound_arrow_batches(spark: SparkSession) -> None:
 
 
 def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of whole rows, so that working memory does not follow batches."""
+    """Cut texts or lists into runs of whole rows, which bounds working memory."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return slices(np.maximum(measure(values).fill_null(0).to_numpy(), MIN_ROW_BYTES), chunk_bytes)
 

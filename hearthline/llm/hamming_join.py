@@ -83,8 +83,12 @@ class HammingJoin:
 
     def _links_to_centers(self, members: DataFrame, profiles: Materialized) -> Materialized:
         ranked = look_up(members, profiles.frame.select("node", "centrality"), "node")
-        centers = ranked.groupBy("key").agg(F.expr("max(struct(centrality, node)).node AS neighbor"))
-        pairs = look_up(members, centers, "key").where("node != neighbor").select("node", "neighbor")
+        centers = ranked.groupBy("key").agg(
+            F.expr("max(struct(centrality, node)).node AS neighbor")
+        )
+        pairs = look_up(
+            members, centers, "key"
+        ).where("node != neighbor").select("node", "neighbor")
         signed = _with_both(pairs.distinct(), profiles, "signature")
         close = signed.where(hamming_distance("own", "other") <= self.index.radius)
         with store(close.select("node", "neighbor"), "close-pairs") as candidates:
@@ -154,7 +158,9 @@ class HammingJoin:
         def link_tile(tile: pa.Table) -> pa.Table:
             return _spanning_links(tile, radius, percent)
 
-        return tiles.groupBy("pool", "low", "high").applyInArrow(link_tile, "node long, neighbor long")
+        return tiles.groupBy("pool", "low", "high").applyInArrow(
+            link_tile, "node long, neighbor long"
+        )
 
 
 def _labelled(rows: DataFrame, labels: Materialized) -> DataFrame:

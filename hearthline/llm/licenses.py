@@ -99,7 +99,7 @@ def _word_array(text_column: str, name: str) -> Column:
 
 
 def _gram_hashes(size: int) -> str:
-    """SQL for the hash of the run of ``size`` words from each word on. The last runs are shorter."""
+    """SQL for the hash of the run of ``size`` words from each word on, or of what is left."""
     following = "".join(f", get(words, at + {step})" for step in range(1, size))
     return f"transform(words, (word, at) -> xxhash64({size}, word{following}))"
 

@@ -64,7 +64,9 @@ class MultiIndex:
         """The chance that sets of just this similarity have signatures beyond the radius."""
         agree = percent / 100
         return sum(
-            math.comb(self.symbols, errors) * (1 - agree) ** errors * agree ** (self.symbols - errors)
+            math.comb(self.symbols, errors) * (1 - agree) ** errors * agree ** (
+                self.symbols - errors
+            )
             for errors in range(self.radius + 1, self.symbols + 1)
         )
 

@@ -94,7 +94,9 @@ class MergeOrder:
         if not all(part in ids for part in parts):
             raise ValueError(f"The piece {text!r} has a character that is no piece itself")
         while len(parts) > 1:
-            rank, at = min((ranks.get(a + b, _NEVER), i) for i, (a, b) in enumerate(pairwise(parts)))
+            rank, at = min(
+                (ranks.get(a + b, _NEVER), i) for i, (a, b) in enumerate(pairwise(parts))
+            )
             if rank == _NEVER:
                 return []
             steps.append((rank, ids[parts[0]], ids[parts[-1]]))
@@ -182,7 +184,7 @@ class PieceLattice:
 
 
 def _by_position(edges: Edges, is_cut: np.ndarray) -> Iterator[Edges]:
-    """Edges grouped by how far into their stretch they end, so that all stretches advance at once."""
+    """Edges grouped by how far into their stretch they end, so all stretches advance at once."""
     starts, ends, pieces = edges
     stretch_start = np.maximum.accumulate(np.arange(len(is_cut), dtype=np.int32) * is_cut)
     depths = ends - stretch_start[starts]

@@ -265,7 +265,7 @@ def redact_pii(
 ) -> DataFrame:
     """Replace what ``find_pii`` finds by tags such as ``[EMAIL]``, keeping all rows and columns.
 
-    Overlapping spans become one tag, that of the first. Other texts, null ones too, stay as they are.
+    Overlapping spans become one tag, that of the first. Other texts, null too, are unchanged.
     """
 
     def redact(texts: pa.Array) -> dict[str, list]:

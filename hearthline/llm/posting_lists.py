@@ -51,7 +51,7 @@ def match_windows(postings: PostingLists, items: Words, window: int | None, slop
 
 
 def _intersect(postings: PostingLists, phrases: np.ndarray, slop: int) -> Spans:
-    """All matches of phrases of one width. The rarest term proposes starts; the next rarest prune."""
+    """All matches of phrases of one width. The rarest term proposes starts; the others prune."""
     count, width = phrases.shape
     by_rarity = np.argsort(postings.lengths[phrases], axis=1, kind="stable")
     rarest = phrases[np.arange(count), by_rarity[:, 0]]

@@ -71,7 +71,9 @@ def add_features(docs: DataFrame, text_column: str = "text") -> DataFrame:
         length = shares(np.log1p(totals["words"]), math.log(_LONG_TEXT_WORDS))
         features = np.stack([*plain, *np.sqrt(plain), length], axis=1).ravel()
         wordless = pa.array(totals["words"] == 0)
-        return {"features": pa.FixedSizeListArray.from_arrays(features, FEATURE_COUNT, mask=wordless)}
+        return {
+            "features": pa.FixedSizeListArray.from_arrays(features, FEATURE_COUNT, mask=wordless)
+        }
 
     return add_fields(docs, text_of(text_column), quality_features, "features array<double>")
 

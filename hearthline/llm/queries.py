@@ -53,7 +53,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """Each document's words in ten-word passages of the benchmark, and the items that they hit."""
     index = build_index(read_documents(spark, data_dir))
     return find_contamination(index, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
@@ -131,14 +131,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, as learned from the labels of the documents that are not held out."""
+    """Each document's quality, as learned from the labels that are not held out."""
     labels = (
         read_table(spark, data_dir, "labels")
         .where(~is_held_out())
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"))
     )
-    featured = quality_ranking.add_features(read_documents(spark, data_dir).select("doc_id", "text"))
+    featured = quality_ranking.add_features(
+        read_documents(spark, data_dir).select("doc_id", "text")
+    )
     examples = store(featured.drop("text").join(labels, "doc_id", "left"), "quality-features").frame
     weights = quality_ranking.fit_weights(quality_ranking.preference_pairs(examples))
     ranked = quality_ranking.add_strength(examples, weights)
@@ -148,7 +150,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, on four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies, on four-word shingles, and whether it is kept."""
     return group_near_duplicates(read_documents(spark, data_dir), shingle_words=4).drop("row_key")
 
 

@@ -95,5 +95,5 @@ def write_shards(
 
 
 def rows_to_move(sharded: DataFrame, shards: int, key_column: str = "doc_id") -> DataFrame:
-    """The rows whose ``shard`` changes when there are ``shards`` shards, with their ``new_shard``."""
+    """The rows whose ``shard`` changes with ``shards`` shards, and their ``new_shard``."""
     return sharded.withColumn("new_shard", shard_of(key_column, shards)).where("new_shard != shard")

@@ -65,7 +65,9 @@ def page_records(
         "WARC-Target-URI": F.coalesce(url, F.format_string(f"{RECORD_ID_PREFIX}%s", "page_id")),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(is_revisit, F.format_string(f"<{RECORD_ID_PREFIX}%s>", "first_id")),
+        "WARC-Refers-To": F.when(
+            is_revisit, F.format_string(f"<{RECORD_ID_PREFIX}%s>", "first_id")
+        ),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": (F.length(http_header) + F.length(own_payload)).cast("string"),
     }

@@ -48,7 +48,9 @@ def test_a_stored_index_answers_in_blocks_and_never_across_documents(spark, tmp_
     columns = "doc_id", "item_id", "first_word", "last_word"
     exact = [(0, 1, 0, 1), (0, 1, 3, 4), (2, 2, 1, 1)]
     assert rows_of(search(index, items), *columns) == exact
-    assert rows_of(search(index, items, slop=1, max_block_bytes=50), *columns) == [*exact, (3, 1, 0, 2)]
+    assert rows_of(
+        search(index, items, slop=1, max_block_bytes=50), *columns
+    ) == [*exact, (3, 1, 0, 2)]
 
 
 def test_odd_rows_on_both_sides(spark):

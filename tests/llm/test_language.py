@@ -25,14 +25,18 @@ def labelled(spark, rows):
 def ranking(texts):
     letters = "".join(sign.lower()[0] if sign.isalpha() else " " for sign in " ".join(texts))
     padded = [f" {word} " for word in letters.split()]
-    grams = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter(
+        w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1)
+    )
     del grams[" "]
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:SIZE]
 
 
 def test_languages_and_scores_match_brute_force(spark, examples):
     profiles = {
-        lang: ranking(text for label, text in examples if label == lang) for lang, _ in examples[::5]
+        lang: ranking(
+            text for label, text in examples if label == lang
+        ) for lang, _ in examples[::5]
     }
     texts = [*ODD_TEXTS, "12 + 3", examples[0][1] * 200, *(text for _, text in examples[:20])]
     expected = []
@@ -41,7 +45,9 @@ def test_languages_and_scores_match_brute_force(spark, examples):
             (sum(abs(known.index(g) - at) if g in known else SIZE for at, g in enumerate(own)), lang)
             for lang, known in profiles.items()
         )
-        expected.append((doc_id, lang, 1 - distance / SIZE / len(own)) if own else (doc_id, "und", 0.0))
+        expected.append(
+            (doc_id, lang, 1 - distance / SIZE / len(own)) if own else (doc_id, "und", 0.0)
+        )
 
     rows = [*(row for row in examples if row[0] in profiles), (None, "unlabelled"), ("xx", None)]
     learned = learn_profiles(labelled(spark, rows), SIZE)
@@ -58,7 +64,9 @@ def test_ties_go_to_the_first_language_by_name(spark):
 def test_filtering_drops_other_scripts_and_keeps_rows_as_they_are(spark, examples):
     profiles = learn_profiles(labelled(spark, examples))
     lang, text = examples[0]
-    docs = documents(spark, [text, "Съешь ещё этих булок", "123", None]).withColumn("_score", F.lit(5))
+    docs = documents(
+        spark, [text, "Съешь ещё этих булок", "123", None]
+    ).withColumn("_score", F.lit(5))
     assert rows_of(keep_languages(docs, profiles)) == [(0, text, 5)]
     assert rows_of(keep_languages(docs, profiles, set(profiles.grams) - {lang})) == []
 

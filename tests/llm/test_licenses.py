@@ -33,7 +33,9 @@ def test_an_edited_notice_is_one_span_and_a_fragment_none(spark):
     notice = dict(NOTICES)["mit"]
     edited = notice.replace("any person", "any nice little person").replace("modify, ", "")
     texts = [f"See: {edited} end", f"{notice} {notice}", notice[:110]]
-    [(label, first, last, similarity)], twice, fragment = spans_of(scan_licenses(documents(spark, texts)))
+    [(label, first, last, similarity)], twice, fragment = spans_of(
+        scan_licenses(documents(spark, texts))
+    )
     assert (label, first, last) == ("mit", 1, 50) and 0.85 < similarity < 1
     assert twice == [("mit", 0, 48, 1.0), ("mit", 49, 97, 1.0)]
     assert fragment == []
@@ -43,7 +45,9 @@ def test_odd_repeated_and_no_rows_without_python(spark):
     texts = [*ODD_TEXTS, "MIT License", "MIT License", "no such thing"]
     docs = documents(spark, texts, [*range(8), None, None, None])
     scanned = scan_licenses(docs.withColumns({"n_words": F.lit("old"), "_words": F.lit(1)}))
-    assert rows_of(scanned.where("doc_id IS NULL"), "n_words", F.size("license_spans"), "_words") == [
+    assert rows_of(
+        scanned.where("doc_id IS NULL"), "n_words", F.size("license_spans"), "_words"
+    ) == [
         (2, 1, 1),
         (2, 1, 1),
         (3, 0, 1),

@@ -75,8 +75,12 @@ def test_families_around_the_threshold_match_brute_force(spark, tile_shingles):
 def test_the_threshold_itself_links_and_odd_texts_are_defined(spark):
     words, others, long_text = made_up_words(1, 104), made_up_words(2, 104), prose(3, 200_000)
     at_threshold = [" ".join(part) for part in (words, words[:84], others, others[:83])]
-    texts = [*at_threshold, None, "", " \n", "A  b", "a\tB", "É", "é", long_text, f"{long_text} more"]
-    groups = rows_of(group_near_duplicates(documents(spark, texts)), "doc_id", "n_shingles", "component_id")
+    texts = [
+        *at_threshold, None, "", " \n", "A  b", "a\tB", "É", "é", long_text, f"{long_text} more"
+    ]
+    groups = rows_of(
+        group_near_duplicates(documents(spark, texts)), "doc_id", "n_shingles", "component_id"
+    )
     assert [row[1] for row in groups] == [100, 80, 100, 79, 0, 0, 0, 1, 1, 1, 1, 199_996, 199_997]
     assert [row[2] for row in groups] == [0, 0, 2, 3, 4, 5, 6, 7, 7, 9, 10, 11, 11]
 
@@ -86,7 +90,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     docs = documents(spark, texts, [5, 2, 2, None, None, 5, 5, 7, 8])
     kept = drop_near_duplicates(docs.withColumns({"kept": F.lit("old"), "_row": F.lit(1)}))
     assert kept.columns == ["doc_id", "text", "kept", "_row"]
-    assert rows_of(kept, "doc_id", "text") == [(None, "alone"), (2, "copy"), (5, "twice"), (7, None), (8, None)]
+    assert rows_of(kept, "doc_id", "text") == [
+        (None, "alone"), (2, "copy"), (5, "twice"), (7, None), (8, None)
+    ]
 
 
 def test_an_empty_table(spark):

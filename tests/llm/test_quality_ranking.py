@@ -31,7 +31,9 @@ def test_the_weights_behind_noisy_preferences_are_recovered(spark):
 
 
 def test_pairs_grow_with_the_rarer_label_and_join_unlike_labels(spark):
-    examples = spark.range(3000).selectExpr("array(double(id)) AS features", "int(id >= 100) AS label")
+    examples = spark.range(3000).selectExpr(
+        "array(double(id)) AS features", "int(id >= 100) AS label"
+    )
     pairs = rows_of(preference_pairs(examples, draws=2))
     assert 100 < len(pairs) <= 200 and all(won >= 100 > lost for [won], [lost] in pairs)
 
@@ -41,7 +43,9 @@ def test_the_labels_decide_what_is_good(spark, shouting):
     texts = [prose(n, 60 + n).upper() if n % 4 == 0 else prose(n, 60 + n) for n in range(80)]
     truth = [shouting if n % 4 == 0 else 1 - shouting for n in range(80)]
     label = F.when(F.col("doc_id") % 7 > 0, F.get(F.lit(truth), F.col("doc_id").cast("int")))
-    predicted = in_order(classify(add_features(documents(spark, texts)).withColumn("label", label)), "predicted")
+    predicted = in_order(
+        classify(add_features(documents(spark, texts)).withColumn("label", label)), "predicted"
+    )
     assert np.mean(np.equal(predicted, truth)) >= 0.95
 
 

@@ -31,7 +31,9 @@ def random_field(seed):
 def path_scores(parameters, features):
     weights, transitions = parameters[:3], parameters[3:].reshape(2, 2)
     return {
-        path: features @ weights @ path + sum(transitions[step] for step in itertools.pairwise(path))
+        path: features @ weights @ path + sum(
+            transitions[step] for step in itertools.pairwise(path)
+        )
         for path in itertools.product((0, 1), repeat=len(features))
     }
 
@@ -56,7 +58,9 @@ def test_the_gradient_is_the_slope_of_the_likelihood():
             total += np.logaddexp.reduce(allowed) - np.logaddexp.reduce(list(scores.values()))
         return total
 
-    slopes = [(likelihood(parameters + d) - likelihood(parameters - d)) / 2e-6 for d in 1e-6 * np.eye(7)]
+    slopes = [
+        (likelihood(parameters + d) - likelihood(parameters - d)) / 2e-6 for d in 1e-6 * np.eye(7)
+    ]
     field = ChainCrf(parameters[:3], parameters[3:].reshape(2, 2))
     assert field.gradient(features, labels, OFFSETS) == pytest.approx(slopes, abs=1e-6)
 
@@ -111,4 +115,6 @@ def test_the_counting_rules_hold_at_their_edges(spark, model):
 @pytest.mark.parametrize("texts", [[], [None], ODD_TEXTS * 2])
 def test_odd_and_empty_tables_train_and_are_judged(spark, texts):
     docs = documents(spark, texts, [None] * len(texts)).withColumn("kept", F.lit("old"))
-    assert in_order(apply_quality_rules(docs, train_line_model(docs)), "kept") == [False] * len(texts)
+    assert in_order(
+        apply_quality_rules(docs, train_line_model(docs)), "kept"
+    ) == [False] * len(texts)

@@ -56,7 +56,9 @@ def test_odd_rows_are_stored_whole(spark, tmp_path):
     clashing = docs.withColumns({"shard": F.lit("old"), "Slot": F.lit("old"), "_range": F.lit(1)})
     stored = write_shards(clashing, str(tmp_path / "shards"), 4)
     assert_gapless(stored)
-    assert rows_of(stored, "doc_id", "text", "_range") == rows_of(clashing, "doc_id", "text", "_range")
+    assert rows_of(stored, "doc_id", "text", "_range") == rows_of(
+        clashing, "doc_id", "text", "_range"
+    )
 
 
 def test_an_empty_table_and_an_impossible_count(spark, tmp_path):

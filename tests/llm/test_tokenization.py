@@ -24,7 +24,9 @@ def model():
 def write_model(path, pieces):
     """A made-up unigram model from triples of text, score and kind."""
     entries = [
-        b"\x0a%c%s\x15%s\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        b"\x0a%c%s\x15%s\x18%c" % (
+            len(text.encode()), text.encode(), struct.pack("<f", score), kind
+        )
         for text, score, kind in [("<unk>", 0, 2), *pieces]
     ]
     path.write_bytes(b"".join(b"\x0a%c%s" % (len(entry), entry) for entry in entries))
