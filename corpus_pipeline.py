@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a ``benchmark`` item, or all of a shorter."""
+    """Drop documents with ten consecutive words of a ``benchmark`` item, or all of a shorter."""
     return drop_contaminated(spread_documents(docs), read_table(spark, sf_dir, "benchmark"))
 
 
