@@ -105,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("input", help="folder of CSV extracts and mortgage_rates.csv")
     analyze.add_argument("output", help="folder for the stage tables")
     analyze.add_argument("--sold-pattern", default=AnalysisSettings.sold_pattern, metavar="GLOB")
-    analyze.add_argument("--listing-pattern", default=AnalysisSettings.listing_pattern, metavar="GLOB")
+    analyze.add_argument(
+        "--listing-pattern", default=AnalysisSettings.listing_pattern, metavar="GLOB"
+    )
     analyze.add_argument(
         "--region",
         type=float,

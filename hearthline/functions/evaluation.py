@@ -17,5 +17,5 @@ def fields_once(struct: Column) -> Column:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with each task, so that executors need not have the package."""
+    """Send a module's functions with each task, so executors need not have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -169,11 +169,15 @@ def _draw_candidates(points: DataFrame, k: int, seed: int) -> np.ndarray:
     for number in range(_SEEDING_PASSES):
         if number:
             rows = ((at, *point) for at, point in enumerate(drawn))
-            sites = literal_frame(points.sparkSession, rows, "id int, latitude double, longitude double")
+            sites = literal_frame(
+                points.sparkSession, rows, "id int, latitude double, longitude double"
+            )
             rate = F.expr("weight * squared_distance")
             rated = attach_nearest(points, sites, "id").withColumn("rate", rate).where("rate > 0")
         uniform = f"(xxhash64({seed}L, {number}, latitude, longitude) / pow(2, 64) + 0.5D)"
-        first = rated.orderBy(F.expr(f"-ln({uniform}) / rate"), *_AXES).select(*_AXES).take(per_pass)
+        first = rated.orderBy(
+            F.expr(f"-ln({uniform}) / rate"), *_AXES
+        ).select(*_AXES).take(per_pass)
         drawn += first
         if len(first) < per_pass:
             break

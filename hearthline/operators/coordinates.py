@@ -50,7 +50,9 @@ def repair_coordinates(
     choices = dict(_OWN_POINTS)
     for source, key in _PLACE_KEYS.items():
         choices[source] = f"{source}_latitude", f"{source}_longitude"
-        located = join_lookup(located, _centers(points, lost, key).toDF(*key, *choices[source]), key)
+        located = join_lookup(
+            located, _centers(points, lost, key).toDF(*key, *choices[source]), key
+        )
 
     cases = " ".join(
         f"WHEN {region.holds(north, east)}"

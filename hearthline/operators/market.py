@@ -156,7 +156,9 @@ def rental_yield(sales: DataFrame, leases: DataFrame) -> DataFrame:
     """
     place = ["countyorparish", "year"]
     prices, rents = (
-        with_values(closings, *place, "price_per_sqft").selectExpr(*place, f"price_per_sqft AS {name}")
+        with_values(closings, *place, "price_per_sqft").selectExpr(
+            *place, f"price_per_sqft AS {name}"
+        )
         for closings, name in ((sales, "price_per_sqft"), (leases, "rent_per_sqft"))
     )
     medians = summarize_with_medians(

@@ -47,7 +47,9 @@ def cumulative_days_on_market(
         listed_on, listingkey AS last_listingkey,
         greatest(datediff(ended_on, listed_on), 0) AS last_listing_days, is_sold
     )"""
-    earlier_days = Window.partitionBy("home_id", "spell_no").orderBy("listed_on").rowsBetween(*_BEFORE)
+    earlier_days = Window.partitionBy(
+        "home_id", "spell_no"
+    ).orderBy("listed_on").rowsBetween(*_BEFORE)
     uncovered_from = F.greatest("listed_on", F.max("ended_on").over(earlier_days))
     return (
         _with_spell_no(stays)

@@ -88,8 +88,10 @@ def _name_of(source: str, rows: DataFrame) -> str:
 
 
 def merge_outcomes(history: DataFrame, after: DataFrame) -> DataFrame:
-    """Each current sale's closing: ``inserted``, ``updated`` or ``unchanged`` against the history."""
-    versions = history.selectExpr("listingkey", "extracted_at AS seen_at", "closedate", "closeprice")
+    """Each sale's closing: ``inserted``, ``updated`` or ``unchanged`` against the history."""
+    versions = history.selectExpr(
+        "listingkey", "extracted_at AS seen_at", "closedate", "closeprice"
+    )
     before = latest_per_key(with_values(versions, "listingkey"), ["listingkey"], _RECENCY)
     closing = "struct(closedate, closeprice)"
     outcome = f"""CASE WHEN earlier IS NULL THEN 'inserted'
@@ -153,7 +155,9 @@ class CountyMonthSummary:
                 F.expr("sum(sale_count) AS sale_count"),
                 F.sum(F.when(is_added, F.col("sale_count")).otherwise(0)).alias("added_count"),
                 F.expr("try_divide(sum(price_sum), sum(price_count)) AS mean_closeprice"),
-                F.expr("try_divide(sum(unit_price_sum), sum(unit_price_count)) AS mean_price_per_sqft"),
+                F.expr(
+                    "try_divide(sum(unit_price_sum), sum(unit_price_count)) AS mean_price_per_sqft"
+                ),
             )
         )
 
@@ -179,5 +183,7 @@ def _differences(
     if not table.exists():
         return rows
     stored = table.read() if scope is None else table.read().where(scope)
-    compared = rows.join(stored.selectExpr(*table.keys, f"{telling} AS stored"), [*table.keys], "full")
+    compared = rows.join(
+        stored.selectExpr(*table.keys, f"{telling} AS stored"), [*table.keys], "full"
+    )
     return compared.where(f"{telling} IS DISTINCT FROM stored").drop("stored")

@@ -23,7 +23,9 @@ def load_clean_sales(
     return _store_typed(clean(read_history(spark, input_dir, SOLD), region), folder)
 
 
-def load_without_schema(spark: SparkSession, input_dir: str, pattern: str, folder: str) -> JobResult:
+def load_without_schema(
+    spark: SparkSession, input_dir: str, pattern: str, folder: str
+) -> JobResult:
     """Combine the files that match a glob into a table of all their columns, in inferred types."""
     return _store_typed(read_untyped(read_files(spark, input_dir, pattern)), folder)
 

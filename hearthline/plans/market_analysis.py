@@ -163,7 +163,9 @@ def _analyze_sales(
             restarts=settings.restarts,
         )
         centers = spark.read.parquet(run.once("centers", fit))
-        run.once("spatial", partial(stages.store_spatial, engineered, centers, coast=settings.coast))
+        run.once(
+            "spatial", partial(stages.store_spatial, engineered, centers, coast=settings.coast)
+        )
 
     run_concurrently(
         spark,

@@ -52,7 +52,7 @@ def store_enriched(
 def store_repaired(
     sales: DataFrame, known: DataFrame, folder: str, region: quality.Region = quality.CALIFORNIA
 ) -> JobResult:
-    """Store sales with repaired coordinates as Parquet, ready for cleaning, and count each source."""
+    """Store sales with repaired coordinates as Parquet, and count each source."""
     repaired = repair_coordinates(sales, known, region)
     totals = {source: F.count_if(F.col("coordinate_source") == source) for source in SOURCES}
     _, counts = measure(repaired, lambda df: df.write.mode("overwrite").parquet(folder), **totals)
@@ -168,7 +168,9 @@ def store_spatial(
         rows_without_neighborhood=F.expr("count_if(micro_neighborhood_id IS NULL)"),
         rows_without_momentum=F.expr("count_if(price_momentum_lag1 IS NULL)"),
     )
-    return publish(located, folder, **counts, preview=report_rows(preview(located, _SPATIAL_PREVIEW)))
+    return publish(
+        located, folder, **counts, preview=report_rows(preview(located, _SPATIAL_PREVIEW))
+    )
 
 
 def store_backtest(backtest: Backtest, folder: str) -> JobResult:

@@ -144,7 +144,7 @@ def stage_csv_round_trip(
 def merge_feed_into_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the feed's closings into a table of one row per listing, and compare with the history."""
+    """Upsert the feed's closings into a table of one row per listing, and say what changed."""
     tables = Tables(spark, data_dir)
     current = incremental.CurrentSales(spark, output_folder(spark, output_dir, "current_sales"))
     current.merge_history(tables.sales())
@@ -160,6 +160,8 @@ def refresh_county_months(
     If there is no summary yet, it is first built from the older extracts.
     """
     history = Tables(spark, data_dir).sales()
-    summary = incremental.CountyMonthSummary(spark, output_folder(spark, output_dir, "county_months"))
+    summary = incremental.CountyMonthSummary(
+        spark, output_folder(spark, output_dir, "county_months")
+    )
     summary.refresh(history, since)
     return summary.read(since)

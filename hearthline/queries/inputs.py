@@ -55,7 +55,7 @@ class Tables:
         return spread_documents(cut_into_pieces(files_matching(self.archive(), kind.file_pattern)))
 
     def unpacked_files(self, *patterns: str) -> str:
-        """A scratch folder that holds, as files, the archived extracts that match one of the globs."""
+        """A scratch folder that holds, as files, the archived extracts that match some globs."""
         folder = ScratchFolder(self.spark, "extract-files").path
         unpack_files(files_matching(self.archive(), *patterns), folder)
         return folder

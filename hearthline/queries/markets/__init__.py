@@ -54,7 +54,7 @@ def county_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_month_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each county-month's figures as they stood, and how late and corrected sales moved them."""
+    """Show each county-month's figures as they stood, and how later extracts revised them."""
     return revisions.county_month_revisions(Tables(spark, data_dir).clean_sales())
 
 

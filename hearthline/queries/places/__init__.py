@@ -103,14 +103,16 @@ def price_by_coast_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_sale_coordinates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store residential sales with bad coordinates mended from their own values, address or area."""
+    """Store residential sales with bad coordinates mended from their values or address."""
     tables = Tables(spark, data_dir)
     known = union_history(
         history.select(*coordinates.PLACE_COLUMNS) for history in tables.histories().values()
     )
     sales = keep_property_type(tables.sales()).selectExpr(*SOLD.fields)
     stored = stages.store_repaired(sales, known, output_folder(spark, output_dir, "repaired_sales"))
-    return stored.table.select("listingkey", "closedate", "coordinate_source", "latitude", "longitude")
+    return stored.table.select(
+        "listingkey", "closedate", "coordinate_source", "latitude", "longitude"
+    )
 
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:

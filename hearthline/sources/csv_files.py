@@ -95,7 +95,9 @@ class CsvFiles:
     def fields_in_no_header(self, fields: Iterable[str]) -> list[str]:
         """Those of the fields that not a single file has. Usually the first file settles it."""
         headers, unseen = self.headers(), sorted(fields)
-        while unseen and (found := headers.where(F.arrays_overlap("header", F.lit(unseen))).first()):
+        while unseen and (
+            found := headers.where(F.arrays_overlap("header", F.lit(unseen))).first()
+        ):
             unseen = [name for name in unseen if name not in found.header]
         return unseen
 

@@ -51,7 +51,7 @@ def cut_into_pieces(
 
 
 def files_matching(files: DataFrame, *patterns: str) -> DataFrame:
-    """The rows of a table of files whose names match one of some globs made with ``*`` and ``?``."""
+    """The rows of a table of files whose names match some glob made with ``*`` and ``?``."""
     wildcards = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
     matches = (F.col("file_name").like(pattern.translate(wildcards)) for pattern in patterns)
     return files.where(reduce(or_, matches))

@@ -80,7 +80,9 @@ def sift_pages(
     values = (f"{parse_as(name, data_type)} AS {name}" for name, data_type in fields.items())
     sifted = (
         decode_pages(pages, f"struct<{texts}>")
-        .withColumn(_UNREADABLE, F.when(~F.col("readable"), F.struct(*pages.columns, F.expr(problem))))
+        .withColumn(
+            _UNREADABLE, F.when(~F.col("readable"), F.struct(*pages.columns, F.expr(problem)))
+        )
         .where("NOT readable OR size(records) > 0")
         .select(*keep, F.inline_outer("records"))
         .selectExpr(*keep, *values)
@@ -94,5 +96,5 @@ def feed_records(sifted: DataFrame) -> DataFrame:
 
 
 def unreadable_pages(sifted: DataFrame) -> DataFrame:
-    """The pages among the rows of ``sift_pages``, as they were stored, with the ``problem`` of each."""
+    """The pages among the rows of ``sift_pages``, as stored, with the ``problem`` of each."""
     return sifted.where(F.col(_UNREADABLE).isNotNull()).select(f"{_UNREADABLE}.*")

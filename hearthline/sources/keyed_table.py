@@ -48,7 +48,7 @@ class KeyedTable:
         return any(self._version(number)["delivery"] == delivery for number in numbers)
 
     def current_folders(self) -> list[str]:
-        """The names of the newest full folder and the change sets after it. Others may be expired."""
+        """The newest full folder and the change sets after it. Others may be expired."""
         number = self._last_number()
         return self._version(number)["folders"] if number else []
 
@@ -99,7 +99,9 @@ class KeyedTable:
         while self._has_version(beyond):
             beyond *= 2
         numbers = range(beyond)
-        return bisect_left(numbers, True, beyond // 2 + 1, key=lambda n: not self._has_version(n)) - 1
+        return bisect_left(
+            numbers, True, beyond // 2 + 1, key=lambda n: not self._has_version(n)
+        ) - 1
 
     def _has_version(self, number: int) -> bool:
         return filesystem.exists(self.spark, self._note(number))

@@ -8,7 +8,9 @@ from tests.support import FEED_SALE, body, pages, rows_of, sales
 def test_merging_pages_into_current_sales(spark, tmp_path):
     current = CurrentSales(spark, str(tmp_path))
     seen_later = {"listingkey": 3, "extracted_at": datetime(2026, 9, 1)}
-    history = sales(spark, {}, {"closeprice": 1}, {"listingkey": 2}, seen_later, {"listingkey": None})
+    history = sales(
+        spark, {}, {"closeprice": 1}, {"listingkey": 2}, seen_later, {"listingkey": None}
+    )
     current.merge_history(history, "history")
     prices = {1: 750_000, 2: None, 3: 5, 4: 6, None: 7}
     records = [
@@ -82,5 +84,7 @@ def test_any_later_refresh_equals_a_full_recomputation(spark, tmp_path):
         if month:
             extract = sales(spark, {"extracted_at": datetime(2026, month, 3), "closeprice": price})
             extract.write.mode("append").parquet(f"{tmp_path}/sold_history.parquet")
-        summary = refresh_county_months(spark, str(tmp_path), f"{tmp_path}/out", f"2026-0{since}-01")
+        summary = refresh_county_months(
+            spark, str(tmp_path), f"{tmp_path}/out", f"2026-0{since}-01"
+        )
         assert rows_of(summary, "sale_count", "added_count", "mean_closeprice") == [expected]

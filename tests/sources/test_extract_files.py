@@ -53,7 +53,9 @@ def test_any_well_formed_csv_is_split_into_its_cells(spark):
 
 
 @pytest.mark.parametrize("large_file_bytes", [1000, 10**9])
-def test_files_of_any_size_read_as_python_reads_them(spark, tmp_path, monkeypatch, large_file_bytes):
+def test_files_of_any_size_read_as_python_reads_them(
+    spark, tmp_path, monkeypatch, large_file_bytes
+):
     texts = {f"file{seed}": random_csv(seed, 3**seed)[1] for seed in range(8)}
     texts["long cell"] = 'a,b\n1,"{}"\n2'.format("line\n\n" * 3000)
     texts["broken header"] = 'a,"x\nnote",d\n' + "1,#y,3\n#4,,\n" * 2500

@@ -57,7 +57,9 @@ def test_feed_jobs_decode_each_page_once(spark, data_dir, monkeypatch, name):
             decoded.add(len(batch))
             yield batch
 
-    counting = Mock(side_effect=lambda pages, kind: decode(pages.mapInArrow(count, pages.schema), kind))
+    counting = Mock(
+        side_effect=lambda pages, kind: decode(pages.mapInArrow(count, pages.schema), kind)
+    )
     monkeypatch.setattr(feed, "decode_pages", counting)
     all_queries()[name](spark, data_dir).collect()
     assert decoded.value == spark.read.parquet(f"{data_dir}/feed_pages.parquet").count()
