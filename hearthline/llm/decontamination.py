@@ -33,8 +33,9 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each indexed row, with what it shares with the benchmark.
 
-    Gives ``doc_id``, ``n_words``, ``n_hit`` (its words inside any occurrence of a window), the sorted
-    ``item_ids`` and ``spans`` (``first_word``, ``last_word``) of those, and ``contaminated``.
+    Gives ``doc_id``, ``n_words``, ``n_hit`` (its words inside any occurrence of a window), the
+    sorted ``item_ids`` and ``spans`` (``first_word``, ``last_word``) of those, and
+    ``contaminated``.
 
     A null or empty text has no words and is clean, as is everything against an empty benchmark.
     Texts are searched whole, and repeated rows each get their own result. A word that several items

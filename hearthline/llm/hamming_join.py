@@ -86,9 +86,9 @@ class HammingJoin:
         centers = ranked.groupBy("key").agg(
             F.expr("max(struct(centrality, node)).node AS neighbor")
         )
-        pairs = look_up(
-            members, centers, "key"
-        ).where("node != neighbor").select("node", "neighbor")
+        pairs = (
+            look_up(members, centers, "key").where("node != neighbor").select("node", "neighbor")
+        )
         signed = _with_both(pairs.distinct(), profiles, "signature")
         close = signed.where(hamming_distance("own", "other") <= self.index.radius)
         with store(close.select("node", "neighbor"), "close-pairs") as candidates:
@@ -122,8 +122,8 @@ class HammingJoin:
     def _links_in_tiles(self, members: DataFrame, profiles: Materialized) -> DataFrame:
         """Links between labels. Buckets that overlap form a pool, whose sets are shipped together.
 
-        A pool is cut into blocks, those of its largest component last. A tile is a block outside that
-        component with itself or a later block, so the component is never compared with itself.
+        A pool is cut into blocks, those of its largest component last. A tile is a block outside
+        that component with itself or a later block, so the component is never compared with itself.
         """
         lowest = members.groupBy("key").agg(F.min("label").alias("neighbor"))
         overlaps = look_up(members, lowest, "key").selectExpr("label AS node", "neighbor")

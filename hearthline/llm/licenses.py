@@ -41,8 +41,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``n_words`` and the ``license_spans`` of each whole text.
 
-    A span has its ``first_word`` and ``last_word`` (from 0), the ``template_no`` and ``label``, and a
-    ``similarity``: the Dice coefficient of its word pairs and the template's. Spans are sorted by
+    A span has its ``first_word`` and ``last_word`` (from 0), the ``template_no`` and ``label``, and
+    a ``similarity``: the Dice coefficient of its word pairs and the template's. Spans are sorted by
     those fields, and templates that match the same words are all reported.
 
     A null or empty text has no words and no spans. Null ids and repeated rows are scanned like any
@@ -143,7 +143,8 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("row", "template_no").orderBy("diagonal")
     # Two copies of a template lie a whole length apart, so a third of that never joins them.
     reach = F.expr(
-        f"IF(template_words > {MAX_NAME_WORDS}, least(template_words DIV 3, {_MAX_DIAGONAL_GAP}), 0)"
+        f"IF(template_words > {MAX_NAME_WORDS},"
+        f" least(template_words DIV 3, {_MAX_DIAGONAL_GAP}), 0)"
     )
     opens_band = F.col("diagonal") - F.lag("diagonal").over(in_order) > reach
     return (

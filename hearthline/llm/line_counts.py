@@ -25,7 +25,8 @@ class LineCounts(NamedTuple):
 
     ``counts`` has, by name:
 
-    - ``words``, their ``chars``, and of those the ``symbols``, ``letters``, ``capitals``, ``digits``
+    - ``words``, their ``chars``, and of those the ``symbols``, ``letters``, ``capitals``,
+      ``digits``
     - ``repeat_words``: words in a three-word window that the text holds twice or more
     - ``new_words``: words that the text has not used before
     - ``stutters``: words equal to the word before them

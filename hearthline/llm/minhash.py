@@ -33,8 +33,8 @@ class MultiIndex:
     """Signatures of ``chunks * chunk_symbols`` symbols, indexed so that close ones share a key.
 
     If two signatures differ in at most ``radius`` symbols, then by the pigeonhole principle some
-    chunk holds at most ``chunk_errors`` of the differences. A key is a chunk with one choice of that
-    many symbols left out, and every choice is enumerated. So such a pair always shares a key.
+    chunk holds at most ``chunk_errors`` of the differences. A key is a chunk with one choice of
+    that many symbols left out, and every choice is enumerated. So such a pair always shares a key.
     """
 
     chunks: int
@@ -64,9 +64,9 @@ class MultiIndex:
         """The chance that sets of just this similarity have signatures beyond the radius."""
         agree = percent / 100
         return sum(
-            math.comb(self.symbols, errors) * (1 - agree) ** errors * agree ** (
-                self.symbols - errors
-            )
+            math.comb(self.symbols, errors)
+            * (1 - agree) ** errors
+            * agree ** (self.symbols - errors)
             for errors in range(self.radius + 1, self.symbols + 1)
         )
 

@@ -33,14 +33,14 @@ def group_near_duplicates(
 ) -> DataFrame:
     """One row for each row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row_key``.
 
-    Two documents are linked if the intersection of their shingle sets is at least ``min_percent`` of
-    the union, ties included. Every link is confirmed on the full sets, and a pair right at the
+    Two documents are linked if the intersection of their shingle sets is at least ``min_percent``
+    of the union, ties included. Every link is confirmed on the full sets, and a pair right at the
     threshold is missed with a chance below ``minhash.MAX_MISS_CHANCE``. ``component_id`` is the
     smallest id that links lead to, and ``kept`` marks the rows that have that id themselves.
 
-    A text with fewer words than a shingle is one shingle. A null or empty one has none and is linked
-    with nothing. Texts of any length count whole. Repeated rows get the same result, null ids rank
-    last, and an empty table stays empty.
+    A text with fewer words than a shingle is one shingle. A null or empty one has none and is
+    linked with nothing. Texts of any length count whole. Repeated rows get the same result, null
+    ids rank last, and an empty table stays empty.
 
     Args:
         docs: Rows that are the same each time they are read. Other columns are ignored.

@@ -83,4 +83,8 @@ def _merge_overlaps(item: np.ndarray, first: np.ndarray, last: np.ndarray) -> Sp
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] > ends[:-1]
     position_mask = (1 << 32) - 1
-    return starts[opens] >> 32, starts[opens] & position_mask, ends[np.roll(opens, -1)] & position_mask
+    return (
+        starts[opens] >> 32,
+        starts[opens] & position_mask,
+        ends[np.roll(opens, -1)] & position_mask,
+    )

@@ -96,8 +96,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add counts, line labels and the verdict for each whole text, without a shuffle.
 
-    Adds the counts of ``line_counts`` as ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``
-    and ``n_repeat_words``, and:
+    Adds the counts of ``line_counts`` as ``n_words``, ``word_chars``, ``n_symbols``,
+    ``n_dup_lines`` and ``n_repeat_words``, and:
 
     - ``base_failed``: too few words, or too many of them in repeated windows
     - ``line_is_content``: one label a line, false for lines without a word

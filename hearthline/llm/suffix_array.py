@@ -11,8 +11,8 @@ from hearthline.llm.arrays import ranges, run_starts
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """The text's positions, ordered by at least the ``depth`` symbols that start there.
 
-    By prefix doubling: a key for ``2 * width`` symbols is a pair of keys for ``width`` symbols. Keys
-    are replaced by their ranks only when a pair would no longer fit 63 bits.
+    By prefix doubling: a key for ``2 * width`` symbols is a pair of keys for ``width`` symbols.
+    Keys are replaced by their ranks only when a pair would no longer fit 63 bits.
     """
     keys, width = np.cumsum(np.bincount(text) > 0)[text], 1
     while width < min(depth, len(text)):

@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of whole texts, with the ids that SentencePiece itself gives.
 
 Neither direction shuffles. A task cuts a batch of texts into words, indexes the distinct ones, end
-to end, with one suffix array (see ``piece_lattice``), and copies each word's ids to where it occurs.
+to end, with one suffix array (see ``piece_lattice``), and copies each word's ids to where it
+occurs.
 """
 
 import re

@@ -24,9 +24,9 @@ _ROW_GROUP_BYTES = 16 << 20
 def write_archive(records: DataFrame, path: str) -> None:
     """Store records, as ``warc_records`` gives them, in a new folder.
 
-    Digests are computed from the bytes. A record that declares another SHA-256 digest, in hex, fails
-    the job. Copies of a payload are dropped within each task before any is shuffled. Repeated records
-    all stay, a null payload is empty, and no records make an empty archive.
+    Digests are computed from the bytes. A record that declares another SHA-256 digest, in hex,
+    fails the job. Copies of a payload are dropped within each task before any is shuffled. Repeated
+    records all stay, a null payload is empty, and no records make an empty archive.
 
     Args:
         records: Rows that are the same each time they are read; they are read three times.
@@ -61,10 +61,10 @@ def write_archive(records: DataFrame, path: str) -> None:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Rebuild the records, byte for byte and in any order, by joining heads to payloads.
 
-    Gives ``head`` and ``payload``, then the ``full_payload`` and its ``payload_digest``, which for a
-    revisit are those of the payload that it revisits; that payload is null if the archive lacks it.
-    Each payload is checked against its digest, and one that is damaged, or lost to the record that
-    held it, fails the job. A digest that many records share is spread over many tasks.
+    Gives ``head`` and ``payload``, then the ``full_payload`` and its ``payload_digest``, which for
+    a revisit are those of the payload that it revisits; that payload is null if the archive lacks
+    it. Each payload is checked against its digest, and one that is damaged, or lost to the record
+    that held it, fails the job. A digest that many records share is spread over many tasks.
 
     Raises:
         FileNotFoundError: If no complete archive is there.

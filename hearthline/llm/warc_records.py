@@ -36,9 +36,9 @@ def page_records(
 ) -> DataFrame:
     """One record for each row of ``page_id``, ``url`` and ``html``; other columns are ignored.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a
-    ``response``, and each other a ``revisit`` that refers to it and has no payload of its own. Only
-    digests are grouped to find them. Smaller payloads are always responses.
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
+    a ``response``, and each other a ``revisit`` that refers to it and has no payload of its own.
+    Only digests are grouped to find them. Smaller payloads are always responses.
 
     Null html is an empty payload, and html of any length is kept whole. A page without a URL gets
     its record id as one; line breaks in a URL are percent-encoded. A null id ranks last. Repeated
@@ -133,5 +133,7 @@ def _records(stream: BinaryIO, path: str) -> Iterator[tuple[bytes, bytes]]:
         if stream.read(len(_RECORD_END)) != _RECORD_END:
             raise ValueError(f"{path} has a record that does not end where its header says")
         has_http_header = fields.get(b"content-type", b"").startswith(b"application/http")
-        http_header, gap, payload = block.partition(b"\r\n\r\n") if has_http_header else (b"", b"", block)
+        http_header, gap, payload = (
+            block.partition(b"\r\n\r\n") if has_http_header else (b"", b"", block)
+        )
         yield head + line + http_header + gap, payload

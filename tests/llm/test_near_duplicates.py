@@ -45,7 +45,11 @@ def test_signatures_within_the_radius_always_share_a_key(index):
 def test_signature_distances_are_binomial():
     index = MultiIndex.for_similarity(80)
     assert index.miss_chance(80) <= MAX_MISS_CHANCE
-    texts = [" ".join(f"{n}:{at}" for at in range(start, start + 45)) for n in range(3000) for start in (0, 5)]
+    texts = [
+        " ".join(f"{n}:{at}" for at in range(start, start + 45))
+        for n in range(3000)
+        for start in (0, 5)
+    ]
     signatures = sign(*shingle_sets(pa.array(texts), 1), index.symbols)
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(0.2 * index.symbols, rel=0.02)

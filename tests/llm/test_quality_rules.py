@@ -107,7 +107,12 @@ def test_the_share_of_content_decides(spark, model):
 
 def test_the_counting_rules_hold_at_their_edges(spark, model):
     twice = made_up_words(1, 15) * 2
-    texts = [made_up_words(0, 49), made_up_words(0, 50), twice + made_up_words(2, 29), twice + made_up_words(2, 30)]
+    texts = [
+        made_up_words(0, 49),
+        made_up_words(0, 50),
+        twice + made_up_words(2, 29),
+        twice + made_up_words(2, 30),
+    ]
     judged = apply_quality_rules(documents(spark, [" ".join(words) for words in texts]), model)
     assert in_order(judged, "base_failed") == [True, False, True, False]
 

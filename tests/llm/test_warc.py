@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.llm.warc_archive import read_archive, write_archive
-from hearthline.llm.warc_records import header_field, page_records, read_warc_files, write_warc_files
+from hearthline.llm.warc_records import (
+    header_field,
+    page_records,
+    read_warc_files,
+    write_warc_files,
+)
 from hearthline.sources.literals import literal_frame
 from tests.support import rows_of
 
