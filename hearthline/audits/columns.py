@@ -28,7 +28,10 @@ def describe_columns(table: DataFrame) -> DataFrame:
     )
     fields = literal_frame(
         table.sparkSession,
-        ((at, name, kind.replace("bigint", "integer")) for at, (name, kind) in enumerate(table.dtypes)),
+        (
+            (at, name, kind.replace("bigint", "integer"))
+            for at, (name, kind) in enumerate(table.dtypes)
+        ),
         "position int, field_name string, inferred_type string",
     )
     return (

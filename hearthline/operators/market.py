@@ -131,12 +131,19 @@ def months_of_supply(
     spans = (
         in_later_months(covered)
         .groupBy("month_end")
-        .agg(F.expr("int(count(*)) AS months_counted"), F.expr("bool_or(later = month_no) AS covered"))
+        .agg(
+            F.expr("int(count(*)) AS months_counted"),
+            F.expr("bool_or(later = month_no) AS covered"),
+        )
         .where("covered")
     )
     return (
         inventory.join(spans, "month_end")
-        .join(pace.toDF("countyorparish", "month_end", "sold"), ["countyorparish", "month_end"], "left")
+        .join(
+            pace.toDF("countyorparish", "month_end", "sold"),
+            ["countyorparish", "month_end"],
+            "left",
+        )
         .selectExpr(
             "countyorparish",
             "month_end",

@@ -107,7 +107,8 @@ class CountyMonthSummary:
     """Sales and mean prices per county and month, kept current without recomputing the history.
 
     A county-month's totals are stored apart for each day of extraction that brought it sales. A
-    refresh replaces whole days, so one that repeats or overlaps an earlier one counts nothing twice.
+    refresh replaces whole days, so one that repeats or overlaps an earlier one counts nothing
+    twice.
     """
 
     spark: SparkSession

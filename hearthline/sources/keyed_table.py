@@ -18,10 +18,10 @@ from hearthline.sources import filesystem
 class KeyedTable:
     """A table with one row per non-null key, for one writer at a time.
 
-    Each upsert writes a new folder, ``<number>.<full|changes>.<delivery>``, that counts once the note
-    ``_versions/<number>`` lists it. So a stopped upsert leaves the earlier table readable, and a
-    repeated one is recognized by its delivery name. After ``max_change_sets`` folders of changes the
-    table is written out in full, which keeps reads short. Notes are looked up by name and never
+    Each upsert writes a new folder, ``<number>.<full|changes>.<delivery>``, that counts once the
+    note ``_versions/<number>`` lists it. So a stopped upsert leaves the earlier table readable, and
+    a repeated one is recognized by its delivery name. After ``max_change_sets`` folders of changes
+    the table is written out in full, which keeps reads short. Notes are looked up by name and never
     listed, so an upsert costs as much as its changes however many came before.
     """
 

@@ -15,9 +15,9 @@ MAX_COLUMNS = 2000
 def read_untyped(files: CsvFiles) -> DataFrame:
     """All records, with a column for each lower-cased name in any header, in alphabetical order.
 
-    A column is boolean, bigint or double, whichever comes first, if all its cells in all files allow
-    it, and otherwise text. Unlike in Spark's own inference, missing tokens such as ``N/A`` become
-    null and do not turn a column of numbers into text. Columns without a name are left out.
+    A column is boolean, bigint or double, whichever comes first, if all its cells in all files
+    allow it, and otherwise text. Unlike in Spark's own inference, missing tokens such as ``N/A``
+    become null and do not turn a column of numbers into text. Columns without a name are left out.
 
     Raises:
         InputError: If the headers hold more than ``MAX_COLUMNS`` different names, or none.
