@@ -159,6 +159,7 @@ _IBAN = "|".join(
     f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in _IBAN_LENGTHS.items()
 )
+_KEY_LABEL = "(?:[A-Z]+ )?PRIVATE KEY"
 
 # The last two also find cards and phones that stand right beside other digits.
 FURTHER_RECOGNIZERS = (
@@ -179,6 +180,26 @@ FURTHER_RECOGNIZERS = (
         support="bearer auth access private",
         doubt="placeholder dummy",
     ),
+    Recognizer(
+        "access_key",
+        r"\b(?:A[KS]IA[A-Z2-7]{16}|gh[oprsu]_[A-Za-z0-9]{36})\b",
+        trigger="A[KS]IA|gh[oprsu]_",
+        confirm=_looks_random,
+        support="key token auth access",
+        doubt="placeholder dummy",
+        fills_gaps=True,
+    ),
+    Recognizer(
+        "private_key",
+        rf"-----BEGIN {_KEY_LABEL}-----[A-Za-z0-9+/=\s]++-----END {_KEY_LABEL}-----",
+        trigger="PRIVATE KEY-----",
+        score=1.0,
+    ),
+    Recognizer(
+        "url_login",
+        r"://\K[^\s/:@]++:[^\s/@]++(?=@)",
+        trigger="://[^/]*@",
+    ),
     Recognizer(
         "ipv6",
         r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4}(?![\w:])",
@@ -299,8 +320,9 @@ def _confirmed(text: str, recognizer: Recognizer) -> Iterator[_Span]:
         if not recognizer.confirm(match[0]):
             continue
         start, end = match.span()
-        context = f"{text[max(0, start - _CONTEXT_CHARS) : start]} {text[end : end + _CONTEXT_CHARS]}"
-        nearby = set(_WORD.findall(context.lower()))
+        before = text[max(0, start - _CONTEXT_CHARS) : start]
+        after = text[end : end + _CONTEXT_CHARS]
+        nearby = set(_WORD.findall(f"{before} {after}".lower()))
         score = (
             recognizer.score
             + _SUPPORT_BONUS * bool(nearby.intersection(recognizer.support.split()))
