@@ -22,7 +22,8 @@ from hearthline.llm.piece_model import PieceModel
 from hearthline.llm.suffix_array import find_all
 
 _NEVER = np.iinfo(np.int32).max
-_REMEMBERED_PAIRS = 2_097_143
+_REMEMBERED_BITS = 20
+_FIBONACCI_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -58,18 +59,18 @@ class MergeOrder:
 
     def can_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of ids, whether encoding their joined text gives just these two pieces."""
-        keys = left.astype(np.int64) * self._size + right
-        entries = self._remembered[keys % _REMEMBERED_PAIRS]
+        keys = left * self._size + right
+        entries = self._remembered[_slots(keys)]
         if len(missing := np.flatnonzero(entries >> 1 != keys)):
             new, places = np.unique(keys[missing], return_inverse=True)
             answers = new << 1 | self._stay_apart(*np.divmod(new, self._size))
-            self._remembered[new % _REMEMBERED_PAIRS] = answers
+            self._remembered[_slots(new)] = answers
             entries[missing] = answers[places]
         return (entries & 1).astype(bool)
 
     @cached_property
     def _remembered(self) -> np.ndarray:
-        return np.full(_REMEMBERED_PAIRS, -1)
+        return np.full(1 << _REMEMBERED_BITS, -1)
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Replay both histories; a pair fails once a merge across it would come first."""
@@ -110,13 +111,14 @@ class PieceLattice:
     def __init__(self, model: PieceModel):
         self._model = model
         self._merges = MergeOrder(model) if model.is_bpe else None
-        texts = sorted(self._merges.reachable if self._merges else model.piece_ids, key=len)
+        usable = self._merges.reachable if self._merges else model.piece_ids
+        texts = sorted(usable, key=lambda text: (len(text), text))
         points, offsets = code_points(pa.array(texts, pa.string()))
         lengths = np.diff(offsets)
         self._patterns = np.zeros((len(texts), lengths.max()), np.uint32)
         self._patterns[owners(offsets), ranges(np.zeros_like(lengths), lengths)] = points + 1
-        self._pattern_ids = np.array([model.piece_ids[text] for text in texts], np.int32)
-        self._lengths = np.ones(len(model.scores), np.int32)
+        self._pattern_ids = np.array([model.piece_ids[text] for text in texts])
+        self._lengths = np.ones(len(model.scores), np.int64)
         self._lengths[self._pattern_ids] = lengths
 
     def encode(self, words: pa.Array) -> pa.Array:
@@ -125,11 +127,11 @@ class PieceLattice:
         starts, ends, pieces = self._edges(points, offsets)
 
         # Where no edge passes over a position, the stretches on either side are independent.
-        reach = np.zeros(len(points) + 1, np.int32)
-        np.maximum.at(reach, starts + 1, ends)
+        reach = np.zeros(len(points) + 1, np.int64)
+        np.maximum.at(reach[1:], starts, ends)
         is_cut = np.maximum.accumulate(reach) <= np.arange(len(reach))
 
-        last_piece = np.full(len(reach), self._model.unknown_id, np.int32)
+        last_piece = np.full(len(reach), self._model.unknown_id)
         relax = self._relax_by_merges if self._merges else self._relax_by_score
         relax(_by_position((starts, ends, pieces), is_cut), last_piece, is_cut)
 
@@ -140,13 +142,14 @@ class PieceLattice:
             at = at[~is_cut[at]]
         chosen = np.flatnonzero(is_end)
         word_offsets = np.cumsum(is_end)[offsets]
-        return self._spell_unknown(last_piece[chosen], points[chosen - 1], word_offsets)
+        ids = last_piece[chosen].astype(np.int32)
+        return self._spell_unknown(ids, points[chosen - 1], word_offsets)
 
     def _edges(self, points: np.ndarray, offsets: np.ndarray) -> Edges:
         patterns, starts = find_all(points + 1, self._patterns)
         pieces = self._pattern_ids[patterns]
         ends = starts + self._lengths[pieces]
-        in_word = ends <= np.repeat(offsets[1:].astype(np.int32), np.diff(offsets))[starts]
+        in_word = ends <= np.repeat(offsets[1:], np.diff(offsets))[starts]
         return starts[in_word], ends[in_word], pieces[in_word]
 
     def _relax_by_merges(
@@ -154,7 +157,7 @@ class PieceLattice:
     ) -> None:
         for starts, ends, pieces in steps:
             before = np.where(is_cut[starts], self._model.unknown_id, last_piece[starts])
-            wins = self._merges.can_follow(before, pieces)
+            wins = np.flatnonzero(self._merges.can_follow(before, pieces))
             last_piece[ends[wins]] = pieces[wins]
 
     def _relax_by_score(
@@ -183,10 +186,15 @@ class PieceLattice:
         return list_array(ids, offsets_of(widths)[offsets])
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    hashes = keys.view(np.uint64) * _FIBONACCI_MULTIPLIER
+    return (hashes >> np.uint64(64 - _REMEMBERED_BITS)).view(np.int64)
+
+
 def _by_position(edges: Edges, is_cut: np.ndarray) -> Iterator[Edges]:
     """Edges grouped by how far into their stretch they end, so all stretches advance at once."""
     starts, ends, pieces = edges
-    stretch_start = np.maximum.accumulate(np.arange(len(is_cut), dtype=np.int32) * is_cut)
+    stretch_start = np.maximum.accumulate(np.arange(len(is_cut)) * is_cut)
     depths = ends - stretch_start[starts]
     order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
     for low, high in pairwise(offsets_of(np.bincount(depths)).tolist()):

@@ -16,7 +16,7 @@ SPACE_MARK = "▁"
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_KIND, _SPACE_AS_SUFFIX = 3, 24
-_DUMMY_PREFIX = 3
+_CHARACTER_MAP, _DUMMY_PREFIX, _TRIMS_SPACES = 2, 3, 4
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 
@@ -34,11 +34,17 @@ class PieceModel:
     unknown_id: int
     byte_ids: np.ndarray | None
     adds_dummy_prefix: bool
+    rewrites_text: bool
     normalizer: sentencepiece.SentencePieceProcessor
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """Apply the model's own character and white space rules. Null becomes empty."""
-        normalized = (self.normalizer.normalize(text or "") for text in texts.to_pylist())
+        written = texts.fill_null("").to_pylist()
+        if self.rewrites_text:
+            normalized = map(self.normalizer.normalize, written)
+        else:
+            prefix = " " if self.adds_dummy_prefix else ""
+            normalized = (text and prefix + text for text in written)
         return pa.array([text.replace(SPACE_MARK, " ") for text in normalized], pa.large_string())
 
 
@@ -70,6 +76,7 @@ def load_piece_model(path: str) -> PieceModel:
         unknown_id=kinds.index(_UNKNOWN),
         byte_ids=np.array([at for _, at in byte_ids], np.int32) if byte_ids else None,
         adds_dummy_prefix=bool(normalizer.get(_DUMMY_PREFIX, True)),
+        rewrites_text=bool(normalizer.get(_CHARACTER_MAP) or normalizer.get(_TRIMS_SPACES, True)),
         normalizer=sentencepiece.SentencePieceProcessor(model_proto=content),
     )
 

@@ -7,45 +7,75 @@ import numpy as np
 
 from hearthline.llm.arrays import ranges, run_starts
 
-
-def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """The text's positions, ordered by at least the ``depth`` symbols that start there.
-
-    By prefix doubling: a key for ``2 * width`` symbols is a pair of keys for ``width`` symbols.
-    Keys are replaced by their ranks only when a pair would no longer fit 63 bits.
-    """
-    keys, width = np.cumsum(np.bincount(text) > 0)[text], 1
-    while width < min(depth, len(text)):
-        if keys.max() >= 1 << 31:
-            order = np.argsort(keys)
-            keys[order] = np.cumsum(run_starts(keys[order]))
-        paired = keys * (keys.max() + 1)
-        paired[:-width] += keys[width:]
-        keys, width = paired, 2 * width
-    return np.argsort(keys)
+_KEY_BITS = 62
 
 
 def find_all(text: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pattern number and start of every occurrence, in the order of the patterns.
 
-    The suffixes that begin with a pattern are one range of the array. All patterns narrow their
-    ranges together, symbol by symbol, by binary search.
+    The suffixes that begin with a pattern are one range of the array, found by binary search: first
+    on as many symbols as fit one number, then symbol by symbol for the few longer patterns.
 
     Args:
         text: The symbols to search.
         patterns: One non-empty pattern a row, padded with 0.
     """
-    count, depth = patterns.shape
-    suffixes = sort_suffixes(text, depth).astype(np.int32)
-    padded = np.concatenate([text, np.zeros(depth, text.dtype)])
-    low, high = np.zeros(count, np.int64), np.full(count, len(text))
-    for column in range(depth):
-        rows = np.flatnonzero((low < high) & (patterns[:, column] > 0))
+    depth = patterns.shape[1]
+    text, patterns, bits = _renumbered(text, patterns)
+    heads, width = _heads(text, bits, depth)
+    suffixes = _sort_suffixes(heads, width, depth)
+
+    place_values = 1 << bits * np.arange(width)[::-1]
+    lowest = patterns[:, :width] @ place_values
+    beyond = lowest + place_values[np.count_nonzero(patterns[:, :width], axis=1) - 1]
+    low, high = np.searchsorted(heads[suffixes], [lowest, beyond])
+
+    padded, rows = np.pad(text, (0, depth)), np.arange(len(patterns))
+    for column in range(width, depth):
+        rows = rows[(low[rows] < high[rows]) & (patterns[rows, column] > 0)]
         wanted, shifted = patterns[rows, column], padded[column:]
         low[rows] = _first_at_least(wanted, shifted, suffixes, low[rows], high[rows])
         high[rows] = _first_at_least(wanted + 1, shifted, suffixes, low[rows], high[rows])
     found = high - low
-    return np.repeat(np.arange(count, dtype=np.int32), found), suffixes[ranges(low, found)]
+    return np.repeat(np.arange(len(patterns)), found), suffixes[ranges(low, found)]
+
+
+def _renumbered(text: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Both in the text's own alphabet, and its bits. Symbols that the text lacks become one."""
+    alphabet = np.flatnonzero(np.bincount(np.append(text, 0)))
+    numbers = np.full(alphabet[-1] + 2, len(alphabet), np.int32)
+    numbers[alphabet] = np.arange(len(alphabet))
+    return numbers[text], numbers.take(patterns, mode="clip"), len(alphabet).bit_length()
+
+
+def _heads(text: np.ndarray, bits: int, depth: int) -> tuple[np.ndarray, int]:
+    """The first symbols of each suffix as one number, and how many symbols that holds."""
+    heads, width = text.astype(np.int64), 1
+    while 2 * width <= min(depth, _KEY_BITS // bits):
+        doubled = heads << width * bits
+        doubled[:-width] |= heads[width:]
+        heads, width = doubled, 2 * width
+    return heads, width
+
+
+def _sort_suffixes(heads: np.ndarray, width: int, depth: int) -> np.ndarray:
+    """Positions, ordered by at least the ``depth`` symbols that start there.
+
+    By prefix doubling: only suffixes that are still tied are sorted again, by the rank of what
+    follows their common start (Larsson and Sadakane, "Faster Suffix Sorting", 2007).
+    """
+    suffixes = np.argsort(heads)
+    is_first = run_starts(heads[suffixes])
+    while width < depth and not is_first.all():
+        ranks = np.zeros(len(heads) + width, np.int64)
+        ranks[suffixes] = np.cumsum(is_first)
+        tied = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+        starts = suffixes[tied]
+        keys = ranks[starts] << 32 | ranks[starts + width]
+        order = np.argsort(keys)
+        suffixes[tied], is_first[tied] = starts[order], run_starts(keys[order])
+        width *= 2
+    return suffixes
 
 
 def _first_at_least(

@@ -1,8 +1,7 @@
 """SentencePiece encoding and decoding of whole texts, with the ids that SentencePiece itself gives.
 
 Neither direction shuffles. A task cuts a batch of texts into words, indexes the distinct ones, end
-to end, with one suffix array (see ``piece_lattice``), and copies each word's ids to where it
-occurs.
+to end, with a suffix array (see ``piece_lattice``), and copies each word's ids to where it occurs.
 """
 
 import re
@@ -14,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.names import quoted, spare_name
-from hearthline.llm.arrays import list_array, offsets_of, slices, text_array, utf8_bytes
+from hearthline.llm.arrays import list_array, offsets_of, ranges, slices, text_array, utf8_bytes
 from hearthline.llm.frames import add_fields, text_of
 from hearthline.llm.piece_lattice import PieceLattice
 from hearthline.llm.piece_model import PieceModel
 
 # The more text is cut into words at once, the fewer of them are distinct.
 _BATCH_BYTES = 9 << 20
-_INDEXED_BYTES = 512 << 10
+_INDEXED_BYTES = 256 << 10
 
 
 def encode(
@@ -49,9 +48,11 @@ def encode(
         parts = slices(pc.binary_length(words.dictionary).to_numpy(), _INDEXED_BYTES)
         distinct = [lattice.encode(words.dictionary[part]) for part in parts]
         encoded = pa.chunked_array(distinct, pa.list_(pa.int32())).combine_chunks()
-        encoded = encoded.take(words.indices)
-        id_offsets = encoded.offsets.to_numpy()[np.searchsorted(starts, offsets)]
-        return {output_column: list_array(encoded.values, id_offsets, texts.is_null())}
+        bounds, numbers = encoded.offsets.to_numpy(), words.indices.to_numpy()
+        lengths = np.diff(bounds)[numbers]
+        ids = encoded.values.to_numpy()[ranges(bounds[numbers], lengths)]
+        id_offsets = offsets_of(lengths)[np.searchsorted(starts, offsets)]
+        return {output_column: list_array(ids, id_offsets, texts.is_null())}
 
     field = f"{quoted(output_column)} array<int>"
     return add_fields(docs, text_of(text_column), encode_pieces, field, _BATCH_BYTES)

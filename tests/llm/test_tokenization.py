@@ -2,8 +2,9 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ def write_model(path, pieces):
     st.lists(st.integers(1, 3), max_size=60),
     st.lists(st.lists(st.integers(1, 4), min_size=1, max_size=5), min_size=1, max_size=8),
 )
+@example([1, 2] * 40 + [3] + [1, 2] * 15, [[1, 2] * 20, [2, 1] * 9, [1, 2] * 12 + [3], [1] * 17])
+@example([*range(1, 40_000), *[7] * 50, 8], [[7] * 33, [7] * 9 + [8], [5, 6, 7], [6, 7, 50_000]])
 def test_the_suffix_array_finds_every_occurrence(text, patterns):
     padded = np.array([pattern + [0] * (40 - len(pattern)) for pattern in patterns], np.uint32)
     assert sorted(zip(*find_all(np.array(text, np.uint32), padded))) == [
@@ -47,6 +50,12 @@ def test_the_suffix_array_finds_every_occurrence(text, patterns):
     ]
 
 
+@given(texts=st.lists(st.none() | st.text() | st.text(" ▁\ta\x00")))
+def test_texts_are_normalized_as_by_sentencepiece(model, texts):
+    expected = [model.normalizer.normalize(text or "").replace("▁", " ") for text in texts]
+    assert model.normalize(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 def test_byte_pair_ids_are_those_of_sentencepiece(spark, model):
     chance, pieces = random.Random(0), list(model.piece_ids)
     texts = [
