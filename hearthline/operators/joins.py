@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.names import quoted, spare_name
@@ -16,6 +16,9 @@ _ROWS_PER_TASK = 1_000_000
 _SAMPLED_ROWS_PER_TASK = 100
 _MAX_HOT_KEYS = 10_000
 
+# About as many rows as Spark buffers for one window before it prepares to spill.
+_ROWS_PER_WINDOW = 4000
+
 _UNHASHABLE = re.compile("map<|variant")
 
 
@@ -51,17 +54,7 @@ def salted_join(
     """
     keys = list(on)
     tasks, salt = (spare_name(stem, facts, lookup) for stem in ("_tasks", "_salt"))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    hottest = checkpoint(
-        facts.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias(tasks))
-        .where(F.col(tasks) > 1)
-        .orderBy(F.desc(tasks))
-        .limit(_MAX_HOT_KEYS)
-    )
-    hot_keys = F.broadcast(hottest.frame)
+    hot_keys = F.broadcast(_hottest_keys(facts, keys, rows_per_task, tasks).frame)
     copies = F.coalesce(tasks, F.lit(1))
     # Hashing a row's values spreads the rows of one partition, and hashing its partition spreads
     # copies of one row. A retried task salts as before. Rows with a null key may go anywhere.
@@ -81,3 +74,38 @@ def salted_join(
         .drop(tasks)
     )
     return salted_facts.join(salted_lookup.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, rows_per_window: int = _ROWS_PER_WINDOW, **totals: Column
+) -> DataFrame:
+    """Give each row aggregates over all rows with its key, which must not be null.
+
+    Aggregating and joining back shuffles twice when most keys are rare, whereas a window shuffles
+    once but puts a hot key into one task. So the hottest keys, of which there are boundedly many,
+    are aggregated and broadcast back, and only the others go through a window.
+    """
+    named = [total.alias(name) for name, total in totals.items()]
+    windowed = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    hottest = _hottest_keys(rows, [key], rows_per_window, spare_name("_tasks", rows))
+    if not hottest.rows:
+        return rows.withColumns(windowed)
+    hot_rows = rows.join(F.broadcast(hottest.frame), key, "left_semi")
+    hot_totals = F.broadcast(checkpoint(hot_rows.groupBy(key).agg(*named)).frame)
+    others = rows.join(hot_totals, key, "left_anti").withColumns(windowed)
+    both = others.unionByName(rows.join(hot_totals, key))
+    return both.select(*map(quoted, rows.columns), *totals)
+
+
+def _hottest_keys(rows: DataFrame, keys: list[str], rows_per_task: int, tasks: str) -> Materialized:
+    """The most frequent keys of a sample, with the number of ``tasks`` that each would fill."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    return checkpoint(
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias(tasks))
+        .where(F.col(tasks) > 1)
+        .orderBy(F.desc(tasks))
+        .limit(_MAX_HOT_KEYS)
+    )

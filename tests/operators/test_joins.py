@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.operators.joins import join_lookup, salted_join
+from hearthline.operators.joins import join_lookup, salted_join, with_group_totals
 from tests.support import physical_plan, rows_of, settings
 
 
@@ -35,3 +35,17 @@ def test_only_a_lookup_of_checked_size_is_broadcast(facts, lookup):
     assert "SortMergeJoin" not in physical_plan(small)
     assert "SortMergeJoin" in physical_plan(large)
     assert rows_of(small) == rows_of(large)
+
+
+@pytest.mark.parametrize("rows_per_window", [500, 100_000])
+def test_group_totals_are_those_of_a_join_back(facts, rows_per_window):
+    keyed, totals = facts.where("key IS NOT NULL"), {"n": F.count("*"), "top": F.max("payload")}
+    by_key = keyed.groupBy("key").agg(*(total.alias(name) for name, total in totals.items()))
+    totalled = with_group_totals(keyed, "key", rows_per_window, **totals)
+    assert rows_of(totalled) == rows_of(keyed.join(by_key, "key"))
+
+
+def test_group_totals_leave_the_rows_of_a_hot_key_spread(facts):
+    totalled = with_group_totals(facts.where("key IS NOT NULL"), "key", 500, n=F.count("*"))
+    placed = totalled.select("n", F.spark_partition_id().alias("task"))
+    assert placed.where("n > 1").distinct().count() == 16
