@@ -5,6 +5,7 @@ to end, with a suffix array (see ``piece_lattice``), and copies each word's ids
 """
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.names import quoted, spare_name
+from hearthline.functions.names import quoted
 from hearthline.llm.arrays import list_array, offsets_of, ranges, slices, text_array, utf8_bytes
-from hearthline.llm.frames import add_fields, text_of
+from hearthline.llm.frames import add_fields, chunks, text_of
 from hearthline.llm.piece_lattice import PieceLattice
 from hearthline.llm.piece_model import PieceModel
 
@@ -33,10 +34,61 @@ def encode(
     a control piece, such as ``<s>``, is ordinary text. Ties are settled as SentencePiece does: for
     the leftmost merge, or in a unigram model for the longest last piece.
     """
+    to_ids = _encoder(model)
+
+    def encode_pieces(texts: pa.Array) -> dict[str, pa.Array]:
+        return {output_column: to_ids(texts)}
+
+    field = f"{quoted(output_column)} array<int>"
+    return add_fields(docs, text_of(text_column), encode_pieces, field, _BATCH_BYTES)
+
+
+def decode(
+    docs: DataFrame, model: PieceModel, ids_column: str = "token_ids", output_column: str = "text"
+) -> DataFrame:
+    """Add the text that each list of piece ids spells.
+
+    That is the encoded text as the model normalizes it; a literal ``▁`` comes back as a space. A
+    null list gives null. Control pieces spell nothing, ids that are null or outside the vocabulary
+    spell the unknown piece, and byte pieces that form no UTF-8 spell U+FFFD.
+    """
+    to_texts = _decoder(model)
+
+    def decode_pieces(lists: pa.Array) -> dict[str, pa.Array]:
+        return {output_column: to_texts(lists)}
+
+    field = f"{quoted(output_column)} string"
+    return add_fields(docs, F.col(quoted(ids_column)), decode_pieces, field)
+
+
+def encode_checked(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+    """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the very text.
+
+    A null text has null ids, 0 tokens, and comes back as it was. Both directions run in one Python
+    worker, which takes much less memory than ``encode`` followed by ``decode``.
+    """
+    to_ids, to_texts = _encoder(model), _decoder(model)
+
+    def encode_and_decode(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = to_ids(texts)
+        same = [pc.equal(to_texts(ids[rows]), texts[rows]) for rows in chunks(ids)]
+        return {
+            "token_ids": ids,
+            "n_tokens": pc.list_value_length(ids).fill_null(0).cast(pa.int64()),
+            "round_trip": pa.concat_arrays(same).fill_null(True),
+        }
+
+    fields = "token_ids array<int>, n_tokens bigint, round_trip boolean"
+    checked = add_fields(docs, text_of(text_column), encode_and_decode, fields, _BATCH_BYTES)
+    was_mended = F.is_valid_utf8(F.col(quoted(text_column)).cast("string")).eqNullSafe(False)
+    return checked.withColumn("round_trip", F.col("round_trip") & ~was_mended)
+
+
+def _encoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     lattice = PieceLattice(model)
     pieces_span_words = any(re.search("[^ ] ", piece) for piece in model.piece_ids)
 
-    def encode_pieces(texts: pa.Array) -> dict[str, pa.Array]:
+    def to_ids(texts: pa.Array) -> pa.Array:
         data, offsets = utf8_bytes(model.normalize(texts))
         is_start = np.zeros(len(data) + 1, bool)
         if not pieces_span_words:
@@ -52,28 +104,19 @@ def encode(
         lengths = np.diff(bounds)[numbers]
         ids = encoded.values.to_numpy()[ranges(bounds[numbers], lengths)]
         id_offsets = offsets_of(lengths)[np.searchsorted(starts, offsets)]
-        return {output_column: list_array(ids, id_offsets, texts.is_null())}
-
-    field = f"{quoted(output_column)} array<int>"
-    return add_fields(docs, text_of(text_column), encode_pieces, field, _BATCH_BYTES)
+        return list_array(ids, id_offsets, texts.is_null())
 
+    return to_ids
 
-def decode(
-    docs: DataFrame, model: PieceModel, ids_column: str = "token_ids", output_column: str = "text"
-) -> DataFrame:
-    """Add the text that each list of piece ids spells.
 
-    That is the encoded text as the model normalizes it; a literal ``▁`` comes back as a space. A
-    null list gives null. Control pieces spell nothing, ids that are null or outside the vocabulary
-    spell the unknown piece, and byte pieces that form no UTF-8 spell U+FFFD.
-    """
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     surfaces, unknown_id = model.surfaces, model.unknown_id
     has_prefix = pc.starts_with(surfaces, " ").to_numpy(False) & model.adds_dummy_prefix
     has_prefix[unknown_id] = False
     if model.byte_ids is not None:
         has_prefix[model.byte_ids] = False
 
-    def decode_pieces(lists: pa.Array) -> dict[str, pa.Array]:
+    def to_texts(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
         data, piece_offsets = utf8_bytes(surfaces.take(ids))
@@ -81,21 +124,6 @@ def decode(
         first_spelled = np.searchsorted(piece_offsets, bounds[:-1], "right") - 1
         starts = bounds[:-1] + has_prefix[np.append(ids, unknown_id)[first_spelled]]
         texts = [data[start:end].decode(errors="replace") for start, end in zip(starts, bounds[1:])]
-        return {output_column: pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))}
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))
 
-    field = f"{quoted(output_column)} string"
-    return add_fields(docs, F.col(quoted(ids_column)), decode_pieces, field)
-
-
-def encode_checked(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the very text.
-
-    A null text has null ids, 0 tokens, and comes back as it was.
-    """
-    decoded = spare_name("_decoded", docs)
-    figures = {
-        "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"),
-        "round_trip": F.col(decoded).eqNullSafe(F.col(quoted(text_column))),
-    }
-    both_ways = decode(encode(docs, model, text_column), model, output_column=decoded)
-    return both_ways.withColumns(figures).drop(decoded)
+    return to_texts

@@ -105,6 +105,12 @@ def test_the_space_mark_is_reported_as_lost_and_other_columns_survive(spark, mod
     assert "Exchange" not in physical_plan(result)
 
 
+def test_bytes_that_are_no_text_do_not_count_as_a_round_trip(spark, model):
+    # The second text is corrupted on purpose for this test.
+    docs = spark.sql("VALUES (1, 'a'), (2, string(X'61FF')) AS docs(doc_id, text)")
+    assert in_order(encode_checked(docs, model), "round_trip") == [True, False]
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_text(spark, model, texts):
     assert in_order(encode_checked(documents(spark, texts), model), "n_tokens") == [0] * len(texts)
