@@ -26,6 +26,7 @@ from hearthline.llm.arrays import offsets_of, ranges, row_sums
 from hearthline.llm.frames import look_up
 from hearthline.llm.minhash import MultiIndex, hamming_distance
 from hearthline.operators.components import connected_components
+from hearthline.operators.joins import with_group_totals
 from hearthline.workspace import Materialized, store
 
 TILE_SHINGLES = 500_000
@@ -55,9 +56,8 @@ class HammingJoin:
                     yield pa.record_batch({"key": keys.ravel(), "node": nodes})
 
         keys = signed.select("node", "signature").mapInArrow(enumerate_keys, "key long, node long")
-        sizes = keys.groupBy("key").agg(F.count("*").alias("bucket_size"))
-        with store(sizes.where("bucket_size > 1"), "shared-keys") as shared:
-            return store(look_up(keys, shared, "key"), "bucket-members")
+        sized = with_group_totals(keys, "key", bucket_size=F.count("*"))
+        return store(sized.where("bucket_size > 1"), "bucket-members")
 
     def components(self, members: DataFrame, profiles: Materialized) -> DataFrame:
         """A ``label`` for each linked ``node``; any other node is a component of its own.
@@ -72,7 +72,7 @@ class HammingJoin:
         with store(_in_unsettled_buckets(_labelled(members, labels)), "unsettled") as unsettled:
             if not unsettled.rows:
                 return labels.frame
-            doubtful = store(self._linkable(unsettled.frame, profiles), "doubtful")
+            doubtful = self._linkable(unsettled.frame, profiles)
         with doubtful:
             if not doubtful.rows:
                 return labels.frame
@@ -83,41 +83,44 @@ class HammingJoin:
 
     def _links_to_centers(self, members: DataFrame, profiles: Materialized) -> Materialized:
         ranked = look_up(members, profiles.frame.select("node", "centrality"), "node")
-        centers = ranked.groupBy("key").agg(
-            F.expr("max(struct(centrality, node)).node AS neighbor")
-        )
-        pairs = (
-            look_up(members, centers, "key").where("node != neighbor").select("node", "neighbor")
-        )
-        signed = _with_both(pairs.distinct(), profiles, "signature")
-        close = signed.where(hamming_distance("own", "other") <= self.index.radius)
-        with store(close.select("node", "neighbor"), "close-pairs") as candidates:
-            compared = _with_both(candidates.frame, profiles, "shingles")
+        centered = with_group_totals(ranked, "key", center=F.max(F.struct("centrality", "node")))
+        spokes = centered.selectExpr("node", "center.node AS neighbor").where("node != neighbor")
+        with store(spokes.distinct(), "pairs") as pairs:
+            signed = _with_both(pairs, profiles, "signature")
+            close = signed.where(hamming_distance("own", "other") <= self.index.radius)
+            candidates = store(close.select("node", "neighbor"), "close-pairs")
+        with candidates:
+            compared = _with_both(candidates, profiles, "shingles")
             shared = "size(array_intersect(own, other))"
             links = compared.where(
                 f"{100 + self.percent}L * {shared} >= {self.percent}L * (size(own) + size(other))"
             )
             return store(links.select("node", "neighbor"), "links")
 
-    def _linkable(self, members: DataFrame, profiles: Materialized) -> DataFrame:
+    def _linkable(self, members: DataFrame, profiles: Materialized) -> Materialized:
         """The members that may still have a link to another component in their bucket."""
         nodes = look_up(profiles.frame, members.select("node", "label").distinct(), "node")
-        holders = nodes.select("label", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        foreign = holders.agg(F.expr("min(label) < max(label) AS is_shared")).where("is_shared")
-        with store(foreign.select("shingle"), "shared-shingles") as shared:
-            held = nodes.select("node", "size", F.explode("shingles").alias("shingle"))
-            counts = look_up(held, shared, "shingle").groupBy("node", "size").count()
-            # An intersection is at most the count, which bounds the size of any set that links.
-            largest_partner = f"{100 + self.percent} * count DIV {self.percent} - size AS reach"
-            hopeful = counts.where(f"100 * count >= {self.percent} * size")
-            reaches = store(hopeful.selectExpr("node", "size", largest_partner), "reaches")
-        with reaches:
-            bounded = store(look_up(members, reaches, "node"), "bounded").frame
-        limits = bounded.groupBy("key").agg(
-            F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+        held = nodes.select("node", "label", F.explode("shingles").alias("shingle"))
+        counts = (
+            with_group_totals(held, "shingle", lowest=F.min("label"), highest=F.max("label"))
+            .groupBy("node")
+            .agg(F.expr("count(*) AS size"), F.expr("count_if(lowest < highest) AS shared"))
         )
-        within = look_up(bounded, limits, "key").where("reach >= least_size AND size <= most_reach")
-        return _in_unsettled_buckets(within.select("key", "node", "label", "size"))
+        # An intersection is at most the shared count, which bounds the size of any set that links.
+        largest_partner = f"{100 + self.percent} * shared DIV {self.percent} - size AS reach"
+        hopeful = counts.where(f"100 * shared >= {self.percent} * size")
+        with store(hopeful.selectExpr("node", "size", largest_partner), "reaches") as reaches:
+            bounded = store(look_up(members, reaches, "node"), "bounded")
+        with bounded:
+            limits = bounded.frame.groupBy("key").agg(
+                F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+            )
+            within = (
+                look_up(bounded.frame, limits, "key")
+                .where("reach >= least_size AND size <= most_reach")
+                .select("key", "node", "label", "size")
+            )
+            return store(_in_unsettled_buckets(within), "doubtful")
 
     def _links_in_tiles(self, members: DataFrame, profiles: Materialized) -> DataFrame:
         """Links between labels. Buckets that overlap form a pool, whose sets are shipped together.
@@ -172,12 +175,12 @@ def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
     return look_up(members, buckets.where("is_split").select("key"), "key")
 
 
-def _with_both(pairs: DataFrame, profiles: Materialized, column: str) -> DataFrame:
+def _with_both(pairs: Materialized, profiles: Materialized, column: str) -> DataFrame:
     """Add a profile column of the node as ``own``, and of its neighbor as ``other``."""
-    for end, name in (("node", "own"), ("neighbor", "other")):
-        values = profiles.frame.select("node", column).toDF(end, name)
-        pairs = look_up(pairs, replace(profiles, frame=values), end)
-    return pairs
+    values = profiles.frame.select("node", column)
+    # A node has at most one center for each of its keys, but a center may have any number of nodes.
+    owned = look_up(values.toDF("node", "own"), pairs, "node")
+    return look_up(owned, replace(profiles, frame=values.toDF("neighbor", "other")), "neighbor")
 
 
 def _spanning_links(tile: pa.Table, radius: int, percent: int) -> pa.Table:

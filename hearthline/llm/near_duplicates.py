@@ -68,19 +68,21 @@ def group_near_duplicates(
         )
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct-sets",
-    ).frame
+    )
 
     with (
-        join.bucket_members(nodes) as members,
-        _profiles(texts, nodes, members.frame, shingle_words, join.index.symbols) as profiles,
+        join.bucket_members(nodes.frame) as members,
+        _profiles(texts, nodes.frame, members.frame, shingle_words, join.index.symbols) as profiles,
     ):
         labels = join.components(members.frame, profiles)
 
-    labelled = nodes.join(labels, "node", "left").selectExpr(
+    labelled = nodes.frame.join(labels, "node", "left").selectExpr(
         "digest", "first_id", "coalesce(label, node) AS label"
     )
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    components = look_up(labelled, smallest, "label").select("digest", "component_id")
+    with nodes:
+        named = look_up(labelled, smallest, "label")
+        components = store(named.select("digest", "component_id"), "components")
     return look_up(sketches.drop("signature"), components, "digest", "left").selectExpr(
         "doc_id",
         "n_shingles",
