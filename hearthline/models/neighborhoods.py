Compute what the stages of run_market_analysis share only once

Symptom: run_market_analysis cleaned and engineered the sales again for every stage and summary, averaged the rate file for every join, and fetched the k-means points from shared storage on every pass.
Evidence: On 87,341 sales it scanned the parsed sales 13 times, the points 11 times and the rate file 7 times: 2,403,549 rows and 908 MB read by 4,836 tasks.
Fix: Reuse these results within the run. Rates are averaged once, the engineered sales are stored once as Parquet, and the summarized columns and the points stay on the executors' disks while their passes run.
Effect: at 1 GB of input CPU 1719 -> 1631 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.03 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 73 -> 71 MB; at 6 GB of input CPU 5400 -> 5273 s, shuffle 0.16 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 44.08 -> 30.39 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1598 -> 848 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.03 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 73 -> 71 MB.

@@ -21,7 +21,7 @@ from hearthline.functions.points import cluster_totals, mean_shifts, nearest_sit
 from hearthline.operators.nearest import MAX_SITES_PER_PASS, attach_nearest
 from hearthline.operators.selection import with_coordinates
 from hearthline.sources.literals import literal_frame
-from hearthline.workspace import Materialized, store
+from hearthline.workspace import Materialized, kept_on_executors, store
 
 _AXES = ("latitude", "longitude")
 _TOTALS = ("weight", "cost", "north_offset", "east_offset")
@@ -79,9 +79,9 @@ def sweep_neighborhoods(
         order, its position, ``member_count`` and ``cost``, the sum of their squared distances.
     """
     _check_model_size(sum(sizes) * restarts)
-    with _weighted_points(df) as points:
-        starts = list(product(sizes, range(restarts))) if points.rows else []
-        fits = _fit_starts(points.frame, starts, seed, tolerance, max_iterations) if starts else {}
+    with _weighted_points(df) as stored, kept_on_executors(stored.frame) as points:
+        starts = list(product(sizes, range(restarts))) if stored.rows else []
+        fits = _fit_starts(points, starts, seed, tolerance, max_iterations) if starts else {}
 
     rows = []
     for size in sizes if fits else ():

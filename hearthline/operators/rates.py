@@ -11,9 +11,16 @@ from hearthline.operators.joins import join_lookup
 from hearthline.operators.selection import keep_property_type, with_values
 from hearthline.schemas import RecordKind, require_columns
 
+_MONTHLY_COLUMNS = ["year_month", "rate_30yr_fixed", "observation_count"]
+
 
 def monthly_rates(rates: DataFrame) -> DataFrame:
-    """The unweighted mean rate and ``observation_count`` of each ``year_month`` that has rows."""
+    """The unweighted mean rate and ``observation_count`` of each ``year_month`` that has rows.
+
+    Its own result is returned as it is, so a job with several joins by month can average once.
+    """
+    if rates.columns == _MONTHLY_COLUMNS:
+        return rates
     return (
         with_values(rates, "observation_date")
         .groupBy(month_key("observation_date").alias("year_month"))

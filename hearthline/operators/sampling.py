@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from hearthline.operators.joins import join_lookup
 from hearthline.operators.selection import with_values
 
+SAMPLED_COLUMNS = (
+    "listingkey", "closeprice", "originallistprice", "price_ratio", "price_per_sqft", "yrmo",
+    "listing_to_contract_days", "contract_to_close_days",
+)
+
 _BUCKETS = 512
 
 
@@ -66,11 +71,7 @@ def sample_distinct_rows(df: DataFrame, key: str, size: int = 5, seed: int = 42)
 
 def sample_sales(engineered: DataFrame, size: int = 5, seed: int = 42) -> DataFrame:
     """A spot check of the metrics: a few sales, drawn by ``sample_rows``."""
-    shown = engineered.selectExpr(
-        "listingkey", "closeprice", "originallistprice", "price_ratio", "price_per_sqft", "yrmo",
-        "listing_to_contract_days", "contract_to_close_days",
-    )
-    return sample_rows(shown, size, seed).drop("draw_no")
+    return sample_rows(engineered.select(*SAMPLED_COLUMNS), size, seed).drop("draw_no")
 
 
 def sample_counties(means: DataFrame, size: int = 5, seed: int = 42) -> DataFrame:

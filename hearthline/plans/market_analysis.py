@@ -19,10 +19,11 @@ from hearthline.errors import MissingColumnsError
 from hearthline.functions.geo import COAST_ANCHORS
 from hearthline.operators.coercion import union_history
 from hearthline.operators.features import FEATURE_INPUTS, engineer
-from hearthline.operators.outliers import FENCE_WIDTH, iqr_fences
+from hearthline.operators.outliers import FENCE_WIDTH, SCREENED_COLUMNS, iqr_fences
 from hearthline.operators.quality import CALIFORNIA, CHECKED_COLUMNS, Region, clean
-from hearthline.operators.rates import enrich
-from hearthline.operators.segments import means_by_county, means_by_property_type
+from hearthline.operators.rates import enrich, monthly_rates
+from hearthline.operators.sampling import SAMPLED_COLUMNS
+from hearthline.operators.segments import SEGMENT_METRICS, means_by_county, means_by_property_type
 from hearthline.operators.selection import is_of_kind
 from hearthline.plans import stages
 from hearthline.plans.extraction import extract_store, filed_records, quarantine_pages
@@ -34,7 +35,7 @@ from hearthline.sources.extract_files import typed_records
 from hearthline.sources.feed import sift_pages
 from hearthline.sources.rates import read_rates
 from hearthline.sources.stages import read_stage, write_stage
-from hearthline.workspace import run_concurrently, store
+from hearthline.workspace import checkpoint, kept_on_executors, run_concurrently, store
 
 RATE_FILE = "mortgage_rates.csv"
 STAGES = (
@@ -46,6 +47,12 @@ REQUIRED_FIELDS = {
     LISTING: {"propertytype", LISTING.date_column},
 }
 
+# All that the means, the sample, the fences, the medians and the centers read of a sale.
+_SUMMARIZED_COLUMNS = sorted({
+    "propertytype", "countyorparish", "latitude", "longitude",
+    *SEGMENT_METRICS, *SAMPLED_COLUMNS, *SCREENED_COLUMNS,
+})
+
 
 @dataclass(frozen=True)
 class AnalysisSettings:
@@ -84,8 +91,9 @@ def run_market_analysis(
 ) -> DataFrame:
     """Write the ``STAGES`` and their reports below ``output_dir``.
 
-    The sale files are parsed once, into a Parquet table from which all stages are derived side by
-    side. A stage that was finished for the same input files and settings is not redone.
+    The sale files are parsed once and the engineered sales derived once, each into a Parquet table
+    that later stages read side by side. The summaries share one scan, and the rates are averaged
+    once. A stage that was finished for the same input files and settings is not redone.
 
     Args:
         spark: The session.
@@ -101,13 +109,14 @@ def run_market_analysis(
         MissingColumnsError: If no file has a required field; nothing is written then.
     """
     files = {kind: _input_files(spark, input_dir, kind, settings) for kind in KINDS}
-    rates, run_id, *_ = run_concurrently(
+    series, run_id, *_ = run_concurrently(
         spark,
         lambda: _input_rates(spark, input_dir),
         lambda: _fingerprint(spark, input_dir, settings),
         *(partial(_check_files, files[kind], kind, settings) for kind in KINDS),
     )
     run = ResumableRun(spark, output_dir, run_id)
+    rates = checkpoint(monthly_rates(series)).frame
 
     def analyze_listings() -> None:
         listings = typed_records(files[LISTING], LISTING)
@@ -140,24 +149,39 @@ def _analyze_sales(
     parsed = typed_records(files, SOLD).write.mode("overwrite")
     sales = spark.read.schema(SOLD.schema).parquet(run.once("sales_history", parsed.parquet))
     cleaned = clean(enrich(sales, rates, SOLD), settings.region)
-    engineered = engineer(cleaned)
-    # Fences, centers and means do not depend on rates, so their scans go without the join.
-    unrated = engineer(clean(sales, settings.region))
+    run_concurrently(
+        spark,
+        lambda: _analyze_cleaned(run, cleaned, settings),
+        lambda: run.once("enriched_sales", partial(stages.store_enriched, sales, rates, SOLD)),
+        lambda: run.once(
+            "cleaned", partial(stages.store_cleaned, sales, rates, region=settings.region)
+        ),
+    )
+
+
+def _analyze_cleaned(run: ResumableRun, cleaned: DataFrame, settings: AnalysisSettings) -> None:
+    """Derive the engineered sales once, and write all that follows from them."""
+    spark = run.spark
+    derived = engineer(cleaned)
+    stored = run.once("engineered_sales", derived.write.mode("overwrite").parquet)
+    engineered = spark.read.schema(derived.schema).parquet(stored)
+    figures = engineered.select(*_SUMMARIZED_COLUMNS)
 
     def summarize_segments() -> None:
-        run.once("means_by_property_type", partial(write_stage, means_by_property_type(unrated)))
-        run.once("means_by_county", partial(stages.store_county_means, unrated, seed=settings.seed))
-        run.once("sale_sample", partial(stages.store_sale_sample, unrated, seed=settings.seed))
+        run.once("means_by_county", partial(stages.store_county_means, figures, seed=settings.seed))
+        run.once("sale_sample", partial(stages.store_sale_sample, figures, seed=settings.seed))
 
     def screen_outliers() -> None:
-        fences = cache(lambda: iqr_fences(unrated, k=settings.fence_width))
+        fences = cache(lambda: iqr_fences(figures, k=settings.fence_width))
         run.once("flagged", lambda folder: stages.store_flagged(engineered, fences(), folder))
-        run.once("filtered", lambda folder: stages.store_filtered(engineered, fences(), folder))
+        run.once(
+            "filtered", lambda folder: stages.store_filtered(engineered, fences(), folder, figures)
+        )
 
     def locate() -> None:
         fit = partial(
             stages.store_centers,
-            unrated,
+            figures,
             k=settings.neighborhoods,
             seed=settings.seed,
             restarts=settings.restarts,
@@ -167,17 +191,16 @@ def _analyze_sales(
             "spatial", partial(stages.store_spatial, engineered, centers, coast=settings.coast)
         )
 
-    run_concurrently(
-        spark,
-        locate,
-        screen_outliers,
-        summarize_segments,
-        lambda: run.once("enriched_sales", partial(stages.store_enriched, sales, rates, SOLD)),
-        lambda: run.once(
-            "cleaned", partial(stages.store_cleaned, sales, rates, region=settings.region)
-        ),
-        lambda: run.once("engineered", partial(stages.store_engineered, cleaned)),
-    )
+    with kept_on_executors(figures):
+        # One reader goes ahead and makes the copy, or each would scan the sales for it.
+        run.once("means_by_property_type", partial(write_stage, means_by_property_type(figures)))
+        run_concurrently(
+            spark,
+            locate,
+            screen_outliers,
+            summarize_segments,
+            lambda: run.once("engineered", partial(stages.store_engineered, engineered)),
+        )
 
 
 def _input_location(

@@ -123,11 +123,18 @@ def store_flagged(
 
 
 def store_filtered(
-    engineered: DataFrame, fences: Mapping[str, outliers.Fences], folder: str
+    engineered: DataFrame,
+    fences: Mapping[str, outliers.Fences],
+    folder: str,
+    figures: DataFrame | None = None,
 ) -> JobResult:
-    """Store the sales without outliers, and report counts and medians before and after."""
+    """Store the sales without outliers, and report counts and medians before and after.
+
+    The medians are taken from ``figures`` if given: a narrower copy of the same sales.
+    """
     columns = list(fences)
     flagged = outliers.flag_outliers(engineered, fences)
+    compared = flagged if figures is None else outliers.flag_outliers(figures, fences)
 
     def write_kept(observed: DataFrame) -> None:
         write_stage(outliers.drop_outliers(observed, columns), folder)
@@ -135,7 +142,7 @@ def store_filtered(
     (_, counts), medians = run_concurrently(
         engineered.sparkSession,
         lambda: measure(flagged, write_kept, **outliers.screening_totals(columns)),
-        lambda: report_rows(outliers.median_shift(flagged, columns)),
+        lambda: report_rows(outliers.median_shift(compared, columns)),
     )
     del counts["rows"]
     return publish(outliers.drop_outliers(flagged, columns), folder, **counts, medians=medians)

@@ -6,12 +6,13 @@ scratch table lasts until it is released, and at most until the application ends
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -114,6 +115,19 @@ def store(df: DataFrame, purpose: str, **metrics: Column) -> Materialized:
     return replace(_materialize(df, write_and_read, metrics), folder=folder)
 
 
+@contextmanager
+def kept_on_executors(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a few columns that many passes read on the executors' disks, until the block ends.
+
+    The first pass makes the copy, which need not fit into memory. The lineage stays, so the part
+    of a lost executor is computed again.
+    """
+    try:
+        yield df.persist(StorageLevel.DISK_ONLY)
+    finally:
+        df.unpersist()
+
+
 def measure(
     df: DataFrame, action: Callable[[DataFrame], Any], **metrics: Column
 ) -> tuple[Any, dict[str, Any]]:

@@ -1,13 +1,16 @@
 import csv
 import json
+from threading import Lock
 
 import pytest
 
 from hearthline.errors import MissingColumnsError, RejectedDateError
-from hearthline.plans import stages
+from hearthline.models import neighborhoods
+from hearthline.operators import outliers
+from hearthline.plans import market_analysis, stages
 from hearthline.plans.market_analysis import STAGES, AnalysisSettings, run_market_analysis
 from hearthline.sources.stages import read_stage
-from tests.support import FEED_SALE, file_times, rows_of
+from tests.support import FEED_SALE, file_times, physical_plan, rows_of
 
 SETTINGS = AnalysisSettings(neighborhoods=2, restarts=1)
 
@@ -74,6 +77,72 @@ def test_a_stopped_analysis_resumes_and_new_input_is_noticed(spark, tmp_path, in
     assert ("spatial", 7, 0, 118) in analyze()
 
 
+def test_what_stages_share_is_computed_once(spark, tmp_path, inputs, monkeypatch):
+    frames, plans, printing = {}, {}, Lock()
+
+    def record_input(module, name):
+        step = getattr(module, name)
+
+        def recorded(df, *arguments, **settings):
+            with printing:
+                frames[name], plans[name] = df, physical_plan(df.select("*"))
+            return step(df, *arguments, **settings)
+
+        monkeypatch.setattr(module, name, recorded)
+
+    readers = {
+        "means_by_property_type": market_analysis,
+        "iqr_fences": market_analysis,
+        "store_county_means": stages,
+        "store_sale_sample": stages,
+        "store_centers": stages,
+        "median_shift": outliers,
+        "_fit_starts": neighborhoods,
+    }
+    writers = dict.fromkeys(
+        ["store_engineered", "store_flagged", "store_filtered", "store_spatial"], stages
+    )
+    for name, module in (readers | writers | {"engineer": market_analysis}).items():
+        record_input(module, name)
+    run_market_analysis(spark, str(inputs), str(tmp_path / "output"), SETTINGS)
+
+    assert [name for name in readers if "InMemoryTableScan" not in plans[name]] == []
+    assert not any("StorageLevel(disk, memory" in plans[name] for name in readers)
+    assert not any(frames[name].storageLevel.useDisk for name in readers)
+    assert [name for name in writers if "Join" in plans[name] or "Filter" in plans[name]] == []
+    assert "Scan csv" not in plans["engineer"] and "Aggregate" not in plans["engineer"]
+
+
+def test_missing_values_and_repeated_sales_reach_every_summary(spark, tmp_path, inputs):
+    blank = dict.fromkeys(["ListingKey", "CountyOrParish", "ClosePrice", "CloseDate"], "")
+    write_extract(inputs / "sold_1.csv", blank, *({"ClosePrice": price} for price in (2, 2, 8)))
+    output = tmp_path / "output"
+
+    totals = rows_of(run_market_analysis(spark, str(inputs), str(output), SETTINGS))
+
+    def report(stage):
+        return json.loads((output / stage / "_REPORT.json").read_text())
+
+    assert {row[1:] for row in totals if row[0] != "enriched_listings"} == {(4, 1, 12)}
+    for name, count in {"means_by_property_type": 4, "means_by_county": 3}.items():
+        means = read_stage(spark, f"{output}/{name}")
+        assert rows_of(means, "sale_count", "mean_closeprice") == [(count, 4)]
+    sample = report("sale_sample")["sample"]
+    assert sorted(sale["closeprice"] or 0 for sale in sample) == [0, 2, 2, 8]
+    assert report("filtered")["medians"][0]["median_before"] == 2
+    assert rows_of(spark.read.parquet(f"{output}/centers"), "member_count") == [(4,)]
+
+
+def test_no_rates_and_no_clean_sales_still_give_every_stage(spark, tmp_path, inputs):
+    write_extract(inputs / "sold_1.csv", {"Latitude": ""})
+    (inputs / "mortgage_rates.csv").write_text("observation_date,RATE\n")
+    totals = rows_of(run_market_analysis(spark, str(inputs), str(tmp_path / "output"), SETTINGS))
+    assert totals == [
+        (stage, 1, 1, 750_000) if stage.startswith("enriched") else (stage, 0, 0, None)
+        for stage in sorted(STAGES)
+    ]
+
+
 def test_columns_that_no_file_has_stop_the_run_before_it_writes(spark, tmp_path, inputs):
     write_extract(inputs / "sold_1.csv", {}, without=["Latitude", "LivingArea", "ClosePrice"])
     write_extract(inputs / "sold_2.csv", {}, without=["Latitude", "LivingArea"])
