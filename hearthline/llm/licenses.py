Split texts into words more cheaply in document_licenses

Symptom: document_licenses took 546 CPU seconds per GB, although few documents hold a license.
Evidence: Both scans translated every text to lower case letter by letter and split it with a class of character ranges. The second scan, which does little else, took 104 JVM seconds on 0.51 GB, the first 169.
Fix: List the separators singly, search a text made by lower() when the templates are ASCII, and translate only the words of candidate spans. Still only A to Z count as lower case.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 393 -> 131 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 3796 -> 739 s, shuffle 6.97 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 173 -> 89 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -26,7 +26,9 @@ GRAM_WORDS = 4
 MIN_SIMILARITY = 0.7
 MAX_NAME_WORDS = 8
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tests characters that are listed one by one in a single step, but ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _MIN_VOTE_SHARE = 0.15
 _MAX_DIAGONAL_GAP = 12
 
@@ -67,14 +69,16 @@ def scan_licenses(
 
     key, words, spans = (spare_name(stem, docs) for stem in ("_row", "_words", "_spans"))
     keyed = docs.withColumn(key, row_key(id_column, text_column))
-    texts = keyed.select(F.col(key).alias("row"), _word_array(text_column, "words"))
+    text = F.coalesce(F.col(quoted(text_column)).cast("string"), F.lit(""))
+    texts = keyed.select(F.col(key).alias("row"), _word_array(_searchable(text, wordings), "words"))
     candidates = _merge_diagonals(_votes(texts, wordings, gram_words)).toDF(key, spans)
 
     labels = F.lit([label for label, _ in templates])
     spellings = F.lit([" ".join(wording) for wording in wordings])
 
     def verified(span: Column) -> Column:
-        found = F.slice(words, span.first_word + 1, span.last_word - span.first_word + 1)
+        written = F.slice(words, span.first_word + 1, span.last_word - span.first_word + 1)
+        found = F.transform(written, _lower_ascii)
         wanted = F.split(F.get(spellings, span.template_no), " ")
         similarity = F.when(found == wanted, 1.0).when(
             F.size(wanted) > MAX_NAME_WORDS, _dice(_word_pairs(found), _word_pairs(wanted))
@@ -86,16 +90,31 @@ def scan_licenses(
     confirmed = F.filter(compared, lambda span: span.similarity >= min_similarity)
     return (
         look_up(keyed, candidates, key, "left")
-        .select("*", _word_array(text_column, words))
+        .select("*", _word_array(text, words))
         .withColumns({"n_words": F.size(words).cast("bigint"), "license_spans": confirmed})
         .drop(key, words, spans)
     )
 
 
-def _word_array(text_column: str, name: str) -> Column:
-    text = F.coalesce(F.col(quoted(text_column)).cast("string"), F.lit(""))
-    lower_case = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return fields_once(F.struct(F.regexp_extract_all(lower_case, F.lit(_WORD), 0).alias(name)))
+def _word_array(text: Column, name: str) -> Column:
+    return fields_once(F.struct(F.regexp_extract_all(text, F.lit(_WORD), 0).alias(name)))
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _searchable(text: Column, wordings: list[list[str]]) -> Column:
+    """A text in which the templates' words stand exactly where they do in ``_lower_ascii(text)``.
+
+    ``lower`` is much faster, and what it does to other letters is no matter to ASCII templates.
+    The exceptions are the two letters that it can make ASCII, and I, which follows the locale.
+    """
+    if not all(word.isascii() for wording in wordings for word in wording):
+        return _lower_ascii(text)
+    for letter, stand_in in {"\N{KELVIN SIGN}": "\ufffd", "İ": "\ufffd", "I": "i"}.items():
+        text = F.replace(text, F.lit(letter), F.lit(stand_in))
+    return F.lower(text)
 
 
 def _gram_hashes(size: int) -> str:

@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.llm import licenses
+from hearthline.llm.frames import look_up
 from hearthline.llm.license_templates import NOTICES
 from hearthline.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
@@ -57,6 +59,50 @@ def test_odd_repeated_and_no_rows_without_python(spark):
     assert rows_of(scan_licenses(documents(spark, []))) == []
 
 
+def test_only_a_to_z_count_as_lower_case(spark):
+    texts = ["KEEP IT", "é KEEP IT", "\N{KELVIN SIGN}eep it", "keep İt", "ÉTÉ LIBRE", "été libre"]
+    docs, plain = documents(spark, texts), ("keep", "keep it")
+    kept = [[("keep", 0, 1, 1.0)], [("keep", 1, 2, 1.0)], [], []]
+    assert spans_of(scan_licenses(docs, [plain])) == [*kept, [], []]
+    accented = scan_licenses(docs, [plain, ("free", "ÉtÉ libre")])
+    assert spans_of(accented) == [*kept, [("free", 0, 1, 1.0)], []]
+
+    lookalike = documents(spark, ["\N{KELVIN SIGN} a b c d e f g h i j"])
+    scanned = scan_licenses(lookalike, [("letters", "k a b c d e f g h i j")])
+    assert spans_of(scanned) == [[("letters", 1, 10, 18 / 19)]]
+
+
+def test_words_end_at_every_other_ascii_character_and_not_at_bad_bytes(spark):
+    scanned = scan_licenses(documents(spark, [f"MIT{chr(code)}License" for code in range(256)]))
+    separates = [code < 128 and not chr(code).isalnum() for code in range(256)]
+    assert in_order(scanned, "n_words") == [1 + apart for apart in separates]
+    assert list(map(bool, spans_of(scanned))) == separates
+
+    # Made-up text with bytes that are not UTF-8.
+    damaged = F.lit(b"a\xe2 \xff\xc3 MIT License \xf0\x9f").cast("string")
+    scanned = scan_licenses(documents(spark, [""]).withColumn("text", damaged))
+    assert spans_of(scanned) == [[("mit", 2, 3, 1.0)]]
+    assert in_order(scanned, "n_words") == [5]
+
+
+def plans_of_a_scan(spark, monkeypatch):
+    """The plans of the runs that are looked up in the templates, and of the result."""
+    plans = []
+
+    def recorded(facts, *arguments):
+        plans.append(physical_plan(facts))
+        return look_up(facts, *arguments)
+
+    monkeypatch.setattr(licenses, "look_up", recorded)
+    scanned = scan_licenses(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))
+    return plans[0], physical_plan(scanned)
+
+
+def test_whole_texts_are_not_translated_letter_by_letter(spark, monkeypatch):
+    for plan in plans_of_a_scan(spark, monkeypatch):
+        assert "regexp_extract_all(" in plan and "regexp_extract_all(translate(" not in plan
+
+
 def test_own_templates(spark):
     scanned = scan_licenses(documents(spark, ["a WTFPL b"]), [("own", "wtfpl")])
     assert spans_of(scanned) == [[("own", 1, 1, 1.0)]]
