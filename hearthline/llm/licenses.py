Hash only the word runs that can match a template in document_licenses

Symptom: The voting scan of document_licenses took four times the CPU of the scan that only splits texts into words.
Evidence: It took 127 JVM seconds on 0.51 GB against 29. Interpreted lambdas hashed two runs for every word, outside generated code, and every hash was looked up, for 38,754 hits.
Fix: Explode the runs into rows, drop those that do not begin with words of the templates, and hash the rest in generated code.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 393 -> 131 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 3796 -> 739 s, shuffle 6.97 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 173 -> 89 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -1,10 +1,11 @@
 """License scans by diagonal voting, in Spark SQL alone.
 
-Every run of ``k`` words of a text is hashed and joined to the places in the templates with the same
-hash. A hit votes for a diagonal: its place in the text minus its place in the template. A copy of a
-template puts all its votes on one diagonal, and each word put in or left out moves the rest to a
-neighboring one. So neighboring diagonals are merged, and the span that they cover is then compared
-with the template word by word. Only votes are shuffled, by document.
+Every run of ``k`` words of a text that begins with words of the templates is hashed and joined to
+the places in the templates with the same hash. A hit votes for a diagonal: its place in the text
+minus its place in the template. A copy of a template puts all its votes on one diagonal, and each
+word put in or left out moves the rest to a neighboring one. So neighboring diagonals are merged,
+and the span that they cover is then compared with the template word by word. Only votes are
+shuffled, by document.
 
 A word is a run of ASCII letters, digits and non-ASCII characters; A to Z count as lower case.
 """
@@ -117,10 +118,22 @@ def _searchable(text: Column, wordings: list[list[str]]) -> Column:
     return F.lower(text)
 
 
-def _gram_hashes(size: int) -> str:
-    """SQL for the hash of the run of ``size`` words from each word on, or of what is left."""
-    following = "".join(f", get(words, at + {step})" for step in range(1, size))
-    return f"transform(words, (word, at) -> xxhash64({size}, word{following}))"
+def _runs(texts: DataFrame, size: int) -> DataFrame:
+    """Replace ``words`` by a row for each ``place``, with the words from there on as columns.
+
+    They are named ``word_0``, ``word_1`` and so on, and are null beyond the end of the text.
+    """
+    shifted = (
+        F.slice("words", step + 1, F.size("words")).alias(f"word_{step}") for step in range(size)
+    )
+    others = [name for name in texts.columns if name != "words"]
+    runs = texts.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
+    return runs.select(*others, "place", "run.*")
+
+
+def _gram_hash(size: int) -> str:
+    """SQL for the hash of the first ``size`` words of a run, or of what is left."""
+    return f"xxhash64({size}, {', '.join(f'word_{step}' for step in range(size))})"
 
 
 def _votes(texts: DataFrame, wordings: list[list[str]], gram_words: int) -> DataFrame:
@@ -134,20 +147,26 @@ def _votes(texts: DataFrame, wordings: list[list[str]], gram_words: int) -> Data
         ],
         "template_no int, words array<string>, gram_words int",
     )
-    own_hashes = f"IF(gram_words = {sizes[0]}, {_gram_hashes(sizes[0])}, {_gram_hashes(sizes[-1])})"
-    places = templates.selectExpr(
+    own_hash = f"IF(gram_words = {sizes[0]}, {_gram_hash(sizes[0])}, {_gram_hash(sizes[-1])})"
+    places = _runs(templates.withColumn("template_words", F.size("words")), gram_words).selectExpr(
         "template_no",
         "gram_words",
-        "size(words) AS template_words",
-        f"posexplode({own_hashes}) AS (template_place, gram)",
+        "template_words",
+        "place AS template_place",
+        f"{own_hash} AS gram",
     ).where("template_place + gram_words <= template_words")
 
-    grams = texts.selectExpr("*", "size(words) AS n_words").selectExpr(
-        "row", "n_words", f"posexplode(concat({', '.join(map(_gram_hashes, sizes))})) AS (at, gram)"
+    # A run can agree with a template only if it begins with words of the templates.
+    vocabulary = sorted({word for words in wordings for word in words})
+    runs = _runs(texts, gram_words)
+    for step in range(sizes[0]):
+        runs = runs.where(F.col(f"word_{step}").isin(vocabulary))
+    grams = runs.selectExpr(
+        "row", "place", f"explode(array({', '.join(map(_gram_hash, sizes))})) AS gram"
     )
     return (
         look_up(grams, places, "gram")
-        .selectExpr("*", "at % n_words AS place", "at % n_words - template_place AS diagonal")
+        .selectExpr("*", "place - template_place AS diagonal")
         .groupBy("row", "template_no", "template_words", "gram_words", "diagonal")
         .agg(
             F.count_distinct("place").alias("votes"),

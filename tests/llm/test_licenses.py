@@ -103,6 +103,27 @@ def test_whole_texts_are_not_translated_letter_by_letter(spark, monkeypatch):
         assert "regexp_extract_all(" in plan and "regexp_extract_all(translate(" not in plan
 
 
+def test_runs_are_sifted_and_hashed_without_interpreted_lambdas(spark, monkeypatch):
+    runs, _ = plans_of_a_scan(spark, monkeypatch)
+    assert "INSET" in runs and "lambdafunction" not in runs
+
+
+@pytest.mark.parametrize("gram_words", [1, 3, 6])
+def test_runs_reach_both_ends_of_texts_of_any_length(spark, gram_words):
+    templates = [("short", "a b"), ("long", "c d e f")]
+    texts = [None, "", "a", "a b", "c d e", "c d e f", "a b x c d e f", "c d e f a b"]
+    assert spans_of(scan_licenses(documents(spark, texts), templates, gram_words)) == [
+        [],
+        [],
+        [],
+        [("short", 0, 1, 1.0)],
+        [],
+        [("long", 0, 3, 1.0)],
+        [("short", 0, 1, 1.0), ("long", 3, 6, 1.0)],
+        [("long", 0, 3, 1.0), ("short", 4, 5, 1.0)],
+    ]
+
+
 def test_own_templates(spark):
     scanned = scan_licenses(documents(spark, ["a WTFPL b"]), [("own", "wtfpl")])
     assert spans_of(scanned) == [[("own", 1, 1, 1.0)]]
