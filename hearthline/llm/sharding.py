@@ -63,23 +63,26 @@ def assign_shards(
         key_column: Rows with equal keys share a shard.
         id_column: Tells the rows apart.
     """
-    part, first = spare_name("_range", docs), spare_name("_first_slot", docs)
+    shard, part, first = (spare_name(stem, docs) for stem in ("_shard", "_range", "_first_slot"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Shards by id come out even. By any other key, one shard may hold most rows.
     even_shards = shards if key_column == id_column else min(shards, _RANGES_PER_TASK)
     range_bits = max(1, math.ceil(math.log2(_RANGES_PER_TASK * tasks / even_shards)))
     order = F.xxhash64(F.lit("slot"), F.col(quoted(id_column)).cast("string"))
-    shard, hash_range = shard_of(key_column, shards), F.shiftright(order, 64 - range_bits)
-    placed = docs.withColumn(part, F.struct(shard.alias("shard"), hash_range.alias("range")))
+    hash_range = F.shiftright(order, 64 - range_bits)
+    placed = docs.withColumn(shard, shard_of(key_column, shards))
 
-    earlier = Window.partitionBy(f"{part}.shard").orderBy(f"{part}.range")
-    counts = placed.groupBy(part).count()
-    firsts = counts.select(part, (F.sum("count").over(earlier) - F.col("count")).alias(first))
-    place = F.row_number().over(Window.partitionBy(part).orderBy(order, quoted(id_column)))
+    earlier = Window.partitionBy(shard).orderBy(part)
+    counts = placed.groupBy(shard, hash_range.alias(part)).count()
+    firsts = counts.withColumn(first, F.sum("count").over(earlier) - F.col("count")).drop("count")
+    place = F.row_number().over(Window.partitionBy(shard, part).orderBy(order, quoted(id_column)))
     return (
-        look_up(placed, firsts, part, "left")
-        .withColumns({"shard": F.col(f"{part}.shard"), "slot": F.col(first) + place - 1})
-        .drop(part, first)
+        look_up(placed.withColumn(part, hash_range), firsts, [shard, part], "left")
+        # The hash and its range follow from the id, so they are derived again, not shuffled.
+        .repartition(shard, hash_range)
+        .withColumn(part, hash_range)
+        .withColumns({"shard": F.col(shard), "slot": F.col(first) + place - 1})
+        .drop(shard, part, first)
     )
 
 

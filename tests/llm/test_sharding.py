@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.sharding import assign_shards, jump_hash, rows_to_move, shard_of, write_shards
 from tests.llm.support import ODD_TEXTS, documents
-from tests.support import rows_of, settings
+from tests.support import physical_plan, rows_of, settings
 
 
 def one_jump_hash(key, shards):
@@ -43,6 +44,23 @@ def test_places_do_not_depend_on_partitioning(spark):
         assert rows_of(assign_shards(spark.range(500).toDF("doc_id").repartition(5), 3)) == expected
 
 
+def test_rows_are_shuffled_once_and_without_their_hashes(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = re.sub(r"#\d+L?", "", physical_plan(assign_shards(docs, 4)))
+    [shuffled] = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert sorted(shuffled.split(", ")) == ["_first_slot", "_shard", "doc_id", "text"]
+
+
+def test_slots_follow_the_hash_of_null_and_repeated_ids_too(spark):
+    ids = [None, None, 7, 7, *range(60)]
+    sharded = assign_shards(documents(spark, [None] * len(ids), ids), 3)
+    assert sharded.dtypes[2:] == [("shard", "int"), ("slot", "bigint")]
+    order = "PARTITION BY shard ORDER BY xxhash64('slot', string(doc_id)), doc_id"
+    assert rows_of(sharded, "doc_id", "shard", "slot") == rows_of(
+        sharded, "doc_id", shard_of("doc_id", 3), F.expr(f"row_number() OVER ({order}) - 1")
+    )
+
+
 def test_a_hot_key_stays_in_one_shard(spark):
     docs = spark.range(900).selectExpr("id AS doc_id", "IF(id < 600, 'hot', string(id)) AS source")
     sharded = assign_shards(docs, 8, key_column="source")
